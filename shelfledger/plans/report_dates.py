@@ -1,0 +1,26 @@
+"""The days that the daily tables cover."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfledger.functions.clock import weekday_name
+from shelfledger.operators.periods import Calendar
+from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.sources.reader import Sources
+
+
+def report_days(sources: Sources, rules: Rules) -> DataFrame:
+    """The calendar table's dates, moved forward by its lag, from the start of reporting."""
+    shifted = sources.calendar_dates.select(F.date_add("date", rules.calendar_lag_days).alias("date"))
+    return shifted.where(F.col("date") >= rules.report_start)
+
+
+def report_calendar(sources: Sources, rules: Rules) -> Calendar:
+    """The report days as a calendar that periods can be expanded on."""
+    return Calendar.of(report_days(sources, rules))
+
+
+def report_dates(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The dates that the daily tables cover, with their weekday names."""
+    days = report_days(Sources(spark, source_dir), rules)
+    return days.withColumn("day_of_week", weekday_name(F.col("date")))

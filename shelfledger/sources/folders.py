@@ -1,0 +1,38 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder that may not exist yet. Nothing here deletes or moves a file."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._hadoop_path(path)
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names of the files and folders directly inside."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def write(self, name: str, text: str = "") -> None:
+        """Write a small text file."""
+        stream = self._files.create(self._hadoop_path(self._path, name))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read(self, name: str) -> str:
+        """Read a small text file."""
+        stream = self._files.open(self._hadoop_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

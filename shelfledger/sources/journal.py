@@ -1,0 +1,43 @@
+"""The record of which steps a stored table contains."""
+
+from enum import Enum
+
+from shelfledger.sources.folders import Folder
+
+
+class Event(Enum):
+    """What happened to a table."""
+
+    REBUILDING = "rebuilding"
+    STAGED = "staged"
+    APPLIED = "applied"
+
+
+class Journal:
+    """A numbered list of events. Each is the name of an empty file, so none can be half written."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+
+    def record(self, event: Event, step: str) -> None:
+        """Add an event to the end."""
+        self._folder.write(f"{len(self._folder.names()):09d}.{event.value}.{step}")
+
+    def applied(self) -> list[str]:
+        """The steps completed since the last rebuild began, oldest first."""
+        steps = []
+        for event, step in self._entries():
+            if event is Event.REBUILDING:
+                steps.clear()
+            elif event is Event.APPLIED:
+                steps.append(step)
+        return steps
+
+    def interrupted(self) -> str | None:
+        """The step whose rows are staged but not yet known to be in the table, if there is one."""
+        entries = self._entries()
+        return entries[-1][1] if entries and entries[-1][0] is Event.STAGED else None
+
+    def _entries(self) -> list[tuple[Event, str]]:
+        parts = (name.split(".", 2) for name in self._folder.names())
+        return [(Event(event), step) for _, event, step in parts]

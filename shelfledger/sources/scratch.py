@@ -1,0 +1,48 @@
+"""Keeping intermediate results so that they survive the loss of an executor."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave that setting out; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(configured or _single_machine_folder(context.master))
+    return context.getCheckpointDir()
+
+
+def _single_machine_folder(master: str) -> str:
+    if not re.fullmatch(r"local(\[.*])?", master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return tempfile.mkdtemp(prefix="shelfledger-")
+
+
+def output_folder(spark: SparkSession, target: str | None) -> str:
+    """``target``, or for a trial run without one, a new folder in shared storage."""
+    return target or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, into shared storage, and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for a block that runs several actions on them. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
