@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+# The quarters of the day, from midnight.
+DAY_PARTS = ("night", "morning", "afternoon", "evening")
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 # The largest shift that a sign and two digits can state.
@@ -44,6 +46,11 @@ def hour_start(time: Column) -> Column:
     return add_hours(time.cast("date").cast("timestamp_ntz"), F.hour(time))
 
 
+def day_part(time: Column) -> Column:
+    """The place in ``DAY_PARTS`` of a timestamp's hour."""
+    return (F.hour(time) / 6).cast("int")
+
+
 def week_start(time: Column) -> Column:
     """The Monday on or before a date or timestamp."""
     return F.trunc(time.cast("date"), "week")

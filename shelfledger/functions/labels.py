@@ -45,3 +45,12 @@ def folded(text: Column) -> Column:
 def comparable_name(text: Column) -> Column:
     """A folded name in which every run of spaces, tabs and line breaks is one space."""
     return folded(F.regexp_replace(text, r"[ \t\r\n]+", " "))
+
+
+def words(text: Column) -> Column:
+    """The runs of letters and digits in a text, in lower case; none for null.
+
+    Going through upper case first makes letters with several lower-case forms agree.
+    """
+    caseless = F.lower(F.upper(F.coalesce(text, F.lit(""))))
+    return F.regexp_extract_all(caseless, F.lit(r"[\p{L}\p{N}]+"), 0)

@@ -24,6 +24,11 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
+def root_mean_square(error: Column) -> Column:
+    """The root of the mean squared ``error`` of a group."""
+    return F.sqrt(F.avg(F.pow(error, 2)))
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division toward zero, with no detour through floating point."""
     return F.call_function("div", dividend, F.lit(divisor))

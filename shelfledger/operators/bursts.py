@@ -1,6 +1,7 @@
 """Grouping events into bursts separated by quiet gaps."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,12 +10,13 @@ from shelfledger.functions.clock import epoch_seconds, seconds_between
 from shelfledger.operators.joins import lookup
 
 
-def with_burst_start(events: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, name: str) -> DataFrame:
-    """Add the time of the first event of each event's burst. A gap of ``gap_seconds`` ends a burst.
+def with_burst_start(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, name: str) -> DataFrame:
+    """Add the time of the first event of each event's burst. A pause of ``gap`` or more ends a burst.
 
     Events in one time slot as long as the gap always share a burst. So only the first and last
     time of each slot pass through a key's window, however many events the key has.
     """
+    gap_seconds = gap // timedelta(seconds=1)
     slotted = events.withColumn("_slot", F.floor(epoch_seconds(F.col(time)) / gap_seconds))
     slots = slotted.groupBy(*keys, "_slot").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
     in_order = Window.partitionBy(*keys).orderBy("_slot")

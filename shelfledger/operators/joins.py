@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_BROADCAST_BYTES = 64 << 20
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
@@ -32,3 +34,9 @@ def left_join_many(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> Dat
     """
     unmatched = rows.join(many.select(*keys).distinct(), list(keys), "left_anti")
     return rows.join(many, list(keys)).unionByName(unmatched, allowMissingColumns=True)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count stored rows of fixed-width columns, and mark them for a broadcast if they are few enough."""
+    row_bytes = 8 * (len(rows.columns) + 1)
+    return F.broadcast(rows) if rows.count() * row_bytes <= _MAX_BROADCAST_BYTES else rows

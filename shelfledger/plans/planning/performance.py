@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import week_start
@@ -10,7 +10,7 @@ from shelfledger.functions.money import VALUE_AT_COST
 from shelfledger.functions.numbers import at_least_zero, ratio, total
 from shelfledger.plans.catalog.history import current_versions
 from shelfledger.plans.catalog.snapshot import daily_catalog
-from shelfledger.plans.planning.shelf_days import demand_days
+from shelfledger.plans.planning.shelf_days import demand_days, opening_quantity
 from shelfledger.plans.stock.levels import SHELF
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
@@ -23,13 +23,11 @@ def estimate_lost_sales(days: DataFrame) -> DataFrame:
 
     A day is empty if it opened and closed at zero or below, and stocked if both were positive.
     """
-    by_date = Window.partitionBy(*SHELF).orderBy("date")
-    follows_yesterday = F.lag("date").over(by_date) == F.date_sub("date", 1)
     opening, closing = F.col("opening_quantity"), F.col("inventory_quantity")
     is_stocked = (opening > 0) & (closing > 0)
     daily_rate = ratio(F.col("stocked_units"), F.col("stocked_days"))
     return (
-        days.withColumn("opening_quantity", F.when(follows_yesterday, F.lag(closing).over(by_date)))
+        days.withColumn("opening_quantity", opening_quantity())
         .groupBy(*SHELF)
         .agg(
             F.count_if((opening <= 0) & (closing <= 0)).alias("empty_days"),

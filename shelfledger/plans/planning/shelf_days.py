@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import or_zero
@@ -35,6 +35,12 @@ def days_with_sales(periods: DataFrame, lines: DataFrame, calendar: Calendar, me
     return days.withColumns({name: or_zero(F.col("sales")[name]) for name in measures}).drop("sales")
 
 
+def opening_quantity() -> Column:
+    """A shelf's closing stock of the day before; null if that day has no row."""
+    in_order = Window.partitionBy(*SHELF).orderBy("date")
+    return F.when(F.lag("date").over(in_order) == F.date_sub("date", 1), F.lag("inventory_quantity").over(in_order))
+
+
 def demand_days(sources: Sources, rules: Rules, calendar: Calendar | None = None) -> DataFrame:
     """Shelf days with the units sold before refunds, over the whole report calendar unless one is given."""
     calendar = calendar or report_calendar(sources, rules)

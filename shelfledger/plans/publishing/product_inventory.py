@@ -1,6 +1,6 @@
 """The table product_inventory: the daily catalogue with the stock that each shop held."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from shelfledger.plans.catalog.snapshot import daily_catalog
 from shelfledger.plans.report_dates import report_calendar
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.sources.layouts import Layout, by_day, days_between
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.scratch import output_folder
-from shelfledger.sources.tables import Layout, StoredTable, by_day
+from shelfledger.sources.tables import StoredTable
 
 PRODUCT_INVENTORY = Layout(
     "product_inventory",
@@ -75,7 +76,6 @@ def backfill_product_inventory(
         stock_periods(sources, rules),
         report_calendar(sources, rules).between(first_date, last_date),
     )
-    days = (first_date + timedelta(days=offset) for offset in range((last_date - first_date).days + 1))
     table = StoredTable(spark, target, PRODUCT_INVENTORY)
-    table.replace_partitions(rows, [day.isoformat() for day in days])
+    table.replace_partitions(rows, days_between(first_date, last_date))
     return table.read()

@@ -8,9 +8,10 @@ from shelfledger.plans.catalog.snapshot import daily_catalog
 from shelfledger.plans.sales.fact import DESCRIPTION, fact_rows
 from shelfledger.plans.stock.updates import location_codes
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.sources.layouts import Layout, by_day
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.scratch import output_folder
-from shelfledger.sources.tables import Layout, StoredTable, by_day
+from shelfledger.sources.tables import StoredTable
 
 HOURLY_VARIANT_SALES = Layout(
     "hourly_variant_sales",

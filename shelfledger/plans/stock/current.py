@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.plans.stock.movements import STOCKED_ITEM, usable_updates
+from shelfledger.sources.layouts import Layout, Partitioning
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.scratch import cached, output_folder
-from shelfledger.sources.tables import Layout, Partitioning, StoredTable
+from shelfledger.sources.tables import StoredTable
 
 CURRENT_STOCK = Layout(
     "current_stock",

@@ -22,6 +22,7 @@ from shelfledger.plans.stock.updates import (
 )
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
+from shelfledger.sources.tables import StoredTable
 
 # A shelf is one variant at one location.
 SHELF = ("location_id", "variant_id")
@@ -74,15 +75,16 @@ def stock_periods(sources: Sources, rules: Rules) -> DataFrame:
     return periods_between(closing_updates(sources, rules), rules)
 
 
-def first_unsettled_day(stored_days: DataFrame, built_at: datetime, rules: Rules) -> date:
-    """The first day of a daily table, built with ``as_of`` at ``built_at``, that a later ``as_of`` may change.
+def first_unsettled_day(table: StoredTable, built_at: datetime, rules: Rules) -> date:
+    """The first day of a table stored by day, built with ``as_of`` at ``built_at``, that a later ``as_of`` may change.
 
     That is the first day it lacks, or the first on which an open level may have run out.
     """
-    last_stored = stored_days.agg(F.max("date")).first()[0]
-    if last_stored is None:
+    stored_days = table.partitions()
+    if not stored_days:
         return rules.report_start
-    return min(last_stored, (built_at - timedelta(hours=MAX_OFFSET_HOURS)).date()) + timedelta(days=1)
+    all_levels_held_on = (built_at - timedelta(hours=MAX_OFFSET_HOURS)).date()
+    return min(date.fromisoformat(stored_days[-1]), all_levels_held_on) + timedelta(days=1)
 
 
 def runs_out_of_stock(stock_days: DataFrame) -> DataFrame:

@@ -1,0 +1,38 @@
+"""Tables that only grow, by numbered batches."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfledger.sources.folders import Folder
+from shelfledger.sources.layouts import Partitioning
+
+_BATCH = "batch"
+
+
+class AppendOnlyTable:
+    """Parquet in folders ``[<partition>/]batch=<number>``. A replayed batch replaces only its own rows."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, partitioning: Partitioning | None = None) -> None:
+        self._folder = Folder(spark, path)
+        self._columns = columns
+        self._partitioning = partitioning
+        self._levels = ({partitioning.name: "string"} if partitioning else {}) | {_BATCH: "bigint"}
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Store the rows of a batch."""
+        rows = rows.select(*StructType.fromDDL(self._columns).fieldNames(), F.lit(batch).alias(_BATCH))
+        if self._partitioning:
+            rows = rows.select("*", self._partitioning.value()).hint("rebalance", self._partitioning.name)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self._levels).parquet(self._folder.path)
+
+    def read(self, partitions: Collection[str] | None = None, before: int | None = None) -> DataFrame:
+        """The stored rows; only those of some partitions, or of the batches before one, if these are given."""
+        columns = ", ".join([self._columns, *(f"{name} {kind}" for name, kind in self._levels.items())])
+        rows = self._folder.read_partitions(columns, next(iter(self._levels)), [] if before == 0 else partitions)
+        if before is not None:
+            rows = rows.where(F.col(_BATCH) < before)
+        return rows.drop(*self._levels)

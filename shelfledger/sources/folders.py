@@ -1,37 +1,69 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from shelfledger.operators.rows import no_rows
 
 
 class Folder:
     """A folder that may not exist yet. Nothing here deletes or moves a file."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._hadoop_path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = path
+        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._hadoop_path(path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> "Folder":
+        """The folder of that name inside this one."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name is directly inside."""
+        return self._files.exists(self._hadoop_path(self._location, name))
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._files.exists(self._path)
+    def any_name(self) -> str | None:
+        """The name of one entry of an existing folder, unless it is empty."""
+        entries = self._files.listStatusIterator(self._location)
+        return entries.next().getPath().getName() if entries.hasNext() else None
 
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
-        if not self.exists():
+        if not self._files.exists(self._location):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
+
+    def partitions(self, name: str) -> list[str]:
+        """The sorted values of the folders ``<name>=<value>`` directly inside."""
+        prefix = f"{name}="
+        return [entry.removeprefix(prefix) for entry in self.names() if entry.startswith(prefix)]
+
+    def read_partitions(self, columns: str, name: str, values: Collection[str] | None = None) -> DataFrame:
+        """The Parquet rows of all the folders ``<name>=<value>``, or of those with one of ``values``.
+
+        The files of other partitions are not even listed.
+        """
+        chosen = [value for value in self.partitions(name) if values is None or value in values]
+        if not chosen:
+            return no_rows(self._spark, StructType.fromDDL(columns))
+        paths = [self.path] if values is None else [f"{self.path}/{name}={value}" for value in chosen]
+        return self._spark.read.schema(columns).option("basePath", self.path).parquet(*paths)
 
-    def write(self, name: str, text: str = "") -> None:
+    def write_text(self, name: str, text: str = "") -> None:
         """Write a small text file."""
-        stream = self._files.create(self._hadoop_path(self._path, name))
+        stream = self._files.create(self._hadoop_path(self._location, name))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
-    def read(self, name: str) -> str:
+    def read_text(self, name: str) -> str:
         """Read a small text file."""
-        stream = self._files.open(self._hadoop_path(self._path, name))
+        stream = self._files.open(self._hadoop_path(self._location, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

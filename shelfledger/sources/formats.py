@@ -14,3 +14,7 @@ CSV_OPTIONS = {
 
 # Spark's writers stop at milliseconds unless told otherwise.
 EXACT_TIMESTAMPS = {"timestampNTZFormat": _TIMESTAMP}
+
+# A record that does not fit the declared schema keeps its text in this column.
+UNPARSED = "unparsed_record"
+KEEP_UNPARSED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNPARSED}

@@ -21,7 +21,7 @@ class Journal:
 
     def record(self, event: Event, step: str) -> None:
         """Add an event to the end."""
-        self._folder.write(f"{len(self._folder.names()):09d}.{event.value}.{step}")
+        self._folder.write_text(f"{len(self._folder.names()):09d}.{event.value}.{step}")
 
     def applied(self) -> list[str]:
         """The steps completed since the last rebuild began, oldest first."""

@@ -1,0 +1,70 @@
+"""How result tables are defined: their columns, their key and the folders that their rows go to."""
+
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# The partition of rows whose expression is null. It sorts after every date.
+_NO_VALUE = "none"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """How rows are sorted into folders ``<name>=<value>``, by a SQL expression over their columns.
+
+    The expression must have few and plain values, such as days: their list passes through the
+    application. The data files keep all the table's columns, in order.
+    """
+
+    name: str
+    expression: str
+
+    def value(self) -> Column:
+        """Each row's partition, as text."""
+        return F.coalesce(F.expr(self.expression).cast("string"), F.lit(_NO_VALUE)).alias(self.name)
+
+    def values_in(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall into."""
+        return sorted(rows.agg(F.collect_set(self.value())).first()[0])
+
+
+def by_day(column: str) -> Partitioning:
+    """One partition per calendar day of a date or timestamp column."""
+    return Partitioning("day", f"cast({column} as date)")
+
+
+def by_week(column: str) -> Partitioning:
+    """One partition per week, named after its Monday."""
+    return Partitioning("week", f"trunc(cast({column} as date), 'week')")
+
+
+def days_between(first: date, last: date) -> list[str]:
+    """The ``by_day`` partitions from ``first`` to ``last``."""
+    return [(first + timedelta(days=offset)).isoformat() for offset in range((last - first).days + 1)]
+
+
+def week_of(day: date) -> str:
+    """The ``by_week`` partition of a day."""
+    return (day - timedelta(days=day.weekday())).isoformat()
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The definition of a table. Rows equal in ``key`` must fall into the same partition."""
+
+    name: str
+    columns: str
+    partitioning: Partitioning
+    key: tuple[str, ...] = ()
+
+    @property
+    def schema(self) -> StructType:
+        """The columns with their types."""
+        return StructType.fromDDL(self.columns)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the table's columns and types."""
+        return rows.selectExpr(*(f"cast({field.name} as {field.dataType.simpleString()})" for field in self.schema))

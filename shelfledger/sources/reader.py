@@ -1,6 +1,6 @@
 """Access to the source tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -45,10 +45,10 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         """The named table."""
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self._path(name))
+            self._tables[name] = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
         return self._tables[name]
 
-    def stream(self, name: str, **options: str) -> DataFrame:
+    def stream(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """The named table as a stream of its files."""
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name]).options(**options)
         # A file stream refuses a path to a single file, but takes a pattern that matches it.
@@ -61,7 +61,7 @@ class Sources:
         """
         problems = []
         for name in names:
-            stored = dict(self.spark.read.option("mergeSchema", True).parquet(self._path(name)).dtypes)
+            stored = dict(self.spark.read.option("mergeSchema", True).parquet(self.path(name)).dtypes)
             for column in StructType.fromDDL(SOURCE_SCHEMAS[name]):
                 expected, found = column.dataType.simpleString(), stored.get(column.name, "missing")
                 if found != expected:
@@ -69,5 +69,6 @@ class Sources:
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where the named table is stored."""
         return f"{self.folder}/{name}.parquet"

@@ -7,64 +7,18 @@ way is finished from the staged rows, and no step is applied twice. A table has
 
 import json
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators.joins import lookup
-from shelfledger.operators.rows import no_rows
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.journal import Event, Journal
+from shelfledger.sources.layouts import Layout
 from shelfledger.sources.schemas import SchemaMismatch
 from shelfledger.sources.scratch import cached
 
-
-@dataclass(frozen=True)
-class Partitioning:
-    """How rows are sorted into folders ``<name>=<value>``, by a SQL expression over their columns.
-
-    The expression must have few values, such as days: their list passes through the application.
-    The data files keep all the table's columns, in order.
-    """
-
-    name: str
-    expression: str
-
-    def value(self) -> Column:
-        """Each row's partition, as text."""
-        return F.coalesce(F.expr(self.expression).cast("string"), F.lit("none")).alias(self.name)
-
-    def values_in(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into."""
-        return rows.select(self.value()).distinct().agg(F.collect_list(self.name)).first()[0]
-
-
-def by_day(column: str) -> Partitioning:
-    """One partition per calendar day of a date or timestamp column."""
-    return Partitioning("day", f"cast({column} as date)")
-
-
-def by_week(column: str) -> Partitioning:
-    """One partition per week, named after its Monday."""
-    return Partitioning("week", f"trunc(cast({column} as date), 'week')")
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The definition of a table. Rows equal in ``key`` must fall into the same partition."""
-
-    name: str
-    columns: str
-    partitioning: Partitioning
-    key: tuple[str, ...] = ()
-
-    @property
-    def column_names(self) -> list[str]:
-        """The names of the columns, in order."""
-        return StructType.fromDDL(self.columns).fieldNames()
+Transformation = Callable[[DataFrame], DataFrame]
 
 
 class StoredTable:
@@ -74,30 +28,31 @@ class StoredTable:
         self.layout = layout
         self.path = f"{target}/{layout.name}"
         self._spark = spark
-        self._schema = StructType.fromDDL(layout.columns)
         self._partitioning = layout.partitioning
-        self._journal = Journal(Folder(spark, f"{self.path}/_journal"))
-        self._staging = f"{self.path}/_staging"
+        self._folder = Folder(spark, self.path)
+        self._staging = self._folder.child("_staging")
+        self._journal = Journal(self._folder.child("_journal"))
+
+    def partitions(self, starting_at: str = "") -> list[str]:
+        """The stored partitions in ascending order."""
+        return [value for value in self._folder.partitions(self._partitioning.name) if value >= starting_at]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. A table not yet written has none."""
-        if not Folder(self._spark, self.path).exists():
-            return no_rows(self._spark, self._schema)
         name = self._partitioning.name
-        rows = self._spark.read.schema(f"{self.layout.columns}, {name} string").parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(F.col(name).isin(list(partitions)))
-        return rows.drop(name)
+        return self._folder.read_partitions(f"{self.layout.columns}, {name} string", name, partitions).drop(name)
 
     def check_definition(self) -> None:
         """Raise ``SchemaMismatch`` if the folder holds data with other columns, types or order."""
+        if not self._folder.names():
+            return
         try:
             found = self._spark.read.parquet(self.path).drop(self._partitioning.name).dtypes
         except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return
             raise
-        expected = [(column.name, column.dataType.simpleString()) for column in self._schema]
+        expected = [(field.name, field.dataType.simpleString()) for field in self.layout.schema]
         if found != expected:
             raise SchemaMismatch(f"{self.path} should have the columns {expected} but has {found}")
 
@@ -111,77 +66,71 @@ class StoredTable:
     def replace(self, rows: DataFrame, step: str = "full") -> None:
         """Make ``rows`` the whole table. The old rows stay readable until the new ones are complete."""
         self._journal.record(Event.REBUILDING, step)
-        stored = self._stored_partitions()
+        stored = self.partitions()
         self._overwrite(rows, stored, "dynamic" if stored else "static")
         self._journal.record(Event.APPLIED, step)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], step: str = "partial") -> None:
         """Give ``partitions`` exactly their share of ``rows``, and leave all other files untouched."""
         self.resume()
         self._overwrite(rows.where(self._partitioning.value().isin(list(partitions))), partitions)
+        self._journal.record(Event.APPLIED, step)
 
-    def upsert(self, step: str, rows: DataFrame, changed_keys: DataFrame | None = None) -> None:
-        """Once per ``step``, replace the stored rows of the changed keys by those among ``rows``.
+    def rewrite(self, step: str, partitions: Callable[[], list[str]], change: Transformation) -> None:
+        """Once per ``step``, pass the rows of some partitions through ``change``.
 
-        A changed key without new rows is deleted. By default the keys of ``rows`` are the changed ones.
+        Its result must stay within those partitions, or open ones that the table does not have yet.
         """
-        key = self.layout.key
-        if changed_keys is None:
-            changed_keys = rows.select(*key)
-        else:
-            changed_keys = changed_keys.select(*key)
-            rows = lookup(rows, changed_keys, key, "left_semi")
-        rows = self._conform(rows)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return lookup(stored, changed_keys, key, "left_anti").unionByName(rows)
-
-        self._rewrite_once(step, changed_keys, merged)
-
-    def fold(self, step: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Once per ``step``, add ``rows``, and let ``combine`` reduce old and new rows to one per key."""
-        rows = self._conform(rows)
-        self._rewrite_once(step, rows, lambda stored: combine(stored.unionByName(rows)))
-
-    def _rewrite_once(self, step: str, changes: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass the partitions that ``changes`` fall into through ``rewrite``."""
         applied = self.resume()
         if step in applied:
             return
         if not applied:
-            self.replace(rewrite(no_rows(self._spark, self._schema)), step)
+            self.replace(change(self.read([])), step)
             return
-        with cached(changes):
-            partitions = self._partitioning.values_in(changes)
-            staged = self._conform(rewrite(self.read(partitions)))
-            staged.write.mode("overwrite").parquet(f"{self._staging}/rows")
-        Folder(self._spark, self._staging).write("partitions.json", json.dumps(partitions))
+        chosen = partitions()
+        self.layout.conform(change(self.read(chosen))).write.mode("overwrite").parquet(f"{self._staging.path}/rows")
+        self._staging.write_text("partitions.json", json.dumps(chosen))
         self._journal.record(Event.STAGED, step)
         self._publish_staged(step)
 
+    def upsert(self, step: str, rows: DataFrame, changed_keys: DataFrame) -> None:
+        """Once per ``step``, replace the stored rows of the changed keys by those among ``rows``.
+
+        A changed key without new rows is deleted.
+        """
+        key = self.layout.key
+        changed_keys = changed_keys.select(*key)
+        fresh = self.layout.conform(lookup(rows, changed_keys, key, "left_semi"))
+        self.rewrite(
+            step,
+            lambda: self._partitioning.values_in(changed_keys),
+            lambda stored: lookup(stored, changed_keys, key, "left_anti").unionByName(fresh),
+        )
+
+    def fold(self, step: str, rows: DataFrame, combine: Transformation) -> None:
+        """Once per ``step``, add ``rows``, and let ``combine`` reduce old and new rows to one per key."""
+        rows = self.layout.conform(rows)
+        if not self.resume():
+            self.replace(combine(rows), step)
+            return
+        with cached(rows):
+            self.rewrite(
+                step, lambda: self._partitioning.values_in(rows), lambda stored: combine(stored.unionByName(rows))
+            )
+
     def _publish_staged(self, step: str) -> None:
-        partitions = json.loads(Folder(self._spark, self._staging).read("partitions.json"))
-        self._overwrite(self._spark.read.schema(self._schema).parquet(f"{self._staging}/rows"), partitions)
+        staged = self._spark.read.schema(self.layout.columns).parquet(f"{self._staging.path}/rows")
+        self._overwrite(staged, json.loads(self._staging.read_text("partitions.json")))
         self._journal.record(Event.APPLIED, step)
 
     def _overwrite(self, rows: DataFrame, outdated: Collection[str], mode: str = "dynamic") -> None:
         """Overwrite the partitions that ``rows`` fall into, and empty the other ``outdated`` ones."""
         name = self._partitioning.name
-        outdated = set(outdated) & self._stored_partitions()
-        written = Observation()
+        folders = (self._folder.child(f"{name}={value}") for value in self.partitions() if value in outdated)
+        old_files = {folder: folder.any_name() for folder in folders}
         # Rebalancing gives files of an even size: small partitions share a task, large ones get many.
-        rows = self._conform(rows).select("*", self._partitioning.value()).hint("rebalance", name)
-        if outdated:
-            rows = rows.observe(written, F.collect_set(name).alias("partitions"))
+        rows = self.layout.conform(rows).select("*", self._partitioning.value()).hint("rebalance", name)
         rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(name).parquet(self.path)
-        if outdated:
-            for value in outdated.difference(written.get["partitions"]):
-                no_rows(self._spark, self._schema).write.mode("overwrite").parquet(f"{self.path}/{name}={value}")
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
-
-    def _stored_partitions(self) -> set[str]:
-        prefix = f"{self._partitioning.name}="
-        names = Folder(self._spark, self.path).names()
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        for folder, old_file in old_files.items():
+            if old_file and folder.has(old_file):
+                self.read([]).write.mode("overwrite").parquet(folder.path)
