@@ -24,9 +24,9 @@ def market_area(location_code: Column, rules: Rules) -> Column:
     )
 
 
-def full_name(first: Column, last: Column) -> Column:
-    """First and last name with a space between; null if either is missing."""
-    return F.concat(first, F.lit(" "), last)
+def customer_name() -> Column:
+    """An order's first and last name with a space between; null if either is missing."""
+    return F.concat("customer__first_name", F.lit(" "), "customer__last_name")
 
 
 def selling_location(customer_name: Column, location_id: Column, rules: Rules) -> Column:

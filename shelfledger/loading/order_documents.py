@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfledger.functions.labels import full_name
+from shelfledger.functions.labels import customer_name
 from shelfledger.functions.money import AMOUNT
 from shelfledger.functions.numbers import or_zero
 from shelfledger.sources.formats import EXACT_TIMESTAMPS, KEEP_UNPARSED, UNPARSED
@@ -68,8 +68,8 @@ def order_totals(sources: Sources) -> DataFrame:
     discounts = sources.discount_allocations.groupBy(order).agg(
         F.sum("amount_set__shop_money__amount").cast(AMOUNT).alias("discounts")
     )
-    customer = full_name(F.col("customer__first_name"), F.col("customer__last_name"))
-    orders = sources.shop_orders.select(F.col("id").alias("order_id"), "created_at", customer.alias("customer_name"))
+    orders = sources.shop_orders.select("id", "created_at", customer_name())
+    orders = orders.toDF("order_id", "created_at", "customer_name")
     totals = orders.join(lines, "order_id", "left").join(discounts, "order_id", "left")
     return totals.withColumns({name: or_zero(name) for name in totals.columns if name not in orders.columns})
 

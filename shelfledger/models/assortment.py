@@ -19,12 +19,11 @@ from shelfledger.models.factors import Factors
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.ordering import in_total_order
 from shelfledger.plans.catalog.history import current_versions
-from shelfledger.plans.catalog.snapshot import daily_catalog
+from shelfledger.plans.catalog.snapshot import UNDELIVERABLE, daily_catalog
+from shelfledger.plans.dimensions import SHELF, location_codes, report_calendar, stocked_variants
 from shelfledger.plans.planning.shelf_days import days_with_sales
-from shelfledger.plans.report_dates import report_calendar
 from shelfledger.plans.sales.lines import located, sold_lines
-from shelfledger.plans.stock.levels import SHELF, stock_periods
-from shelfledger.plans.stock.updates import location_codes, stocked_variants
+from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.scratch import materialize
@@ -133,7 +132,7 @@ def _offers(shelves: DataFrame, model: SalesModel) -> DataFrame:
 
 
 def _listings(sources: Sources, rules: Rules) -> DataFrame:
-    is_withheld = folded(F.col("supplier_status")).isin("backordered", "discontinued")
+    is_withheld = folded(F.col("supplier_status")).isin(*UNDELIVERABLE)
     is_leaving = folded(F.col("target_selection")) == "exit"
     can_be_ordered = F.when(is_withheld | is_leaving, False).otherwise(True)
     variants = current_versions(daily_catalog(sources, rules))

@@ -21,10 +21,10 @@ from shelfledger.models.factors import Factors
 from shelfledger.operators.joins import broadcast_if_small, lookup
 from shelfledger.plans.catalog.history import current_versions
 from shelfledger.plans.catalog.snapshot import daily_catalog
+from shelfledger.plans.dimensions import SHELF, report_calendar
 from shelfledger.plans.planning.shelf_days import days_with_sales, opening_quantity
-from shelfledger.plans.report_dates import report_calendar
 from shelfledger.plans.sales.lines import sold_lines
-from shelfledger.plans.stock.levels import SHELF, stock_periods
+from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.scratch import cached, materialize

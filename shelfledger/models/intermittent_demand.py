@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfledger.plans.dimensions import SHELF
 from shelfledger.plans.sales.lines import located, sold_lines
-from shelfledger.plans.stock.levels import SHELF
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import at_least_zero, or_zero
+from shelfledger.plans.dimensions import SHELF
 from shelfledger.plans.planning.shelf_days import demand_days
-from shelfledger.plans.stock.levels import SHELF
 from shelfledger.rules import Rules
 from shelfledger.sources.reader import Sources
 

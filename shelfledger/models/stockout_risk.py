@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.numbers import at_least_zero
 from shelfledger.models.artifacts import Artifacts
 from shelfledger.models.shelf_weeks import last_week_held_out
-from shelfledger.plans.stock.levels import SHELF
+from shelfledger.plans.dimensions import SHELF
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.scratch import materialize

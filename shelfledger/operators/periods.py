@@ -12,6 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfledger.functions.numbers import or_zero
+
 _NO_DAYS = (date(1970, 1, 2), date(1970, 1, 1))
 
 
@@ -65,9 +67,12 @@ def on_date(series: Column | str) -> Column:
 def trailing_sum(value: Column, keys: Sequence[str], days: int) -> Column:
     """The sum of ``value`` over a key's rows of the ``days`` calendar days before ``date``.
 
-    It is null if no row lies in that range.
+    It is null if no row lies in that range. As the difference of two running sums it costs the
+    same for any ``days``, where a sliding frame would add up its rows anew for each date.
     """
-    return F.sum(value).over(_by_day(keys).rangeBetween(-days, -1))
+    until_yesterday, before_range = (_by_day(keys).rangeBetween(Window.unboundedPreceding, -n) for n in (1, days + 1))
+    has_rows = F.max("date").over(until_yesterday) >= F.date_sub("date", days)
+    return F.when(has_rows, F.sum(value).over(until_yesterday) - or_zero(F.sum(value).over(before_range)))
 
 
 def same_day_sum(value: Column, keys: Sequence[str]) -> Column:

@@ -14,13 +14,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
 
 
-def where_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add the column ``parsed`` and keep the rows in which it is not null.
+def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add the column ``parsed``, evaluating it once per row.
 
     With a plain projection the optimizer would copy the parsing into every later filter on the
-    column. It does not look through a generator, so each text is parsed once.
+    column. It does not look through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(parsed))).where(F.col(name).isNotNull())
+    return rows.withColumn(name, F.explode(F.array(parsed)))
+
+
+def where_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add the column ``parsed`` and keep the rows in which it is not null."""
+    return with_parsed(rows, name, parsed).where(F.col(name).isNotNull())
 
 
 def repeat(rows: DataFrame, times: Column, chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
@@ -37,15 +42,18 @@ def repeat(rows: DataFrame, times: Column, chunk: int = _COPIES_PER_CHUNK) -> Da
 def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows differ, with their ``change``: 'new', 'vanished' or 'restated'.
 
-    Rows are compared whole and by how often they occur; nulls are equal.
+    Rows are compared whole and by how often they occur; nulls are equal. Only a 64-bit hash of each
+    row is shuffled, in halves whose sums cannot overflow.
     """
-    tagged = before.withColumn("_old", F.lit(True)).unionByName(after.withColumn("_old", F.lit(False)))
-    counted = tagged.groupBy(*before.columns).agg(
-        F.count_if("_old").alias("_before"), F.count_if(~F.col("_old")).alias("_after")
-    )
+    values = [F.col(name) for name in before.columns if name not in keys]
+    # The hash skips nulls, so it needs to be told where they are.
+    digest = F.xxhash64(*values, *(value.isNull() for value in values)).alias("_digest")
+    old, new = (rows.select(*keys, digest, F.lit(sign).alias("_sign")) for rows, sign in ((before, -1), (after, 1)))
+    sign = F.col("_sign")
+    upper, lower = F.shiftright("_digest", 32), F.col("_digest") % (1 << 32)
     change = (
-        F.when(F.sum("_before") == 0, "new")
-        .when(F.sum("_after") == 0, "vanished")
-        .when(F.bool_or(F.col("_before") != F.col("_after")), "restated")
+        F.when(F.min(sign) > 0, "new")
+        .when(F.max(sign) < 0, "vanished")
+        .when((F.sum(sign * upper) != 0) | (F.sum(sign * lower) != 0), "restated")
     )
-    return counted.groupBy(*keys).agg(change.alias("change")).where(F.col("change").isNotNull())
+    return old.union(new).groupBy(*keys).agg(change.alias("change")).where(F.col("change").isNotNull())

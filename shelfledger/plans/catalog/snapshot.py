@@ -9,6 +9,8 @@ from shelfledger.sources.reader import Sources
 
 # What the catalogue holds in place of a category that is not assigned yet.
 _UNASSIGNED = "0"
+# The supplier statuses, in lower case, under which nothing is delivered.
+UNDELIVERABLE = ("backordered", "discontinued")
 
 
 def is_real_variant(rules: Rules) -> Column:

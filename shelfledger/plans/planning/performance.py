@@ -7,38 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import week_start
 from shelfledger.functions.money import VALUE_AT_COST
-from shelfledger.functions.numbers import at_least_zero, ratio, total
+from shelfledger.functions.numbers import at_least_zero, ratio
 from shelfledger.plans.catalog.history import current_versions
 from shelfledger.plans.catalog.snapshot import daily_catalog
-from shelfledger.plans.planning.shelf_days import demand_days, opening_quantity
-from shelfledger.plans.stock.levels import SHELF
+from shelfledger.plans.dimensions import SHELF
+from shelfledger.plans.planning.shelf_days import demand_days
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 
 _DEAD_AFTER_DAYS = 28
 
 
-def estimate_lost_sales(days: DataFrame) -> DataFrame:
-    """For shelves with empty days: what they would have sold on them at the rate of their stocked days.
-
-    A day is empty if it opened and closed at zero or below, and stocked if both were positive.
-    """
-    opening, closing = F.col("opening_quantity"), F.col("inventory_quantity")
-    is_stocked = (opening > 0) & (closing > 0)
-    daily_rate = ratio(F.col("stocked_units"), F.col("stocked_days"))
-    return (
-        days.withColumn("opening_quantity", opening_quantity())
-        .groupBy(*SHELF)
-        .agg(
-            F.count_if((opening <= 0) & (closing <= 0)).alias("empty_days"),
-            F.count_if(is_stocked).alias("stocked_days"),
-            total(F.when(is_stocked, F.col("sales_quantity"))).alias("stocked_units"),
-        )
-        .where(F.col("empty_days") > 0)
-        .withColumns({"daily_rate": daily_rate, "lost_units": daily_rate * F.col("empty_days")})
-    )
-
-
 def sell_through_by_week(days: DataFrame) -> DataFrame:
     """Per week, market area and variant: the share of units that sold, and of days that closed in stock.
 
@@ -80,11 +59,6 @@ def unsold_shelves(days: DataFrame, variants: DataFrame, today: date, idle_days:
     )
 
 
-def lost_sales_estimate(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The units that each shop failed to sell while a variant was out of stock."""
-    return estimate_lost_sales(demand_days(Sources(spark, source_dir), rules))
-
-
 def weekly_sell_through(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The weekly sell-through and in-stock rate of each variant in each market area."""
     return sell_through_by_week(demand_days(Sources(spark, source_dir), rules))

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import at_least_zero, quotient_rounded_up, ratio
 from shelfledger.operators.periods import Calendar
+from shelfledger.plans.dimensions import SHELF, report_calendar
 from shelfledger.plans.planning.shelf_days import demand_days, net_days
-from shelfledger.plans.report_dates import report_calendar
-from shelfledger.plans.stock.levels import SHELF
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import or_zero
 from shelfledger.operators.periods import Calendar, by_date, on_date, trailing_sum
-from shelfledger.plans.report_dates import report_calendar
+from shelfledger.plans.dimensions import SHELF, report_calendar
 from shelfledger.plans.sales.lines import located, refunded_lines, sold_lines
-from shelfledger.plans.stock.levels import SHELF, stock_periods
+from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 

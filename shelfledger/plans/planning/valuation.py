@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import month_start
-from shelfledger.functions.money import VALUE_AT_COST
-from shelfledger.functions.numbers import at_least_zero, ratio, total
-from shelfledger.plans.catalog.history import split_at_versions, versions_of
+from shelfledger.functions.money import AMOUNT, VALUE_AT_COST, cut_to_cents
+from shelfledger.functions.numbers import at_least_zero, or_zero, ratio, total
+from shelfledger.plans.catalog.history import split_at_versions, versions_of, with_version
 from shelfledger.plans.catalog.snapshot import daily_catalog
+from shelfledger.plans.dimensions import report_calendar
 from shelfledger.plans.planning.shelf_days import days_with_sales
-from shelfledger.plans.report_dates import report_calendar
-from shelfledger.plans.sales.lines import refunded_lines
+from shelfledger.plans.sales.lines import net_lines, refunded_lines
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
+from shelfledger.sources.scratch import materialize
 
 
 def costed_periods(sources: Sources, rules: Rules) -> DataFrame:
@@ -59,6 +60,28 @@ def turnover_by_category(days: DataFrame) -> DataFrame:
     )
 
 
+def return_by_variant(days: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each stocked variant's margin over the value of its stock, as if its days in stock went on for a year.
+
+    Only stock and sales with a positive ``unit_cost`` count.
+    """
+    cost = F.col("unit_cost")
+    held = (
+        days.where((F.col("inventory_quantity") > 0) & (cost > 0))
+        .groupBy("variant_id")
+        .agg(F.count_distinct("date").alias("days_held"), F.sum(F.col("inventory_quantity") * cost).alias("value_days"))
+    )
+    margin = F.col("net_sales") - cut_to_cents(cost * F.col("net_quantity"))
+    earned = lines.where(cost > 0).groupBy("variant_id").agg(F.sum(margin).alias("margin"))
+    return held.join(earned, "variant_id", "left").select(
+        "variant_id",
+        "days_held",
+        ratio(F.col("value_days"), F.col("days_held")).alias("average_stock_value"),
+        or_zero("margin").cast(AMOUNT).alias("gross_margin"),
+        (ratio(or_zero("margin"), F.col("value_days")) * 365).alias("yearly_return"),
+    )
+
+
 def inventory_valuation(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The closing stock valued at each day's cost, per shop and category."""
     sources = Sources(spark, source_dir)
@@ -70,3 +93,12 @@ def inventory_turnover(spark: SparkSession, source_dir: str, rules: Rules = DEFA
     sources = Sources(spark, source_dir)
     periods, lines = costed_periods(sources, rules), refunded_lines(sources, rules)
     return turnover_by_category(days_with_sales(periods, lines, report_calendar(sources, rules), ["net_quantity"]))
+
+
+def margin_return_on_stock(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The gross margin that each variant earns per unit of money held in its stock, to see where stock pays."""
+    sources = Sources(spark, source_dir)
+    versions = materialize(versions_of(daily_catalog(sources, rules)))
+    periods = split_at_versions(stock_periods(sources, rules), versions, "unit_cost")
+    lines = with_version(net_lines(sources, rules), versions, "local_order_date", "unit_cost")
+    return return_by_variant(report_calendar(sources, rules).expand(periods), lines)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators.periods import Calendar
 from shelfledger.plans.catalog.snapshot import daily_catalog
-from shelfledger.plans.report_dates import report_calendar
+from shelfledger.plans.dimensions import report_calendar
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.layouts import Layout, by_day, days_between
@@ -22,6 +22,7 @@ PRODUCT_INVENTORY = Layout(
     micro_category string, target_selection string, supplier_status string, inventory_quantity bigint
     """,
     by_day("date"),
+    gather_rows=False,
 )
 
 
@@ -29,19 +30,16 @@ def catalog_with_stock(catalog: DataFrame, periods: DataFrame, calendar: Calenda
     """Each catalogue row once per shop with stock of its variant that day, or once without a location.
 
     The shops' levels travel as one list per variant and day, which is at most as long as the
-    list of shops. The catalogue's texts are thus repeated only after the join.
+    list of shops. The catalogue's texts are thus repeated only after the rows are gathered by day.
     """
     levels = (
         calendar.expand(periods)
         .groupBy("variant_id", "date")
         .agg(F.collect_list(F.struct("location_code", "inventory_quantity")).alias("levels"))
     )
-    return (
-        catalog.withColumnRenamed("product_name", "product_title")
-        .join(levels, ["variant_id", "date"], "left")
-        .select("*", F.inline_outer("levels"))
-        .drop("levels")
-    )
+    listed = catalog.withColumnRenamed("product_name", "product_title").join(levels, ["variant_id", "date"], "left")
+    gathered = PRODUCT_INVENTORY.partitioning.gather(listed)
+    return gathered.select(*listed.drop("levels").columns, F.inline_outer("levels"))
 
 
 def publish_product_inventory(

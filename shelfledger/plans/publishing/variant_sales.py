@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.labels import market_area
 from shelfledger.plans.catalog.snapshot import daily_catalog
+from shelfledger.plans.dimensions import location_codes
 from shelfledger.plans.sales.fact import DESCRIPTION, fact_rows
-from shelfledger.plans.stock.updates import location_codes
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.layouts import Layout, by_day
 from shelfledger.sources.reader import Sources

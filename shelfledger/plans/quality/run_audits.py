@@ -6,14 +6,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.functions.numbers import total
+from shelfledger.functions.numbers import ratio, total
 from shelfledger.plans.catalog.snapshot import daily_catalog
+from shelfledger.plans.dimensions import SHELF, location_codes, report_calendar, stocked_variants
+from shelfledger.plans.planning.shelf_days import net_days
 from shelfledger.plans.publishing.dashboard import Dashboard
-from shelfledger.plans.report_dates import report_calendar
 from shelfledger.plans.sales.fact import SALES_DAY, fact_rows, with_day_totals
 from shelfledger.plans.sales.lines import located, sold_lines
-from shelfledger.plans.stock.levels import SHELF, stock_periods
-from shelfledger.plans.stock.updates import dated_updates, last_intervals_of_days, location_codes, stocked_variants
+from shelfledger.plans.stock.levels import stock_periods
+from shelfledger.plans.stock.updates import identify, last_intervals_of_days, stock_log
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.scratch import materialize
@@ -71,6 +72,24 @@ def unstocked_sales(lines: DataFrame, stock_days: DataFrame, sources: Sources, r
     )
 
 
+def compare_trailing_sales(shelf_days: DataFrame, dashboard_days: DataFrame) -> DataFrame:
+    """Per day and shop: the shelves' 7-day sales as the dashboard shows them, and with each sale counted once."""
+    key = [*SHELF, "date"]
+    shown, true = F.col("last_7_days_sku_sales"), F.col("net_7_days")
+    return (
+        shelf_days.where(true.isNotNull())
+        .join(dashboard_days.select(*key, shown).distinct(), key)
+        .groupBy("date", "location_id")
+        .agg(
+            F.count("*").alias("shelf_count"),
+            F.count_if(shown != true).alias("misstated_shelves"),
+            F.sum(shown).alias("shown_units"),
+            F.sum(true).alias("true_units"),
+            ratio(F.sum(shown), F.sum(true)).alias("inflation"),
+        )
+    )
+
+
 def stage_row_counts(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rows and missing catalogue attributes at each stage of the run, to spot losses and multiplication."""
     sources = Sources(spark, source_dir)
@@ -81,7 +100,7 @@ def stage_row_counts(spark: SparkSession, source_dir: str, rules: Rules = DEFAUL
     dashboard = Dashboard.of(stock, fact, catalog, sources, rules)
     return count_stages(
         {
-            "inventory_updates": dated_updates(sources, rules),
+            "inventory_updates": identify(stock_log(sources), sources, rules),
             "inventory_last_per_day": last_intervals_of_days(sources, rules),
             "daily_inventory": dashboard.calendar.expand(stock),
             "product_daily_snapshot": catalog,
@@ -103,3 +122,9 @@ def sales_without_stock(spark: SparkSession, source_dir: str, rules: Rules = DEF
     sources = Sources(spark, source_dir)
     stock_days = report_calendar(sources, rules).expand(stock_periods(sources, rules))
     return unstocked_sales(sold_lines(sources, rules), stock_days, sources, rules)
+
+
+def trailing_sales_inflation(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How far the dashboard's trailing 7-day sales overstate real sales, before anyone orders by them."""
+    sources = Sources(spark, source_dir)
+    return compare_trailing_sales(net_days(sources, rules), Dashboard.read(sources, rules).days())

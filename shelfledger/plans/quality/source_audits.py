@@ -12,11 +12,12 @@ from shelfledger.functions.clock import (
     utc_instant,
     wall_clock,
 )
+from shelfledger.functions.labels import comparable_name, customer_name, first_that_applies, selling_location
 from shelfledger.functions.numbers import or_zero
 from shelfledger.operators.quantiles import histogram, with_percentile
-from shelfledger.operators.rows import where_parsed
+from shelfledger.operators.rows import where_parsed, with_parsed
 from shelfledger.plans.catalog.snapshot import is_real_variant
-from shelfledger.plans.report_dates import report_days
+from shelfledger.plans.dimensions import report_days
 from shelfledger.plans.stock.movements import STOCKED_ITEM
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
@@ -121,6 +122,29 @@ def misdated_by_day(events: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def misspelt_house_accounts(orders: DataFrame, rules: Rules) -> DataFrame:
+    """The orders, not cancelled, under each name that differs from a house account only in case or spacing."""
+    name = F.col("customer_name")
+    accounts = (
+        (F.col("comparable") == comparable_name(F.lit(account)), account) for account in rules.house_accounts
+    )
+    return (
+        orders.where(F.col("cancelled_at").isNull())
+        .withColumn("customer_name", customer_name())
+        .where(~name.isin(list(rules.house_accounts)))
+        .transform(with_parsed, "comparable", comparable_name(name))
+        .withColumn("house_account", first_that_applies(accounts, otherwise=F.lit(None).cast("string")))
+        .where(F.col("house_account").isNotNull())
+        .withColumn("shop_id", selling_location(F.col("house_account"), F.col("location_id"), rules))
+        .groupBy("customer_name", "house_account", "shop_id")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_if(F.col("location_id").isNull()).alias("unlocated_orders"),
+            F.count_if(F.col("location_id") != F.col("shop_id")).alias("misplaced_orders"),
+        )
+    )
+
+
 def catalog_load_audit(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each report date, whether its catalogue load is missing, cut short or lists variants twice."""
     sources = Sources(spark, source_dir)
@@ -140,3 +164,8 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def local_date_audit(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many stock updates and orders the run's hour shifts put on the wrong business day."""
     return misdated_by_day(timed_events(Sources(spark, source_dir)), rules)
+
+
+def house_account_near_misses(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Customer names that nearly match a house account, so that their orders are not credited to its shop."""
+    return misspelt_house_accounts(Sources(spark, source_dir).shop_orders, rules)

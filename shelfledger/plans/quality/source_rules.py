@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import stock_local_time, wall_clock
 from shelfledger.functions.money import read_price
-from shelfledger.functions.numbers import or_zero
 from shelfledger.operators.joins import lookup
 from shelfledger.plans.catalog.snapshot import is_real_variant
 from shelfledger.rules import DEFAULT_RULES, Rules
@@ -137,4 +136,4 @@ def validate_sources(
         for check in checks
     )
     failed = table.read().groupBy("rule").agg(F.sum("row_count").alias("failed_rows"))
-    return reduce(DataFrame.union, checked).join(failed, "rule", "left").withColumn("failed_rows", or_zero("failed_rows"))
+    return reduce(DataFrame.union, checked).join(failed, "rule", "left").fillna(0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators.periods import Calendar
-from shelfledger.plans.report_dates import report_calendar
+from shelfledger.plans.dimensions import report_calendar
 from shelfledger.plans.sales.lines import located, sold_lines
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
@@ -39,7 +39,8 @@ def trailing_distinct_counts(lines: DataFrame, calendar: Calendar, days: int) ->
         .withColumns({"start_date": F.date_add(sold_on, 1), "end_date": F.date_add(sold_on, days)})
     )
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("buyers", "variants"))
-    return calendar.expand(daily).groupBy("date", "location_id").agg(F.sum("line_count").alias("line_count"), *estimates)
+    line_count = F.sum("line_count").alias("line_count")
+    return calendar.expand(daily).groupBy("date", "location_id").agg(line_count, *estimates)
 
 
 def dominant_variants(lines: DataFrame) -> DataFrame:

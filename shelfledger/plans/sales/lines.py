@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import add_hours, wall_clock
-from shelfledger.functions.labels import full_name, selling_location
+from shelfledger.functions.labels import customer_name, selling_location
 from shelfledger.functions.money import AMOUNT, cut_to_cents, read_price
 from shelfledger.functions.numbers import or_zero
 from shelfledger.operators.rows import where_parsed
@@ -21,12 +21,11 @@ def counted_orders(shop_orders: DataFrame, rules: Rules) -> DataFrame:
     ``sold_at`` is the written clock, taken as UTC whatever offset follows it.
     """
     orders = where_parsed(shop_orders.where(F.col("cancelled_at").isNull()), "sold_at", wall_clock(F.col("created_at")))
-    customer = full_name(F.col("customer__first_name"), F.col("customer__last_name"))
     local_time = add_hours(F.col("sold_at"), rules.local_shift_hours)
     return orders.select(
         F.col("id").alias("order_id"),
-        customer.alias("customer_name"),
-        selling_location(customer, F.col("location_id"), rules).alias("sales_location_id"),
+        customer_name().alias("customer_name"),
+        selling_location(customer_name(), F.col("location_id"), rules).alias("sales_location_id"),
         "sold_at",
         local_time.alias("local_order_timestamp"),
         local_time.cast("date").alias("local_order_date"),

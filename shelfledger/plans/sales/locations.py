@@ -7,8 +7,8 @@ from shelfledger.functions.clock import WEEKDAYS, week_start
 from shelfledger.functions.money import AMOUNT
 from shelfledger.functions.numbers import or_zero, ratio, total, whole_quotient
 from shelfledger.operators.joins import lookup
+from shelfledger.plans.dimensions import location_codes
 from shelfledger.plans.sales.lines import located, net_lines, refunded_lines, sold_lines
-from shelfledger.plans.stock.updates import location_codes
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.scratch import materialize

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from shelfledger.functions.clock import week_start
 from shelfledger.functions.numbers import at_least_zero, total
 from shelfledger.operators.sliced import join_as_of
+from shelfledger.plans.dimensions import SHELF, stocked_variants
 from shelfledger.plans.sales.lines import located, sold_lines
-from shelfledger.plans.stock.levels import SHELF
 from shelfledger.plans.stock.movements import STOCKED_ITEM, movements_between, stock_readings
-from shelfledger.plans.stock.updates import stocked_variants
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.scratch import materialize

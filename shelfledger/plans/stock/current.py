@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.plans.stock.movements import STOCKED_ITEM, usable_updates
-from shelfledger.sources.layouts import Layout, Partitioning
+from shelfledger.sources.layouts import Layout, Partitioning, by_month
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.scratch import cached, output_folder
 from shelfledger.sources.tables import StoredTable
@@ -18,7 +18,7 @@ CURRENT_STOCK = Layout(
     Partitioning("location_group", "pmod(location_id, 8)"),
     key=STOCKED_ITEM,
 )
-_ARRIVAL_MONTH = Partitioning("month", "trunc(cast(_sdc_batched_at as date), 'month')")
+_ARRIVAL_MONTH = by_month("_sdc_batched_at")
 
 
 def newest_readings(readings: DataFrame, *within: str) -> DataFrame:

@@ -5,27 +5,24 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfledger.functions.clock import MAX_OFFSET_HOURS, stock_local_time, weekday_name
+from shelfledger.functions.clock import MAX_OFFSET_HOURS, SECONDS_PER_DAY, seconds_between, weekday_name
 from shelfledger.functions.labels import market_area
 from shelfledger.functions.numbers import quotient_rounded_up
-from shelfledger.operators.rows import where_parsed
+from shelfledger.functions.packing import Packing
 from shelfledger.operators.sliced import with_running_total
-from shelfledger.plans.report_dates import report_calendar
-from shelfledger.plans.stock.updates import (
-    HISTORY,
-    TIE_ORDER,
-    identify,
-    is_shop_history,
-    stock_log,
-    with_bounds,
-    with_product,
-)
+from shelfledger.plans.dimensions import SHELF, report_calendar, with_product
+from shelfledger.plans.stock.updates import HISTORY, TIE_ORDER, identify, is_shop_history, slim_stock_log, with_bounds
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.tables import StoredTable
 
-# A shelf is one variant at one location.
-SHELF = ("location_id", "variant_id")
+# The order of one shelf's updates within a day.
+_LATENESS = Packing(
+    second=range(SECONDS_PER_DAY),
+    quantity=range(-(2**31), 2**31),
+    is_current=range(2),
+    hours_behind=range(-MAX_OFFSET_HOURS, MAX_OFFSET_HOURS + 1),
+)
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
@@ -39,15 +36,33 @@ def closing_updates(sources: Sources, rules: Rules) -> DataFrame:
     The log is reduced before anything is joined to it. Updates at the time of a known wrong entry
     form groups of their own, so that dropping the entry afterwards uncovers the update before it.
     """
-    text = F.col("updated_at")
-    log = where_parsed(stock_log(sources), "local_timestamp", stock_local_time(text))
-    suspect = F.when(text.isin([entry.updated_at for entry in rules.wrong_entries]), text)
-    last = (
-        log.groupBy("inventory_item_id", "location_id", F.col("local_timestamp").cast("date"), suspect)
-        .agg(F.max(F.struct("local_timestamp", *TIE_ORDER)).alias("last"))
-        .select("inventory_item_id", "last.*")
+    time = F.col("local_timestamp")
+    midnight = F.col("day").cast("timestamp_ntz")
+    lateness = _LATENESS.pack(
+        {
+            "second": seconds_between(midnight, time),
+            "quantity": F.col("inventory_quantity"),
+            "is_current": F.col("current_inventory_indicator"),
+            "hours_behind": F.col("hours_behind"),
+        }
+    )
+    last = _LATENESS.unpack(F.col("last"))
+    closings = (
+        slim_stock_log(sources, rules)
+        .where(time.isNotNull())
+        .withColumn("day", time.cast("date"))
+        .groupBy("inventory_item_id", "location_id", "day", "updated_at")
+        .agg(F.max(lateness).alias("last"))
+        .withColumns(
+            {
+                "local_timestamp": midnight + last["second"].cast("interval second"),
+                "inventory_quantity": last["quantity"],
+                "current_inventory_indicator": last["is_current"] == 1,
+                "hours_behind": last["hours_behind"],
+            }
+        )
     )
-    return identify(last, sources, rules).where(is_shop_history(rules)).drop("inventory_item_id")
+    return identify(closings, sources, rules).where(is_shop_history(rules)).drop("day", "last", "updated_at")
 
 
 def periods_between(updates: DataFrame, rules: Rules) -> DataFrame:

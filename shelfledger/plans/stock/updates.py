@@ -10,42 +10,41 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import add_hours, offset_hours, stock_local_time, timestamp
-from shelfledger.operators.rows import repeat, where_parsed
+from shelfledger.operators.rows import repeat, with_parsed
 from shelfledger.operators.sliced import with_neighbours
+from shelfledger.plans.dimensions import location_codes, stocked_variants, with_product
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.scratch import materialize
 
 HISTORY = ("variant_id", "location_code")
 # Of a history's updates with the same local time, the greatest by these columns is the latest.
-TIE_ORDER = ("inventory_quantity", "location_id", "current_inventory_indicator", "updated_at")
+TIE_ORDER = ("inventory_quantity", "location_id", "current_inventory_indicator", "hours_behind")
 
-_SUBJECT = ("location_code", "location_id", "variant_id", "product_type", "product_title", "inventory_quantity")
+_LEVEL = ("location_code", "location_id", "variant_id", "product_type", "product_title", "inventory_quantity")
 _BOUNDS = ("start_timestamp", "end_timestamp", "start_date", "end_date")
-_INTERVAL_COLUMNS = (*_SUBJECT, *_BOUNDS, "current_inventory_indicator")
+_INTERVAL_COLUMNS = (*_LEVEL, *_BOUNDS, "current_inventory_indicator")
 
 
 def stock_log(sources: Sources) -> DataFrame:
-    """The raw updates under the dashboard's column names."""
-    return sources.inventory_levels.select(
+    """The raw updates under the dashboard's column names. The local time is null if its text is unreadable."""
+    text = F.col("updated_at")
+    return with_parsed(sources.inventory_levels, "local_timestamp", stock_local_time(text)).select(
         "inventory_item_id",
         "location_id",
         "updated_at",
+        "local_timestamp",
+        F.when(F.col("local_timestamp").isNotNull(), -offset_hours(text)).alias("hours_behind"),
         F.col("available").cast("bigint").alias("inventory_quantity"),
         F.col("current_indicator").alias("current_inventory_indicator"),
     )
 
 
-def location_codes(sources: Sources, id_column: str = "location_id") -> DataFrame:
-    """Each location's id with its name as ``location_code``."""
-    return sources.locations.select(F.col("id").alias(id_column), F.col("name").alias("location_code"))
-
-
-def stocked_variants(sources: Sources) -> DataFrame:
-    """Each variant with the item under which it is stocked, and its product."""
-    return sources.product_variants.select(
-        "inventory_item_id", F.col("id").alias("variant_id"), F.col("_sdc_source_key_id").alias("product_id")
-    )
+def slim_stock_log(sources: Sources, rules: Rules) -> DataFrame:
+    """The stock log with its time texts blanked, but for those that ``identify`` needs to tell wrong entries."""
+    text = F.col("updated_at")
+    is_harmless = ~text.isin([entry.updated_at for entry in rules.wrong_entries])
+    return stock_log(sources).withColumn("updated_at", F.when(is_harmless, " ").otherwise(text))
 
 
 def identify(updates: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
@@ -64,6 +63,7 @@ def identify(updates: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
         updates.join(stocked_variants(sources), "inventory_item_id", "left")
         .join(location_codes(sources), "location_id", "left")
         .where(reduce(and_, differences, F.lit(True)))
+        .drop("inventory_item_id")
     )
 
 
@@ -73,14 +73,6 @@ def is_shop_history(rules: Rules) -> Column:
     return F.col("variant_id").isNotNull() & code.isNotNull() & ~code.isin(*rules.excluded_locations)
 
 
-def with_product(rows: DataFrame, sources: Sources) -> DataFrame:
-    """Add the type and title of each row's ``product_id``."""
-    products = sources.products.select(
-        F.col("id").alias("product_id"), "product_type", F.col("title").alias("product_title")
-    )
-    return rows.join(products, "product_id", "left")
-
-
 def with_bounds(updates: DataFrame, replaced_at: Column, rules: Rules) -> DataFrame:
     """Add the times and days between which each update held.
 
@@ -88,8 +80,7 @@ def with_bounds(updates: DataFrame, replaced_at: Column, rules: Rules) -> DataFr
     before its own start if replaced on the same day. Where ``replaced_at`` is null it holds until
     the moment of the run, shifted like the update's own time.
     """
-    still_held_at = add_hours(timestamp(rules.as_of), offset_hours(F.col("updated_at")))
-    still_held_at = F.when(F.col("local_timestamp").isNotNull(), still_held_at)
+    still_held_at = add_hours(timestamp(rules.as_of), -F.col("hours_behind"))
     return updates.withColumns(
         {
             "start_timestamp": F.col("local_timestamp"),
@@ -100,12 +91,6 @@ def with_bounds(updates: DataFrame, replaced_at: Column, rules: Rules) -> DataFr
     )
 
 
-def dated_updates(sources: Sources, rules: Rules) -> DataFrame:
-    """Every update, identified and with its local time, which is null if the text is unreadable."""
-    updates = identify(stock_log(sources), sources, rules)
-    return updates.withColumn("local_timestamp", stock_local_time(F.col("updated_at")))
-
-
 def level_intervals(sources: Sources, rules: Rules) -> DataFrame:
     """One interval per update, repeats included. An update without a local time has no bounds.
 
@@ -113,11 +98,9 @@ def level_intervals(sources: Sources, rules: Rules) -> DataFrame:
     by their twin, so they bypass the sort, as do the updates without a time.
     """
     time = F.col("local_timestamp")
-    distinct = identify(_counting_copies(stock_log(sources)), sources, rules).drop("inventory_item_id")
-    distinct = materialize(distinct.withColumn("local_timestamp", stock_local_time(F.col("updated_at"))))
-    ordered = with_neighbours(
-        distinct.where(time.isNotNull()), HISTORY, "local_timestamp", "replaced_at", ties=TIE_ORDER
-    )
+    distinct = materialize(_distinct_updates(sources, rules))
+    timed = distinct.where(time.isNotNull())
+    ordered = with_neighbours(timed, HISTORY, "local_timestamp", "replaced_at", ties=TIE_ORDER)
     others = repeat(distinct, F.col("copies") - time.isNotNull().cast("int")).withColumn("replaced_at", time)
     return with_bounds(ordered.unionByName(others), F.col("replaced_at"), rules)
 
@@ -125,13 +108,10 @@ def level_intervals(sources: Sources, rules: Rules) -> DataFrame:
 def last_intervals_of_days(sources: Sources, rules: Rules) -> DataFrame:
     """The distinct intervals of shops that start at the last update time of their history and day."""
     time = F.col("local_timestamp")
-    distinct = where_parsed(
-        _counting_copies(stock_log(sources)), "local_timestamp", stock_local_time(F.col("updated_at"))
-    )
     day = Window.partitionBy(*HISTORY, time.cast("date"))
     last = (
-        identify(distinct, sources, rules)
-        .where(is_shop_history(rules))
+        _distinct_updates(sources, rules)
+        .where(is_shop_history(rules) & time.isNotNull())
         .withColumns({"day_began_at": F.min(time).over(day), "day_ended_at": F.max(time).over(day)})
         .where(time == F.col("day_ended_at"))
     )
@@ -141,18 +121,20 @@ def last_intervals_of_days(sources: Sources, rules: Rules) -> DataFrame:
     ends = F.when(F.col("copies") > 1, F.array("successor", time)).otherwise(F.array("successor"))
     replaced = last.withColumn("successor", successor).withColumn("replaced_at", F.explode(ends))
     intervals = with_bounds(replaced, F.col("replaced_at"), rules)
-    return intervals.select(*HISTORY, "product_id", *TIE_ORDER, *_BOUNDS).drop("updated_at").distinct()
+    return intervals.select(*HISTORY, "product_id", *TIE_ORDER, *_BOUNDS).drop("hours_behind").distinct()
 
 
-def _counting_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def _distinct_updates(sources: Sources, rules: Rules) -> DataFrame:
+    """The identified updates, each once with the number of its ``copies``."""
+    log = slim_stock_log(sources, rules)
+    return identify(log.groupBy(*log.columns).agg(F.count("*").alias("copies")), sources, rules).drop("updated_at")
 
 
 def inventory_updates(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every stock update with its local time, variant, product and location, but for known wrong entries."""
     sources = Sources(spark, source_dir)
-    updates = with_product(dated_updates(sources, rules), sources)
-    return updates.select("updated_at", "local_timestamp", *_SUBJECT, "current_inventory_indicator")
+    updates = with_product(identify(stock_log(sources), sources, rules), sources)
+    return updates.select("updated_at", "local_timestamp", *_LEVEL, "current_inventory_indicator")
 
 
 def inventory_intervals(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

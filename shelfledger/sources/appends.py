@@ -25,7 +25,7 @@ class AppendOnlyTable:
         """Store the rows of a batch."""
         rows = rows.select(*StructType.fromDDL(self._columns).fieldNames(), F.lit(batch).alias(_BATCH))
         if self._partitioning:
-            rows = rows.select("*", self._partitioning.value()).hint("rebalance", self._partitioning.name)
+            rows = self._partitioning.gather(rows)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._levels).parquet(self._folder.path)
 

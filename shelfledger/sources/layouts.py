@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# The partition of rows whose expression is null. It sorts after every date.
-_NO_VALUE = "none"
+# Spark's name for the partition of rows whose expression is null. It sorts after every date.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -23,9 +23,17 @@ class Partitioning:
     expression: str
 
     def value(self) -> Column:
-        """Each row's partition, as text."""
+        """Each row's partition, as the text in its folder's name."""
         return F.coalesce(F.expr(self.expression).cast("string"), F.lit(_NO_VALUE)).alias(self.name)
 
+    def label(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the partition column."""
+        return rows.withColumn(self.name, F.expr(self.expression))
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` for files of an even size: small partitions share a task, large ones get many."""
+        return self.label(rows).hint("rebalance", self.name)
+
     def values_in(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
         return sorted(rows.agg(F.collect_set(self.value())).first()[0])
@@ -41,6 +49,11 @@ def by_week(column: str) -> Partitioning:
     return Partitioning("week", f"trunc(cast({column} as date), 'week')")
 
 
+def by_month(column: str) -> Partitioning:
+    """One partition per month, named after its first day."""
+    return Partitioning("month", f"trunc(cast({column} as date), 'month')")
+
+
 def days_between(first: date, last: date) -> list[str]:
     """The ``by_day`` partitions from ``first`` to ``last``."""
     return [(first + timedelta(days=offset)).isoformat() for offset in range((last - first).days + 1)]
@@ -59,6 +72,8 @@ class Layout:
     columns: str
     partitioning: Partitioning
     key: tuple[str, ...] = ()
+    # Without gathering, each task writes one file for every partition that it has rows of.
+    gather_rows: bool = True
 
     @property
     def schema(self) -> StructType:

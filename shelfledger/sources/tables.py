@@ -9,7 +9,7 @@ import json
 from collections.abc import Callable, Collection
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shelfledger.operators.joins import lookup
 from shelfledger.sources.folders import Folder
@@ -93,19 +93,20 @@ class StoredTable:
         self._journal.record(Event.STAGED, step)
         self._publish_staged(step)
 
-    def upsert(self, step: str, rows: DataFrame, changed_keys: DataFrame) -> None:
-        """Once per ``step``, replace the stored rows of the changed keys by those among ``rows``.
+    def merge(self, step: str, rows: DataFrame, outdated_keys: DataFrame) -> None:
+        """Delete the stored rows of the outdated keys, and add ``rows``.
 
-        A changed key without new rows is deleted.
+        Only partitions with such a key are rewritten; others just get more files. Nothing is staged,
+        so after a stop the table contains no step and has to be replaced.
         """
-        key = self.layout.key
-        changed_keys = changed_keys.select(*key)
-        fresh = self.layout.conform(lookup(rows, changed_keys, key, "left_semi"))
-        self.rewrite(
-            step,
-            lambda: self._partitioning.values_in(changed_keys),
-            lambda stored: lookup(stored, changed_keys, key, "left_anti").unionByName(fresh),
-        )
+        key, rows = self.layout.key, self.layout.conform(rows)
+        partitions = self._partitioning.values_in(outdated_keys)
+        kept = lookup(self.read(partitions), outdated_keys.select(*key), key, "left_anti")
+        is_rewritten = self._partitioning.value().isin(partitions)
+        self._journal.record(Event.REBUILDING, step)
+        self._overwrite(kept.unionByName(rows.where(is_rewritten)), partitions)
+        self._writer(rows.where(~is_rewritten)).mode("append").parquet(self.path)
+        self._journal.record(Event.APPLIED, step)
 
     def fold(self, step: str, rows: DataFrame, combine: Transformation) -> None:
         """Once per ``step``, add ``rows``, and let ``combine`` reduce old and new rows to one per key."""
@@ -128,9 +129,11 @@ class StoredTable:
         name = self._partitioning.name
         folders = (self._folder.child(f"{name}={value}") for value in self.partitions() if value in outdated)
         old_files = {folder: folder.any_name() for folder in folders}
-        # Rebalancing gives files of an even size: small partitions share a task, large ones get many.
-        rows = self.layout.conform(rows).select("*", self._partitioning.value()).hint("rebalance", name)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(name).parquet(self.path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
         for folder, old_file in old_files.items():
             if old_file and folder.has(old_file):
                 self.read([]).write.mode("overwrite").parquet(folder.path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        arrange = self._partitioning.gather if self.layout.gather_rows else self._partitioning.label
+        return arrange(self.layout.conform(rows)).write.partitionBy(self._partitioning.name)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.labels import market_area
 from shelfledger.operators.periods import Calendar
-from shelfledger.plans.report_dates import report_calendar
+from shelfledger.plans.dimensions import report_calendar
 from shelfledger.plans.stock.levels import closing_updates, first_unsettled_day
 from shelfledger.plans.stock.updates import HISTORY, TIE_ORDER, with_bounds
 from shelfledger.rules import DEFAULT_RULES, Rules, as_of_run
@@ -32,7 +32,7 @@ _CLOSING_UPDATES = Layout(
     "closing_updates",
     """
     variant_id bigint, location_code string, local_timestamp timestamp_ntz, inventory_quantity bigint,
-    location_id bigint, current_inventory_indicator boolean, updated_at string, replaced_on date
+    location_id bigint, current_inventory_indicator boolean, hours_behind bigint, replaced_on date
     """,
     by_week("replaced_on"),
 )

@@ -26,7 +26,9 @@ REFUND_MATCHES = Layout(
     key=("refund_id",),
 )
 _REFUND = ("refund_id", "line_id", "refund_quantity", "refund_arrived_at")
-_LINE_COLUMNS = "sold_line_id bigint, order_id bigint, variant_id bigint, line_quantity int, line_arrived_at timestamp_ntz"
+_LINE_COLUMNS = """
+    sold_line_id bigint, order_id bigint, variant_id bigint, line_quantity int, line_arrived_at timestamp_ntz
+"""
 _LINE_WEEK = by_week("line_arrived_at")
 
 

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import hour_start
 from shelfledger.functions.numbers import total
-from shelfledger.plans.report_dates import report_days
+from shelfledger.plans.dimensions import SHELF, report_days
 from shelfledger.plans.sales.lines import counted_orders, located, priced, variant_lines
-from shelfledger.plans.stock.levels import SHELF
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.layouts import Layout, by_week
 from shelfledger.sources.reader import Sources
