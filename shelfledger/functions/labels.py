@@ -48,9 +48,9 @@ def comparable_name(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The runs of letters and digits in a text, in lower case; none for null.
+    """The runs of letters and digits in a text, in upper case; none for null.
 
-    Going through upper case first makes letters with several lower-case forms agree.
+    Going through both cases makes letters with several forms, such as ß and SS, agree.
     """
-    caseless = F.lower(F.upper(F.coalesce(text, F.lit(""))))
+    caseless = F.upper(F.coalesce(F.lower(text), F.lit("")))
     return F.regexp_extract_all(caseless, F.lit(r"[\p{L}\p{N}]+"), 0)

@@ -32,10 +32,10 @@ from shelfledger.sources.scratch import cached, materialize
 # ``category`` is a hash of the micro category, so that the conditions have rows of a fixed size.
 _AISLE_DAY = ("location_id", "date", "category")
 _NO_CATEGORY = 0
-_PASSES = 3
+_PASSES = 2
 _RATE_ITERATIONS = 10
-# The units of evidence that count as much as the assumption of usual traffic, or of no substitution.
-_PRIOR_UNITS = 20.0
+# The units of evidence that count as much as the assumption of usual traffic, and of no substitution.
+_PRIOR_UNITS, _PRIOR_ROOM = 20.0, 5.0
 _TEST_ONE_IN = 10
 
 
@@ -51,10 +51,11 @@ class DemandModel:
     def learn(cls, days: DataFrame) -> "DemandModel":
         """Fit the model to the days of ``observed_days`` that are marked for training."""
         conditioned = days.withColumns({"traffic": F.lit(1.0), "lift": F.lit(1.0)})
+        rates = materialize(_shelf_rates(conditioned))
         for _ in range(_PASSES):
-            rates = materialize(_shelf_rates(conditioned))
             conditions, substitution = _aisle_conditions(conditioned.join(rates, list(SHELF)))
             conditioned = days.join(conditions, list(_AISLE_DAY))
+            rates = materialize(_shelf_rates(conditioned))
         return cls(rates, conditions, substitution)
 
     def estimate(self, days: DataFrame) -> DataFrame:
@@ -114,14 +115,12 @@ def observed_days(days: DataFrame) -> DataFrame:
 
 def _shelf_rates(days: DataFrame) -> DataFrame:
     """Each shelf's rate, drawn by one unit of evidence toward that of its variant in all shops."""
-    sold_out = F.col("state") == "sold_out"
+    sold_out, is_seen = F.col("state") == "sold_out", ~F.col("held_out")
     shelves = days.groupBy(*SHELF).agg(
         total(F.when(_is_evidence(), F.col("sold"))).alias("sold"),
         total(F.when(_is_evidence(), _exposure())).alias("exposure"),
         F.collect_list(F.when(_is_evidence() & sold_out, F.struct("sold", _exposure().alias("exposure")))).alias("cut"),
-        ((total(F.when(~F.col("held_out"), F.col("sold"))) + 0.5) / (F.count_if(~F.col("held_out")) + 1)).alias(
-            "average_sales"
-        ),
+        ((total(F.when(is_seen, F.col("sold"))) + 0.5) / (F.count_if(is_seen) + 1)).alias("average_sales"),
     )
     chain = Window.partitionBy("variant_id")
     days_per_unit = (F.sum("exposure").over(chain) + 1) / (F.sum("sold").over(chain) + 0.5)
@@ -149,15 +148,31 @@ def _aisle_conditions(days: DataFrame) -> tuple[DataFrame, DataFrame]:
     aisles = materialize(aisles.withColumn("weekday", F.weekday("date")))
     priors = {("location_id", "weekday"): _PRIOR_UNITS, ("date",): _PRIOR_UNITS}
     aisles = Factors.learn(aisles, "units", rate * F.col("lift"), priors).apply(aisles, "traffic", F.lit(1.0))
-
-    own_demand, pressure = rate * F.col("traffic"), F.col("pressure")
-    slope = F.sum(pressure * (F.col("units") - own_demand)) / (F.sum(own_demand * pressure**2) + _PRIOR_UNITS)
-    shares = materialize(aisles.groupBy("category").agg(F.least(at_least_zero(slope), F.lit(1)).alias("substitution")))
-    lift = 1 + F.col("substitution") * pressure
+    shares = materialize(_substitution_shares(aisles))
+    lift = 1 + F.col("substitution") * F.col("pressure")
     conditions = lookup(aisles, shares, ["category"]).select(*_AISLE_DAY, "traffic", lift.alias("lift"))
     return broadcast_if_small(materialize(conditions)), shares
 
 
+def _substitution_shares(aisles: DataFrame) -> DataFrame:
+    """Per category, the share that explains how much of each aisle's sales falls on days with empty shelves.
+
+    Days are compared only within their aisle, so rates that still include substitutes do no harm.
+    """
+    units, own, pressure = F.col("units"), F.col("rate") * F.col("traffic"), F.col("pressure")
+    emptiness = pressure / (1 + pressure)
+
+    def usual(value: Column) -> Column:
+        return ratio(F.sum(own * value), F.sum(own))
+
+    moments = aisles.groupBy("location_id", "category").agg(
+        (F.sum(units * emptiness) - F.sum(units) * usual(emptiness)).alias("excess"),
+        (F.sum(units) * usual(pressure * emptiness) - F.sum(units * emptiness) * usual(pressure)).alias("room"),
+    )
+    share = at_least_zero(F.sum("excess")) / (at_least_zero(F.sum("room")) + _PRIOR_ROOM)
+    return moments.groupBy("category").agg(F.least(share, F.lit(1)).alias("substitution"))
+
+
 def _opened_with_stock() -> Column:
     return F.col("state").isin("in_stock", "sold_out")
 

@@ -46,7 +46,7 @@ class Calendar:
         days = periods.where(start <= end).withColumn("date", F.explode(F.sequence(start, end)))
         if self.listed_days is not None:
             # One date per day: small enough to broadcast at any data size.
-            days = days.join(F.broadcast(self.listed_days), "date", "left_semi")
+            days = days.join(F.broadcast(self.listed_days), "date", "left_semi").select(*days.columns)
         return days.drop("start_date", "end_date")
 
 

@@ -1,0 +1,98 @@
+"""Stored tables: replacing, folding and appending, also across stops."""
+
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from shelfledger.sources.appends import AppendOnlyTable
+from shelfledger.sources.journal import Journal
+from shelfledger.sources.layouts import Layout, by_day
+from shelfledger.sources.schemas import SchemaMismatch
+from shelfledger.sources.scratch import output_folder
+from shelfledger.sources.tables import StoredTable
+from tests.support.records import values
+from tests.support.stops import data_files, stopping
+
+_TOTALS = Layout("totals", "date date, units bigint", by_day("date"), key=("date",))
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return StoredTable(spark, str(tmp_path), _TOTALS)
+
+
+@pytest.fixture
+def days(spark):
+    """Rows from units by day of January; None is a null date."""
+
+    def rows(units_by_day):
+        return spark.createDataFrame([(day and date(2020, 1, day), n) for day, n in units_by_day.items()], _TOTALS.columns)
+
+    return rows
+
+
+def _summed(rows):
+    return rows.groupBy("date").agg(F.sum("units").alias("units"))
+
+
+def test_unwritten_table_is_empty(table):
+    assert table.read().dtypes == [("date", "date"), ("units", "bigint")]
+    assert table.read().isEmpty()
+
+
+def test_replacing_leaves_no_old_partition_behind(table, days):
+    table.replace(days({1: 1, 2: 2, None: 3}))
+    table.replace(days({2: 5}))
+    assert values(table.read()) == [("2020-01-02", 5)]
+
+
+def test_replacing_partitions_touches_no_other_file(table, days):
+    table.replace(days({1: 1, 2: 2, 3: 3}))
+    before = data_files(table.path)
+    table.replace_partitions(days({1: 10, 3: 30}), ["2020-01-01", "2020-01-02"])
+    assert values(table.read()) == [("2020-01-01", 10), ("2020-01-03", 3)]
+    assert {path.parts[0] for path in before & data_files(table.path)} == {"day=2020-01-03"}
+
+
+def test_merging_rewrites_only_partitions_with_outdated_keys(table, days):
+    table.replace(days({1: 1, 2: 2, 3: 3}))
+    before = data_files(table.path)
+    table.merge("later", days({2: 20, 4: 40}), outdated_keys=days({1: None, 2: None}))
+    assert values(table.read()) == [("2020-01-02", 20), ("2020-01-03", 3), ("2020-01-04", 40)]
+    assert {path.parts[0] for path in before & data_files(table.path)} == {"day=2020-01-03"}
+
+
+def test_a_step_is_applied_once(table, days):
+    for step in ("first", "second", "first", "second"):
+        table.fold(step, days({1: 1, None: 2}), _summed)
+    assert values(table.read()) == [(None, 4), ("2020-01-01", 2)]
+    assert table.resume() == ["first", "second"]
+
+
+def test_a_stop_that_lost_a_partition_is_repaired_from_the_staged_rows(table, days):
+    table.fold("first", days({1: 1, 2: 2}), _summed)
+    with stopping(Journal, "record"):
+        table.fold("second", days({1: 10}), _summed)
+    days({}).write.mode("overwrite").parquet(f"{table.path}/day=2020-01-01")
+    table.fold("second", days({1: 10}), _summed)
+    assert values(table.read()) == [("2020-01-01", 11), ("2020-01-02", 2)]
+
+
+def test_other_column_order_is_a_mismatch(table, days):
+    days({1: 1}).select("units", "date").write.parquet(table.path)
+    with pytest.raises(SchemaMismatch):
+        table.check_definition()
+
+
+@pytest.mark.parametrize("partitioning", [None, by_day("date")])
+def test_a_replayed_batch_is_appended_once(spark, tmp_path, days, partitioning):
+    log = AppendOnlyTable(spark, str(tmp_path / "log"), _TOTALS.columns, partitioning)
+    for batch in (0, 1, 1):
+        log.append(batch, days({1: batch}))
+    assert values(log.read(), "units") == [(0,), (1,)]
+    assert values(log.read(before=1), "units") == [(0,)]
+
+
+def test_intermediate_results_go_to_the_configured_folder(spark):
+    assert spark.conf.get("spark.checkpoint.dir") in output_folder(spark, None)
