@@ -6,7 +6,8 @@ WITH days AS (
     WHERE sales_location_id IS NOT NULL AND sales_quantity > 0
     GROUP BY ALL
 ), spaced AS (
-    SELECT *, cast(date - lag(date) OVER (PARTITION BY location_id, variant_id ORDER BY date) AS DOUBLE) AS gap FROM days
+    SELECT *, cast(date - lag(date) OVER (PARTITION BY location_id, variant_id ORDER BY date) AS DOUBLE) AS gap
+    FROM days
 ), shelves AS (
     SELECT location_id, variant_id, count(*) AS demand_days, max(date) AS last_demand_date,
            list(size ORDER BY date) AS sizes, list(gap ORDER BY date) FILTER (gap IS NOT NULL) AS gaps

@@ -26,7 +26,7 @@ def last_week_held_out(sources: Sources, rules: Rules) -> DataFrame:
 def shelf_weeks(days: DataFrame, cutoff: date) -> DataFrame:
     """One row per shelf and week up to week 0 on whose last day the shelf has a row.
 
-    ``next_units`` and ``runs_out_next`` are the outcomes; all other columns are known beforehand.
+    The columns with ``next`` in their name are outcomes; all others are known beforehand.
     """
     weeks = _with_own_history(_weekly_totals(days, cutoff)).where((F.col("week") <= 0) & F.col("has_last_day"))
     # A variant has at most one row per location and week.
@@ -57,9 +57,13 @@ def _with_own_history(weeks: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*SHELF).orderBy("week")
     following = in_order.rangeBetween(1, 1)
     received = at_least_zero("on_hand") - F.lag("on_hand").over(in_order) + F.col("units")
+    # A bulk purchase says little about other weeks, so a week counts at most about twice the recent best.
+    ceiling = 2 * F.max("units").over(in_order.rangeBetween(-_RECENT_WEEKS, -1)) + 10
+    weeks = weeks.withColumn("steady_units", at_least_zero(F.least("units", ceiling)))
     return weeks.withColumns(
         {
             "next_units": or_zero(F.sum("units").over(following)),
+            "next_steady_units": or_zero(F.sum("steady_units").over(following)),
             "runs_out_next": or_zero(F.sum("days_out").over(following)) > 0,
             "days_known": F.sum("days").over(in_order),
             "usual_pace": _weekly_pace(in_order),
@@ -74,7 +78,7 @@ def _with_own_history(weeks: DataFrame) -> DataFrame:
 def _weekly_pace(weeks: WindowSpec) -> Column:
     """The units per seven days on which the shelf had something to sell."""
     selling_days = F.sum(F.col("days") - F.col("days_idle")).over(weeks)
-    return 7 * at_least_zero(F.sum("units").over(weeks)) / F.greatest(selling_days, F.lit(1))
+    return 7 * F.sum("steady_units").over(weeks) / F.greatest(selling_days, F.lit(1))
 
 
 def _indicator(condition: Column) -> Column:

@@ -1,4 +1,9 @@
-"""Next week's units of each shelf, from one linear model learned across all shelves."""
+"""Next week's units of each shelf: last week's, plus a correction learned across all shelves.
+
+A slow seller's last week is mostly chance, so its longer history and its stock matter. A best
+seller's last week is already precise, and older weeks are outdated. Every feature therefore fades
+as the pace grows, and what is learned from the many slow shelves cannot distort the few fast ones.
+"""
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -13,41 +18,54 @@ from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.scratch import materialize
 
+# The weekly paces at which a shelf's stock, and its older weeks, count half.
+_SLOW_PACE, _FAST_PACE = 5, 100
+
 
 def demand_features() -> dict[str, Column]:
-    """Estimates of a shelf's pace, and that pace scaled by signs that its supply or history is short."""
-    pace = F.col("usual_pace")
+    """How a shelf's longer history differs from its last week, and signs that its supply or history is short."""
+    pace, last_week = F.col("usual_pace"), F.col("steady_units")
     shortfall = F.when(F.col("on_hand").isNotNull(), at_least_zero(pace - at_least_zero("on_hand"))).otherwise(0)
+    slow_pace = pace * _fading(_SLOW_PACE)
     return {
-        "last_week": F.col("units"),
-        "recently": F.col("recent_pace"),
-        "usually": pace,
-        "barely_known": pace / F.col("days_known"),
-        "while_out": pace * F.col("is_out"),
-        "while_long_out": pace * F.col("days_idle") / 7,
-        "beyond_stock_in_shortage": shortfall * F.col("chain_out_share"),
+        "usually_more": (pace - last_week) * _fading(_FAST_PACE),
+        "recently_more": (F.col("recent_pace") - last_week) * _fading(_FAST_PACE),
+        "slow_pace": slow_pace,
+        "barely_known": slow_pace / F.col("days_known"),
+        "out_now": slow_pace * F.col("is_out"),
+        "out_for_long": slow_pace * F.col("days_idle") / 7,
+        "short_in_a_shortage": shortfall * _fading(_SLOW_PACE) * F.col("chain_out_share"),
     }
 
 
+def _fading(half_at: float) -> Column:
+    return half_at / (half_at + F.col("usual_pace"))
+
+
 def forecast_next_week(weeks: DataFrame, artifacts: Artifacts) -> DataFrame:
-    """Learn from the shelf weeks before week 0 and forecast from week 0. Without any, last week's units stand."""
+    """Learn from the shelf weeks before week 0 and forecast from week 0. Without any, nothing is corrected."""
     features = demand_features()
-    # Sales scatter about as much as they are large; without weights a few best sellers would decide the fit.
-    weight = 1 / (1 + F.col("usual_pace"))
-    weeks = weeks.withColumns(features | {"weight": weight})
-    weeks = materialize(weeks.select(*SHELF, "week", "next_units", "weight", *features))
+    examples = weeks.select(
+        *SHELF,
+        *("week", "units", "steady_units", "next_units"),
+        *(feature.alias(name) for name, feature in features.items()),
+        (F.col("next_steady_units") - F.col("steady_units")).alias("label"),
+        # The inverse of a week's variance, which has a part from chance and a part from drift.
+        (_fading(1) * _fading(_FAST_PACE)).alias("weight"),
+    )
+    examples = materialize(examples)
     model = artifacts.train(
-        weeks.where(F.col("week") < 0),
+        examples.where(F.col("week") < 0),
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LinearRegression(labelCol="next_units", weightCol="weight", regParam=1e-3, solver="normal"),
+        LinearRegression(weightCol="weight", regParam=1e-3, solver="normal"),
     )
-    latest = weeks.where(F.col("week") == 0)
-    predicted = model.transform(latest) if model else latest.withColumn("prediction", F.col("last_week").cast("double"))
-    return predicted.select(
+    latest = examples.where(F.col("week") == 0)
+    corrected = model.transform(latest) if model else latest.withColumn("prediction", F.lit(0.0))
+    return corrected.select(
         *SHELF,
         F.col("next_units").alias("actual_units"),
-        F.col("last_week").alias("naive_units"),
-        F.round(at_least_zero("prediction"), 4).alias("forecast_units"),
+        F.col("units").alias("naive_units"),
+        F.round(at_least_zero(F.col("steady_units") + F.col("prediction")), 4).alias("forecast_units"),
     )
 
 

@@ -1,8 +1,7 @@
 """Joins shaped so that adaptive execution can split their hot keys.
 
 Spark splits an oversized join partition only when both sides come straight from a shuffle, and
-never on the optional side of an outer join. These two forms cover the cases that this leaves out.
-Neither forces a broadcast: Spark chooses one when it has measured a side to be small.
+never on the optional side of an outer join. The forms here cover the cases that this leaves out.
 """
 
 from collections.abc import Sequence
@@ -10,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.functions.numbers import or_zero, total
+
 _MAX_BROADCAST_BYTES = 64 << 20
 
 
@@ -37,6 +38,10 @@ def left_join_many(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count stored rows of fixed-width columns, and mark them for a broadcast if they are few enough."""
-    row_bytes = 8 * (len(rows.columns) + 1)
-    return F.broadcast(rows) if rows.count() * row_bytes <= _MAX_BROADCAST_BYTES else rows
+    """Measure stored rows without nested columns, and mark them for a broadcast if they are small enough.
+
+    Spark would first shuffle the other side, as it knows no size for a checkpoint.
+    """
+    texts = (or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    size = rows.agg(total(sum(texts, F.lit(16 * len(rows.columns))))).first()[0]
+    return F.broadcast(rows) if size <= _MAX_BROADCAST_BYTES else rows

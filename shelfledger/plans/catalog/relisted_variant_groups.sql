@@ -1,5 +1,6 @@
 WITH RECURSIVE names AS (
-    SELECT DISTINCT variant_id, nullif(trim(regexp_replace(lower(product_name), '[ \t\r\n]+', ' ', 'g'), ' '), '') AS name
+    SELECT DISTINCT variant_id,
+           nullif(trim(regexp_replace(lower(product_name), '[ \t\r\n]+', ' ', 'g'), ' '), '') AS name
     FROM product_loads
     WHERE variant_id <> 1
 ), reachable(variant_id, other_id) AS (

@@ -8,7 +8,8 @@ WITH days AS (
       ON yesterday.location_id = today.location_id AND yesterday.variant_id = today.variant_id
      AND yesterday.date = today.date - 1
 ), shelves AS (
-    SELECT location_id, variant_id, count(*) FILTER (is_empty) AS empty_days, count(*) FILTER (is_stocked) AS stocked_days,
+    SELECT location_id, variant_id, count(*) FILTER (is_empty) AS empty_days,
+           count(*) FILTER (is_stocked) AS stocked_days,
            cast(sum(if(is_stocked, sales_quantity, 0)) AS BIGINT) AS stocked_units
     FROM days
     GROUP BY ALL

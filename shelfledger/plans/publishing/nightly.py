@@ -1,11 +1,12 @@
 """The nightly run."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.plans.catalog.snapshot import daily_catalog
+from shelfledger.plans.dimensions import report_calendar
 from shelfledger.plans.publishing.dashboard import DAILY_INVENTORY_SALES, Dashboard, refill_dashboard
 from shelfledger.plans.publishing.product_inventory import PRODUCT_INVENTORY, catalog_with_stock
 from shelfledger.plans.publishing.variant_sales import HOURLY_VARIANT_SALES, sales_by_time
@@ -13,6 +14,7 @@ from shelfledger.plans.quality.source_rules import UNREADABLE_ROWS, unreadable_r
 from shelfledger.plans.sales.fact import fact_rows
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.session import run_together
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.schemas import SOURCE_SCHEMAS
 from shelfledger.sources.scratch import materialize, output_folder
@@ -29,15 +31,21 @@ _CONTROL_TOTALS = (
 
 
 def rebuild_tables(sources: Sources, target: str, rules: Rules) -> None:
-    """Replace the three published tables. The stages that they share are computed once."""
+    """Replace the three published tables and the report of unreadable rows. Shared stages are computed once."""
+    table = partial(StoredTable, sources.spark, target)
     catalog = daily_catalog(sources, rules)
-    stock = materialize(stock_periods(sources, rules))
-    fact = materialize(fact_rows(sources, catalog, rules))
-    dashboard = Dashboard.of(stock, fact, catalog, sources, rules)
-    spark = sources.spark
-    StoredTable(spark, target, PRODUCT_INVENTORY).replace(catalog_with_stock(catalog, stock, dashboard.calendar))
-    StoredTable(spark, target, HOURLY_VARIANT_SALES).replace(sales_by_time(fact, sources, rules))
-    refill_dashboard(StoredTable(spark, target, DAILY_INVENTORY_SALES), dashboard)
+    stock, fact, _ = run_together(
+        sources.spark,
+        lambda: materialize(stock_periods(sources, rules)),
+        lambda: materialize(fact_rows(sources, catalog, rules)),
+        lambda: table(UNREADABLE_ROWS).replace(unreadable_rows(sources)),
+    )
+    run_together(
+        sources.spark,
+        lambda: table(PRODUCT_INVENTORY).replace(catalog_with_stock(catalog, stock, report_calendar(sources, rules))),
+        lambda: table(HOURLY_VARIANT_SALES).replace(sales_by_time(fact, sources, rules)),
+        lambda: refill_dashboard(table(DAILY_INVENTORY_SALES), Dashboard.of(stock, fact, catalog, sources, rules)),
+    )
 
 
 def control_totals(spark: SparkSession, target: str) -> DataFrame:
@@ -76,6 +84,5 @@ def refresh_all_tables(
     sources, target = Sources(spark, source_dir), output_folder(spark, target)
     sources.check(_NIGHTLY_SOURCES)
     StoredTable(spark, target, DAILY_INVENTORY_SALES).check_definition()
-    StoredTable(spark, target, UNREADABLE_ROWS).replace(unreadable_rows(sources))
     rebuild_tables(sources, target, rules)
     return control_totals(spark, target)

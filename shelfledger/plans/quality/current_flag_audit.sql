@@ -1,6 +1,7 @@
 -- builds on: stock_instants
 WITH marks AS (
-    SELECT location_id, inventory_item_id, max(read_at) AS latest_at, max(read_at) FILTER (current_indicator) AS flagged_at,
+    SELECT location_id, inventory_item_id, max(read_at) AS latest_at,
+           max(read_at) FILTER (current_indicator) AS flagged_at,
            count(DISTINCT read_at) FILTER (current_indicator) AS flagged_instants
     FROM stock_instants
     WHERE read_at IS NOT NULL

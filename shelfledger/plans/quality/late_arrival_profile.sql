@@ -9,6 +9,7 @@ WITH delays AS (
     FROM delays
 )
 SELECT source, arrival_date, count(*) AS row_count, count(*) FILTER (delay > 3600) AS over_hour,
-       count(*) FILTER (delay > 86400) AS over_day, min(delay) FILTER (covers_enough) AS p99_delay, max(delay) AS max_delay
+       count(*) FILTER (delay > 86400) AS over_day, min(delay) FILTER (covers_enough) AS p99_delay,
+       max(delay) AS max_delay
 FROM ranked
 GROUP BY ALL

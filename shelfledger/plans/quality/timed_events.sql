@@ -5,5 +5,6 @@ WITH events(source, time_text, arrived_at) AS (
 )
 SELECT *, make_timestamp(epoch_us(try_cast(time_text AS TIMESTAMPTZ))) AS instant
 FROM events
-WHERE regexp_full_match(time_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))')
+WHERE regexp_full_match(time_text,
+      '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))')
   AND instant IS NOT NULL

@@ -4,7 +4,8 @@ WITH RECURSIVE arcs AS (
     UNION ALL
     SELECT variant_b, variant_a, pair_baskets FROM basket_pairs
 ), nodes AS (
-    SELECT variant_id, count(*) AS partner_count, cast(sum(pair_baskets) AS BIGINT) AS link_weight, count(*) OVER () AS n
+    SELECT variant_id, count(*) AS partner_count, cast(sum(pair_baskets) AS BIGINT) AS link_weight,
+           count(*) OVER () AS n
     FROM arcs
     GROUP BY variant_id
 ), scores(step, variant_id, score) AS (

@@ -7,7 +7,9 @@ WITH weeks AS (
     FROM net_order_lines LEFT JOIN locations ON id = sales_location_id
     GROUP BY ALL
 )
-SELECT weeks.*, if(earlier.net_sales > 0, (weeks.net_sales - earlier.net_sales) / earlier.net_sales, NULL) AS sales_growth
+SELECT weeks.*,
+       if(earlier.net_sales > 0, (weeks.net_sales - earlier.net_sales) / earlier.net_sales, NULL) AS sales_growth
 FROM weeks
 LEFT JOIN weeks earlier
-  ON earlier.week_start = weeks.week_start - 7 AND earlier.sales_location_id IS NOT DISTINCT FROM weeks.sales_location_id
+  ON earlier.week_start = weeks.week_start - 7
+ AND earlier.sales_location_id IS NOT DISTINCT FROM weeks.sales_location_id

@@ -14,6 +14,7 @@ WITH paid AS (
     FROM days
 )
 SELECT variant_id, min(date) AS first_date, max(date) AS last_date, count(*) AS selling_days, price,
-       lag(price) OVER (PARTITION BY variant_id ORDER BY min(date)) AS previous_price, cast(sum(units) AS BIGINT) AS units
+       lag(price) OVER (PARTITION BY variant_id ORDER BY min(date)) AS previous_price,
+       cast(sum(units) AS BIGINT) AS units
 FROM runs
 GROUP BY variant_id, price, run

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import MAX_OFFSET_HOURS, SECONDS_PER_DAY, seconds_between, weekday_name
@@ -110,14 +110,14 @@ def runs_out_of_stock(stock_days: DataFrame) -> DataFrame:
     """
     by_date = Window.partitionBy(*SHELF).orderBy("date")
     today = F.col("date")
-    yesterday, tomorrow = (
-        F.when(F.lag(today, lag).over(by_date) == F.date_sub(today, lag), F.lag("inventory_quantity", lag).over(by_date))
-        for lag in (1, -1)
-    )
-    opens_run, closes_run = (F.coalesce(F.col(name) > 0, F.lit(True)) for name in ("last_quantity", "next_quantity"))
-    edges = stock_days.withColumns({"last_quantity": yesterday, "next_quantity": tomorrow}).where(
-        (F.col("inventory_quantity") <= 0) & (opens_run | closes_run)
-    )
+
+    def quantity_on(days_later: int) -> Column:
+        is_that_day = F.lead(today, days_later).over(by_date) == F.date_add(today, days_later)
+        return F.when(is_that_day, F.lead("inventory_quantity", days_later).over(by_date))
+
+    neighbours = {"last_quantity": quantity_on(-1), "next_quantity": quantity_on(1)}
+    opens_run, closes_run = (F.coalesce(F.col(name) > 0, F.lit(True)) for name in neighbours)
+    edges = stock_days.withColumns(neighbours).where((F.col("inventory_quantity") <= 0) & (opens_run | closes_run))
     start = F.when(opens_run, today).otherwise(F.lag(today).over(by_date))
     return (
         edges.withColumn("start_date", start)

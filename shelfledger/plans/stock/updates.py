@@ -95,14 +95,15 @@ def level_intervals(sources: Sources, rules: Rules) -> DataFrame:
     """One interval per update, repeats included. An update without a local time has no bounds.
 
     Only one copy of a repeated update has to find its successor. The others are replaced at once
-    by their twin, so they bypass the sort, as do the updates without a time.
+    by their twin, so they bypass the sort and the joins, as do the updates without a time.
     """
     time = F.col("local_timestamp")
     distinct = materialize(_distinct_updates(sources, rules))
     timed = distinct.where(time.isNotNull())
     ordered = with_neighbours(timed, HISTORY, "local_timestamp", "replaced_at", ties=TIE_ORDER)
-    others = repeat(distinct, F.col("copies") - time.isNotNull().cast("int")).withColumn("replaced_at", time)
-    return with_bounds(ordered.unionByName(others), F.col("replaced_at"), rules)
+    others = repeat(with_product(distinct, sources), F.col("copies") - time.isNotNull().cast("int"))
+    updates = with_product(ordered, sources).unionByName(others.withColumn("replaced_at", time))
+    return with_bounds(updates, F.col("replaced_at"), rules)
 
 
 def last_intervals_of_days(sources: Sources, rules: Rules) -> DataFrame:
@@ -139,8 +140,7 @@ def inventory_updates(spark: SparkSession, source_dir: str, rules: Rules = DEFAU
 
 def inventory_intervals(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The interval during which each stock update's level held."""
-    sources = Sources(spark, source_dir)
-    return with_product(level_intervals(sources, rules), sources).select(*_INTERVAL_COLUMNS)
+    return level_intervals(Sources(spark, source_dir), rules).select(*_INTERVAL_COLUMNS)
 
 
 def inventory_last_per_day(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,9 +1,13 @@
-"""A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
+"""Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These suit the jobs, but no result depends on any of them.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -20,3 +24,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or join the running one. Without ``master``, spark-submit decides it."""
     builder = SparkSession.builder.appName("shelfledger").config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time, so that one's last tasks leave no cores idle.
+
+    Returns their results once all have ended, or raises the error of the first that failed.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

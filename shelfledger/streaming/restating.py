@@ -12,8 +12,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.joins import lookup
+from shelfledger.operators.joins import broadcast_if_small, lookup
 from shelfledger.sources.layouts import week_of
+from shelfledger.sources.scratch import materialize
 from shelfledger.sources.tables import StoredTable, Transformation
 
 
@@ -28,8 +29,8 @@ class Reopened:
     @classmethod
     def by(cls, rows: DataFrame, keys: Sequence[str], time: Column | str) -> "Reopened":
         """Each key of ``rows``, of which there must be some, from its earliest ``time``."""
-        histories = rows.groupBy(*keys).agg(F.min(time).alias("since"))
-        return cls(keys, histories, rows.agg(F.min(time).cast("date")).first()[0])
+        histories = materialize(rows.groupBy(*keys).agg(F.min(time).alias("since")))
+        return cls(keys, broadcast_if_small(histories), histories.agg(F.min("since").cast("date")).first()[0])
 
     def partitions(self, table: StoredTable) -> list[str]:
         """The partitions of a table of spans that can hold reopened ones."""

@@ -59,7 +59,11 @@ def test_utc_instant_needs_a_whole_real_offset(evaluate):
 
 
 def test_wall_clock_ignores_whatever_follows(evaluate):
-    expected = {"2020-11-15T10:20:45.9+07": "2020-11-15 10:20:45", "2020-11-15T10:20": None, " 2020-11-15T10:20:45": None}
+    expected = {
+        "2020-11-15T10:20:45.9+07": "2020-11-15 10:20:45",
+        "2020-11-15T10:20": None,
+        " 2020-11-15T10:20:45": None,
+    }
     assert evaluate(wall_clock, expected) == expected
 
 

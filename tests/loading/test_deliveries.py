@@ -48,12 +48,13 @@ def test_stock_files_are_split_by_status_and_loaded_once(spark, tmp_path):
 def test_order_documents_become_source_tables(spark, tmp_path):
     returned = {"id": 9, "quantity": 1, "subtotal": 2.5}
     tea = {"position": 0, "id": 5, "variant_id": TEA, "title": 'Tea 🍵\n"hot"', "price": "2.50", "quantity": 3}
+    tea |= {"refunds": [returned, returned], "discounts": [{"amount": 0.1}, {"amount": 0.1}, {}]}
     documents = [
         {
             "id": 1,
             "created_at": "2020-10-01T12:00:00Z",
             "customer": {"first_name": "Ana", "last_name": "Ñu"},
-            "line_items": [tea | {"refunds": [returned, returned], "discounts": [{"amount": 0.1}, {"amount": 0.1}, {}]}],
+            "line_items": [tea],
         },
         {"id": 2, "created_at": "", "customer": {"first_name": "Bo"}},
     ]

@@ -28,7 +28,7 @@ def test_only_orderable_variants_new_to_the_shop_are_proposed(spark, sample_dir,
 
 def test_a_shop_is_offered_the_favourite_of_its_own_kind(spark, tmp_path):
     """Odd shops sell in the morning and like coffee; even ones sell in the evening and like pizza."""
-    water, coffee, pizza = 11, 12, 13
+    goods = water, coffee, pizza = 11, 12, 13
     units = {(shop, water): 30 for shop in range(1, 9)}
     for shop in range(3, 9):
         units |= {(shop, coffee): 60 if shop % 2 else 3, (shop, pizza): 3 if shop % 2 else 60}
@@ -36,10 +36,13 @@ def test_a_shop_is_offered_the_favourite_of_its_own_kind(spark, tmp_path):
     source_dir = write_sources(
         tmp_path,
         locations=[{"id": shop, "name": f"MIA-{shop}"} for shop in range(1, 9)],
-        product_variants=[variant(item) for item in (water, coffee, pizza)],
-        product_loads=[listing("2020-10-01T09:00:00", item, micro_category=str(item)) for item in (water, coffee, pizza)],
+        product_variants=[variant(item) for item in goods],
+        product_loads=[listing("2020-10-01T09:00:00", item, micro_category=str(item)) for item in goods],
         inventory_levels=[update("2020-09-01T12:00:00-04:00", 9, item, shop) for shop, item in units],
-        shop_orders=[order(n, f"2020-10-{day:02}T{12 if at % 2 else 23}:00:00Z", at) for n, (at, _, day) in enumerate(sales)],
+        shop_orders=[
+            order(number, f"2020-10-{day:02}T{12 if shop % 2 else 23}:00:00Z", shop)
+            for number, (shop, _, day) in enumerate(sales)
+        ],
         order_line_items=[line(n, n, variant_id=item) for n, (_, item, _) in enumerate(sales)],
     )
     proposed = assortment_recommendations(spark, source_dir, length=1, groups=2)

@@ -80,8 +80,7 @@ def test_a_shelf_without_history_or_events_still_gets_predictions(spark, tmp_pat
 def test_days_after_the_cutoff_change_no_prediction(spark, awkward_dir, predict, column):
     cutoff = date(2020, 12, 13)
     days = demand_days(Sources(spark, awkward_dir), DEFAULT_RULES)
-    altered = days.withColumns(
-        {name: F.when(F.col("date") > cutoff, 50).otherwise(F.col(name)) for name in ("inventory_quantity", "sales_quantity")}
-    )
-    original, changed = (predict(shelf_weeks(rows, cutoff), Artifacts(spark, None, "trial")) for rows in (days, altered))
+    facts, artifacts = ("inventory_quantity", "sales_quantity"), Artifacts(spark, None, "trial")
+    altered = days.withColumns({name: F.when(F.col("date") > cutoff, 50).otherwise(F.col(name)) for name in facts})
+    original, changed = (predict(shelf_weeks(rows, cutoff), artifacts) for rows in (days, altered))
     assert values(original, *SHELF, column) == values(changed, *SHELF, column)

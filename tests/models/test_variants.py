@@ -64,7 +64,8 @@ def test_clusters_are_compact_and_their_means_are_written(spark, sample_dir, tmp
 
 
 def test_shares_of_the_day_are_exact(spark, awkward_dir):
-    shares = ", ".join(f"avg(if(hour(local_order_timestamp) // 6 = {n}, 1, 0)) AS {part}" for n, part in enumerate(DAY_PARTS))
+    quarter = "hour(local_order_timestamp) // 6"
+    shares = ", ".join(f"avg(if({quarter} = {number}, 1, 0)) AS {part}" for number, part in enumerate(DAY_PARTS))
     sql = f"SELECT variant_id, count(*) AS line_count, {shares} FROM ({definition('net_order_lines')}) GROUP BY ALL"
     expected = run_sql(f"{sql} HAVING line_count >= 20", awkward_dir)
     assert_same_rows(demand_pattern_clusters(spark, awkward_dir).drop("cluster"), expected)

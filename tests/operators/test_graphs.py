@@ -37,7 +37,8 @@ def test_frequent_sets_are_exact_also_for_oversized_baskets(spark, ordinary_size
     subsets = (combinations(sorted(set(items)), size) for items in contents for size in range(2, 10))
     expected = {items: count for items, count in Counter(s for group in subsets for s in group).items() if count >= 4}
 
-    rows = spark.createDataFrame([(n, item) for n, items in enumerate(contents) for item in items], "basket int, item int")
+    members = [(basket, item) for basket, items in enumerate(contents) for item in items]
+    rows = spark.createDataFrame(members, "basket int, item int")
     baskets = Baskets.of(rows, min_baskets=4, ordinary_size=ordinary_size)
     assert baskets.count == 40
     assert {tuple(items): count for items, count in baskets.frequent_sets().collect()} == expected

@@ -12,14 +12,15 @@ from tests.support.records import values
 
 def test_rows_are_repeated_in_chunks(spark):
     rows = spark.createDataFrame([("none", 0), ("one", 1), ("whole", 8), ("part", 9)], "name string, times int")
-    assert dict(repeat(rows, F.col("times"), chunk=4).groupBy("name").count().collect()) == {"one": 1, "whole": 8, "part": 9}
+    copies = repeat(rows, F.col("times"), chunk=4).groupBy("name").count()
+    assert dict(copies.collect()) == {"one": 1, "whole": 8, "part": 9}
 
 
 def test_changed_keys_see_copies_and_the_place_of_nulls(spark):
     schema = "key string, a int, b int"
     same = [("same", 1, None), ("same", 1, None), (None, 2, 2)]
     before = spark.createDataFrame([*same, ("gone", 1, 1), ("copied", 1, 1), ("moved", None, 3)], schema)
-    after = spark.createDataFrame([*same, ("came", 1, 1), ("copied", 1, 1), ("copied", 1, 1), ("moved", 3, None)], schema)
+    after = spark.createDataFrame([*same, ("came", 1, 1), *[("copied", 1, 1)] * 2, ("moved", 3, None)], schema)
     changes = dict(changed_keys(before, after, ["key"]).collect())
     assert changes == {"gone": "vanished", "came": "new", "copied": "restated", "moved": "restated"}
 

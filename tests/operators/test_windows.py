@@ -52,7 +52,8 @@ def test_as_of_join_takes_the_latest_row_at_or_before(spark, events):
     questions = spark.createDataFrame(asked, "key int, asked_hour int").withColumn("at", at)
 
     def latest(key, hour):
-        return max(((row.hour, row.value) for row in known if row.key == key and row.hour <= hour), default=(None, None))
+        earlier = [(row.hour, row.value) for row in known if row.key == key and row.hour <= hour]
+        return max(earlier, default=(None, None))
 
     found = join_as_of(questions, history, ["key"], at="at", time="time").select("key", "asked_hour", "hour", "value")
     assert Counter(found.collect()) == Counter((key, hour, *latest(key, hour)) for key, hour in asked)

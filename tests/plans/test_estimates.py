@@ -40,8 +40,8 @@ def test_distinct_buyers_and_variants_are_close(spark, source_dir):
 
 
 def test_best_sellers_include_all_dominant_variants_and_no_minor_ones(spark, source_dir):
-    lines = run_sql(definition("net_order_lines"), source_dir).to_pylist()
-    shelves = Counter((row["sales_location_id"], row["variant_id"]) for row in lines if row["sales_location_id"] is not None)
+    lines = run_sql(f"FROM ({definition('net_order_lines')}) WHERE sales_location_id NOTNULL", source_dir).to_pylist()
+    shelves = Counter((row["sales_location_id"], row["variant_id"]) for row in lines)
     locations = Counter(row["sales_location_id"] for row in lines)
     found = approx_best_sellers(spark, source_dir).collect()
     assert {row[:2] for row in found} >= {shelf for shelf, n in shelves.items() if n >= 0.01 * locations[shelf[0]]}
@@ -54,7 +54,7 @@ def test_best_sellers_include_all_dominant_variants_and_no_minor_ones(spark, sou
 def test_best_sellers_stay_within_their_error_when_the_sketch_overflows(spark):
     line_number = F.col("id")
     variant_id = F.when(line_number % 100 == 0, -1).when(line_number % 210 == 1, -2).otherwise(line_number % 30_011)
-    lines = spark.range(200_000, numPartitions=7).select(F.lit(1).alias("sales_location_id"), variant_id.alias("variant_id"))
+    lines = spark.range(0, 200_000, 1, 7).withColumns({"sales_location_id": F.lit(1), "variant_id": variant_id})
     [(reported, estimate)] = values(dominant_variants(lines), "variant_id", "estimated_lines")
     assert (reported, estimate) == (-1, pytest.approx(2_000, abs=1_000))
 

@@ -66,8 +66,8 @@ def test_refresh_replaces_older_tables_after_a_stop(spark, tmp_path, awkward_dir
     for layout, name in _PUBLISHED.items():
         assert_same_rows(StoredTable(spark, target, layout).read(), run_sql(definition(name), awkward_dir))
     unreadable = StoredTable(spark, target, UNREADABLE_ROWS).read().groupBy("rule").sum("row_count")
-    failed = {row["rule"]: row["failed_rows"] for row in run_sql(definition("validate_sources"), awkward_dir).to_pylist()}
-    assert dict(unreadable.collect()) == {rule: failed[rule] for rule in ("stock_bad_time", "order_bad_time", "line_bad_price")}
+    counts = run_sql(definition("validate_sources"), awkward_dir).to_pylist()
+    assert dict(unreadable.collect()) == {row["rule"]: row["failed_rows"] for row in counts if "_bad_" in row["rule"]}
 
 
 def test_refresh_writes_nothing_if_a_source_column_is_missing_or_mistyped(spark, tmp_path):
@@ -112,7 +112,10 @@ def test_merge_keeps_the_files_of_months_that_only_gain_rows(spark, tmp_path):
     just_now = {"_sdc_batched_at": datetime(2020, 12, 20)}
     tables = {
         "calendar_dates": calendar(date(2020, 9, 1), date(2020, 12, 18)),
-        "inventory_levels": [update("2020-09-01T12:00:00-04:00", 5), update("2020-12-02T12:00:00-05:00", 6, **just_now)],
+        "inventory_levels": [
+            update("2020-09-01T12:00:00-04:00", 5),
+            update("2020-12-02T12:00:00-05:00", 6, **just_now),
+        ],
         "shop_orders": [order(1, "2020-09-20T12:00:00Z", None), order(2, "2020-12-19T12:00:00Z", None, **just_now)],
         "order_line_items": [line(1, 1, variant_id=TEA), line(2, 2, variant_id=MILK, **just_now)],
     }

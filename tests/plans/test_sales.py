@@ -28,7 +28,10 @@ def test_absent_days_do_not_end_a_version(spark, tmp_path):
     names = {1: "Tea", 5: "Tea", 9: "tea"}
     loads = [listing(f"2020-10-0{day}T09:00:00", product_name=name) for day, name in names.items()]
     versions = product_history(spark, write_sources(tmp_path, product_loads=loads))
-    assert values(versions, "version", "valid_from", "valid_to") == [(1, "2020-10-01", "2020-10-08"), (2, "2020-10-09", None)]
+    assert values(versions, "version", "valid_from", "valid_to") == [
+        (1, "2020-10-01", "2020-10-08"),
+        (2, "2020-10-09", None),
+    ]
 
 
 def test_house_accounts_override_the_location_only_when_exact(spark, tmp_path):

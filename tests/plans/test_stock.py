@@ -43,7 +43,8 @@ def test_highest_quantity_wins_a_tie_and_null_carries_forward(spark, tmp_path):
 
 def test_ids_with_one_name_share_a_history_and_non_shops_have_none(spark, tmp_path):
     names = {1: "MIA-009", 2: "MIA-009", 3: "GVA-Training", 4: None}
-    levels = [update(f"2020-12-{day}T12:00:00-05:00", 5, at=at) for at, day in {1: 19, 2: 20, 3: 19, 4: 19, 5: 19}.items()]
+    updated_on = {1: 19, 2: 20, 3: 19, 4: 19, 5: 19}
+    levels = [update(f"2020-12-{day}T12:00:00-05:00", 5, at=at) for at, day in updated_on.items()]
     locations = [{"id": location, "name": name} for location, name in names.items()]
     days = daily_inventory(spark, write_sources(tmp_path, inventory_levels=levels, locations=locations))
     assert values(days, "date", "location_id") == [("2020-12-19", 1), ("2020-12-20", 2)]

@@ -27,7 +27,8 @@ def days(spark):
     """Rows from units by day of January; None is a null date."""
 
     def rows(units_by_day):
-        return spark.createDataFrame([(day and date(2020, 1, day), n) for day, n in units_by_day.items()], _TOTALS.columns)
+        dated = [(day and date(2020, 1, day), units) for day, units in units_by_day.items()]
+        return spark.createDataFrame(dated, _TOTALS.columns)
 
     return rows
 

@@ -31,7 +31,8 @@ def test_late_reading_moves_an_alert_and_a_rival_withdraws_it(spark, tmp_path):
 def test_late_increase_unites_two_bursts_across_the_end_of_a_week(spark, tmp_path):
     openings = [update("2020-09-01T10:00:00Z", 0, item) for item in (1, 2, 3)]
     apart = [update("2020-10-04T23:50:00Z", 5, item=1), update("2020-10-05T00:05:00Z", 6, item=2)]
-    source_dir, target = write_sources(tmp_path / "sources", inventory_levels=openings + apart), str(tmp_path / "target")
+    source_dir = write_sources(tmp_path / "sources", inventory_levels=openings + apart)
+    target = str(tmp_path / "target")
     assert stream_restock_visits(spark, source_dir, target).isEmpty()
 
     deliver(source_dir, "inventory_levels", [update("2020-10-05T00:01:00Z", 1, item=3)])

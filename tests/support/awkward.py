@@ -21,9 +21,11 @@ _LOCATIONS = {
 }
 _LOCATION_IDS = [*_LOCATIONS, 99]
 _VARIANT_IDS = [52000000000037, 52000000000037, 5, 11, 12, 13, 14, 99]
-_OFFSETS = ["-05:00"] * 8 + ["-04:00", "-04:00", "+05:30", "-00:30", "Z", "+18:00", "-18:01", "-99:00", "+01", ".5Z", ""]
+_OFFSETS = ["-05:00"] * 8 + ["-04:00"] * 2
+_OFFSETS += ["+05:30", "-00:30", "Z", "+18:00", "-18:01", "-99:00", "+01", ".5Z", ""]
 _BAD_TIMES = [None, "", "2020-02-30T10:00:00-05:00", "2020-10-01T24:00:00Z", "2020-10-01T23:59:60Z", "10/01/2020, 9:00"]
-_CUSTOMERS = [("DP", "014"), ("dp", "014"), ("DP  Sales", "01"), ("DP", None), (None, None), ("Ana", "Ñu"), ("ana", "Ñu")]
+_CUSTOMERS = [("DP", "014"), ("dp", "014"), ("DP  Sales", "01"), ("DP", None)]
+_CUSTOMERS += [(None, None), ("Ana", "Ñu"), ("ana", "Ñu")]
 _PRICES = ["2.50"] * 4 + ["2.5", "1.9999", "3", "-1.005", "0", "99999999.9999", "3,49", "$3", "", "1.", "2\n", None]
 
 
@@ -36,7 +38,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[Record]]:
     known_variants = sorted(set(_VARIANT_IDS) - {99})
     return {
         "locations": [{"id": location, "name": name} for location, name in _LOCATIONS.items()],
-        "product_variants": [{"id": v, "inventory_item_id": v + 100, "_sdc_source_key_id": v % 3} for v in known_variants],
+        "product_variants": [
+            {"id": known, "inventory_item_id": known + 100, "_sdc_source_key_id": known % 3} for known in known_variants
+        ],
         "products": [{"id": 0, "product_type": "", "title": "Tea"}, {"id": 1, "product_type": None, "title": "Açaí"}],
         "calendar_dates": [day for day in calendar(date(2020, 9, 1), date(2020, 12, 18)) if day["date"] not in gaps],
         "inventory_levels": _updates(draw),
@@ -70,7 +74,8 @@ def _with_copies(draw: random.Random, records: list[Record]) -> list[Record]:
 def _updates(draw: random.Random) -> list[Record]:
     def random_update(text: str | None, moment: datetime, variant_id: int, location: int) -> Record:
         available = draw.choice([None, -2, 0, 0, 1, 2, 3, 3, 5, 8, 9, 4000, 2**31 - 1, -(2**31)])
-        marks = {"current_indicator": draw.choice([True, None, *[False] * 30]), "_sdc_batched_at": _arrival(draw, moment)}
+        is_current = draw.choice([True, None, *[False] * 30])
+        marks = {"current_indicator": is_current, "_sdc_batched_at": _arrival(draw, moment)}
         return update(text, available, variant_id + 100, location, **marks)
 
     moments = [_moment(draw) for _ in range(1500)]
@@ -132,7 +137,8 @@ def _lines(draw: random.Random, orders: list[Record]) -> list[Record]:
 
 def _refunds(draw: random.Random, lines: list[Record]) -> list[Record]:
     def random_refund(refund_id: int, sold: Record) -> Record:
-        other = {"subtotal": draw.choice([None, Decimal("1.99")]), "_sdc_batched_at": _arrival(draw, sold["_sdc_batched_at"])}
+        subtotal = draw.choice([None, Decimal("1.99")])
+        other = {"subtotal": subtotal, "_sdc_batched_at": _arrival(draw, sold["_sdc_batched_at"])}
         return refund(refund_id, sold["id"] if refund_id % 40 else -1, draw.choice([None, 0, 1, 1, 9]), **other)
 
     return _with_copies(draw, [random_refund(*pair) for pair in enumerate(draw.choices(lines[::4], k=300))])

@@ -22,7 +22,8 @@ def test_rules_and_the_moment_of_the_run_can_be_set(spark, tmp_path):
     source_dir = write_sources(tmp_path / "sources", inventory_levels=[update("2020-10-01T12:00:00-04:00", 4)])
     rules, output = tmp_path / "rules.json", str(tmp_path / "result")
     rules.write_text(json.dumps({"report_start": "2020-10-02", "market_areas": {"MIA": "South"}}))
-    main(["daily_inventory", "--source", source_dir, f"--rules={rules}", "--as-of=2020-10-04T03:00", "--output", output])
+    options = ["--rules", str(rules), "--as-of", "2020-10-04T03:00", "--output", output]
+    main(["daily_inventory", "--source", source_dir, *options])
     assert values(spark.read.parquet(output), "date", "msa") == [("2020-10-02", "South"), ("2020-10-03", "South")]
 
 
