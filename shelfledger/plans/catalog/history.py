@@ -23,6 +23,7 @@ PRODUCT_HISTORY = Layout(
     supplier_status string, unit_cost decimal(12,4)
     """,
     Partitioning("versions", "if(is_current, 'current', 'past')"),
+    gather_rows=False,
 )
 
 

@@ -19,7 +19,7 @@ from shelfledger.sources.tables import StoredTable
 
 # ``record`` is the source row as JSON, and ``row_count`` the number of its copies that break the rule.
 _BREACH_COLUMNS = "source string, rule string, record string, row_count bigint"
-FAILED_ROWS = Layout("failed_rows", _BREACH_COLUMNS, Partitioning("source_table", "source"))
+FAILED_ROWS = Layout("failed_rows", _BREACH_COLUMNS, Partitioning("source_table", "source"), gather_rows=False)
 UNREADABLE_ROWS = replace(FAILED_ROWS, name="unreadable_rows")
 
 

@@ -15,8 +15,10 @@ CURRENT_STOCK = Layout(
     location_id bigint, inventory_item_id bigint, read_at timestamp_ntz, quantity bigint,
     first_arrived_at timestamp_ntz
     """,
-    Partitioning("location_group", "pmod(location_id, 8)"),
+    # Any batch touches most locations and items, so partitions would save no rewriting.
+    Partitioning("part", "'all'"),
     key=STOCKED_ITEM,
+    gather_rows=False,
 )
 _ARRIVAL_MONTH = by_month("_sdc_batched_at")
 
