@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--source", required=True, help="the folder of source tables or delivered files")
+        command.add_argument("--source", required=True, help="the folder of tables or delivered files, or catalog:NAME")
         command.add_argument("--output", help="a new folder for the result as Parquet")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         for parameter in _own_parameters(job):
@@ -50,8 +50,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _own_parameters(job: Job) -> list[inspect.Parameter]:
-    """A job's parameters after the session and the source folder."""
-    return list(inspect.signature(job).parameters.values())[2:]
+    """A job's parameters after the session and the source folder. ``--as-of`` reaches all jobs through their rules."""
+    return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.name != "as_of"][2:]
 
 
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -25,6 +25,7 @@ from shelfledger.plans.planning.shelf_days import days_with_sales
 from shelfledger.plans.sales.lines import located, sold_lines
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.session import run_together
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.scratch import materialize
 
@@ -156,13 +157,17 @@ def assortment_recommendations(
     listings = materialize(_listings(sources, rules))
     sale = ("sales_location_id", "variant_id", "local_order_timestamp", "local_order_date", "sales_quantity")
     lines = materialize(sold_lines(sources, rules).select(*sale))
-    peers = peer_groups(located(lines).join(listings, "variant_id", "left"), groups)
+    categorized = located(lines).join(listings, "variant_id", "left")
     days = days_with_sales(stock_periods(sources, rules), lines, report_calendar(sources, rules), ["sales_quantity"])
-    shelves = _shelf_sales(days).join(artifacts.store("peer_groups", peers), "location_id")
-    shelves = materialize(shelves.join(listings.drop("product_name"), "variant_id", "left"))
+    peers, sales = run_together(
+        spark,
+        lambda: artifacts.store("peer_groups", peer_groups(categorized, groups)),
+        lambda: materialize(_shelf_sales(days).join(listings.drop("product_name"), "variant_id", "left")),
+    )
+    shelves = materialize(sales.join(peers, "location_id"))
+    model, errors = run_together(spark, lambda: SalesModel.learn(shelves), lambda: held_out_errors(shelves))
+    artifacts.report(**errors)
 
-    artifacts.report(**held_out_errors(shelves))
-    model = SalesModel.learn(shelves)
     shops = shelves.select("location_id", "peer_group").distinct()
     best = best_not_carried(_offers(shelves, model), shops, _ever_carried(sources, located(lines)), length)
     named = model.predict(best, "expected_weekly_units").join(listings.drop("micro_category"), "variant_id")

@@ -19,8 +19,10 @@ def with_cluster(rows: DataFrame, profile: Column, clusters: int, name: str) ->
     points = materialize(rows.withColumn("features", array_to_vector(profile)))
     if points.isEmpty():
         return rows.withColumn(name, F.lit(0))
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, solver="row", predictionCol=name)
     for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol=name).fit(points)
+        model = k_means.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
             break
     return model.transform(points).drop("features")

@@ -1,5 +1,7 @@
 """The nightly run."""
 
+from dataclasses import replace
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,16 +75,28 @@ def control_totals(spark: SparkSession, target: str) -> DataFrame:
 
 
 def refresh_all_tables(
-    spark: SparkSession, source_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    as_of: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
+    database: str | None = None,
 ) -> DataFrame:
-    """Check the sources, rebuild the three published tables as of ``rules.as_of``, and return control totals.
+    """Check the sources, rebuild the three published tables, and return control totals.
+
+    ``as_of`` is the moment of the run in UTC, by default that of the rules. With a ``database``, the
+    tables are also registered there in the session's catalog.
 
     Nothing is written unless all sources and the existing dashboard table have the expected columns.
     Rows with an unreadable time or price are reported in the table unreadable_rows. Every write
     replaces a whole table from the sources alone, so after a stop the run is simply started again.
     """
     sources, target = Sources(spark, source_dir), output_folder(spark, target)
+    rules = replace(rules, as_of=as_of or rules.as_of)
     sources.check(_NIGHTLY_SOURCES)
     StoredTable(spark, target, DAILY_INVENTORY_SALES).check_definition()
     rebuild_tables(sources, target, rules)
+    if database:
+        for layout, _, _ in _CONTROL_TOTALS:
+            StoredTable(spark, target, layout).register(database)
     return control_totals(spark, target)

@@ -1,6 +1,8 @@
 """The record of which steps a stored table contains."""
 
 from enum import Enum
+from functools import cached_property
+from typing import NamedTuple
 
 from shelfledger.sources.folders import Folder
 
@@ -13,6 +15,12 @@ class Event(Enum):
     APPLIED = "applied"
 
 
+class _Entry(NamedTuple):
+    number: int
+    event: Event
+    step: str
+
+
 class Journal:
     """A numbered list of events. Each is the name of an empty file, so none can be half written."""
 
@@ -21,23 +29,27 @@ class Journal:
 
     def record(self, event: Event, step: str) -> None:
         """Add an event to the end."""
-        self._folder.write_text(f"{len(self._folder.names()):09d}.{event.value}.{step}")
+        number = self._entries[-1].number + 1 if self._entries else 0
+        self._folder.write_text(f"{number:09d}.{event.value}.{step}")
+        self._entries.append(_Entry(number, event, step))
 
     def applied(self) -> list[str]:
         """The steps completed since the last rebuild began, oldest first."""
         steps = []
-        for event, step in self._entries():
-            if event is Event.REBUILDING:
+        for entry in self._entries:
+            if entry.event is Event.REBUILDING:
                 steps.clear()
-            elif event is Event.APPLIED:
-                steps.append(step)
+            elif entry.event is Event.APPLIED:
+                steps.append(entry.step)
         return steps
 
     def interrupted(self) -> str | None:
         """The step whose rows are staged but not yet known to be in the table, if there is one."""
-        entries = self._entries()
-        return entries[-1][1] if entries and entries[-1][0] is Event.STAGED else None
+        is_staged = self._entries and self._entries[-1].event is Event.STAGED
+        return self._entries[-1].step if is_staged else None
 
-    def _entries(self) -> list[tuple[Event, str]]:
+    @cached_property
+    def _entries(self) -> list[_Entry]:
+        """The folder is listed once, as nobody else writes to it meanwhile."""
         parts = (name.split(".", 2) for name in self._folder.names())
-        return [(Event(event), step) for _, event, step in parts]
+        return [_Entry(int(number), Event(event), step) for number, event, step in parts]

@@ -2,11 +2,14 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shelfledger.sources.schemas import SOURCE_SCHEMAS, SchemaMismatch
 
+_CATALOG = "catalog:"
+
 
 def _source(name: str) -> property:
     return property(lambda sources: sources.table(name), doc=f"The source table {name}.")
@@ -15,8 +18,9 @@ def _source(name: str) -> property:
 class Sources:
     """The source tables of a folder, each a Parquet file or directory named ``<table>.parquet``.
 
-    A table is opened when a job first asks for it, with its declared schema. Any table can be
-    given as a DataFrame instead, for instance to read it from a catalog.
+    In place of a folder, ``catalog:<database>`` names tables in the session's catalog, whose
+    partitions and buckets Spark then makes use of. A table is opened when a job first asks for it,
+    with its declared columns. Any table can be given as a DataFrame instead.
     """
 
     inventory_levels = _source("inventory_levels")
@@ -36,6 +40,7 @@ class Sources:
             raise ValueError(f"not source tables: {sorted(unknown)}")
         self.spark = spark
         self.folder = folder
+        self._database = folder.removeprefix(_CATALOG) if folder.startswith(_CATALOG) else None
         self._tables = tables
 
     def with_tables(self, **tables: DataFrame) -> "Sources":
@@ -45,14 +50,13 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         """The named table."""
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
+            self._tables[name] = self._open(self.spark.read, name, self.path(name))
         return self._tables[name]
 
     def stream(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """The named table as a stream of its files."""
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name]).options(**options)
         # A file stream refuses a path to a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self._open(self.spark.readStream.options(**options), name, f"{self.folder}/{{{name}.parquet}}")
 
     def check(self, names: Iterable[str]) -> None:
         """Raise ``SchemaMismatch``, naming every declared column that the files lack or mistype.
@@ -61,7 +65,7 @@ class Sources:
         """
         problems = []
         for name in names:
-            stored = dict(self.spark.read.option("mergeSchema", True).parquet(self.path(name)).dtypes)
+            stored = dict(self._as_stored(name).dtypes)
             for column in StructType.fromDDL(SOURCE_SCHEMAS[name]):
                 expected, found = column.dataType.simpleString(), stored.get(column.name, "missing")
                 if found != expected:
@@ -70,5 +74,15 @@ class Sources:
             raise SchemaMismatch("; ".join(problems))
 
     def path(self, name: str) -> str:
-        """Where the named table is stored."""
+        """Where the named table lies in the folder."""
         return f"{self.folder}/{name}.parquet"
+
+    def _open(self, reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+        if self._database:
+            return reader.table(f"{self._database}.{name}").select(*StructType.fromDDL(SOURCE_SCHEMAS[name]).names)
+        return reader.schema(SOURCE_SCHEMAS[name]).parquet(path)
+
+    def _as_stored(self, name: str) -> DataFrame:
+        if self._database:
+            return self.spark.table(f"{self._database}.{name}")
+        return self.spark.read.option("mergeSchema", True).parquet(self.path(name))

@@ -56,6 +56,17 @@ class StoredTable:
         if found != expected:
             raise SchemaMismatch(f"{self.path} should have the columns {expected} but has {found}")
 
+    def register(self, database: str) -> None:
+        """Make the table and its current partitions known to the session's catalog, as an external table."""
+        name = f"{database}.{self.layout.name}"
+        columns = self._partitioning.label(self.read([])).schema.toDDL()
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
+            f"USING parquet PARTITIONED BY ({self._partitioning.name}) LOCATION :path",
+            {"name": name, "path": self.path},
+        )
+        self._spark.catalog.recoverPartitions(name)
+
     def resume(self) -> list[str]:
         """Finish an interrupted step, if any, and return the steps that the table contains."""
         step = self._journal.interrupted()

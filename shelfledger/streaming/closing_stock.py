@@ -5,7 +5,6 @@ that memory alone, so the days that a batch affects are simply computed again fr
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,18 +60,7 @@ def _affected_days(table: StoredTable, new_periods: DataFrame, calendar: Calenda
     return sorted({*newest, *table.layout.partitioning.values_in(calendar.expand(new_periods))})
 
 
-def _apply_batch(job: StreamJob, source_dir: str, rules: Rules, batch: int, levels: DataFrame) -> None:
-    sources = Sources(job.spark, source_dir, inventory_levels=levels)
-    arrived = materialize(closing_updates(sources, rules).select(*HISTORY, "local_timestamp", *TIE_ORDER))
-    if arrived.isEmpty():
-        return
-    closings, table = job.memory_table(_CLOSING_UPDATES), job.result_table(CLOSING_STOCK)
-    reopened = Reopened.by(arrived, HISTORY, F.col("local_timestamp").cast("date"))
-    reopened.restate(closings, "replaced_on", batch, lambda stored: with_new_closings(stored, arrived))
-
-    calendar = report_calendar(sources, rules)
-    recent = _periods_from(closings, reopened.first_day, rules)
-    days = _affected_days(table, recent.join(arrived, [*HISTORY, "local_timestamp"], "left_semi"), calendar, rules)
+def _recompute(table: StoredTable, days: list[str], closings: StoredTable, calendar: Calendar, rules: Rules) -> None:
     if days:
         first_day = date.fromisoformat(days[0])
         rows = calendar.between(first_day).expand(_periods_from(closings, first_day, rules))
@@ -82,8 +70,27 @@ def _apply_batch(job: StreamJob, source_dir: str, rules: Rules, batch: int, leve
 def stream_daily_inventory(
     spark: SparkSession, source_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep closing_stock up to date as updates stream in, restating the days that late ones change."""
+    """Keep closing_stock up to date as updates stream in, restating the days that late ones change.
+
+    Levels hold until ``rules.as_of``. For a stream that keeps running, set it far ahead and let the
+    calendar table decide the last day.
+    """
     job = StreamJob(spark, target, CLOSING_STOCK.name, pace)
-    levels = Sources(spark, source_dir).stream("inventory_levels", pace.read_options)
-    job.run(partial(_apply_batch, job, source_dir, rules), levels.drop("_sdc_batched_at"))
-    return job.result_table(CLOSING_STOCK).read()
+    closings, table = job.memory_table(_CLOSING_UPDATES), job.result_table(CLOSING_STOCK)
+
+    def apply_batch(batch: int, levels: DataFrame) -> None:
+        # Opened anew for each batch, so that new variants, locations and dates are seen.
+        sources = Sources(spark, source_dir, inventory_levels=levels)
+        arrived = materialize(closing_updates(sources, rules).select(*HISTORY, "local_timestamp", *TIE_ORDER))
+        if arrived.isEmpty():
+            return
+        reopened = Reopened.by(arrived, HISTORY, F.col("local_timestamp").cast("date"))
+        reopened.restate(closings, "replaced_on", batch, lambda stored: with_new_closings(stored, arrived))
+
+        recent = _periods_from(closings, reopened.first_day, rules)
+        new_periods = recent.join(arrived, [*HISTORY, "local_timestamp"], "left_semi")
+        calendar = report_calendar(sources, rules)
+        _recompute(table, _affected_days(table, new_periods, calendar, rules), closings, calendar, rules)
+
+    job.run(apply_batch, Sources(spark, source_dir).stream("inventory_levels", pace.read_options))
+    return table.read()

@@ -23,8 +23,8 @@ _TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = _TEST_SETTINGS | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
-    session = build_session("local[*]", settings)
+    folders = {name: str(tmp_path_factory.mktemp(name)) for name in ("spark.checkpoint.dir", "spark.sql.warehouse.dir")}
+    session = build_session("local[*]", _TEST_SETTINGS | folders)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -2,8 +2,9 @@
 
 import json
 import math
-from datetime import date
+from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from shelfledger.plans.dimensions import SHELF
 from shelfledger.plans.planning.shelf_days import demand_days
 from shelfledger.rules import DEFAULT_RULES
 from shelfledger.sources.reader import Sources
-from tests.support.records import update, values, write_sources
+from tests.support.records import SHOP, update, values, write_sources
 from tests.support.sql import assert_same_rows, run_sql
 
 _SHELVES = self_contained("""-- builds on: location_sku_daily
@@ -53,6 +54,22 @@ def test_forecast_beats_repeating_last_week(spark, sample_dir, tmp_path):
     assert PipelineModel.load(str(tmp_path / "weekly_demand_forecast/model")).stages
 
 
+def test_forecast_follows_a_best_seller_and_ignores_a_bulk_purchase(spark):
+    draw, cutoff = np.random.default_rng(9), date(2020, 12, 13)
+    best_seller, bulk_bought = 0, 1
+    daily_rates = [900.0, 2.0, *draw.uniform(0.05, 0.3, 300)]
+    days = [
+        (cutoff + timedelta(days=day), SHOP, item, 5, draw.poisson(5_000 if (item, day) == (bulk_bought, -3) else rate))
+        for item, rate in enumerate(daily_rates)
+        for day in range(-69, 8)
+    ]
+    columns = "date date, location_id bigint, variant_id bigint, inventory_quantity bigint, sales_quantity bigint"
+    weeks = shelf_weeks(spark.createDataFrame(days, columns), cutoff)
+    forecasts = dict(values(forecast_next_week(weeks, Artifacts(spark, None, "trial")), "variant_id", "forecast_units"))
+    assert forecasts[best_seller] == pytest.approx(7 * 900, rel=0.04)
+    assert forecasts[bulk_bought] < 30
+
+
 def test_risk_ranks_the_shelves_that_ran_out_first(spark, sample_dir, tmp_path):
     risks = stockout_risk_model(spark, sample_dir, str(tmp_path))
     _assert_complete_risks(risks, sample_dir)

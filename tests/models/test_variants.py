@@ -4,12 +4,14 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfledger.definitions import definition, self_contained
 from shelfledger.functions.clock import DAY_PARTS
 from shelfledger.models.assortment import assortment_recommendations
 from shelfledger.models.categories import category_imputation
 from shelfledger.models.censored_demand import censored_demand_model
+from shelfledger.models.clustering import with_cluster
 from shelfledger.models.demand_patterns import demand_pattern_clusters
 from tests.support.records import TEA, listing, values, write_sources
 from tests.support.sql import assert_same_rows, run_sql
@@ -63,6 +65,12 @@ def test_clusters_are_compact_and_their_means_are_written(spark, sample_dir, tmp
     np.testing.assert_allclose(written.orderBy("cluster").select(*DAY_PARTS).collect(), means)
 
 
+@pytest.mark.parametrize(("rows", "profiles"), [(1, 1), (9, 1), (9, 2)])
+def test_few_profiles_get_one_cluster_each(spark, rows, profiles):
+    clustered = with_cluster(spark.range(rows), F.array(1.0 + F.col("id") % profiles, F.lit(0.5)), 6, "cluster")
+    assert len(set(values(clustered, "cluster"))) == profiles
+
+
 def test_shares_of_the_day_are_exact(spark, awkward_dir):
     quarter = "hour(local_order_timestamp) // 6"
     shares = ", ".join(f"avg(if({quarter} = {number}, 1, 0)) AS {part}" for number, part in enumerate(DAY_PARTS))

@@ -23,10 +23,12 @@ from shelfledger.plans.publishing.variant_sales import HOURLY_VARIANT_SALES
 from shelfledger.plans.quality.source_rules import FAILED_ROWS, UNREADABLE_ROWS, validate_sources
 from shelfledger.rules import Rules
 from shelfledger.sources.journal import Journal
-from shelfledger.sources.schemas import SchemaMismatch
+from shelfledger.sources.reader import Sources
+from shelfledger.sources.schemas import SOURCE_SCHEMAS, SchemaMismatch
 from shelfledger.sources.tables import StoredTable
+from shelfledger.streaming.stock_log import stream_stock_log_ingest
 from tests.support.awkward import awkward_tables
-from tests.support.records import MILK, TEA, calendar, line, order, update, values, write_sources
+from tests.support.records import MILK, TEA, calendar, deliver, line, order, update, values, write_sources
 from tests.support.settings import session_settings
 from tests.support.sql import assert_same_rows, run_sql
 from tests.support.stops import data_files, stopping
@@ -79,6 +81,19 @@ def test_refresh_writes_nothing_if_a_source_column_is_missing_or_mistyped(spark,
     assert not (tmp_path / "target").exists()
 
 
+def test_sources_and_published_tables_can_live_in_a_catalog(spark, tmp_path, awkward_dir):
+    for database in ("raw", "published"):
+        spark.sql(f"CREATE DATABASE {database}")
+    for name in SOURCE_SCHEMAS:
+        spark.catalog.createTable(f"raw.{name}", Sources(spark, awkward_dir).path(name))
+    refresh_all_tables(spark, "catalog:raw", str(tmp_path), database="published")
+    for layout, name in _PUBLISHED.items():
+        registered = spark.table(f"published.{layout.name}").drop(layout.partitioning.name)
+        assert_same_rows(registered, run_sql(definition(name), awkward_dir))
+    streamed = stream_stock_log_ingest(spark, "catalog:raw")
+    assert_same_rows(streamed, run_sql(definition("stream_stock_log_ingest"), awkward_dir))
+
+
 def test_dashboard_with_other_columns_is_left_alone(spark, tmp_path, awkward_dir):
     folder = str(tmp_path / "daily_inventory_sales")
     spark.range(3).write.parquet(folder)
@@ -131,6 +146,15 @@ def test_merge_keeps_the_files_of_months_that_only_gain_rows(spark, tmp_path):
         merge_daily_inventory_sales(spark, source_dir, target, _LAST_WEEK)
 
 
+def test_merge_deletes_the_blank_series_when_the_first_unlocated_sale_arrives(spark, tmp_path):
+    source_dir, target = write_sources(tmp_path / "sources"), str(tmp_path / "target")
+    assert set(values(merge_daily_inventory_sales(spark, source_dir, target, _LAST_WEEK), "variant_id")) == {(None,)}
+    deliver(source_dir, "shop_orders", [order(1, "2020-10-01T12:00:00Z", None, _sdc_batched_at=datetime(2020, 12, 20))])
+    deliver(source_dir, "order_line_items", [line(1, 1)])
+    merged = merge_daily_inventory_sales(spark, source_dir, target)
+    assert Counter(values(merged, "variant_id", "merge_status")) == {(TEA, "new"): 103}
+
+
 def test_backfill_rebuilds_its_dates_and_no_others(spark, tmp_path, awkward_dir):
     target, folder = str(tmp_path), tmp_path / "product_inventory"
     publish_product_inventory(spark, write_sources(tmp_path / "older", **awkward_tables(seed=7)), target)

@@ -1,6 +1,7 @@
 """Stored tables: replacing, folding and appending, also across stops."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,16 @@ def test_a_stop_that_lost_a_partition_is_repaired_from_the_staged_rows(table, da
     assert values(table.read()) == [("2020-01-01", 11), ("2020-01-02", 2)]
 
 
+def test_steps_keep_their_order_after_stopped_first_runs(spark, tmp_path, days):
+    reopened = partial(StoredTable, spark, str(tmp_path), _TOTALS)
+    for _ in range(2):
+        with stopping(Journal, "record"):
+            reopened().fold("first", days({1: 1}), _summed)
+    for step in ("first", "second"):
+        reopened().fold(step, days({1: 1}), _summed)
+    assert reopened().resume() == ["first", "second"]
+
+
 def test_other_column_order_is_a_mismatch(table, days):
     days({1: 1}).select("units", "date").write.parquet(table.path)
     with pytest.raises(SchemaMismatch):
