@@ -17,10 +17,13 @@ from shelfledger.sources.reader import Sources
 from shelfledger.sources.scratch import materialize
 
 
-def costed_periods(sources: Sources, rules: Rules) -> DataFrame:
-    """Stock periods cut so that each has one ``macro_category`` and ``unit_cost``, null before any listing."""
-    versions = versions_of(daily_catalog(sources, rules))
-    return split_at_versions(stock_periods(sources, rules), versions, "macro_category", "unit_cost")
+def costed_periods(sources: Sources, versions: DataFrame, rules: Rules) -> DataFrame:
+    """Stock periods cut so that each has one ``macro_category`` and ``unit_cost``, null before any listing.
+
+    Their ``stock_value`` counts negative stock as none.
+    """
+    periods = split_at_versions(stock_periods(sources, rules), versions, "macro_category", "unit_cost")
+    return periods.withColumn("stock_value", at_least_zero("inventory_quantity") * F.col("unit_cost"))
 
 
 def value_by_category(days: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def value_by_category(days: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("variant_count"),
             F.sum(units).alias("units"),
-            total(units * F.col("unit_cost")).cast(VALUE_AT_COST).alias("stock_value"),
+            total("stock_value").cast(VALUE_AT_COST).alias("stock_value"),
             total(F.when(F.col("unit_cost").isNull(), units)).alias("uncosted_units"),
         )
     )
@@ -47,8 +50,9 @@ def turnover_by_category(days: DataFrame) -> DataFrame:
         days.dropna(subset=["unit_cost", "inventory_quantity"])
         .groupBy("date", "location_id", "macro_category")
         .agg(
-            F.sum(F.col("net_quantity") * F.col("unit_cost")).alias("sold"),
-            F.sum(at_least_zero("inventory_quantity") * F.col("unit_cost")).alias("held"),
+            # Most days sell nothing, and skipping them spares slow decimal arithmetic.
+            total(F.nullif("net_quantity", F.lit(0)) * F.col("unit_cost")).alias("sold"),
+            F.sum("stock_value").alias("held"),
         )
     )
     average_stock = ratio(F.sum("held"), F.count("*"))
@@ -67,9 +71,9 @@ def return_by_variant(days: DataFrame, lines: DataFrame) -> DataFrame:
     """
     cost = F.col("unit_cost")
     held = (
-        days.where((F.col("inventory_quantity") > 0) & (cost > 0))
+        days.where(F.col("stock_value") > 0)
         .groupBy("variant_id")
-        .agg(F.count_distinct("date").alias("days_held"), F.sum(F.col("inventory_quantity") * cost).alias("value_days"))
+        .agg(F.count_distinct("date").alias("days_held"), F.sum("stock_value").alias("value_days"))
     )
     margin = F.col("net_sales") - cut_to_cents(cost * F.col("net_quantity"))
     earned = lines.where(cost > 0).groupBy("variant_id").agg(F.sum(margin).alias("margin"))
@@ -85,20 +89,22 @@ def return_by_variant(days: DataFrame, lines: DataFrame) -> DataFrame:
 def inventory_valuation(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The closing stock valued at each day's cost, per shop and category."""
     sources = Sources(spark, source_dir)
-    return value_by_category(report_calendar(sources, rules).expand(costed_periods(sources, rules)))
+    periods = costed_periods(sources, versions_of(daily_catalog(sources, rules)), rules)
+    return value_by_category(report_calendar(sources, rules).expand(periods))
 
 
 def inventory_turnover(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly stock turnover at cost, per shop and category."""
     sources = Sources(spark, source_dir)
-    periods, lines = costed_periods(sources, rules), refunded_lines(sources, rules)
-    return turnover_by_category(days_with_sales(periods, lines, report_calendar(sources, rules), ["net_quantity"]))
+    periods = costed_periods(sources, versions_of(daily_catalog(sources, rules)), rules)
+    lines, calendar = refunded_lines(sources, rules), report_calendar(sources, rules)
+    return turnover_by_category(days_with_sales(periods, lines, calendar, ["net_quantity"]))
 
 
 def margin_return_on_stock(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The gross margin that each variant earns per unit of money held in its stock, to see where stock pays."""
     sources = Sources(spark, source_dir)
     versions = materialize(versions_of(daily_catalog(sources, rules)))
-    periods = split_at_versions(stock_periods(sources, rules), versions, "unit_cost")
+    periods = costed_periods(sources, versions, rules)
     lines = with_version(net_lines(sources, rules), versions, "local_order_date", "unit_cost")
     return return_by_variant(report_calendar(sources, rules).expand(periods), lines)

@@ -51,7 +51,10 @@ def rebuild_tables(sources: Sources, target: str, rules: Rules) -> None:
 
 
 def control_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Per published table and date: its rows, its distinct variants and the sum of its main quantity."""
+    """Per published table and date: its rows, its distinct variants and the sum of its main quantity.
+
+    The sum is null if it is too large for a bigint, as that of multiplied trailing sales can be.
+    """
     tables = (
         StoredTable(spark, target, layout)
         .read()
@@ -69,7 +72,7 @@ def control_totals(spark: SparkSession, target: str) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("variant_id").alias("variant_count"),
-            F.sum("quantity").alias("quantity_total"),
+            F.try_sum("quantity").alias("quantity_total"),
         )
     )
 
