@@ -58,13 +58,9 @@ from shelfledger.plans.sales.locations import (
 )
 from shelfledger.plans.sales.pricing import price_elasticity, price_history
 from shelfledger.plans.stock.against_sales import shrinkage_reconciliation, stock_at_sale_time
+from shelfledger.plans.stock.closing_reports import approx_stock_quantiles, cycle_count_sample, stockout_episodes
 from shelfledger.plans.stock.current import upsert_current_stock
-from shelfledger.plans.stock.levels import (
-    approx_stock_quantiles,
-    cycle_count_sample,
-    daily_inventory,
-    stockout_episodes,
-)
+from shelfledger.plans.stock.levels import daily_inventory
 from shelfledger.plans.stock.movements import shelf_availability, stock_age_fifo, stock_entry_outliers, stock_movements
 from shelfledger.plans.stock.updates import inventory_intervals, inventory_last_per_day, inventory_updates
 from shelfledger.streaming.closing_stock import stream_daily_inventory

@@ -5,6 +5,8 @@ never on the optional side of an outer join. The forms here cover the cases that
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +33,12 @@ def lookup(
 def left_join_many(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which one row may match a large share of ``many``.
 
-    The matches come from an inner join, which can be split on either side.
+    The matches come from an inner join, which can be split on either side. The keys of ``rows``
+    must not be null; saying so in the plan lets both joins share one shuffle of them.
     """
-    unmatched = rows.join(many.select(*keys).distinct(), list(keys), "left_anti")
+    rows = rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
+    matching_keys = many.select(*keys, F.lit(True).alias("_matches")).distinct()
+    unmatched = rows.join(matching_keys, list(keys), "left").where(F.col("_matches").isNull()).drop("_matches")
     return rows.join(many, list(keys)).unionByName(unmatched, allowMissingColumns=True)
 
 

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfledger.functions.clock import month_start
 from shelfledger.functions.numbers import or_zero
 
 _NO_DAYS = (date(1970, 1, 2), date(1970, 1, 1))
@@ -50,6 +51,23 @@ class Calendar:
         return days.drop("start_date", "end_date")
 
 
+def distinct_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows of a daily series that seldom changes, partitioned by ``keys``.
+
+    A month's rows that differ only in ``date`` travel as one row with a bit for each day.
+    """
+    others = rows.drop("date").columns
+    months = rows.groupBy(*others, month_start(F.col("date")).alias("_month")).agg(
+        F.bit_or(F.expr("shiftleft(1, dayofmonth(date) - 1)")).alias("_days")
+    )
+    return (
+        months.repartition(*keys)
+        .withColumn("_day", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.bit_get("_days", "_day") == 1)
+        .select(*others, F.date_add("_month", "_day").alias("date"))
+    )
+
+
 def by_date(value: Column, where: Column | None = None) -> Column:
     """Aggregate a group's rows, one per ``date``, into a map from date to ``value``.
 

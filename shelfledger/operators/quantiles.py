@@ -11,10 +11,10 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
 
 
-def with_percentile(counted: DataFrame, keys: Sequence[str], value: str, percent: int, name: str) -> DataFrame:
-    """Add to a histogram the smallest value that at least ``percent`` % of the key's rows do not exceed."""
+def with_percentiles(counted: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
+    """Add to a histogram, by name, the smallest values that these percentages of a key's rows do not exceed."""
     ascending = Window.partitionBy(*keys).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reached = F.sum("frequency").over(ascending) * 100 >= F.sum("frequency").over(whole) * percent
-    marked = counted.withColumn(name, F.when(reached, F.col(value)))
-    return marked.withColumn(name, F.min(name).over(whole))
+    so_far, in_all = F.sum("frequency").over(ascending), F.sum("frequency").over(whole)
+    high_enough = {name: F.when(so_far * 100 >= in_all * percent, F.col(value)) for name, percent in percents.items()}
+    return counted.withColumns(high_enough).withColumns({name: F.min(name).over(whole) for name in percents})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import lookup
-from shelfledger.operators.periods import starts_run
+from shelfledger.operators.periods import distinct_days, starts_run
 from shelfledger.plans.catalog.snapshot import daily_catalog
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.layouts import Layout, Partitioning
@@ -32,7 +32,8 @@ def versions_of(catalog: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("variant_id").orderBy("date")
     superseded_on = F.lead("date").over(by_date)
     return (
-        catalog.groupBy("variant_id", "date")
+        distinct_days(catalog.select("variant_id", "date", *_TRACKED), ["variant_id"])
+        .groupBy("variant_id", "date")
         .agg(F.max(F.struct(*_TRACKED)).alias("listing"))
         .withColumn("is_change", starts_run(["variant_id"], ["listing"]))
         .where("is_change")
@@ -49,8 +50,9 @@ def versions_of(catalog: DataFrame) -> DataFrame:
 
 def current_versions(catalog: DataFrame) -> DataFrame:
     """The attributes of each variant's current version, which are those of its last listed day."""
+    listings = catalog.groupBy("variant_id", *_TRACKED).agg(F.max("date").alias("date"))
     latest = F.max(F.struct("date", *_TRACKED)).alias("latest")
-    return catalog.groupBy("variant_id").agg(latest).select("variant_id", "latest.*").drop("date")
+    return listings.groupBy("variant_id").agg(latest).select("variant_id", "latest.*").drop("date")
 
 
 def with_version(rows: DataFrame, versions: DataFrame, on: str, *attributes: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import ratio, total
+from shelfledger.operators.joins import lookup
 from shelfledger.plans.catalog.snapshot import daily_catalog
-from shelfledger.plans.dimensions import SHELF, location_codes, report_calendar, stocked_variants
+from shelfledger.plans.dimensions import SHELF, location_codes, report_days, stocked_variants
 from shelfledger.plans.planning.shelf_days import net_days
 from shelfledger.plans.publishing.dashboard import Dashboard
 from shelfledger.plans.sales.fact import SALES_DAY, fact_rows, with_day_totals
@@ -53,7 +54,7 @@ def reconcile_units(lines: DataFrame, dashboard: Dashboard) -> DataFrame:
     )
 
 
-def unstocked_sales(lines: DataFrame, stock_days: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
+def unstocked_sales(lines: DataFrame, periods: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
     """The located sales per day and shelf for which there is no stock row, with the first cause that applies."""
     reason = (
         F.when(F.col("location_code").isNull(), "unknown_location")
@@ -61,11 +62,15 @@ def unstocked_sales(lines: DataFrame, stock_days: DataFrame, sources: Sources, r
         .when(F.col("inventory_item_id").isNull(), "unknown_variant")
         .otherwise("no_stock_record")
     )
-    return (
+    sales = (
         located(lines)
         .groupBy(*SHELF, F.col("local_order_date").alias("date"))
         .agg(F.count("*").alias("line_count"), F.sum("sales_quantity").alias("units"))
-        .join(stock_days, [*SHELF, "date"], "left_anti")
+        .join(report_days(sources, rules).withColumn("is_reported", F.lit(True)), "date", "left")
+    )
+    has_stock_row = F.col("is_reported") & F.col("date").between(F.col("start_date"), F.col("end_date"))
+    return (
+        lookup(sales, periods, SHELF, "left_anti", where=has_stock_row)
         .join(location_codes(sources), "location_id", "left")
         .join(stocked_variants(sources), "variant_id", "left")
         .select("date", *SHELF, "line_count", "units", reason.alias("reason"))
@@ -120,8 +125,7 @@ def sales_reconciliation(spark: SparkSession, source_dir: str, rules: Rules = DE
 def sales_without_stock(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Located sales that never reach the dashboard because no stock row exists for them, with the cause."""
     sources = Sources(spark, source_dir)
-    stock_days = report_calendar(sources, rules).expand(stock_periods(sources, rules))
-    return unstocked_sales(sold_lines(sources, rules), stock_days, sources, rules)
+    return unstocked_sales(sold_lines(sources, rules), stock_periods(sources, rules), sources, rules)
 
 
 def trailing_sales_inflation(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfledger.functions.clock import (
 )
 from shelfledger.functions.labels import comparable_name, customer_name, first_that_applies, selling_location
 from shelfledger.functions.numbers import or_zero
-from shelfledger.operators.quantiles import histogram, with_percentile
+from shelfledger.operators.quantiles import histogram, with_percentiles
 from shelfledger.operators.rows import where_parsed, with_parsed
 from shelfledger.plans.catalog.snapshot import is_real_variant
 from shelfledger.plans.dimensions import report_days
@@ -91,7 +91,7 @@ def delays_by_arrival_day(events: DataFrame) -> DataFrame:
         return or_zero(F.sum(F.when(F.col("delay") > seconds, F.col("frequency"))))
 
     return (
-        with_percentile(histogram(delays, keys, "delay"), keys, "delay", 99, "p99_delay")
+        with_percentiles(histogram(delays, keys, "delay"), keys, "delay", p99_delay=99)
         .groupBy(*keys)
         .agg(
             F.sum("frequency").alias("row_count"),

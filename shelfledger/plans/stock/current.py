@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfledger.plans.stock.movements import STOCKED_ITEM, usable_updates
 from shelfledger.sources.layouts import Layout, Partitioning, by_month
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import cached, output_folder
+from shelfledger.sources.scratch import materialize, output_folder
 from shelfledger.sources.tables import StoredTable
 
 CURRENT_STOCK = Layout(
@@ -34,11 +34,6 @@ def newest_readings(readings: DataFrame, *within: str) -> DataFrame:
     return readings.groupBy(*keys).agg(newest).select(*keys, "newest.*").drop("promptness")
 
 
-def apply_stock_batch(table: StoredTable, batch_name: str, levels: DataFrame) -> None:
-    """Upsert one named batch of raw stock updates. A batch that the table contains is skipped."""
-    table.fold(batch_name, newest_readings(_arrived_readings(levels)), newest_readings)
-
-
 def _arrived_readings(levels: DataFrame) -> DataFrame:
     return usable_updates(levels).withColumn("first_arrived_at", F.col("_sdc_batched_at"))
 
@@ -54,8 +49,7 @@ def upsert_current_stock(spark: SparkSession, source_dir: str, target: str | Non
     applied = table.resume()
     batches = {month: f"{month}_{rows}" for month, rows in levels.groupBy("month").count().collect()}
     due = sorted(month for month, name in batches.items() if name not in applied)
-    readings = _arrived_readings(levels.where(F.col("month").isin(due)))
-    with cached(newest_readings(readings, "month")) as newest:
-        for month in due:
-            table.fold(batches[month], newest.where(F.col("month") == month), newest_readings)
+    newest = materialize(newest_readings(_arrived_readings(levels.where(F.col("month").isin(due))), "month"))
+    for month in due:
+        table.fold(batches[month], newest.where(F.col("month") == month), newest_readings)
     return table.read()

@@ -1,16 +1,14 @@
-"""Closing stock per day, shop and variant, and reports on it."""
+"""Closing stock per day, shop and variant."""
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import MAX_OFFSET_HOURS, SECONDS_PER_DAY, seconds_between, weekday_name
 from shelfledger.functions.labels import market_area
-from shelfledger.functions.numbers import quotient_rounded_up
 from shelfledger.functions.packing import Packing
-from shelfledger.operators.sliced import with_running_total
-from shelfledger.plans.dimensions import SHELF, report_calendar, with_product
+from shelfledger.plans.dimensions import SHELF, report_calendar
 from shelfledger.plans.stock.updates import HISTORY, TIE_ORDER, identify, is_shop_history, slim_stock_log, with_bounds
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
@@ -24,17 +22,13 @@ _LATENESS = Packing(
     hours_behind=range(-MAX_OFFSET_HOURS, MAX_OFFSET_HOURS + 1),
 )
 
-_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1_000
-_LOT_SLICE_BITS = 8
 
-
-def closing_updates(sources: Sources, rules: Rules) -> DataFrame:
+def closing_updates(sources: Sources, rules: Rules, described: bool = False) -> DataFrame:
     """The updates that can close a day: the last of each shelf and day in the shops.
 
     The log is reduced before anything is joined to it. Updates at the time of a known wrong entry
     form groups of their own, so that dropping the entry afterwards uncovers the update before it.
+    An item is left with about one update per location and day, so the result is partitioned by item.
     """
     time = F.col("local_timestamp")
     midnight = F.col("day").cast("timestamp_ntz")
@@ -53,6 +47,7 @@ def closing_updates(sources: Sources, rules: Rules) -> DataFrame:
         .withColumn("day", time.cast("date"))
         .groupBy("inventory_item_id", "location_id", "day", "updated_at")
         .agg(F.max(lateness).alias("last"))
+        .repartition("inventory_item_id")
         .withColumns(
             {
                 "local_timestamp": midnight + last["second"].cast("interval second"),
@@ -61,23 +56,22 @@ def closing_updates(sources: Sources, rules: Rules) -> DataFrame:
                 "hours_behind": last["hours_behind"],
             }
         )
+        .drop("day", "last")
     )
-    return identify(closings, sources, rules).where(is_shop_history(rules)).drop("day", "last", "updated_at")
-
+    return identify(closings, sources, rules, described).where(is_shop_history(rules)).drop("updated_at")
 
-def periods_between(updates: DataFrame, rules: Rules) -> DataFrame:
-    """Turn closing updates into periods of constant closing stock. A history's periods never overlap.
 
-    A variant has about one such update per location and day, so its rows fit one task, and later
-    steps that group by variant need no further shuffle.
-    """
-    in_order = Window.partitionBy(*HISTORY).orderBy("local_timestamp", *TIE_ORDER)
-    replaced = updates.repartition("variant_id").withColumn("replaced_at", F.lead("local_timestamp").over(in_order))
+def stock_periods(sources: Sources, rules: Rules, described: bool = False) -> DataFrame:
+    """The periods of constant closing stock of every shop and variant. A history's periods never overlap."""
+    # A variant has one item. Naming it lets the window use the partitioning that the join needed.
+    in_order = Window.partitionBy("inventory_item_id", *HISTORY).orderBy("local_timestamp", *TIE_ORDER)
+    updates = closing_updates(sources, rules, described)
+    replaced = updates.withColumn("replaced_at", F.lead("local_timestamp").over(in_order))
     return with_bounds(replaced, F.col("replaced_at"), rules).select(
         "location_code",
         market_area(F.col("location_code"), rules).alias("msa"),
         *SHELF,
-        "product_id",
+        *(("product_type", "product_title") if described else ()),
         "inventory_quantity",
         "current_inventory_indicator",
         "start_date",
@@ -85,11 +79,6 @@ def periods_between(updates: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def stock_periods(sources: Sources, rules: Rules) -> DataFrame:
-    """The periods of constant closing stock of every shop and variant."""
-    return periods_between(closing_updates(sources, rules), rules)
-
-
 def first_unsettled_day(table: StoredTable, built_at: datetime, rules: Rules) -> date:
     """The first day of a table stored by day, built with ``as_of`` at ``built_at``, that a later ``as_of`` may change.
 
@@ -102,105 +91,8 @@ def first_unsettled_day(table: StoredTable, built_at: datetime, rules: Rules) ->
     return min(date.fromisoformat(stored_days[-1]), all_levels_held_on) + timedelta(days=1)
 
 
-def runs_out_of_stock(stock_days: DataFrame) -> DataFrame:
-    """Each longest run of consecutive days on which a shelf closed at zero or below.
-
-    A day without a row or with an unknown quantity ends a run. ``next_quantity`` is the closing
-    stock of the day after the run.
-    """
-    by_date = Window.partitionBy(*SHELF).orderBy("date")
-    today = F.col("date")
-
-    def quantity_on(days_later: int) -> Column:
-        is_that_day = F.lead(today, days_later).over(by_date) == F.date_add(today, days_later)
-        return F.when(is_that_day, F.lead("inventory_quantity", days_later).over(by_date))
-
-    neighbours = {"last_quantity": quantity_on(-1), "next_quantity": quantity_on(1)}
-    opens_run, closes_run = (F.coalesce(F.col(name) > 0, F.lit(True)) for name in neighbours)
-    edges = stock_days.withColumns(neighbours).where((F.col("inventory_quantity") <= 0) & (opens_run | closes_run))
-    start = F.when(opens_run, today).otherwise(F.lag(today).over(by_date))
-    return (
-        edges.withColumn("start_date", start)
-        .where(closes_run)
-        .select(
-            *SHELF,
-            "start_date",
-            today.alias("end_date"),
-            (F.datediff(today, "start_date") + 1).cast("bigint").alias("days_out"),
-            "next_quantity",
-        )
-    )
-
-
-def quantity_spread(stock_days: DataFrame) -> DataFrame:
-    """The exact extremes and approximate quantiles of the known quantities per day and market area."""
-    quantiles = F.percentile_approx("inventory_quantity", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        stock_days.where(F.col("inventory_quantity").isNotNull())
-        .groupBy("date", "msa")
-        .agg(
-            F.count("*").alias("shelf_count"),
-            F.min("inventory_quantity").alias("min_quantity"),
-            F.max("inventory_quantity").alias("max_quantity"),
-            *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)),
-        )
-    )
-
-
-def draw_shelves(candidates: DataFrame, one_in: int, seed: int) -> DataFrame:
-    """Exactly one in ``one_in`` of each location's shelves, rounded up, all equally likely.
-
-    Each shelf's lot is a hash of the seed and its ids, and the lowest lots win. So the draw does
-    not depend on the order or partitioning of the rows.
-    """
-    lot = F.xxhash64(F.lit(seed), *SHELF)
-    lot_range = F.shiftright(lot, 64 - _LOT_SLICE_BITS)
-    ranked = with_running_total(candidates, ["location_id"], lot_range, [lot, "variant_id"], F.lit(1))
-    sample_count = quotient_rounded_up(F.col("group_total"), one_in)
-    return ranked.where(F.col("running_total") <= sample_count).select(
-        *SHELF,
-        "inventory_quantity",
-        F.col("group_total").alias("candidate_count"),
-        sample_count.alias("sample_count"),
-    )
-
-
 def daily_inventory(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The closing stock of each variant at each shop on each day, carried forward between updates."""
     sources = Sources(spark, source_dir)
-    days = report_calendar(sources, rules).expand(with_product(stock_periods(sources, rules), sources))
-    return days.select(
-        "date",
-        weekday_name(F.col("date")).alias("day_of_week"),
-        "location_code",
-        "msa",
-        *SHELF,
-        "product_type",
-        "product_title",
-        "inventory_quantity",
-        "current_inventory_indicator",
-    )
-
-
-def stockout_episodes(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each unbroken run of days on which a shop was out of a variant, and whether it is still going on."""
-    sources = Sources(spark, source_dir)
-    days = report_calendar(sources, rules).expand(stock_periods(sources, rules))
-    latest_day = days.agg(F.max("date")).scalar()
-    return runs_out_of_stock(days).withColumn("ongoing", F.col("end_date") == latest_day)
-
-
-def approx_stock_quantiles(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The approximate spread of closing stock levels per day and market area."""
-    sources = Sources(spark, source_dir)
-    return quantity_spread(report_calendar(sources, rules).expand(stock_periods(sources, rules)))
-
-
-def cycle_count_sample(
-    spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES, one_in: int = 20, seed: int = 42
-) -> DataFrame:
-    """A repeatable random sample of the variants at each shop, for staff to count by hand."""
-    sources = Sources(spark, source_dir)
-    today = report_calendar(sources, rules).between(rules.planning_date, rules.planning_date)
-    candidates = today.expand(stock_periods(sources, rules)).select(*SHELF, "inventory_quantity")
-    return draw_shelves(candidates, one_in, seed)
+    days = report_calendar(sources, rules).expand(stock_periods(sources, rules, described=True))
+    return days.select("date", weekday_name(F.col("date")).alias("day_of_week"), *days.drop("date").columns)

@@ -13,7 +13,7 @@ from shelfledger.functions.clock import seconds_between, timestamp, utc_instant,
 from shelfledger.functions.numbers import at_least_zero, or_zero, ratio
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.periods import Calendar
-from shelfledger.operators.quantiles import histogram, with_percentile
+from shelfledger.operators.quantiles import histogram, with_percentiles
 from shelfledger.operators.rows import where_parsed
 from shelfledger.operators.sliced import with_neighbours, with_running_total
 from shelfledger.rules import DEFAULT_RULES, Rules
@@ -68,8 +68,8 @@ def outlying_readings(readings: DataFrame) -> DataFrame:
     """
     distance = F.abs(F.col("quantity") - F.col("median_quantity"))
     levels = histogram(readings, STOCKED_ITEM, "quantity")
-    levels = with_percentile(levels, STOCKED_ITEM, "quantity", 50, "median_quantity").withColumn("distance", distance)
-    levels = with_percentile(levels, STOCKED_ITEM, "distance", 50, "median_deviation")
+    levels = with_percentiles(levels, STOCKED_ITEM, "quantity", median_quantity=50).withColumn("distance", distance)
+    levels = with_percentiles(levels, STOCKED_ITEM, "distance", median_deviation=50)
     outlying = (
         levels.withColumn("readings", F.sum("frequency").over(Window.partitionBy(*STOCKED_ITEM)))
         .where(F.col("readings") >= _MIN_READINGS_FOR_OUTLIERS)

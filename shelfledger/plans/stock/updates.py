@@ -47,12 +47,14 @@ def slim_stock_log(sources: Sources, rules: Rules) -> DataFrame:
     return stock_log(sources).withColumn("updated_at", F.when(is_harmless, " ").otherwise(text))
 
 
-def identify(updates: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
-    """Add variant, product id and location name, null where unknown, and drop the known wrong entries.
+def identify(updates: DataFrame, sources: Sources, rules: Rules, described: bool = False) -> DataFrame:
+    """Add variant and location name, null where unknown, and drop the known wrong entries.
 
     An update is kept only if it is certain to differ from each wrong entry: one at an unknown
-    location that matches in the rest is dropped too.
+    location that matches in the rest is dropped too. ``described`` adds the product's type and title
+    in the same join as the variant.
     """
+    variants = with_product(stocked_variants(sources), sources) if described else stocked_variants(sources)
     differences = (
         (F.col("location_code") != entry.location_code)
         | (F.col("variant_id") != entry.variant_id)
@@ -60,10 +62,9 @@ def identify(updates: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
         for entry in rules.wrong_entries
     )
     return (
-        updates.join(stocked_variants(sources), "inventory_item_id", "left")
+        updates.join(variants, "inventory_item_id", "left")
         .join(location_codes(sources), "location_id", "left")
         .where(reduce(and_, differences, F.lit(True)))
-        .drop("inventory_item_id")
     )
 
 
@@ -128,13 +129,14 @@ def last_intervals_of_days(sources: Sources, rules: Rules) -> DataFrame:
 def _distinct_updates(sources: Sources, rules: Rules) -> DataFrame:
     """The identified updates, each once with the number of its ``copies``."""
     log = slim_stock_log(sources, rules)
-    return identify(log.groupBy(*log.columns).agg(F.count("*").alias("copies")), sources, rules).drop("updated_at")
+    counted = log.groupBy(*log.columns).agg(F.count("*").alias("copies"))
+    return identify(counted, sources, rules).drop("inventory_item_id", "updated_at")
 
 
 def inventory_updates(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every stock update with its local time, variant, product and location, but for known wrong entries."""
     sources = Sources(spark, source_dir)
-    updates = with_product(identify(stock_log(sources), sources, rules), sources)
+    updates = identify(stock_log(sources), sources, rules, described=True)
     return updates.select("updated_at", "local_timestamp", *_LEVEL, "current_inventory_indicator")
 
 

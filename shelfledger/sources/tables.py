@@ -16,7 +16,7 @@ from shelfledger.sources.folders import Folder
 from shelfledger.sources.journal import Event, Journal
 from shelfledger.sources.layouts import Layout
 from shelfledger.sources.schemas import SchemaMismatch
-from shelfledger.sources.scratch import cached
+from shelfledger.sources.scratch import materialize
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -121,14 +121,11 @@ class StoredTable:
 
     def fold(self, step: str, rows: DataFrame, combine: Transformation) -> None:
         """Once per ``step``, add ``rows``, and let ``combine`` reduce old and new rows to one per key."""
-        rows = self.layout.conform(rows)
-        if not self.resume():
-            self.replace(combine(rows), step)
-            return
-        with cached(rows):
-            self.rewrite(
-                step, lambda: self._partitioning.values_in(rows), lambda stored: combine(stored.unionByName(rows))
-            )
+        rows, applied = self.layout.conform(rows), self.resume()
+        if applied and step not in applied:
+            # They are needed twice: to find their partitions, and to be added.
+            rows = materialize(rows)
+        self.rewrite(step, lambda: self._partitioning.values_in(rows), lambda stored: combine(stored.unionByName(rows)))
 
     def _publish_staged(self, step: str) -> None:
         staged = self._spark.read.schema(self.layout.columns).parquet(f"{self._staging.path}/rows")

@@ -1,11 +1,11 @@
 """Operators on whole rows and periods."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import broadcast_if_small, left_join_many
-from shelfledger.operators.periods import Calendar
+from shelfledger.operators.periods import Calendar, distinct_days
 from shelfledger.operators.rows import changed_keys, repeat
 from tests.support.records import values
 
@@ -38,6 +38,12 @@ def test_only_few_rows_are_marked_for_a_broadcast(spark, capsys):
     assert "broadcast" not in capsys.readouterr().out
 
 
+def test_distinct_days_keep_every_day_of_the_month(spark):
+    days = [(key, None, date(2020, 1, 1) + timedelta(days=n)) for key in (1, None) for n in range(70) if n != 40]
+    rows = spark.createDataFrame(days * 2, "key int, name string, date date")
+    assert values(distinct_days(rows, ["key"])) == values(rows.distinct())
+
+
 def test_periods_expand_to_listed_days_only(spark):
     listed = Calendar.of(spark.createDataFrame([(date(2020, 1, day),) for day in (2, 3, 5)], "date date"))
     periods = [("long", date(2019, 1, 1), date(2021, 1, 1)), ("backwards", date(2020, 1, 3), date(2020, 1, 2))]

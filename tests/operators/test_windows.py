@@ -14,7 +14,7 @@ from shelfledger.functions.numbers import or_zero
 from shelfledger.operators.bursts import with_burst_start
 from shelfledger.operators.ordering import in_total_order, number_within
 from shelfledger.operators.periods import trailing_sum
-from shelfledger.operators.quantiles import histogram, with_percentile
+from shelfledger.operators.quantiles import histogram, with_percentiles
 from shelfledger.operators.sliced import join_as_of, with_neighbours, with_running_total
 from tests.support.records import values
 from tests.support.settings import session_settings
@@ -88,7 +88,7 @@ def test_rows_of_a_spread_key_are_numbered_without_gaps(events):
 @pytest.mark.parametrize("percent", [1, 50, 99])
 def test_percentiles_of_a_histogram_are_exact(events, percent):
     known = events.dropna()
-    found = with_percentile(histogram(known, ["key"], "value"), ["key"], "value", percent, "found")
+    found = with_percentiles(histogram(known, ["key"], "value"), ["key"], "value", found=percent)
     rows = values(known, "key", "value")
     for key, percentile in values(found.select("key", "found").distinct()):
         ascending = [value for other, value in rows if other == key]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.definitions import definition, self_contained
 from shelfledger.plans.sales.estimates import approx_best_sellers, approx_distinct_buyers, dominant_variants
-from shelfledger.plans.stock.levels import approx_stock_quantiles, cycle_count_sample, draw_shelves
+from shelfledger.plans.stock.closing_reports import approx_stock_quantiles, cycle_count_sample, draw_shelves
 from tests.support.records import values
 from tests.support.sql import run_sql
 
