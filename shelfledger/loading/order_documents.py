@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 from shelfledger.functions.labels import customer_name
 from shelfledger.functions.money import AMOUNT
 from shelfledger.functions.numbers import or_zero
+from shelfledger.scratch import cached, output_folder
 from shelfledger.sources.formats import EXACT_TIMESTAMPS, KEEP_UNPARSED, UNPARSED
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.schemas import SOURCE_SCHEMAS
-from shelfledger.sources.scratch import cached, output_folder
 
 ORDER_DOCUMENT = """
     id bigint, created_at string, cancelled_at timestamp_ntz, location_id bigint, batched_at timestamp_ntz,

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import utc_instant
-from shelfledger.sources.appends import AppendOnlyTable
+from shelfledger.scratch import cached
+from shelfledger.sinks.appends import AppendOnlyTable
 from shelfledger.sources.formats import CSV_OPTIONS, EXACT_TIMESTAMPS, KEEP_UNPARSED, UNPARSED
 from shelfledger.sources.schemas import SOURCE_SCHEMAS
-from shelfledger.sources.scratch import cached
 from shelfledger.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _ACCEPTED_COLUMNS = """

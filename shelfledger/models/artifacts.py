@@ -6,8 +6,8 @@ import logging
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.sources.folders import Folder
-from shelfledger.sources.scratch import output_folder
+from shelfledger.scratch import output_folder
+from shelfledger.sinks.folders import Folder
 
 _LOG = logging.getLogger(__name__)
 

@@ -25,9 +25,9 @@ from shelfledger.plans.planning.shelf_days import days_with_sales
 from shelfledger.plans.sales.lines import located, sold_lines
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import materialize
 from shelfledger.session import run_together
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize
 
 _POPULARITY, _TRAFFIC = ("variant_id",), ("location_id",)
 _CATEGORY_TASTE, _VARIANT_TASTE = ("peer_group", "micro_category"), ("peer_group", "variant_id")

@@ -10,8 +10,8 @@ from shelfledger.models.artifacts import Artifacts
 from shelfledger.plans.catalog.history import current_versions
 from shelfledger.plans.catalog.snapshot import daily_catalog
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import materialize
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize
 
 # Words are hashed, so the model's size does not grow with the catalogue.
 _WORD_BUCKETS = 1 << 16

@@ -26,8 +26,8 @@ from shelfledger.plans.planning.shelf_days import days_with_sales, opening_quant
 from shelfledger.plans.sales.lines import sold_lines
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import cached, materialize
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import cached, materialize
 
 # ``category`` is a hash of the micro category, so that the conditions have rows of a fixed size.
 _AISLE_DAY = ("location_id", "date", "category")

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.sources.scratch import materialize
+from shelfledger.scratch import materialize
 
 _SEEDS = range(5)
 _MAX_ITERATIONS = 100

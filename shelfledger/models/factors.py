@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import lookup
-from shelfledger.sources.scratch import materialize
+from shelfledger.scratch import materialize
 
 Keys = tuple[str, ...]
 

@@ -11,8 +11,8 @@ from shelfledger.models.artifacts import Artifacts
 from shelfledger.models.shelf_weeks import last_week_held_out
 from shelfledger.plans.dimensions import SHELF
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import materialize
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize
 
 
 def risk_features() -> dict[str, Column]:

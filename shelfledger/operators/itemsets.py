@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.labels import first_that_applies
 from shelfledger.functions.numbers import quotient_rounded_up
 from shelfledger.operators.joins import lookup
-from shelfledger.sources.scratch import materialize
+from shelfledger.scratch import materialize
 
 ORDINARY_BASKET_SIZE = 256
 _MASK_BITS = 63

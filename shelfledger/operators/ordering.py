@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import or_zero, total
 from shelfledger.operators.sliced import with_running_total
-from shelfledger.sources.scratch import materialize
+from shelfledger.scratch import materialize
 
 # A monotonically increasing id holds the row's number within its partition in the low 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1

@@ -7,10 +7,10 @@ from shelfledger.operators.joins import lookup
 from shelfledger.operators.periods import distinct_days, starts_run
 from shelfledger.plans.catalog.snapshot import daily_catalog
 from shelfledger.rules import DEFAULT_RULES, Rules
-from shelfledger.sources.layouts import Layout, Partitioning
+from shelfledger.scratch import output_folder
+from shelfledger.sinks.layouts import Layout, Partitioning
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import output_folder
-from shelfledger.sources.tables import StoredTable
 
 # A change in any of these starts a version. Of several listings on one day, the greatest by them counts.
 _TRACKED = ("unit_cost", "product_name", "macro_category", "micro_category", "target_selection", "supplier_status")

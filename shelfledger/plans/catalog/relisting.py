@@ -9,8 +9,8 @@ from shelfledger.operators.graphs import connected_components
 from shelfledger.operators.joins import lookup
 from shelfledger.plans.catalog.snapshot import is_real_variant
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import materialize
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize
 
 
 def group_by_shared_names(listings: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from shelfledger.plans.planning.shelf_days import days_with_sales
 from shelfledger.plans.sales.lines import net_lines, refunded_lines
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import materialize
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize
 
 
 def costed_periods(sources: Sources, versions: DataFrame, rules: Rules) -> DataFrame:

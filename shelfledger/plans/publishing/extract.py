@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfledger.operators.ordering import in_total_order
 from shelfledger.plans.planning.shelf_days import location_sku_daily
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import output_folder
 from shelfledger.sources.formats import CSV_OPTIONS
-from shelfledger.sources.scratch import output_folder
 
 _ORDER = ("location_id", "date", "variant_id")
 _DETAILS = ("location_code", "inventory_quantity", "net_quantity", "net_7_days")
@@ -28,4 +28,6 @@ def export_sorted_extract(
 ) -> DataFrame:
     """Export daily stock and sales to ``<target>/daily_extract``, ordered by location, date and variant."""
     rows = location_sku_daily(spark, source_dir, rules).select(*_ORDER, *_DETAILS)
-    return write_in_order(rows, _ORDER, f"{output_folder(spark, target)}/daily_extract")
+    extract = write_in_order(rows, _ORDER, f"{output_folder(spark, target)}/daily_extract")
+    # Every shop has a name, but Spark reads an empty one as null.
+    return extract.fillna("", "location_code")

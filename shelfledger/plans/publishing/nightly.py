@@ -16,11 +16,11 @@ from shelfledger.plans.quality.source_rules import UNREADABLE_ROWS, unreadable_r
 from shelfledger.plans.sales.fact import fact_rows
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import materialize, output_folder
 from shelfledger.session import run_together
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.schemas import SOURCE_SCHEMAS
-from shelfledger.sources.scratch import materialize, output_folder
-from shelfledger.sources.tables import StoredTable
 
 _NIGHTLY_SOURCES = [name for name in SOURCE_SCHEMAS if name != "discount_allocations"]
 

@@ -10,10 +10,10 @@ from shelfledger.plans.catalog.snapshot import daily_catalog
 from shelfledger.plans.dimensions import report_calendar
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
-from shelfledger.sources.layouts import Layout, by_day, days_between
+from shelfledger.scratch import output_folder
+from shelfledger.sinks.layouts import Layout, by_day, days_between
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import output_folder
-from shelfledger.sources.tables import StoredTable
 
 PRODUCT_INVENTORY = Layout(
     "product_inventory",

@@ -8,10 +8,10 @@ from shelfledger.plans.catalog.snapshot import daily_catalog
 from shelfledger.plans.dimensions import location_codes
 from shelfledger.plans.sales.fact import DESCRIPTION, fact_rows
 from shelfledger.rules import DEFAULT_RULES, Rules
-from shelfledger.sources.layouts import Layout, by_day
+from shelfledger.scratch import output_folder
+from shelfledger.sinks.layouts import Layout, by_day
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import output_folder
-from shelfledger.sources.tables import StoredTable
 
 HOURLY_VARIANT_SALES = Layout(
     "hourly_variant_sales",

@@ -17,8 +17,8 @@ from shelfledger.plans.sales.lines import located, sold_lines
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.plans.stock.updates import identify, last_intervals_of_days, stock_log
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import materialize
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize
 
 
 def count_stages(stages: Mapping[str, DataFrame]) -> DataFrame:

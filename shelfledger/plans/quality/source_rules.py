@@ -11,11 +11,11 @@ from shelfledger.functions.money import read_price
 from shelfledger.operators.joins import lookup
 from shelfledger.plans.catalog.snapshot import is_real_variant
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import output_folder
+from shelfledger.sinks.layouts import Layout, Partitioning
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.formats import EXACT_TIMESTAMPS
-from shelfledger.sources.layouts import Layout, Partitioning
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import output_folder
-from shelfledger.sources.tables import StoredTable
 
 # ``record`` is the source row as JSON, and ``row_count`` the number of its copies that break the rule.
 _BREACH_COLUMNS = "source string, rule string, record string, row_count bigint"

@@ -10,8 +10,8 @@ from shelfledger.operators.joins import lookup
 from shelfledger.plans.dimensions import location_codes
 from shelfledger.plans.sales.lines import located, net_lines, refunded_lines, sold_lines
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import materialize
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize
 
 _CHART = ("week_start", "location_id")
 

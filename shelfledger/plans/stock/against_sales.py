@@ -12,8 +12,8 @@ from shelfledger.plans.dimensions import SHELF, stocked_variants
 from shelfledger.plans.sales.lines import located, sold_lines
 from shelfledger.plans.stock.movements import STOCKED_ITEM, movements_between, stock_readings
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import materialize
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize
 
 
 def with_stock_before(lines: DataFrame, readings: DataFrame, variants: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.plans.stock.movements import STOCKED_ITEM, usable_updates
-from shelfledger.sources.layouts import Layout, Partitioning, by_month
+from shelfledger.scratch import materialize, output_folder
+from shelfledger.sinks.layouts import Layout, Partitioning, by_month
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize, output_folder
-from shelfledger.sources.tables import StoredTable
 
 CURRENT_STOCK = Layout(
     "current_stock",

@@ -11,8 +11,8 @@ from shelfledger.functions.packing import Packing
 from shelfledger.plans.dimensions import SHELF, report_calendar
 from shelfledger.plans.stock.updates import HISTORY, TIE_ORDER, identify, is_shop_history, slim_stock_log, with_bounds
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.tables import StoredTable
 
 # The order of one shelf's updates within a day.
 _LATENESS = Packing(
@@ -80,15 +80,15 @@ def stock_periods(sources: Sources, rules: Rules, described: bool = False) -> Da
 
 
 def first_unsettled_day(table: StoredTable, built_at: datetime, rules: Rules) -> date:
-    """The first day of a table stored by day, built with ``as_of`` at ``built_at``, that a later ``as_of`` may change.
+    """The first day of a daily table, built with ``as_of`` at ``built_at``, that a later ``as_of`` may change.
 
     That is the first day it lacks, or the first on which an open level may have run out.
     """
-    stored_days = table.partitions()
-    if not stored_days:
-        return rules.report_start
     all_levels_held_on = (built_at - timedelta(hours=MAX_OFFSET_HOURS)).date()
-    return min(date.fromisoformat(stored_days[-1]), all_levels_held_on) + timedelta(days=1)
+    for partition in reversed(table.partitions()):
+        if last_stored := table.read([partition]).agg(F.max("date")).first()[0]:
+            return min(last_stored, all_levels_held_on) + timedelta(days=1)
+    return rules.report_start
 
 
 def daily_inventory(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

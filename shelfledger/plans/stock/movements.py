@@ -17,8 +17,8 @@ from shelfledger.operators.quantiles import histogram, with_percentiles
 from shelfledger.operators.rows import where_parsed
 from shelfledger.operators.sliced import with_neighbours, with_running_total
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import materialize
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize
 
 STOCKED_ITEM = ("location_id", "inventory_item_id")
 

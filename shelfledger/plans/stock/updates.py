@@ -14,8 +14,8 @@ from shelfledger.operators.rows import repeat, with_parsed
 from shelfledger.operators.sliced import with_neighbours
 from shelfledger.plans.dimensions import location_codes, stocked_variants, with_product
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import materialize
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize
 
 HISTORY = ("variant_id", "location_code")
 # Of a history's updates with the same local time, the greatest by these columns is the latest.

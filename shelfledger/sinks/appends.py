@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfledger.sources.folders import Folder
-from shelfledger.sources.layouts import Partitioning
+from shelfledger.sinks.folders import Folder
+from shelfledger.sinks.layouts import Partitioning
 
 _BATCH = "batch"
 

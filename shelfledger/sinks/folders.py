@@ -26,10 +26,14 @@ class Folder:
         """Whether a file or folder of that name is directly inside."""
         return self._files.exists(self._hadoop_path(self._location, name))
 
-    def any_name(self) -> str | None:
-        """The name of one entry of an existing folder, unless it is empty."""
+    def any_data_file(self) -> str | None:
+        """The name of one Parquet file in an existing folder, if it has any."""
         entries = self._files.listStatusIterator(self._location)
-        return entries.next().getPath().getName() if entries.hasNext() else None
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if name.endswith(".parquet"):
+                return name
+        return None
 
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""

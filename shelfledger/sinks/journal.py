@@ -4,7 +4,7 @@ from enum import Enum
 from functools import cached_property
 from typing import NamedTuple
 
-from shelfledger.sources.folders import Folder
+from shelfledger.sinks.folders import Folder
 
 
 class Event(Enum):

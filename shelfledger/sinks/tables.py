@@ -1,8 +1,9 @@
 """Result tables: plain partitioned Parquet, written so that any stopped run can be repeated.
 
-Rows computed from the sources simply overwrite their partitions. A change that builds on the
-table's own rows is first staged beside the table and noted in its journal; a run that stops half
-way is finished from the staged rows, and no step is applied twice. A table has one writer at a time.
+Rows that can be computed again simply overwrite their partitions. ``rewrite`` and ``fold`` build on
+the table's own rows, so they first stage their result beside the table and note that in its journal.
+A run that stops half way is finished from the staged rows, and no step is applied twice. A table
+has one writer at a time.
 """
 
 import json
@@ -12,11 +13,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shelfledger.operators.joins import lookup
-from shelfledger.sources.folders import Folder
-from shelfledger.sources.journal import Event, Journal
-from shelfledger.sources.layouts import Layout
+from shelfledger.scratch import materialize
+from shelfledger.sinks.folders import Folder
+from shelfledger.sinks.journal import Event, Journal
+from shelfledger.sinks.layouts import Layout
 from shelfledger.sources.schemas import SchemaMismatch
-from shelfledger.sources.scratch import materialize
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -90,7 +91,7 @@ class StoredTable:
     def rewrite(self, step: str, partitions: Callable[[], list[str]], change: Transformation) -> None:
         """Once per ``step``, pass the rows of some partitions through ``change``.
 
-        Its result must stay within those partitions, or open ones that the table does not have yet.
+        Each row of its result must belong to one of those partitions, or to one that is not stored yet.
         """
         applied = self.resume()
         if step in applied:
@@ -136,8 +137,9 @@ class StoredTable:
         """Overwrite the partitions that ``rows`` fall into, and empty the other ``outdated`` ones."""
         name = self._partitioning.name
         folders = (self._folder.child(f"{name}={value}") for value in self.partitions() if value in outdated)
-        old_files = {folder: folder.any_name() for folder in folders}
+        old_files = {folder: folder.any_data_file() for folder in folders}
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+        # Every write names its files anew, so a partition that still has its old file got no rows.
         for folder, old_file in old_files.items():
             if old_file and folder.has(old_file):
                 self.read([]).write.mode("overwrite").parquet(folder.path)

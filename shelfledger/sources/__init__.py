@@ -1 +1 @@
-"""Reading the source tables, and storing results and intermediates in shared storage."""
+"""The source tables: their schemas, their file formats and access to them."""

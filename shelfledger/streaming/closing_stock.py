@@ -15,10 +15,10 @@ from shelfledger.plans.dimensions import report_calendar
 from shelfledger.plans.stock.levels import closing_updates, first_unsettled_day
 from shelfledger.plans.stock.updates import HISTORY, TIE_ORDER, with_bounds
 from shelfledger.rules import DEFAULT_RULES, Rules, as_of_run
-from shelfledger.sources.layouts import Layout, by_day, by_week, days_between, week_of
+from shelfledger.scratch import materialize
+from shelfledger.sinks.layouts import Layout, by_day, by_week, days_between, week_of
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize
-from shelfledger.sources.tables import StoredTable
 from shelfledger.streaming.restating import Reopened
 from shelfledger.streaming.runner import CATCH_UP, Pace, StreamJob
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators.sliced import with_neighbours
 from shelfledger.plans.stock.movements import STOCKED_ITEM, one_per_instant, usable_updates
-from shelfledger.sources.layouts import Layout, by_week
-from shelfledger.sources.scratch import materialize
-from shelfledger.sources.tables import StoredTable
+from shelfledger.scratch import materialize
+from shelfledger.sinks.layouts import Layout, by_week
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.streaming.restating import Reopened
 from shelfledger.streaming.runner import StreamJob
 

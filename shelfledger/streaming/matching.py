@@ -7,8 +7,8 @@ so Parquet's statistics skip nearly all of the history; the result does not depe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.sources.appends import AppendOnlyTable
-from shelfledger.sources.scratch import materialize
+from shelfledger.scratch import materialize
+from shelfledger.sinks.appends import AppendOnlyTable
 
 
 def join_across_batches(folder: str, batch: int, children: DataFrame, parents: DataFrame, key: str) -> DataFrame:

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.sources.appends import AppendOnlyTable
-from shelfledger.sources.layouts import Layout, by_week, week_of
+from shelfledger.sinks.appends import AppendOnlyTable
+from shelfledger.sinks.layouts import Layout, by_week, week_of
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.tables import StoredTable
 from shelfledger.streaming.runner import CATCH_UP, Pace, StreamJob
 
 # A refund and its line match if they arrived at most this far apart, in either order.

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import broadcast_if_small, lookup
-from shelfledger.sources.layouts import week_of
-from shelfledger.sources.scratch import materialize
-from shelfledger.sources.tables import StoredTable, Transformation
+from shelfledger.scratch import materialize
+from shelfledger.sinks.layouts import week_of
+from shelfledger.sinks.tables import StoredTable, Transformation
 
 
 @dataclass(frozen=True)

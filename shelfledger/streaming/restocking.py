@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators.bursts import with_burst_start
-from shelfledger.sources.layouts import Layout, by_week
+from shelfledger.scratch import materialize
+from shelfledger.sinks.layouts import Layout, by_week
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize
-from shelfledger.sources.tables import StoredTable
 from shelfledger.streaming.ledger import follow_ledger
 from shelfledger.streaming.restating import Reopened
 from shelfledger.streaming.runner import CATCH_UP, Pace, StreamJob

@@ -7,9 +7,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.sources.layouts import Layout
-from shelfledger.sources.scratch import cached, output_folder
-from shelfledger.sources.tables import StoredTable
+from shelfledger.scratch import cached, output_folder
+from shelfledger.sinks.layouts import Layout
+from shelfledger.sinks.tables import StoredTable
 
 # By default a file stream skips files that were last modified a week before the newest one.
 _NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}

@@ -14,10 +14,10 @@ from shelfledger.functions.numbers import total
 from shelfledger.plans.dimensions import SHELF, report_days
 from shelfledger.plans.sales.lines import counted_orders, located, priced, variant_lines
 from shelfledger.rules import DEFAULT_RULES, Rules
-from shelfledger.sources.layouts import Layout, by_week
+from shelfledger.scratch import materialize
+from shelfledger.sinks.layouts import Layout, by_week
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize
-from shelfledger.sources.tables import StoredTable
 from shelfledger.streaming.matching import first_deliveries, join_across_batches
 from shelfledger.streaming.runner import CATCH_UP, Pace, StreamJob
 

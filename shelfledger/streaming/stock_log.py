@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import utc_instant
 from shelfledger.operators.joins import lookup
-from shelfledger.sources.appends import AppendOnlyTable
-from shelfledger.sources.layouts import by_week
+from shelfledger.scratch import materialize
+from shelfledger.sinks.appends import AppendOnlyTable
+from shelfledger.sinks.layouts import by_week
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.scratch import materialize
 from shelfledger.streaming.runner import CATCH_UP, Pace, StreamJob
 
 # Deliveries equal in these columns are the same update.

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shelfledger.functions.clock import seconds_between
 from shelfledger.operators.sliced import with_neighbours
 from shelfledger.plans.stock.movements import STOCKED_ITEM
-from shelfledger.sources.layouts import Layout, by_week
+from shelfledger.sinks.layouts import Layout, by_week
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.tables import StoredTable
 from shelfledger.streaming.ledger import follow_ledger
 from shelfledger.streaming.restating import Reopened
 from shelfledger.streaming.runner import CATCH_UP, Pace, StreamJob

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger.loading.order_documents import load_order_documents
 from shelfledger.loading.stock_files import load_stock_log_files
 from shelfledger.plans.sales.lines import net_order_lines
-from shelfledger.sources.appends import AppendOnlyTable
+from shelfledger.sinks.appends import AppendOnlyTable
 from shelfledger.sources.formats import UNPARSED
 from tests.support.records import TEA, values
 from tests.support.stops import stopping

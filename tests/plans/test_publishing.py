@@ -22,10 +22,10 @@ from shelfledger.plans.publishing.product_inventory import (
 from shelfledger.plans.publishing.variant_sales import HOURLY_VARIANT_SALES
 from shelfledger.plans.quality.source_rules import FAILED_ROWS, UNREADABLE_ROWS, validate_sources
 from shelfledger.rules import Rules
-from shelfledger.sources.journal import Journal
+from shelfledger.sinks.journal import Journal
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.schemas import SOURCE_SCHEMAS, SchemaMismatch
-from shelfledger.sources.tables import StoredTable
 from shelfledger.streaming.stock_log import stream_stock_log_ingest
 from tests.support.awkward import awkward_tables
 from tests.support.records import MILK, TEA, calendar, deliver, line, order, update, values, write_sources

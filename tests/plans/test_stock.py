@@ -7,7 +7,7 @@ from shelfledger.plans.stock.levels import daily_inventory
 from shelfledger.plans.stock.movements import stock_age_fifo
 from shelfledger.plans.stock.updates import inventory_intervals, inventory_updates
 from shelfledger.rules import Rules, WrongEntry
-from shelfledger.sources.journal import Journal
+from shelfledger.sinks.journal import Journal
 from tests.support.awkward import awkward_tables
 from tests.support.records import OTHER_SHOP, TEA, deliver, update, values, write_sources
 from tests.support.sql import assert_same_rows, run_sql

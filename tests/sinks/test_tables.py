@@ -6,12 +6,12 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from shelfledger.sources.appends import AppendOnlyTable
-from shelfledger.sources.journal import Journal
-from shelfledger.sources.layouts import Layout, by_day
+from shelfledger.scratch import output_folder
+from shelfledger.sinks.appends import AppendOnlyTable
+from shelfledger.sinks.journal import Journal
+from shelfledger.sinks.layouts import Layout, by_day
+from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.schemas import SchemaMismatch
-from shelfledger.sources.scratch import output_folder
-from shelfledger.sources.tables import StoredTable
 from tests.support.records import values
 from tests.support.stops import data_files, stopping
 

@@ -7,8 +7,8 @@ import pytest
 
 from shelfledger.definitions import definition
 from shelfledger.jobs import JOBS
-from shelfledger.sources.appends import AppendOnlyTable
-from shelfledger.sources.journal import Journal
+from shelfledger.sinks.appends import AppendOnlyTable
+from shelfledger.sinks.journal import Journal
 from tests.support.awkward import awkward_tables
 from tests.support.records import Record, deliver, write_sources
 from tests.support.sql import assert_same_rows, run_sql

@@ -16,7 +16,8 @@ _LOCATIONS = {
     4: "MIA-003",
     5: "GVA-Training",
     6: None,
-    7: " MIA-007, \"Café\"",
+    7: ' MIA-007, "Café"',
+    8: "",
     7100000014: "MIA-014",
 }
 _LOCATION_IDS = [*_LOCATIONS, 99]
