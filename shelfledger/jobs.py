@@ -56,7 +56,7 @@ from shelfledger.plans.sales.locations import (
     location_weekly_summary,
     top_sellers_weekly,
 )
-from shelfledger.plans.sales.pricing import price_elasticity, price_history
+from shelfledger.plans.sales.pricing import price_elasticity, price_history, promotion_uplift
 from shelfledger.plans.stock.against_sales import shrinkage_reconciliation, stock_at_sale_time
 from shelfledger.plans.stock.closing_reports import approx_stock_quantiles, cycle_count_sample, stockout_episodes
 from shelfledger.plans.stock.current import upsert_current_stock
@@ -116,6 +116,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         location_weekly_summary,
         allocate_unlocated_sales,
         price_history,
+        promotion_uplift,
         price_elasticity,
         basket_pairs,
         frequent_baskets,

@@ -37,6 +37,31 @@ def price_periods(lines: DataFrame) -> DataFrame:
     return periods.select("variant_id", "first_date", "last_date", "selling_days", "price", previous_price, "units")
 
 
+def temporary_cuts(periods: DataFrame) -> DataFrame:
+    """The price periods cheaper than both their neighbours, held against the pace and price of the one before.
+
+    A period lasts until the next begins.
+    """
+    in_order = Window.partitionBy("variant_id").orderBy("first_date")
+    price, regular_price, expected = F.col("price"), F.col("previous_price"), F.col("expected_units")
+    return (
+        periods.withColumn("days", F.datediff(F.lead("first_date").over(in_order), "first_date"))
+        .withColumn("next_price", F.lead(price).over(in_order))
+        .withColumn("expected_units", F.lag(F.col("units") / F.col("days")).over(in_order) * F.col("days"))
+        .where((price < regular_price) & (price < F.col("next_price")))
+        .select(
+            "variant_id",
+            "first_date",
+            "days",
+            regular_price.alias("regular_price"),
+            price,
+            "units",
+            expected,
+            (F.col("units") * price - expected * regular_price).alias("extra_revenue"),
+        )
+    )
+
+
 def elasticity_by_category(lines: DataFrame, variants: DataFrame) -> DataFrame:
     """The slope of log weekly units on the log of the week's highest price, per macro category.
 
@@ -71,6 +96,11 @@ def price_history(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_R
     return price_periods(sold_lines(Sources(spark, source_dir), rules))
 
 
+def promotion_uplift(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each temporary price cut with the units and revenue that it gained or lost, to see which promotions pay."""
+    return temporary_cuts(price_history(spark, source_dir, rules))
+
+
 def price_elasticity(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How strongly weekly units respond to price in each category."""
     sources = Sources(spark, source_dir)

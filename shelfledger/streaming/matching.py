@@ -19,10 +19,10 @@ def join_across_batches(folder: str, batch: int, children: DataFrame, parents: D
     """
     known, waiting = _table_like(parents, f"{folder}/parents"), _table_like(children, f"{folder}/waiting")
     known.append(batch, parents)
-    candidates = parents.unionByName(_within_range(known.read(before=batch), children, key))
+    candidates = parents.unionByName(earlier_rows_near(children, known, batch, key))
     searched = materialize(children.join(candidates.withColumn("_found", F.lit(True)), key, "left"))
     waiting.append(batch, searched.where(F.col("_found").isNull()))
-    collected = _within_range(waiting.read(before=batch), parents, key).join(parents, key)
+    collected = earlier_rows_near(parents, waiting, batch, key).join(parents, key)
     return searched.where("_found").drop("_found").unionByName(collected)
 
 
@@ -31,12 +31,18 @@ def first_deliveries(folder: str, batch: int, rows: DataFrame, key: str) -> Data
     keys = rows.select(key).distinct()
     seen = _table_like(keys, folder)
     seen.append(batch, keys)
-    return rows.distinct().join(_within_range(seen.read(before=batch), rows, key), key, "left_anti")
+    return rows.distinct().join(earlier_rows_near(rows, seen, batch, key), key, "left_anti")
 
 
-def _table_like(rows: DataFrame, path: str) -> AppendOnlyTable:
-    return AppendOnlyTable(rows.sparkSession, path, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
+def earlier_rows_near(rows: DataFrame, table: AppendOnlyTable, batch: int, key: str) -> DataFrame:
+    """What earlier batches stored with a ``key`` from the lowest to the highest of ``rows``."""
+    earlier = table.read(before=batch)
+    if batch == 0:
+        return earlier
+    # Only literal bounds reach the Parquet reader; those of a subquery do not.
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return earlier.where(F.col(key).between(lowest, highest))
 
 
-def _within_range(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    return stored.where(F.col(key).between(wanted.agg(F.min(key)).scalar(), wanted.agg(F.max(key)).scalar()))
+def _table_like(rows: DataFrame, path: str) -> AppendOnlyTable:
+    return AppendOnlyTable(rows.sparkSession, path, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))

@@ -1,5 +1,7 @@
 """What a late row does to the stored tables."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 from shelfledger.definitions import definition
@@ -8,6 +10,7 @@ from shelfledger.streaming.closing_stock import stream_daily_inventory
 from shelfledger.streaming.refunds import stream_refund_matching
 from shelfledger.streaming.restocking import stream_restock_visits
 from shelfledger.streaming.runner import Pace
+from shelfledger.streaming.stock_log import stream_stock_log_ingest
 from shelfledger.streaming.stockouts import stream_stockout_alerts
 from tests.support.records import ARRIVED, SHOP, calendar, deliver, line, refund, update, values, write_sources
 from tests.support.sql import assert_same_rows, run_sql
@@ -64,3 +67,19 @@ def test_refund_is_matched_when_its_line_follows_within_the_return_period(spark,
     deliver(source_dir, "order_line_items", [line(2, 9, 2, _sdc_batched_at=too_late)])
     matches = stream_refund_matching(spark, source_dir, pace=Pace(files_per_batch=1))
     assert values(matches, "refund_id", "order_id", "status") == [(1, 9, "over_refund"), (2, None, "unmatched")]
+
+
+def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path):
+    source_dir = write_sources(tmp_path, inventory_levels=[update("2020-10-01T10:00:00Z", 1)])
+    with ThreadPoolExecutor(1) as pool:
+        ingest = pool.submit(stream_stock_log_ingest, spark, source_dir, pace=Pace(every="1 second"))
+        while not (spark.streams.active or ingest.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(source_dir, "inventory_levels", [update("2020-10-01T10:00:00Z", units) for units in (1, 2)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(ingest.result(), "available") == [(1,), (2,)]

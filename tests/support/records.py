@@ -30,11 +30,12 @@ def arrow_schema(table: str) -> pa.Schema:
 
 
 def deliver(folder: Path | str, table: str, records: list[Record]) -> None:
-    """Add one file to a source table."""
+    """Add one file to a source table. It appears complete, so a running stream cannot see a part of it."""
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     number = len(list(path.iterdir()))
-    pq.write_table(pa.Table.from_pylist(records, arrow_schema(table)), path / f"part-{number}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, arrow_schema(table)), path / "_incoming")
+    (path / "_incoming").rename(path / f"part-{number}.parquet")
 
 
 def write_sources(folder: Path, **tables: list[Record]) -> str:
