@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.joins import lookup
+from shelfledger.operators.joins import is_small, lookup
 from shelfledger.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -60,7 +60,8 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     arcs = materialize(both_directions(links.select("a", "b", "weight")))
     own_links = (F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-    nodes = arcs.groupBy("node").agg(*own_links)
+    nodes = materialize(arcs.groupBy("node").agg(*own_links))
+    has_few_nodes = is_small(nodes)
     even_share = 1 / max(nodes.count(), 1)
     nodes = nodes.withColumn("score", F.lit(even_share))
     score = (1 - damping) * even_share + damping * F.sum(F.col("weight") * F.col("offer"))
@@ -68,5 +69,6 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             nodes = materialize(nodes)
         offers = nodes.select(F.col("node").alias("partner"), (F.col("score") / F.col("strength")).alias("offer"))
-        nodes = lookup(arcs, offers, ["partner"]).groupBy("node").agg(*own_links, score.alias("score"))
+        offered = lookup(arcs, F.broadcast(offers) if has_few_nodes else offers, ["partner"])
+        nodes = offered.groupBy("node").agg(*own_links, score.alias("score"))
     return nodes

@@ -47,8 +47,6 @@ class Baskets:
         if oversized_count > len(largest):
             tiles = oversized.select("basket", quotient_rounded_up(F.col("size"), ordinary_size).alias("tiles"))
             members = lookup(members, tiles, ["basket"], "left").fillna(1, "tiles")
-        else:
-            members = members.withColumn("tiles", F.lit(1))
         return cls(count, min_baskets, members.withColumn("prefix", F.slice(F.array("item"), 1, 0)))
 
     def frequent_pairs(self) -> DataFrame:
@@ -92,10 +90,13 @@ def _frequent_members(members: DataFrame, set_aside: list, min_baskets: int) ->
 
 def _siblings(members: DataFrame) -> DataFrame:
     """Match the frequent sets of a basket that share their prefix, the rarer last item ``first``."""
-    first = members.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles")).alias("first")
-    second = members.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("second")
+    first, second, keys = members, members, ["basket", "prefix"]
+    if "tiles" in members.columns:
+        first = members.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles"))
+        second = members.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        keys.append("tile")
     rarer_first = F.struct("first.item_baskets", "first.item") < F.struct("second.item_baskets", "second.item")
-    return first.join(second, ["basket", "prefix", "tile"]).where(rarer_first)
+    return first.alias("first").join(second.alias("second"), keys).where(rarer_first)
 
 
 def _extended(members: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def _extended(members: DataFrame) -> DataFrame:
         "second.item",
         "second.item_baskets",
         F.col("first.mask").bitwiseAND(F.col("second.mask")).alias("mask"),
-        "first.tiles",
+        *(["first.tiles"] if "tiles" in members.columns else []),
     )
 
 
