@@ -3,33 +3,31 @@
 Spark finds the maximum of a bigint by hashing, but has to sort all rows for that of a struct.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 class Packing:
-    """Named fields with their possible values. Packed numbers sort like the fields in turn, nulls first."""
-
-    def __init__(self, **fields: range) -> None:
-        # In each field, 0 stands for null and 1 for the lowest value.
-        self._fields = [(name, values.start - 1, len(values).bit_length()) for name, values in fields.items()]
-        if sum(bits for _, _, bits in self._fields) > 63:
-            raise ValueError("these fields do not fit a bigint")
-
-    def pack(self, values: Mapping[str, Column]) -> Column:
-        """The fields' values as one number."""
-        packed = F.lit(0).cast("bigint")
-        for name, base, bits in self._fields:
-            packed = F.shiftleft(packed, bits) + F.coalesce(values[name].cast("bigint") - base, F.lit(0))
-        return packed
-
-    def unpack(self, packed: Column) -> dict[str, Column]:
-        """The fields' values in a packed number, as bigints."""
-        values = {}
-        for name, base, bits in reversed(self._fields):
-            code = packed.bitwiseAND((1 << bits) - 1)
-            values[name] = F.when(code > 0, code + base)
-            packed = F.shiftright(packed, bits)
-        return values
+    """Columns with their possible values. Packed numbers sort like the columns in turn, nulls first."""
+
+    def __init__(self, **columns: range) -> None:
+        # In each column's bits, 0 stands for null and 1 for the lowest value.
+        self._fields, used_bits = [], 0
+        for name, values in reversed(columns.items()):
+            bits = len(values).bit_length()
+            self._fields.append((name, values.start - 1, used_bits, (1 << bits) - 1))
+            used_bits += bits
+        if used_bits > 63:
+            raise ValueError("these columns do not fit a bigint")
+
+    def pack(self) -> Column:
+        """The columns' values as one number."""
+        parts = (f"shiftleft(ifnull(bigint({name}) - ({base}), 0), {shift})" for name, base, shift, _ in self._fields)
+        return F.expr(" + ".join(parts))
+
+    def unpack(self, packed: str) -> dict[str, Column]:
+        """The values in the column ``packed``, as bigints."""
+        return {
+            name: F.expr(f"nullif(shiftright({packed}, {shift}) & {mask}, 0) + ({base})")
+            for name, base, shift, mask in self._fields
+        }

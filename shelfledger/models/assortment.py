@@ -125,10 +125,15 @@ def _ever_carried(sources: Sources, lines: DataFrame) -> DataFrame:
     return shelves.join(codes, "location_id").drop("location_id").distinct().join(codes, "location_code")
 
 
-def _offers(shelves: DataFrame, model: SalesModel) -> DataFrame:
-    """The variants that have sold in each peer group and can still be ordered, with their appeal there."""
-    sold = shelves.where(F.col("can_be_ordered") & (F.col("units") > 0))
-    offers = sold.groupBy("peer_group", "variant_id", "micro_category").agg(F.count("*").alias("peers_selling"))
+def _offers(shelves: DataFrame, model: SalesModel, groups: int) -> DataFrame:
+    """The variants that have sold and can still be ordered, with their appeal in each peer group."""
+    offers = (
+        shelves.where(F.col("can_be_ordered") & (F.col("units") > 0))
+        .withColumnRenamed("peer_group", "sold_in")
+        .withColumn("peer_group", F.explode(F.lit(list(range(groups)))))
+        .groupBy("peer_group", "variant_id", "micro_category")
+        .agg(F.count_if(F.col("sold_in") == F.col("peer_group")).alias("peers_selling"))
+    )
     return model.predict(offers, "appeal", _POPULARITY, _CATEGORY_TASTE, _VARIANT_TASTE)
 
 
@@ -166,10 +171,11 @@ def assortment_recommendations(
     )
     shelves = materialize(sales.join(peers, "location_id"))
     model, errors = run_together(spark, lambda: SalesModel.learn(shelves), lambda: held_out_errors(shelves))
-    artifacts.report(**errors)
+    artifacts.store("factors", model.factors.as_rows())
+    artifacts.report(chain_average=model.chain_average, **errors)
 
     shops = shelves.select("location_id", "peer_group").distinct()
-    best = best_not_carried(_offers(shelves, model), shops, _ever_carried(sources, located(lines)), length)
+    best = best_not_carried(_offers(shelves, model, groups), shops, _ever_carried(sources, located(lines)), length)
     named = model.predict(best, "expected_weekly_units").join(listings.drop("micro_category"), "variant_id")
     shown = ("product_name", "micro_category", "peer_group", "peers_selling", "expected_weekly_units")
     return artifacts.store("recommendations", named.select("location_id", "rank", "variant_id", *shown))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ class Factors:
         """The factors of some of the key sets."""
         return Factors({keys: self.tables[keys] for keys in chosen})
 
+    def as_rows(self) -> DataFrame:
+        """All factors in one frame, in which ``keyed_by`` names the columns that each row's key consists of."""
+        named = (table.withColumn("keyed_by", F.lit(",".join(keys))) for keys, table in self.tables.items())
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
     def apply(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` times all of the row's factors. A key that was never seen has the factor 1."""
         rows = rows.withColumn(name, value)

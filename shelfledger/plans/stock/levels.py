@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfledger.functions.clock import MAX_OFFSET_HOURS, SECONDS_PER_DAY, seconds_between, weekday_name
+from shelfledger.functions.clock import MAX_OFFSET_HOURS, SECONDS_PER_DAY, weekday_name
 from shelfledger.functions.labels import market_area
 from shelfledger.functions.packing import Packing
 from shelfledger.plans.dimensions import SHELF, report_calendar
@@ -17,8 +17,8 @@ from shelfledger.sources.reader import Sources
 # The order of one shelf's updates within a day.
 _LATENESS = Packing(
     second=range(SECONDS_PER_DAY),
-    quantity=range(-(2**31), 2**31),
-    is_current=range(2),
+    inventory_quantity=range(-(2**31), 2**31),
+    current_inventory_indicator=range(2),
     hours_behind=range(-MAX_OFFSET_HOURS, MAX_OFFSET_HOURS + 1),
 )
 
@@ -30,33 +30,19 @@ def closing_updates(sources: Sources, rules: Rules, described: bool = False) ->
     form groups of their own, so that dropping the entry afterwards uncovers the update before it.
     An item is left with about one update per location and day, so the result is partitioned by item.
     """
-    time = F.col("local_timestamp")
-    midnight = F.col("day").cast("timestamp_ntz")
-    lateness = _LATENESS.pack(
-        {
-            "second": seconds_between(midnight, time),
-            "quantity": F.col("inventory_quantity"),
-            "is_current": F.col("current_inventory_indicator"),
-            "hours_behind": F.col("hours_behind"),
-        }
-    )
-    last = _LATENESS.unpack(F.col("last"))
+    time, midnight = F.col("local_timestamp"), F.col("day").cast("timestamp_ntz")
     closings = (
         slim_stock_log(sources, rules)
         .where(time.isNotNull())
         .withColumn("day", time.cast("date"))
+        .withColumn("second", (time - midnight).cast("bigint"))
         .groupBy("inventory_item_id", "location_id", "day", "updated_at")
-        .agg(F.max(lateness).alias("last"))
+        .agg(F.max(_LATENESS.pack()).alias("latest"))
         .repartition("inventory_item_id")
-        .withColumns(
-            {
-                "local_timestamp": midnight + last["second"].cast("interval second"),
-                "inventory_quantity": last["quantity"],
-                "current_inventory_indicator": last["is_current"] == 1,
-                "hours_behind": last["hours_behind"],
-            }
-        )
-        .drop("day", "last")
+        .withColumns(_LATENESS.unpack("latest"))
+        .withColumn("local_timestamp", midnight + F.col("second").cast("interval second"))
+        .withColumn("current_inventory_indicator", F.col("current_inventory_indicator") == 1)
+        .drop("day", "second", "latest")
     )
     return identify(closings, sources, rules, described).where(is_shop_history(rules)).drop("updated_at")
 

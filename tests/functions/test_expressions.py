@@ -100,8 +100,8 @@ def test_packed_numbers_sort_like_their_fields_and_unpack_unchanged(spark):
     packing = Packing(wide=range(-(2**31), 2**31), narrow=range(2))
     in_order = list(product([None, -(2**31), -1, 0, 2**31 - 1], [None, 0, 1]))
     rows = spark.createDataFrame(in_order[::-1], "wide int, narrow int")
-    packed = rows.select(packing.pack({name: F.col(name) for name in rows.columns}).alias("packed")).orderBy("packed")
-    assert packed.withColumns(packing.unpack(F.col("packed"))).select("wide", "narrow").collect() == in_order
+    packed = rows.select(packing.pack().alias("packed")).orderBy("packed")
+    assert packed.withColumns(packing.unpack("packed")).select("wide", "narrow").collect() == in_order
 
 
 def test_fields_that_do_not_fit_are_refused():
