@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from shelfledger.functions.numbers import or_zero, total
 
 _MAX_BROADCAST_BYTES = 64 << 20
+# A field's own eight bytes, and as much again for the hash table.
+_BYTES_PER_FIELD = 16
 
 
 def lookup(
@@ -42,12 +44,11 @@ def left_join_many(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(many, list(keys)).unionByName(unmatched, allowMissingColumns=True)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Measure stored rows without nested columns, and say whether they are safe to broadcast."""
-    texts = (or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    return rows.agg(total(sum(texts, F.lit(16 * len(rows.columns))))).first()[0] <= _MAX_BROADCAST_BYTES
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark small stored rows for a broadcast. Spark knows no size for a checkpoint, and would shuffle first."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    """Measure stored rows without nested columns, and mark them for a broadcast if they are small enough.
+
+    Spark would first shuffle the other side, as it knows no size for a checkpoint.
+    """
+    texts = (or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    size = rows.agg(total(sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns))))).first()[0]
+    return F.broadcast(rows) if size <= _MAX_BROADCAST_BYTES else rows

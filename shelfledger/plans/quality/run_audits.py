@@ -18,6 +18,7 @@ from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.plans.stock.updates import identify, last_intervals_of_days, stock_log
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.scratch import materialize
+from shelfledger.session import run_together
 from shelfledger.sources.reader import Sources
 
 
@@ -99,9 +100,12 @@ def stage_row_counts(spark: SparkSession, source_dir: str, rules: Rules = DEFAUL
     """Rows and missing catalogue attributes at each stage of the run, to spot losses and multiplication."""
     sources = Sources(spark, source_dir)
     catalog = daily_catalog(sources, rules)
-    stock = materialize(stock_periods(sources, rules))
     counted = ("sku_price", "customer_name", "sales_quantity", "refund_quantity", "target_selection")
-    fact = materialize(fact_rows(sources, catalog, rules).select(*SALES_DAY, *counted))
+    stock, fact = run_together(
+        spark,
+        lambda: materialize(stock_periods(sources, rules)),
+        lambda: materialize(fact_rows(sources, catalog, rules).select(*SALES_DAY, *counted)),
+    )
     dashboard = Dashboard.of(stock, fact, catalog, sources, rules)
     return count_stages(
         {
