@@ -155,6 +155,7 @@ def assortment_recommendations(
 ) -> DataFrame:
     """The most promising variants that each shop has never carried, learned from shops like it.
 
+    Each comes with its ``expected_weekly_units`` there, and the number of ``peers_selling`` it.
     Variants that are unlisted, backordered, discontinued or leaving the assortment are not
     proposed. The report has the model's error on hidden shelves beside that of simpler guesses.
     """

@@ -201,6 +201,10 @@ def censored_demand_model(
 ) -> DataFrame:
     """Learn true demand per shop, variant and day, allowing for stock-outs and for substitutes.
 
+    Each shelf day has its ``state`` ('in_stock', 'sold_out', 'empty' or 'refilled'), the model's
+    ``expected_demand``, and ``true_demand``: its sales, less the ``substitute_units`` bought in
+    place of other goods, plus the ``unmet_units`` that it could not sell.
+
     The learned tables shelf_rates and substitution are saved. The report has the model's loss on
     held-out days beside that of plain average sales.
     """

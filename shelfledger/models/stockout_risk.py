@@ -56,7 +56,8 @@ def stockout_risk_model(
 ) -> DataFrame:
     """Learn the chance that a stocked variant runs out at a shop within a week, and test it on the last week.
 
-    The report has the area under the ROC curve and the Brier score.
+    Each shelf that was stocked a week before the planning date has its ``risk``, and whether it
+    really ``ran_out``. The report has the area under the ROC curve and the Brier score.
     """
     artifacts = Artifacts(spark, target, "stockout_risk_model")
     weeks = last_week_held_out(Sources(spark, source_dir), rules)

@@ -74,7 +74,8 @@ def weekly_demand_forecast(
 ) -> DataFrame:
     """Learn to forecast next week's units per shop and variant, and test that on the last week.
 
-    The report compares its root mean squared error with that of repeating the week before.
+    Each shelf has its ``forecast_units`` for that week, its ``actual_units``, and as ``naive_units``
+    those of the week before. The report has the root mean squared errors of both guesses.
     """
     artifacts = Artifacts(spark, target, "weekly_demand_forecast")
     weeks = last_week_held_out(Sources(spark, source_dir), rules)

@@ -97,7 +97,7 @@ def stockout_episodes(spark: SparkSession, source_dir: str, rules: Rules = DEFAU
 
 
 def approx_stock_quantiles(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The approximate spread of closing stock levels per day and market area."""
+    """The spread of closing stock levels per day and market area, as extremes and percentiles."""
     sources = Sources(spark, source_dir)
     return quantity_spread(stock_periods(sources, rules), report_calendar(sources, rules))
 

@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _single_machine_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*])?", master):
+    if not re.fullmatch(r"local(-cluster)?(\[.*])?", master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return tempfile.mkdtemp(prefix="shelfledger-")
 
