@@ -47,7 +47,7 @@ def left_join_many(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> Dat
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure stored rows without nested columns, and mark them for a broadcast if they are small enough.
 
-    Spark would first shuffle the other side, as it knows no size for a checkpoint.
+    Spark knows no size for a checkpoint or a filtered table, and would first shuffle the other side.
     """
     texts = (or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
     size = rows.agg(total(sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns))))).first()[0]

@@ -71,10 +71,8 @@ def first_unsettled_day(table: StoredTable, built_at: datetime, rules: Rules) ->
     That is the first day it lacks, or the first on which an open level may have run out.
     """
     all_levels_held_on = (built_at - timedelta(hours=MAX_OFFSET_HOURS)).date()
-    for partition in reversed(table.partitions()):
-        if last_stored := table.read([partition]).agg(F.max("date")).first()[0]:
-            return min(last_stored, all_levels_held_on) + timedelta(days=1)
-    return rules.report_start
+    last_stored = table.greatest("date")
+    return min(last_stored, all_levels_held_on) + timedelta(days=1) if last_stored else rules.report_start
 
 
 def daily_inventory(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -8,11 +8,13 @@ has one writer at a time.
 
 import json
 from collections.abc import Callable, Collection
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from shelfledger.operators.joins import lookup
+from shelfledger.operators.joins import broadcast_if_small, lookup
 from shelfledger.scratch import materialize
 from shelfledger.sinks.folders import Folder
 from shelfledger.sinks.journal import Event, Journal
@@ -43,6 +45,11 @@ class StoredTable:
         name = self._partitioning.name
         return self._folder.read_partitions(f"{self.layout.columns}, {name} string", name, partitions).drop(name)
 
+    def greatest(self, column: str) -> Any:
+        """The greatest value of the column that the partitions go by, read from the last one that has rows."""
+        newest_first = (self.read([value]).agg(F.max(column)).first()[0] for value in reversed(self.partitions()))
+        return next((value for value in newest_first if value is not None), None)
+
     def check_definition(self) -> None:
         """Raise ``SchemaMismatch`` if the folder holds data with other columns, types or order."""
         if not self._folder.names():
@@ -113,7 +120,7 @@ class StoredTable:
         """
         key, rows = self.layout.key, self.layout.conform(rows)
         partitions = self._partitioning.values_in(outdated_keys)
-        kept = lookup(self.read(partitions), outdated_keys.select(*key), key, "left_anti")
+        kept = lookup(self.read(partitions), broadcast_if_small(outdated_keys.select(*key)), key, "left_anti")
         is_rewritten = self._partitioning.value().isin(partitions)
         self._journal.record(Event.REBUILDING, step)
         self._overwrite(kept.unionByName(rows.where(is_rewritten)), partitions)

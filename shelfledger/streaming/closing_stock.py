@@ -45,8 +45,8 @@ def with_new_closings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return updates.withColumn("replaced_on", F.lead(day).over(in_order)).where(~day.eqNullSafe(F.col("replaced_on")))
 
 
-def _periods_from(closings: StoredTable, first_day: date, rules: Rules) -> DataFrame:
-    stored = closings.read(closings.partitions(starting_at=week_of(first_day)))
+def _periods_from(closings: StoredTable, first_week: str, rules: Rules) -> DataFrame:
+    stored = closings.read(closings.partitions(starting_at=first_week))
     periods = with_bounds(stored, F.col("replaced_on").cast("timestamp_ntz"), rules)
     return periods.withColumn("msa", market_area(F.col("location_code"), rules))
 
@@ -63,7 +63,7 @@ def _affected_days(table: StoredTable, new_periods: DataFrame, calendar: Calenda
 def _recompute(table: StoredTable, days: list[str], closings: StoredTable, calendar: Calendar, rules: Rules) -> None:
     if days:
         first_day = date.fromisoformat(days[0])
-        rows = calendar.between(first_day).expand(_periods_from(closings, first_day, rules))
+        rows = calendar.between(first_day).expand(_periods_from(closings, week_of(first_day), rules))
         table.replace_partitions(rows, days, step=rules.run_name)
 
 
@@ -87,7 +87,7 @@ def stream_daily_inventory(
         reopened = Reopened.by(arrived, HISTORY, F.col("local_timestamp").cast("date"))
         reopened.restate(closings, "replaced_on", batch, lambda stored: with_new_closings(stored, arrived))
 
-        recent = _periods_from(closings, reopened.first_day, rules)
+        recent = _periods_from(closings, reopened.first_week, rules)
         new_periods = recent.join(arrived, [*HISTORY, "local_timestamp"], "left_semi")
         calendar = report_calendar(sources, rules)
         _recompute(table, _affected_days(table, new_periods, calendar, rules), closings, calendar, rules)

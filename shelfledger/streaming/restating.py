@@ -7,14 +7,13 @@ long ago it began. A batch therefore never reads further back than its oldest ro
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import broadcast_if_small, lookup
 from shelfledger.scratch import materialize
-from shelfledger.sinks.layouts import week_of
+from shelfledger.sinks.layouts import by_week
 from shelfledger.sinks.tables import StoredTable, Transformation
 
 
@@ -24,17 +23,17 @@ class Reopened:
 
     keys: Sequence[str]
     histories: DataFrame
-    first_day: date
+    first_week: str
 
     @classmethod
     def by(cls, rows: DataFrame, keys: Sequence[str], time: Column | str) -> "Reopened":
         """Each key of ``rows``, of which there must be some, from its earliest ``time``."""
         histories = materialize(rows.groupBy(*keys).agg(F.min(time).alias("since")))
-        return cls(keys, broadcast_if_small(histories), histories.agg(F.min("since").cast("date")).first()[0])
+        return cls(keys, broadcast_if_small(histories), by_week("since").values_in(histories)[0])
 
     def partitions(self, table: StoredTable) -> list[str]:
         """The partitions of a table of spans that can hold reopened ones."""
-        return table.partitions(starting_at=week_of(self.first_day))
+        return table.partitions(starting_at=self.first_week)
 
     def spans(self, table: StoredTable, end: str) -> DataFrame:
         """The stored spans of these histories that had not ended before ``since``, with that column."""

@@ -155,6 +155,13 @@ def test_merge_deletes_the_blank_series_when_the_first_unlocated_sale_arrives(sp
     assert Counter(values(merged, "variant_id", "merge_status")) == {(TEA, "new"): 103}
 
 
+def test_merge_fills_a_table_that_was_published_before_the_first_report_date(spark, tmp_path):
+    target = str(tmp_path / "target")
+    publish_daily_inventory_sales(spark, write_sources(tmp_path / "old", calendar_dates=[]), target, _LAST_WEEK)
+    merged = merge_daily_inventory_sales(spark, write_sources(tmp_path / "new"), target)
+    assert Counter(values(merged, "merge_status")) == {("new",): 103}
+
+
 def test_backfill_rebuilds_its_dates_and_no_others(spark, tmp_path, awkward_dir):
     target, folder = str(tmp_path), tmp_path / "product_inventory"
     publish_product_inventory(spark, write_sources(tmp_path / "older", **awkward_tables(seed=7)), target)

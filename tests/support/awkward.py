@@ -25,6 +25,7 @@ _VARIANT_IDS = [52000000000037, 52000000000037, 5, 11, 12, 13, 14, 99]
 _OFFSETS = ["-05:00"] * 8 + ["-04:00"] * 2
 _OFFSETS += ["+05:30", "-00:30", "Z", "+18:00", "-18:01", "-99:00", "+01", ".5Z", ""]
 _BAD_TIMES = [None, "", "2020-02-30T10:00:00-05:00", "2020-10-01T24:00:00Z", "2020-10-01T23:59:60Z", "10/01/2020, 9:00"]
+_BAD_TIMES += ["0001-01-01T00:00:00-05:00", "0001-01-01T00:00:00Z", "9999-12-31T23:59:59-05:00"]
 _CUSTOMERS = [("DP", "014"), ("dp", "014"), ("DP  Sales", "01"), ("DP", None)]
 _CUSTOMERS += [(None, None), ("Ana", "Ñu"), ("ana", "Ñu")]
 _PRICES = ["2.50"] * 4 + ["2.5", "1.9999", "3", "-1.005", "0", "99999999.9999", "3,49", "$3", "", "1.", "2\n", None]
