@@ -49,6 +49,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Spark knows no size for a checkpoint or a filtered table, and would first shuffle the other side.
     """
-    texts = (or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    texts = (or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary"))
     size = rows.agg(total(sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns))))).first()[0]
     return F.broadcast(rows) if size <= _MAX_BROADCAST_BYTES else rows

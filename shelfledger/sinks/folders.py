@@ -59,9 +59,13 @@ class Folder:
 
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file."""
         stream = self._files.create(self._hadoop_path(self._location, name))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
