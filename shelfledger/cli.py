@@ -18,7 +18,8 @@ from shelfledger.streaming.runner import Pace
 
 # Parameters of these types are spread into one option per field.
 _OPTION_GROUPS = (Pace, StockingPolicy)
-_PARSERS = {int: int, int | None: int, float: float, str | None: str, date: date.fromisoformat}
+_PARSERS = {int: int, int | None: int, float: float, str: str, str | None: str, date: date.fromisoformat}
+_AS_OF = "the moment of the run in UTC, which is required here or as as_of in the rules file"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -28,6 +29,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     job = JOBS[options.job]
     arguments = {parameter.name: _argument(parameter, options) for parameter in _own_parameters(job)}
+    if "as_of" in inspect.signature(job).parameters:
+        arguments["as_of"] = arguments["rules"].as_of
     result = job(build_session(options.master), options.source, **arguments)
     if options.output:
         result.write.parquet(options.output)
@@ -59,7 +62,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--target", required=True, help="the folder that holds the written tables")
     elif parameter.annotation is Rules:
         command.add_argument("--rules", type=Path, help="a JSON file of business rules that differ from the defaults")
-        command.add_argument("--as-of", type=datetime.fromisoformat, help="the moment of the run, in UTC")
+        command.add_argument("--as-of", type=datetime.fromisoformat, help=_AS_OF)
+    elif parameter.annotation is bool:
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", action="store_true")
     elif parameter.annotation in _OPTION_GROUPS:
         for field in fields(parameter.annotation):
             _add_value_option(command, field.name, field.type, field.default)
@@ -76,7 +81,10 @@ def _add_value_option(command: argparse.ArgumentParser, name: str, kind: Any, de
 def _argument(parameter: inspect.Parameter, options: argparse.Namespace) -> Any:
     kind = parameter.annotation
     if kind is Rules:
-        rules = Rules.from_settings(json.loads(options.rules.read_text(encoding="utf-8")) if options.rules else {})
+        settings = json.loads(options.rules.read_text(encoding="utf-8")) if options.rules else {}
+        if not options.as_of and "as_of" not in settings:
+            raise SystemExit(f"shelfledger {options.job}: missing --as-of, {_AS_OF}")
+        rules = Rules.from_settings(settings)
         return replace(rules, as_of=options.as_of or rules.as_of)
     if kind in _OPTION_GROUPS:
         return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})

@@ -37,3 +37,8 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 def quotient_rounded_up(dividend: Column, divisor: int) -> Column:
     """Integer division of a non-negative number, rounded up."""
     return whole_quotient(dividend + (divisor - 1), divisor)
+
+
+def exact(count: Column | str) -> Column:
+    """A whole number in a type whose sums and products stay exact far beyond 64 bits."""
+    return (F.col(count) if isinstance(count, str) else count).cast("decimal(38,0)")

@@ -68,18 +68,43 @@ def distinct_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def by_date(value: Column, where: Column | None = None) -> Column:
-    """Aggregate a group's rows, one per ``date``, into a map from date to ``value``.
+def daily_series(days: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
+    """One row per key, with a series for each of ``values``, which must be null in all but one row of a ``date``.
 
-    Joining such maps to periods replaces a join between two frames of daily rows.
+    Joining such series to periods replaces a join between two frames of daily rows. A series maps months to
+    maps of days, since Spark searches a map from its start.
     """
-    entry = F.struct("date", value)
-    return F.map_from_entries(F.collect_list(entry if where is None else F.when(where, entry)))
+
+    def by(key: Column | str, value: Column) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(value.isNotNull(), F.struct(key, value))))
+
+    months = days.repartition(*keys).groupBy(*keys, _month_number().alias("_month"))
+    months = months.agg(*(by("date", value).alias(name) for name, value in values.items()))
+    return months.groupBy(*keys).agg(*(by("_month", F.col(name)).alias(name) for name in values))
 
 
 def on_date(series: Column | str) -> Column:
-    """The value that a ``by_date`` map holds for the row's ``date``; null if it has none."""
-    return F.try_element_at(series, "date")
+    """The value that a ``daily_series`` holds for the row's ``date``; null if it has none."""
+    return F.try_element_at(F.try_element_at(series, _month_number()), "date")
+
+
+def sum_periods(periods: DataFrame, keys: Sequence[str], calendar: Calendar, amounts: Sequence[str]) -> DataFrame:
+    """Per key, periods that do not overlap, with the sums of the ``amounts`` that hold during them.
+
+    Each period becomes a rise and a fall, which add up per key and day before they are shuffled.
+    """
+    start = F.greatest("start_date", F.lit(calendar.first))
+    end = F.least("end_date", F.lit(calendar.last))
+    rise, fall = (
+        F.struct(day.alias("start_date"), *((sign * or_zero(name)).alias(name) for name in amounts))
+        for day, sign in ((start, 1), (F.date_add(end, 1), -1))
+    )
+    steps = periods.where(start <= end).select(*keys, F.inline(F.array(rise, fall)))
+    changes = steps.groupBy(*keys, "start_date").agg(*(F.sum(name).alias(name) for name in amounts))
+    in_order = Window.partitionBy(*keys).orderBy("start_date")
+    levels = {name: F.sum(name).over(in_order) for name in amounts}
+    ended = changes.withColumns(levels | {"end_date": F.date_sub(F.lead("start_date").over(in_order), 1)})
+    return ended.where(F.col("end_date").isNotNull())
 
 
 def trailing_sum(value: Column, keys: Sequence[str], days: int) -> Column:
@@ -106,3 +131,8 @@ def starts_run(keys: Sequence[str], values: Sequence[str]) -> Column:
 
 def _by_day(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.unix_date("date"))
+
+
+def _month_number() -> Column:
+    """Which stretch of 32 days the row's ``date`` lies in."""
+    return F.shiftright(F.unix_date("date"), 5)

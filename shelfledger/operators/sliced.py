@@ -26,14 +26,16 @@ def with_neighbours(
     next_time: str,
     previous: Mapping[str, str] | None = None,
     ties: Sequence[str] = (),
+    slice_of: Column | None = None,
 ) -> DataFrame:
     """Add the following row's time, and values of the preceding row, within each key's history.
 
     ``time`` must not be null, and ``ties`` order the rows of one instant. ``previous`` maps new
-    columns to the columns that they lag; it needs one row per key and instant.
+    columns to the columns that they lag; it needs one row per key and instant. A slice is a week, unless
+    ``slice_of`` gives another value that rises with the time.
     """
     previous = previous or {}
-    sliced = rows.withColumn(_SLICE, week_start(F.col(time)))
+    sliced = rows.withColumn(_SLICE, week_start(F.col(time)) if slice_of is None else slice_of)
     across = _across_slices(keys)
     openers = sliced.groupBy(*keys, _SLICE).agg(
         F.lead(F.min(time)).over(across).alias("_resumes_at"),

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import or_zero
-from shelfledger.operators.periods import Calendar, by_date, on_date, trailing_sum
+from shelfledger.operators.periods import Calendar, daily_series, on_date, trailing_sum
 from shelfledger.plans.dimensions import SHELF, report_calendar
-from shelfledger.plans.sales.lines import located, refunded_lines, sold_lines
+from shelfledger.plans.sales.lines import located, refunded_lines, sold_lines, with_orders_of
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 
+_DEMAND = ("sales_quantity",)
 _NET_MEASURES = ("sales_quantity", "refund_quantity", "net_quantity")
 _TRAILING = {"net_3_days": 3, "net_7_days": 7, "net_28_days": 28}
 
@@ -24,13 +25,12 @@ def days_with_sales(periods: DataFrame, lines: DataFrame, calendar: Calendar, me
     Sales without a location or without a stock row are left out. The days come out partitioned by
     shelf, so that windows and aggregates per shelf do not shuffle them.
     """
-    series = (
+    sums = (
         located(lines)
         .groupBy(*SHELF, F.col("local_order_date").alias("date"))
         .agg(F.struct(*(F.sum(name).alias(name) for name in measures)).alias("sums"))
-        .groupBy(*SHELF)
-        .agg(by_date(F.col("sums")).alias("sales"))
     )
+    series = daily_series(sums, SHELF, sales=F.col("sums"))
     days = calendar.expand(periods.join(series, list(SHELF), "left")).withColumn("sales", on_date("sales"))
     return days.withColumns({name: or_zero(F.col("sales")[name]) for name in measures}).drop("sales")
 
@@ -43,8 +43,8 @@ def opening_quantity() -> Column:
 
 def demand_days(sources: Sources, rules: Rules, calendar: Calendar | None = None) -> DataFrame:
     """Shelf days with the units sold before refunds, over the whole report calendar unless one is given."""
-    calendar = calendar or report_calendar(sources, rules)
-    return days_with_sales(stock_periods(sources, rules), sold_lines(sources, rules), calendar, ["sales_quantity"])
+    periods, calendar = stock_periods(sources, rules, within=calendar), calendar or report_calendar(sources, rules)
+    return days_with_sales(periods, sold_lines(with_orders_of(calendar, sources, rules), rules), calendar, _DEMAND)
 
 
 def net_days(sources: Sources, rules: Rules, calendar: Calendar | None = None) -> DataFrame:
@@ -52,8 +52,9 @@ def net_days(sources: Sources, rules: Rules, calendar: Calendar | None = None) -
 
     A trailing sum is null if the shelf has no day in its range, or the range starts before reporting did.
     """
-    calendar = calendar or report_calendar(sources, rules)
-    days = days_with_sales(stock_periods(sources, rules), refunded_lines(sources, rules), calendar, _NET_MEASURES)
+    periods, calendar = stock_periods(sources, rules, within=calendar), calendar or report_calendar(sources, rules)
+    lines = refunded_lines(with_orders_of(calendar, sources, rules), rules)
+    days = days_with_sales(periods, lines, calendar, _NET_MEASURES)
     return days.withColumns(
         {
             name: F.when(

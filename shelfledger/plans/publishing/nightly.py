@@ -1,5 +1,6 @@
-"""The nightly run."""
+"""The nightly run, into folders or into named tables."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
@@ -7,9 +8,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.functions.numbers import exact
+from shelfledger.operators.profiles import column_profile
 from shelfledger.plans.catalog.snapshot import daily_catalog
 from shelfledger.plans.dimensions import report_calendar
-from shelfledger.plans.publishing.dashboard import DAILY_INVENTORY_SALES, Dashboard, refill_dashboard
+from shelfledger.plans.publishing.dashboard import DAILY_INVENTORY_SALES, OVERSIZED_FIGURES, Dashboard, refill_dashboard
 from shelfledger.plans.publishing.product_inventory import PRODUCT_INVENTORY, catalog_with_stock
 from shelfledger.plans.publishing.variant_sales import HOURLY_VARIANT_SALES, sales_by_time
 from shelfledger.plans.quality.source_rules import UNREADABLE_ROWS, unreadable_rows
@@ -18,11 +21,14 @@ from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.scratch import materialize, output_folder
 from shelfledger.session import run_together
-from shelfledger.sinks.tables import StoredTable
+from shelfledger.sinks.layouts import Layout
+from shelfledger.sinks.named import NamedTable, OwnedTable
+from shelfledger.sinks.tables import StoredTable, published_table
 from shelfledger.sources.reader import Sources
-from shelfledger.sources.schemas import SOURCE_SCHEMAS
+from shelfledger.sources.schemas import DASHBOARD_SOURCES, SchemaMismatch
 
-_NIGHTLY_SOURCES = [name for name in SOURCE_SCHEMAS if name != "discount_allocations"]
+# Gives the table in which a layout's rows are published.
+Destination = Callable[[Layout], StoredTable | NamedTable]
 
 # Each published table, the column that dates its rows, and the quantity that its control total sums.
 _CONTROL_TOTALS = (
@@ -32,37 +38,33 @@ _CONTROL_TOTALS = (
 )
 
 
-def rebuild_tables(sources: Sources, target: str, rules: Rules) -> None:
-    """Replace the three published tables and the report of unreadable rows. Shared stages are computed once."""
-    table = partial(StoredTable, sources.spark, target)
-    catalog = daily_catalog(sources, rules)
-    stock, fact, _ = run_together(
+def rebuild_tables(sources: Sources, table: Destination, rules: Rules) -> None:
+    """Replace the three published tables. Shared stages are computed once."""
+    catalog, calendar = materialize(daily_catalog(sources, rules)), report_calendar(sources, rules)
+    stock, fact = run_together(
         sources.spark,
         lambda: materialize(stock_periods(sources, rules)),
         lambda: materialize(fact_rows(sources, catalog, rules)),
-        lambda: table(UNREADABLE_ROWS).replace(unreadable_rows(sources)),
     )
+    dashboard = partial(Dashboard.of, stock, fact, catalog, sources, rules)
     run_together(
         sources.spark,
-        lambda: table(PRODUCT_INVENTORY).replace(catalog_with_stock(catalog, stock, report_calendar(sources, rules))),
+        lambda: table(PRODUCT_INVENTORY).replace(catalog_with_stock(catalog, stock, calendar)),
         lambda: table(HOURLY_VARIANT_SALES).replace(sales_by_time(fact, sources, rules)),
-        lambda: refill_dashboard(table(DAILY_INVENTORY_SALES), Dashboard.of(stock, fact, catalog, sources, rules)),
+        lambda: refill_dashboard(table(DAILY_INVENTORY_SALES), dashboard(), table(OVERSIZED_FIGURES)),
     )
 
 
-def control_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Per published table and date: its rows, its distinct variants and the sum of its main quantity.
-
-    The sum is null if it is too large for a bigint, as that of multiplied trailing sales can be.
-    """
+def control_totals(table: Destination) -> DataFrame:
+    """Per published table and date: its rows, its distinct variants and the exact sum of its main quantity."""
     tables = (
-        StoredTable(spark, target, layout)
+        table(layout)
         .read()
         .select(
             F.lit(layout.name).alias("table_name"),
             F.col(dated_by).cast("date").alias("date"),
             "variant_id",
-            F.col(quantity).alias("quantity"),
+            exact(quantity).alias("quantity"),
         )
         for layout, dated_by, quantity in _CONTROL_TOTALS
     )
@@ -72,11 +74,15 @@ def control_totals(spark: SparkSession, target: str) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("variant_id").alias("variant_count"),
-            F.try_sum("quantity").alias("quantity_total"),
+            F.sum("quantity").alias("quantity_total"),
         )
     )
 
 
+def _named_table(spark: SparkSession, database: str, layout: Layout) -> NamedTable:
+    return (OwnedTable if layout is DAILY_INVENTORY_SALES else NamedTable)(spark, database, layout)
+
+
 def refresh_all_tables(
     spark: SparkSession,
     source_dir: str,
@@ -84,22 +90,51 @@ def refresh_all_tables(
     as_of: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
     database: str | None = None,
+    by_day: bool = False,
 ) -> DataFrame:
     """Check the sources, rebuild the three published tables, and return control totals.
 
-    ``as_of`` is the moment of the run in UTC, by default that of the rules. With a ``database``, the
-    tables are also registered there in the session's catalog.
+    ``as_of`` is the moment of the run in UTC, by default that of the rules. The tables are folders of
+    ``target``, or with a ``database``, its named tables. New folders are flat, so that readers see exactly the
+    tables' columns; ``by_day`` gives them a folder for each day, so that merges and backfills rewrite only those.
 
     Nothing is written unless all sources and the existing dashboard table have the expected columns.
-    Rows with an unreadable time or price are reported in the table unreadable_rows. Every write
+    Rows with an unreadable time or price are reported in the target's table unreadable_rows. Every write
     replaces a whole table from the sources alone, so after a stop the run is simply started again.
     """
     sources, target = Sources(spark, source_dir), output_folder(spark, target)
-    rules = replace(rules, as_of=as_of or rules.as_of)
-    sources.check(_NIGHTLY_SOURCES)
-    StoredTable(spark, target, DAILY_INVENTORY_SALES).check_definition()
-    rebuild_tables(sources, target, rules)
-    if database:
-        for layout, _, _ in _CONTROL_TOTALS:
-            StoredTable(spark, target, layout).register(database)
-    return control_totals(spark, target)
+    in_folder = partial(published_table, spark, target, by_day=by_day)
+    table = partial(_named_table, spark, database) if database else in_folder
+    sources.check([*DASHBOARD_SOURCES, "products"])
+    table(DAILY_INVENTORY_SALES).check_definition()
+    run_together(
+        spark,
+        lambda: rebuild_tables(sources, table, replace(rules, as_of=as_of or rules.as_of)),
+        lambda: StoredTable(spark, target, UNREADABLE_ROWS).replace(unreadable_rows(sources)),
+    )
+    return control_totals(table)
+
+
+def publish_named_tables(
+    spark: SparkSession, source_dir: str, database: str, as_of: datetime | None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish into the named tables that the dashboard already owns, and profile what its readers then see.
+
+    product_inventory and hourly_variant_sales are dropped and created anew. daily_inventory_sales keeps its
+    definition and place, and is refilled by position. Nothing is written without ``as_of``, or unless the
+    sources and that table have the expected columns.
+    """
+    if as_of is None:
+        raise ValueError("as_of, the moment of the run, must be given")
+    sources, table = Sources(spark, source_dir), partial(_named_table, spark, database)
+    sources.check(DASHBOARD_SOURCES)
+    owned = table(DAILY_INVENTORY_SALES)
+    if not owned.exists():
+        raise SchemaMismatch(f"there is no table {owned.name} to refill")
+    owned.check_definition()
+    rebuild_tables(sources, table, replace(rules, as_of=as_of))
+    profiles = (
+        column_profile(spark.table(table(layout).name)).select(F.lit(layout.name).alias("table_name"), "*")
+        for layout, _, _ in _CONTROL_TOTALS
+    )
+    return reduce(DataFrame.union, profiles)

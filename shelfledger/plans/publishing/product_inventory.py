@@ -12,8 +12,11 @@ from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.scratch import output_folder
 from shelfledger.sinks.layouts import Layout, by_day, days_between
-from shelfledger.sinks.tables import StoredTable
+from shelfledger.sinks.tables import published_table
 from shelfledger.sources.reader import Sources
+from shelfledger.sources.schemas import STOCK_SOURCES
+
+_SOURCES = (*STOCK_SOURCES, "product_loads")
 
 PRODUCT_INVENTORY = Layout(
     "product_inventory",
@@ -47,7 +50,8 @@ def publish_product_inventory(
 ) -> DataFrame:
     """Create or wholly replace the daily catalogue with the stock that each shop held of each variant."""
     sources = Sources(spark, source_dir)
-    table = StoredTable(spark, output_folder(spark, target), PRODUCT_INVENTORY)
+    sources.check(_SOURCES)
+    table = published_table(spark, output_folder(spark, target), PRODUCT_INVENTORY)
     table.replace(product_inventory_rows(sources, rules))
     return table.read()
 
@@ -63,17 +67,17 @@ def backfill_product_inventory(
 ) -> DataFrame:
     """Rebuild the dates from first to last in product_inventory, and leave all other dates untouched.
 
-    Only the catalogue loads of those dates are read. Earlier stock updates still carry into them.
+    Only the catalogue loads of those dates are read. Earlier stock updates still carry into them, as one
+    opening level per shelf. In a table that is partitioned by day, the other dates' files stay too.
     """
     if first_date > last_date:
         raise ValueError(f"the first date {first_date} is after the last date {last_date}")
     sources = Sources(spark, source_dir)
+    sources.check(_SOURCES)
     loads = sources.product_loads.where(F.col("load_date").cast("date").between(first_date, last_date))
-    rows = catalog_with_stock(
-        daily_catalog(sources.with_tables(product_loads=loads), rules),
-        stock_periods(sources, rules),
-        report_calendar(sources, rules).between(first_date, last_date),
-    )
-    table = StoredTable(spark, target, PRODUCT_INVENTORY)
+    calendar = report_calendar(sources, rules).between(first_date, last_date)
+    catalog = daily_catalog(sources.with_tables(product_loads=loads), rules)
+    rows = catalog_with_stock(catalog, stock_periods(sources, rules, within=calendar), calendar)
+    table = published_table(spark, target, PRODUCT_INVENTORY, by_day=True)
     table.replace_partitions(rows, days_between(first_date, last_date))
     return table.read()

@@ -8,6 +8,6 @@ WITH published(table_name, date, variant_id, quantity) AS (
     SELECT 'daily_inventory_sales', date, variant_id, last_7_days_sku_sales FROM publish_daily_inventory_sales
 )
 SELECT table_name, date, count(*) AS row_count, count(DISTINCT variant_id) AS variant_count,
-       cast(sum(quantity) AS BIGINT) AS quantity_total
+       cast(sum(quantity) AS DECIMAL(38, 0)) AS quantity_total
 FROM published
 GROUP BY ALL

@@ -10,8 +10,9 @@ from shelfledger.plans.sales.fact import DESCRIPTION, fact_rows
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.scratch import output_folder
 from shelfledger.sinks.layouts import Layout, by_day
-from shelfledger.sinks.tables import StoredTable
+from shelfledger.sinks.tables import published_table
 from shelfledger.sources.reader import Sources
+from shelfledger.sources.schemas import SALES_SOURCES
 
 HOURLY_VARIANT_SALES = Layout(
     "hourly_variant_sales",
@@ -47,6 +48,7 @@ def publish_hourly_variant_sales(
 ) -> DataFrame:
     """Create or wholly replace the units sold, refunded and net per location, order time, variant and price."""
     sources = Sources(spark, source_dir)
-    table = StoredTable(spark, output_folder(spark, target), HOURLY_VARIANT_SALES)
+    sources.check([*SALES_SOURCES, "locations"])
+    table = published_table(spark, output_folder(spark, target), HOURLY_VARIANT_SALES)
     table.replace(sales_by_time(fact_rows(sources, daily_catalog(sources, rules), rules), sources, rules))
     return table.read()

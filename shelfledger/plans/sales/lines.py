@@ -1,12 +1,15 @@
 """Sold order lines, each exactly once: the base of all sales analysis."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, datetime, time, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import add_hours, wall_clock
 from shelfledger.functions.labels import customer_name, selling_location
 from shelfledger.functions.money import AMOUNT, cut_to_cents, read_price
 from shelfledger.functions.numbers import or_zero
+from shelfledger.operators.periods import Calendar
 from shelfledger.operators.rows import where_parsed
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
@@ -33,6 +36,18 @@ def counted_orders(shop_orders: DataFrame, rules: Rules) -> DataFrame:
     ).where(F.col("local_order_date") >= rules.report_start)
 
 
+def placed_from(day: date, rules: Rules) -> Column:
+    """Whether a raw order's local date, if it has one, is ``day`` or later. Parquet can skip files on this."""
+    midnight = datetime.combine(day, time()) - timedelta(hours=rules.local_shift_hours)
+    return F.col("created_at") >= midnight.isoformat()
+
+
+def with_orders_of(calendar: Calendar, sources: Sources, rules: Rules) -> Sources:
+    """The sources without the orders from before and after the calendar."""
+    is_inside = placed_from(calendar.first, rules) & ~placed_from(calendar.last + timedelta(days=1), rules)
+    return sources.with_tables(shop_orders=sources.shop_orders.where(is_inside))
+
+
 def variant_lines(order_line_items: DataFrame) -> DataFrame:
     """The order lines that sell a variant, under the names that the sales jobs use."""
     names = {"id": "line_id", "price_set__shop_money__amount": "price_text", "_sdc_batched_at": "line_arrived_at"}

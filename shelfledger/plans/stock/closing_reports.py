@@ -10,6 +10,7 @@ from shelfledger.operators.sliced import with_running_total
 from shelfledger.plans.dimensions import SHELF, report_calendar
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
+from shelfledger.scratch import materialize
 from shelfledger.sources.reader import Sources
 
 _PERCENTILES = {"p10": 10, "p50": 50, "p90": 90, "p99": 99}
@@ -88,7 +89,7 @@ def draw_shelves(candidates: DataFrame, one_in: int, seed: int) -> DataFrame:
 def stockout_episodes(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each unbroken run of days on which a shop was out of a variant, and whether it is still going on."""
     sources = Sources(spark, source_dir)
-    calendar, periods = report_calendar(sources, rules), stock_periods(sources, rules)
+    calendar, periods = report_calendar(sources, rules), materialize(stock_periods(sources, rules))
     latest_day = calendar.expand(periods).agg(F.max("date")).scalar()
     # Of a period that is not out of stock, only the first day can follow a run.
     last_needed = F.when(F.col("inventory_quantity") <= 0, F.col("end_date")).otherwise(F.col("start_date"))
@@ -108,5 +109,5 @@ def cycle_count_sample(
     """A repeatable random sample of the variants at each shop, for staff to count by hand."""
     sources = Sources(spark, source_dir)
     today = report_calendar(sources, rules).between(rules.planning_date, rules.planning_date)
-    candidates = today.expand(stock_periods(sources, rules)).select(*SHELF, "inventory_quantity")
+    candidates = today.expand(stock_periods(sources, rules, within=today)).select(*SHELF, "inventory_quantity")
     return draw_shelves(candidates, one_in, seed)

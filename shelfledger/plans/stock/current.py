@@ -15,10 +15,8 @@ CURRENT_STOCK = Layout(
     location_id bigint, inventory_item_id bigint, read_at timestamp_ntz, quantity bigint,
     first_arrived_at timestamp_ntz
     """,
-    # Any batch touches most locations and items, so partitions would save no rewriting.
-    Partitioning("part", "'all'"),
+    Partitioning("bucket", "pmod(hash(inventory_item_id), 32)"),
     key=STOCKED_ITEM,
-    gather_rows=False,
 )
 _ARRIVAL_MONTH = by_month("_sdc_batched_at")
 
@@ -42,14 +40,17 @@ def upsert_current_stock(spark: SparkSession, source_dir: str, target: str | Non
     """Keep the table of current stock, by upserting the log in one batch per month of arrival.
 
     A batch is named after its month and its number of rows. So a later run resumes with the first
-    batch that is not applied, and takes up a month again if more of it has arrived since.
+    batch that is not applied, and takes up a month again if more of it has arrived since. Only the buckets
+    of a batch's items are read and written.
     """
-    levels = Sources(spark, source_dir).inventory_levels.select("*", _ARRIVAL_MONTH.value())
+    sources = Sources(spark, source_dir)
+    sources.check(["inventory_levels"])
+    levels = sources.inventory_levels.select("*", _ARRIVAL_MONTH.value())
     table = StoredTable(spark, output_folder(spark, target), CURRENT_STOCK)
     applied = table.resume()
     batches = {month: f"{month}_{rows}" for month, rows in levels.groupBy("month").count().collect()}
     due = sorted(month for month, name in batches.items() if name not in applied)
     newest = materialize(newest_readings(_arrived_readings(levels.where(F.col("month").isin(due))), "month"))
     for month in due:
-        table.fold(batches[month], newest.where(F.col("month") == month), newest_readings)
+        table.upsert(batches[month], newest.where(F.col("month") == month), newest_readings)
     return table.read()

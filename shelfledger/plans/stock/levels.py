@@ -1,13 +1,16 @@
 """Closing stock per day, shop and variant."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import MAX_OFFSET_HOURS, SECONDS_PER_DAY, weekday_name
 from shelfledger.functions.labels import market_area
+from shelfledger.functions.numbers import exact
 from shelfledger.functions.packing import Packing
+from shelfledger.operators.periods import Calendar
 from shelfledger.plans.dimensions import SHELF, report_calendar
 from shelfledger.plans.stock.updates import HISTORY, TIE_ORDER, identify, is_shop_history, slim_stock_log, with_bounds
 from shelfledger.rules import DEFAULT_RULES, Rules
@@ -23,21 +26,25 @@ _LATENESS = Packing(
 )
 
 
-def closing_updates(sources: Sources, rules: Rules, described: bool = False) -> DataFrame:
+def closing_updates(
+    sources: Sources, rules: Rules, described: bool = False, within: Calendar | None = None
+) -> DataFrame:
     """The updates that can close a day: the last of each shelf and day in the shops.
 
     The log is reduced before anything is joined to it. Updates at the time of a known wrong entry
     form groups of their own, so that dropping the entry afterwards uncovers the update before it.
     An item is left with about one update per location and day, so the result is partitioned by item.
+    Of the updates before the calendar ``within``, and of those after it, a shelf keeps only the last.
     """
     time, midnight = F.col("local_timestamp"), F.col("day").cast("timestamp_ntz")
-    closings = (
+    timed = (
         slim_stock_log(sources, rules)
         .where(time.isNotNull())
         .withColumn("day", time.cast("date"))
         .withColumn("second", (time - midnight).cast("bigint"))
-        .groupBy("inventory_item_id", "location_id", "day", "updated_at")
-        .agg(F.max(_LATENESS.pack()).alias("latest"))
+    )
+    closings = (
+        _latest_of_days(timed, within)
         .repartition("inventory_item_id")
         .withColumns(_LATENESS.unpack("latest"))
         .withColumn("local_timestamp", midnight + F.col("second").cast("interval second"))
@@ -47,11 +54,27 @@ def closing_updates(sources: Sources, rules: Rules, described: bool = False) ->
     return identify(closings, sources, rules, described).where(is_shop_history(rules)).drop("updated_at")
 
 
-def stock_periods(sources: Sources, rules: Rules, described: bool = False) -> DataFrame:
-    """The periods of constant closing stock of every shop and variant. A history's periods never overlap."""
+def _latest_of_days(updates: DataFrame, within: Calendar | None) -> DataFrame:
+    keys = ("inventory_item_id", "location_id", "updated_at")
+    if within is None:
+        return updates.groupBy(*keys, "day").agg(F.max(_LATENESS.pack()).alias("latest"))
+    one_day = timedelta(days=1)
+    stretch = F.greatest(F.least("day", F.lit(within.last + one_day)), F.lit(within.first - one_day))
+    # A number, unlike a struct, can be aggregated in a hash table.
+    day_rank = exact(F.unix_date("day")) * F.lit(Decimal(2**64))
+    latest = (F.max(day_rank + _LATENESS.pack()) - F.max(day_rank)).cast("bigint")
+    grouped = updates.groupBy(*keys, stretch.alias("stretch"))
+    return grouped.agg(F.max("day").alias("day"), latest.alias("latest")).drop("stretch")
+
+
+def stock_periods(sources: Sources, rules: Rules, described: bool = False, within: Calendar | None = None) -> DataFrame:
+    """The periods of constant closing stock of every shop and variant. A history's periods never overlap.
+
+    With ``within``, they are right only on that calendar's days, and the rest of the log is hardly shuffled.
+    """
     # A variant has one item. Naming it lets the window use the partitioning that the join needed.
     in_order = Window.partitionBy("inventory_item_id", *HISTORY).orderBy("local_timestamp", *TIE_ORDER)
-    updates = closing_updates(sources, rules, described)
+    updates = closing_updates(sources, rules, described, within)
     replaced = updates.withColumn("replaced_at", F.lead("local_timestamp").over(in_order))
     return with_bounds(replaced, F.col("replaced_at"), rules).select(
         "location_code",

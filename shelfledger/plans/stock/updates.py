@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfledger.functions.clock import add_hours, offset_hours, stock_local_time, timestamp
+from shelfledger.functions.clock import add_hours, hour_start, offset_hours, stock_local_time, timestamp, week_start
 from shelfledger.operators.rows import repeat, with_parsed
 from shelfledger.operators.sliced import with_neighbours
 from shelfledger.plans.dimensions import location_codes, stocked_variants, with_product
@@ -101,7 +101,9 @@ def level_intervals(sources: Sources, rules: Rules) -> DataFrame:
     time = F.col("local_timestamp")
     distinct = materialize(_distinct_updates(sources, rules))
     timed = distinct.where(time.isNotNull())
-    ordered = with_neighbours(timed, HISTORY, "local_timestamp", "replaced_at", ties=TIE_ORDER)
+    # All deleted variants of a location share one history, which is therefore cut much finer.
+    slice_of = F.when(F.col("variant_id").isNull(), hour_start(time)).otherwise(week_start(time).cast("timestamp_ntz"))
+    ordered = with_neighbours(timed, HISTORY, "local_timestamp", "replaced_at", ties=TIE_ORDER, slice_of=slice_of)
     others = repeat(with_product(distinct, sources), F.col("copies") - time.isNotNull().cast("int"))
     updates = with_product(ordered, sources).unionByName(others.withColumn("replaced_at", time))
     return with_bounds(updates, F.col("replaced_at"), rules)
@@ -110,13 +112,11 @@ def level_intervals(sources: Sources, rules: Rules) -> DataFrame:
 def last_intervals_of_days(sources: Sources, rules: Rules) -> DataFrame:
     """The distinct intervals of shops that start at the last update time of their history and day."""
     time = F.col("local_timestamp")
-    day = Window.partitionBy(*HISTORY, time.cast("date"))
-    last = (
-        _distinct_updates(sources, rules)
-        .where(is_shop_history(rules) & time.isNotNull())
-        .withColumns({"day_began_at": F.min(time).over(day), "day_ended_at": F.max(time).over(day)})
-        .where(time == F.col("day_ended_at"))
+    updates = _distinct_updates(sources, rules).where(is_shop_history(rules) & time.isNotNull())
+    days = updates.groupBy(*HISTORY, time.cast("date").alias("day")).agg(
+        F.min(time).alias("day_began_at"), F.max(time).alias("local_timestamp")
     )
+    last = updates.join(days.drop("day"), [*HISTORY, "local_timestamp"])
     in_order = Window.partitionBy(*HISTORY).orderBy(time, *TIE_ORDER)
     tied_with_next = F.lead(time).over(in_order) == time
     successor = F.when(tied_with_next, time).otherwise(F.lead("day_began_at").over(in_order))

@@ -27,7 +27,9 @@ class Folder:
         return self._files.exists(self._hadoop_path(self._location, name))
 
     def any_data_file(self) -> str | None:
-        """The name of one Parquet file in an existing folder, if it has any."""
+        """The name of one Parquet file in the folder, if it has any."""
+        if not self._files.exists(self._location):
+            return None
         entries = self._files.listStatusIterator(self._location)
         while entries.hasNext():
             name = entries.next().getPath().getName()

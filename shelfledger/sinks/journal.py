@@ -1,55 +1,61 @@
 """The record of which steps a stored table contains."""
 
+import json
 from enum import Enum
 from functools import cached_property
 from typing import NamedTuple
 
 from shelfledger.sinks.folders import Folder
 
+# A step that is offered again after so many others is applied again. Streams only ever repeat their last.
+REMEMBERED_STEPS = 1000
 
-class Event(Enum):
+_FILES = ("even.json", "odd.json")
+
+
+class Event(str, Enum):
     """What happened to a table."""
 
     REBUILDING = "rebuilding"
     STAGED = "staged"
+    UPSERTING = "upserting"
     APPLIED = "applied"
 
 
-class _Entry(NamedTuple):
+class _State(NamedTuple):
     number: int
-    event: Event
+    event: str
     step: str
+    applied: list[str]
 
 
 class Journal:
-    """A numbered list of events. Each is the name of an empty file, so none can be half written."""
+    """The last event and the completed steps. Two files take turns, so a stop can spoil only the newer one."""
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
 
     def record(self, event: Event, step: str) -> None:
-        """Add an event to the end."""
-        number = self._entries[-1].number + 1 if self._entries else 0
-        self._folder.write_text(f"{number:09d}.{event.value}.{step}")
-        self._entries.append(_Entry(number, event, step))
+        """Note an event."""
+        applied = {Event.REBUILDING: [], Event.APPLIED: [*self.applied(), step]}.get(event, self.applied())
+        state = _State(self._state.number + 1, event.value, step, applied[-REMEMBERED_STEPS:])
+        self._folder.write_text(_FILES[state.number % 2], json.dumps(state._asdict()))
+        self._state = state
 
     def applied(self) -> list[str]:
         """The steps completed since the last rebuild began, oldest first."""
-        steps = []
-        for entry in self._entries:
-            if entry.event is Event.REBUILDING:
-                steps.clear()
-            elif entry.event is Event.APPLIED:
-                steps.append(entry.step)
-        return steps
-
-    def interrupted(self) -> str | None:
-        """The step whose rows are staged but not yet known to be in the table, if there is one."""
-        is_staged = self._entries and self._entries[-1].event is Event.STAGED
-        return self._entries[-1].step if is_staged else None
+        return list(self._state.applied)
+
+    def stopped_after(self, event: Event) -> str | None:
+        """The step of the last event, if that was of this kind."""
+        return self._state.step if self._state.event == event else None
 
     @cached_property
-    def _entries(self) -> list[_Entry]:
-        """The folder is listed once, as nobody else writes to it meanwhile."""
-        parts = (name.split(".", 2) for name in self._folder.names())
-        return [_Entry(int(number), Event(event), step) for number, event, step in parts]
+    def _state(self) -> _State:
+        """The files are read once, as nobody else writes to them meanwhile."""
+        states = [_State(-1, Event.REBUILDING, "", [])]
+        for name in filter(self._folder.has, _FILES):
+            text = self._folder.read_text(name)
+            if text.endswith("]}"):
+                states.append(_State(**json.loads(text)))
+        return max(states)

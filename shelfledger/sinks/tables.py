@@ -1,7 +1,7 @@
 """Result tables: plain partitioned Parquet, written so that any stopped run can be repeated.
 
-Rows that can be computed again simply overwrite their partitions. ``rewrite`` and ``fold`` build on
-the table's own rows, so they first stage their result beside the table and note that in its journal.
+Rows that can be computed again simply overwrite their partitions. ``rewrite``, ``merge`` and ``fold``
+build on the table's own rows, so they first stage their result beside the table and note that in its journal.
 A run that stops half way is finished from the staged rows, and no step is applied twice. A table
 has one writer at a time.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import broadcast_if_small, lookup
+from shelfledger.operators.rows import changed_keys, no_rows
 from shelfledger.scratch import materialize
 from shelfledger.sinks.folders import Folder
 from shelfledger.sinks.journal import Event, Journal
@@ -55,31 +56,23 @@ class StoredTable:
         if not self._folder.names():
             return
         try:
-            found = self._spark.read.parquet(self.path).drop(self._partitioning.name).dtypes
+            stored = self._spark.read.parquet(self.path)
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return
             raise
+        found = (stored.drop(self._partitioning.name) if self.partitions() else stored).dtypes
         expected = [(field.name, field.dataType.simpleString()) for field in self.layout.schema]
         if found != expected:
             raise SchemaMismatch(f"{self.path} should have the columns {expected} but has {found}")
 
-    def register(self, database: str) -> None:
-        """Make the table and its current partitions known to the session's catalog, as an external table."""
-        name = f"{database}.{self.layout.name}"
-        columns = self._partitioning.label(self.read([])).schema.toDDL()
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
-            f"USING parquet PARTITIONED BY ({self._partitioning.name}) LOCATION :path",
-            {"name": name, "path": self.path},
-        )
-        self._spark.catalog.recoverPartitions(name)
-
     def resume(self) -> list[str]:
         """Finish an interrupted step, if any, and return the steps that the table contains."""
-        step = self._journal.interrupted()
-        if step is not None:
-            self._publish_staged(step)
+        if step := self._journal.stopped_after(Event.STAGED):
+            self._publish_staged(step, is_retry=True)
+        elif step := self._journal.stopped_after(Event.UPSERTING):
+            if not set(self._plan()["rewritten"]) <= set(self.partitions()):
+                self._journal.record(Event.REBUILDING, step)
         return self._journal.applied()
 
     def replace(self, rows: DataFrame, step: str = "full") -> None:
@@ -95,49 +88,79 @@ class StoredTable:
         self._overwrite(rows.where(self._partitioning.value().isin(list(partitions))), partitions)
         self._journal.record(Event.APPLIED, step)
 
-    def rewrite(self, step: str, partitions: Callable[[], list[str]], change: Transformation) -> None:
-        """Once per ``step``, pass the rows of some partitions through ``change``.
+    def synchronize(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Like ``replace_partitions``, but write only the partitions whose rows differ from the stored ones."""
+        self.replace_partitions(rows, self.differing(self.read(partitions), rows) if self.partitions() else partitions)
 
-        Each row of its result must belong to one of those partitions, or to one that is not stored yet.
-        """
-        applied = self.resume()
-        if step in applied:
-            return
-        if not applied:
-            self.replace(change(self.read([])), step)
-            return
-        chosen = partitions()
-        self.layout.conform(change(self.read(chosen))).write.mode("overwrite").parquet(f"{self._staging.path}/rows")
-        self._staging.write_text("partitions.json", json.dumps(chosen))
-        self._journal.record(Event.STAGED, step)
-        self._publish_staged(step)
+    def differing(self, before: DataFrame, after: DataFrame) -> list[str]:
+        """The partitions in which two sets of the table's rows differ."""
+        name, partition = self._partitioning.name, self._partitioning.value()
+        labelled = (self.layout.conform(rows).select("*", partition) for rows in (before, after))
+        return sorted(row[name] for row in changed_keys(*labelled, [name]).collect())
+
+    def rewrite(self, step: str, partitions: list[str], change: Transformation) -> None:
+        """Pass the rows of some partitions through ``change``, whose rows must stay within those partitions."""
+        self._stage("rows", change(self.read(partitions)))
+        self._commit(step, rewritten=partitions, extended=[])
 
     def merge(self, step: str, rows: DataFrame, outdated_keys: DataFrame) -> None:
-        """Delete the stored rows of the outdated keys, and add ``rows``.
+        """Delete the stored rows of the outdated keys, and add ``rows``, whose keys are new or outdated.
 
-        Only partitions with such a key are rewritten; others just get more files. Nothing is staged,
-        so after a stop the table contains no step and has to be replaced.
+        Only partitions with an outdated key are rewritten; others just get more files.
         """
         key, rows = self.layout.key, self.layout.conform(rows)
         partitions = self._partitioning.values_in(outdated_keys)
         kept = lookup(self.read(partitions), broadcast_if_small(outdated_keys.select(*key)), key, "left_anti")
         is_rewritten = self._partitioning.value().isin(partitions)
-        self._journal.record(Event.REBUILDING, step)
-        self._overwrite(kept.unionByName(rows.where(is_rewritten)), partitions)
-        self._writer(rows.where(~is_rewritten)).mode("append").parquet(self.path)
-        self._journal.record(Event.APPLIED, step)
+        self._stage("rows", kept.unionByName(rows.where(is_rewritten)))
+        self._stage("additions", rows.where(~is_rewritten))
+        self._commit(step, rewritten=partitions, extended=self._partitioning.values_in(self._staged("additions")))
 
     def fold(self, step: str, rows: DataFrame, combine: Transformation) -> None:
         """Once per ``step``, add ``rows``, and let ``combine`` reduce old and new rows to one per key."""
         rows, applied = self.layout.conform(rows), self.resume()
-        if applied and step not in applied:
+        if not applied:
+            self.replace(combine(rows), step)
+        elif step not in applied:
             # They are needed twice: to find their partitions, and to be added.
             rows = materialize(rows)
-        self.rewrite(step, lambda: self._partitioning.values_in(rows), lambda stored: combine(stored.unionByName(rows)))
+            self.rewrite(step, self._partitioning.values_in(rows), lambda stored: combine(stored.unionByName(rows)))
+
+    def upsert(self, step: str, rows: DataFrame, choose: Transformation) -> None:
+        """Add ``rows``, and let ``choose`` keep one of each key's old and new rows. Repeating that must do no harm.
 
-    def _publish_staged(self, step: str) -> None:
-        staged = self._spark.read.schema(self.layout.columns).parquet(f"{self._staging.path}/rows")
-        self._overwrite(staged, json.loads(self._staging.read_text("partitions.json")))
+        Their partitions are written once, without staging. Should a stop cost one of them, the table forgets
+        all its steps, so that they are all applied again.
+        """
+        self.resume()
+        rows, stored = self.layout.conform(rows), self.partitions()
+        partitions = sorted(set(stored) & set(self._partitioning.values_in(rows))) if stored else []
+        self._staging.write_text("plan.json", json.dumps({"rewritten": partitions}))
+        self._journal.record(Event.UPSERTING, step)
+        self._overwrite(choose(self.read(partitions).unionByName(rows)), [])
+        self._journal.record(Event.APPLIED, step)
+
+    def _stage(self, name: str, rows: DataFrame) -> None:
+        self.layout.conform(rows).write.mode("overwrite").parquet(f"{self._staging.path}/{name}")
+
+    def _staged(self, name: str) -> DataFrame:
+        return self._spark.read.schema(self.layout.columns).parquet(f"{self._staging.path}/{name}")
+
+    def _plan(self) -> dict[str, list[str]]:
+        return json.loads(self._staging.read_text("plan.json"))
+
+    def _commit(self, step: str, **plan: list[str]) -> None:
+        self._staging.write_text("plan.json", json.dumps(plan))
+        self._journal.record(Event.STAGED, step)
+        self._publish_staged(step)
+
+    def _publish_staged(self, step: str, is_retry: bool = False) -> None:
+        plan = self._plan()
+        self._overwrite(self._staged("rows"), plan["rewritten"])
+        if plan["extended"]:
+            additions = self._staged("additions")
+            missing = additions.exceptAll(self.read(plan["extended"])) if is_retry else additions
+            self._writer(missing).mode("append").parquet(self.path)
         self._journal.record(Event.APPLIED, step)
 
     def _overwrite(self, rows: DataFrame, outdated: Collection[str], mode: str = "dynamic") -> None:
@@ -154,3 +177,67 @@ class StoredTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         arrange = self._partitioning.gather if self.layout.gather_rows else self._partitioning.label
         return arrange(self.layout.conform(rows)).write.partitionBy(self._partitioning.name)
+
+
+class FlatTable(StoredTable):
+    """A table without partition folders, in which every reader sees exactly the layout's columns, in order.
+
+    Each file still holds the rows of few partitions, so Parquet's statistics let readers skip the others. Any
+    change rewrites the whole folder, so the journal lies beside the table.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, layout: Layout) -> None:
+        super().__init__(spark, target, layout)
+        beside = Folder(spark, f"{target}/_{layout.name}")
+        self._staging, self._journal = beside.child("staging"), Journal(beside.child("journal"))
+
+    def exists(self) -> bool:
+        """Whether data files lie directly in the table's folder."""
+        return self._folder.any_data_file() is not None
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        if not self.exists():
+            return no_rows(self._spark, self.layout.schema)
+        rows = self._spark.read.schema(self.layout.columns).parquet(self.path)
+        return rows if partitions is None else rows.where(self._partitioning.value().isin(list(partitions)))
+
+    def greatest(self, column: str) -> Any:
+        return self.read().agg(F.max(column)).first()[0]
+
+    def resume(self) -> list[str]:
+        steps = super().resume()
+        return steps if self.exists() else []
+
+    def replace(self, rows: DataFrame, step: str = "full") -> None:
+        """Make ``rows`` the whole table. Old rows stay until all new ones are computed."""
+        rows = materialize(self.layout.conform(rows)) if self.exists() else rows
+        self._journal.record(Event.REBUILDING, step)
+        self._writer(rows).mode("overwrite").parquet(self.path)
+        self._journal.record(Event.APPLIED, step)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], step: str = "partial") -> None:
+        is_replaced = self._partitioning.value().isin(list(partitions))
+        self.resume()
+        self._replace_staged(self.read().where(~is_replaced), rows.where(is_replaced), step)
+
+    def merge(self, step: str, rows: DataFrame, outdated_keys: DataFrame) -> None:
+        key = self.layout.key
+        kept = lookup(self.read(), broadcast_if_small(outdated_keys.select(*key)), key, "left_anti")
+        self._replace_staged(kept, rows, step)
+
+    def _replace_staged(self, kept: DataFrame, added: DataFrame, step: str) -> None:
+        self._stage("rows", kept.unionByName(self.layout.conform(added)))
+        self._commit(step, rewritten=[], extended=[])
+
+    def _overwrite(self, rows: DataFrame, outdated: Collection[str], mode: str = "static") -> None:
+        self._writer(rows).mode("overwrite").parquet(self.path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows, name = self.layout.conform(rows), self._partitioning.name
+        return (self._partitioning.gather(rows).drop(name) if self.layout.gather_rows else rows).write
+
+
+def published_table(spark: SparkSession, target: str, layout: Layout, by_day: bool = False) -> StoredTable:
+    """The table in the form that it has. A new one is flat, unless it is to be kept current ``by_day``."""
+    flat, partitioned = FlatTable(spark, target, layout), StoredTable(spark, target, layout)
+    return partitioned if partitioned.partitions() or by_day and not flat.exists() else flat

@@ -1,11 +1,13 @@
 """Access to the source tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from shelfledger.session import run_together
 from shelfledger.sources.schemas import SOURCE_SCHEMAS, SchemaMismatch
 
 _CATALOG = "catalog:"
@@ -33,6 +35,9 @@ class Sources:
     order_line_items = _source("order_line_items")
     refund_line_items = _source("refund_line_items")
     discount_allocations = _source("discount_allocations")
+    shop_suppliers = _source("shop_suppliers")
+    purchase_orders = _source("purchase_orders")
+    goods_receipts = _source("goods_receipts")
 
     def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame) -> None:
         unknown = tables.keys() - SOURCE_SCHEMAS.keys()
@@ -58,14 +63,15 @@ class Sources:
         # A file stream refuses a path to a single file, but takes a pattern that matches it.
         return self._open(self.spark.readStream.options(**options), name, f"{self.folder}/{{{name}.parquet}}")
 
-    def check(self, names: Iterable[str]) -> None:
+    def check(self, names: Sequence[str]) -> None:
         """Raise ``SchemaMismatch``, naming every declared column that the files lack or mistype.
 
         Reading with a declared schema would turn a missing column into nulls without complaint.
         """
         problems = []
-        for name in names:
-            stored = dict(self._as_stored(name).dtypes)
+        tables = run_together(self.spark, *(partial(self._as_stored, name) for name in names))
+        for name, table in zip(names, tables, strict=True):
+            stored = dict(table.dtypes)
             for column in StructType.fromDDL(SOURCE_SCHEMAS[name]):
                 expected, found = column.dataType.simpleString(), stored.get(column.name, "missing")
                 if found != expected:

@@ -29,8 +29,21 @@ SOURCE_SCHEMAS = {
     "discount_allocations": """
         _sdc_source_key_id bigint, _sdc_level_0_id bigint, amount_set__shop_money__amount decimal(12,2)
     """,
+    "shop_suppliers": "id bigint, name string, quoted_days int",
+    "purchase_orders": """
+        id bigint, supplier_id bigint, location_id bigint, variant_id bigint, quantity int, unit_cost decimal(12,4),
+        ordered_at timestamp_ntz, due_date date, cancelled_at timestamp_ntz, _sdc_batched_at timestamp_ntz
+    """,
+    "goods_receipts": """
+        id bigint, purchase_order_id bigint, quantity int, received_at timestamp_ntz, _sdc_batched_at timestamp_ntz
+    """,
 }
 
+# The tables behind closing stock, behind the sales fact, and behind both.
+STOCK_SOURCES = ("inventory_levels", "product_variants", "locations", "calendar_dates")
+SALES_SOURCES = ("product_loads", "shop_orders", "order_line_items", "refund_line_items")
+DASHBOARD_SOURCES = STOCK_SOURCES + SALES_SOURCES
+
 
 class SchemaMismatch(ValueError):
     """Stored data does not have the columns that a job relies on."""

@@ -2,7 +2,8 @@
 
 Such a table is partitioned by the week in which each span *ended*, with the open spans last. All
 that was in force from some moment on then lies in the partitions from that moment's week, however
-long ago it began. A batch therefore never reads further back than its oldest row.
+long ago it began. A batch therefore never reads further back than its oldest row, and it rewrites
+only the partitions in which a span changes.
 """
 
 from collections.abc import Sequence
@@ -41,13 +42,18 @@ class Reopened:
 
     def restate(self, table: StoredTable, end: str, batch: int, rebuild: Transformation) -> None:
         """Once per batch, replace those spans by what ``rebuild`` makes of them."""
-
-        def change(stored: DataFrame) -> DataFrame:
-            marked = self._marked(stored)
-            rebuilt = table.layout.conform(rebuild(marked.where(_is_reopened(end))))
-            return marked.where(~_is_reopened(end)).drop("since").unionByName(rebuilt)
-
-        table.rewrite(str(batch), lambda: self.partitions(table), change)
+        step, conform, is_reopened = str(batch), table.layout.conform, _is_reopened(end)
+        applied = table.resume()
+        if step in applied:
+            return
+        if not applied:
+            table.replace(rebuild(self._marked(table.read([]))), step)
+            return
+        reopened = materialize(self.spans(table, end))
+        rebuilt = materialize(conform(rebuild(reopened)))
+        changed = table.differing(reopened, rebuilt)
+        incoming = rebuilt.where(table.layout.partitioning.value().isin(changed))
+        table.rewrite(step, changed, lambda stored: conform(self._marked(stored).where(~is_reopened)).union(incoming))
 
     def _marked(self, stored: DataFrame) -> DataFrame:
         return lookup(stored, self.histories, self.keys, "left")

@@ -2,15 +2,17 @@
 
 from datetime import date
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.scratch import output_folder
 from shelfledger.sinks.appends import AppendOnlyTable
-from shelfledger.sinks.journal import Journal
+from shelfledger.sinks.folders import Folder
+from shelfledger.sinks.journal import REMEMBERED_STEPS, Event, Journal
 from shelfledger.sinks.layouts import Layout, by_day
-from shelfledger.sinks.tables import StoredTable
+from shelfledger.sinks.tables import FlatTable, StoredTable
 from shelfledger.sources.schemas import SchemaMismatch
 from tests.support.records import values
 from tests.support.stops import data_files, stopping
@@ -91,6 +93,46 @@ def test_steps_keep_their_order_after_stopped_first_runs(spark, tmp_path, days):
     assert reopened().resume() == ["first", "second"]
 
 
+def test_a_merge_that_stopped_after_its_additions_does_not_add_them_again(table, days):
+    table.replace(days({1: 1, 2: 2}))
+    with stopping(type(days({}).write), "parquet", at_call=4):
+        table.merge("later", days({2: 20, 3: 30}), outdated_keys=days({2: None}))
+    assert table.partitions()[-1] == "2020-01-03"
+    assert table.resume() == ["full", "later"]
+    assert values(table.read(), "units") == [(1,), (20,), (30,)]
+
+
+def test_a_stopped_upsert_forgets_earlier_steps_only_if_it_lost_a_partition(table, days):
+    def highest(rows):
+        return rows.groupBy("date").agg(F.max("units").alias("units"))
+
+    table.upsert("first", days({1: 1, 2: 2}), highest)
+    before = data_files(table.path)
+    with stopping(StoredTable, "_overwrite"):
+        table.upsert("second", days({1: 5}), highest)
+    assert {path.parts[0] for path in before & data_files(table.path)} == {"day=2020-01-02"}
+    assert table.resume() == ["first"]
+    with patch.object(table, "partitions", return_value=["2020-01-02"]):
+        assert table.resume() == []
+
+
+def test_a_flat_table_replaces_days_without_gaining_a_column(spark, tmp_path, days):
+    table = FlatTable(spark, str(tmp_path), _TOTALS)
+    table.replace(days({1: 1, 2: 2, None: 3}))
+    table.replace_partitions(days({1: 10, 3: 30}), ["2020-01-01", "2020-01-02"])
+    assert values(spark.read.parquet(table.path)) == [(None, 3), ("2020-01-01", 10)]
+
+
+def test_a_journal_stays_small_and_survives_a_half_written_file(spark, tmp_path):
+    journal = Journal(Folder(spark, str(tmp_path)))
+    for step in range(REMEMBERED_STEPS + 3):
+        journal.record(Event.APPLIED, str(step))
+    # Deliberately cut short for the test.
+    Folder(spark, str(tmp_path)).write_text("even.json", '{"number": 10')
+    assert len(list(tmp_path.glob("*.json"))) == 2
+    assert Journal(Folder(spark, str(tmp_path))).applied() == [str(step) for step in range(2, REMEMBERED_STEPS + 2)]
+
+
 def test_other_column_order_is_a_mismatch(table, days):
     days({1: 1}).select("units", "date").write.parquet(table.path)
     with pytest.raises(SchemaMismatch):

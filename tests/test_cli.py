@@ -30,13 +30,18 @@ def test_rules_and_the_moment_of_the_run_can_be_set(spark, tmp_path):
 def test_backfill_takes_its_dates_and_needs_a_target(spark, tmp_path):
     loads = [listing(f"2020-10-0{day}T09:00:00") for day in (1, 2, 3)]
     command = ["backfill_product_inventory", "--source", write_sources(tmp_path / "sources", product_loads=loads)]
-    command += ["--first-date", "2020-10-02", "--last-date", "2020-10-02"]
+    command += ["--first-date", "2020-10-02", "--last-date", "2020-10-02", "--as-of", "2020-10-04T03:00"]
     with pytest.raises(SystemExit):
         main(command)
     main([*command, "--target", str(tmp_path)])
     assert values(spark.read.parquet(str(tmp_path / "product_inventory")), "date") == [("2020-10-02",)]
 
 
+def test_the_moment_of_the_run_is_never_assumed(tmp_path):
+    with pytest.raises(SystemExit, match="missing --as-of"):
+        main(["refresh_all_tables", "--source", str(tmp_path), "--target", str(tmp_path)])
+
+
 def test_unknown_rules_and_zoned_times_are_refused():
     with pytest.raises(TypeError):
         Rules.from_settings({"report_begin": "2020-10-02"})
