@@ -4,6 +4,7 @@ The job remembers the update that closes each day of a history. The daily table
 that memory alone, so the days that a batch affects are simply computed again from it.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -51,13 +52,11 @@ def _periods_from(closings: StoredTable, first_week: str, rules: Rules) -> DataF
     return periods.withColumn("msa", market_area(F.col("location_code"), rules))
 
 
-def _affected_days(table: StoredTable, new_periods: DataFrame, calendar: Calendar, rules: Rules) -> list[str]:
-    """The days that new periods cover, and the newest ones, which the mere passing of time changes."""
+def _unsettled_days(table: StoredTable, calendar: Calendar, rules: Rules) -> list[str]:
+    """The newest days, which a later ``as_of`` or a longer calendar changes without any update."""
     runs = table.resume()
-    if not runs:
-        return days_between(calendar.first, calendar.last)
-    newest = days_between(first_unsettled_day(table, as_of_run(runs[-1]), rules), calendar.last)
-    return sorted({*newest, *table.layout.partitioning.values_in(calendar.expand(new_periods))})
+    first = first_unsettled_day(table, as_of_run(runs[-1]), rules) if runs else calendar.first
+    return days_between(first, calendar.last)
 
 
 def _recompute(table: StoredTable, days: list[str], closings: StoredTable, calendar: Calendar, rules: Rules) -> None:
@@ -72,25 +71,35 @@ def stream_daily_inventory(
 ) -> DataFrame:
     """Keep closing_stock up to date as updates stream in, restating the days that late ones change.
 
-    Levels hold until ``rules.as_of``. For a stream that keeps running, set it far ahead and let the
-    calendar table decide the last day.
+    Levels hold until ``rules.as_of``, and the days up to it are added even if no update has arrived. For a
+    stream that keeps running, set it far ahead and let the calendar table decide the last day.
     """
     job = StreamJob(spark, target, CLOSING_STOCK.name, pace)
     closings, table = job.memory_table(_CLOSING_UPDATES), job.result_table(CLOSING_STOCK)
 
+    def advance(restated: Collection[str] = ()) -> None:
+        calendar = report_calendar(Sources(spark, source_dir), rules)
+        _recompute(table, sorted({*restated, *_unsettled_days(table, calendar, rules)}), closings, calendar, rules)
+
+    def keep_up_with_time() -> None:
+        last_day = report_calendar(Sources(spark, source_dir), rules).last.isoformat()
+        if closings.resume() and (table.resume()[-1:] != [rules.run_name] or last_day not in table.partitions()):
+            advance()
+
     def apply_batch(batch: int, levels: DataFrame) -> None:
         # Opened anew for each batch, so that new variants, locations and dates are seen.
         sources = Sources(spark, source_dir, inventory_levels=levels)
         arrived = materialize(closing_updates(sources, rules).select(*HISTORY, "local_timestamp", *TIE_ORDER))
         if arrived.isEmpty():
+            keep_up_with_time()
             return
         reopened = Reopened.by(arrived, HISTORY, F.col("local_timestamp").cast("date"))
         reopened.restate(closings, "replaced_on", batch, lambda stored: with_new_closings(stored, arrived))
 
         recent = _periods_from(closings, reopened.first_week, rules)
         new_periods = recent.join(arrived, [*HISTORY, "local_timestamp"], "left_semi")
-        calendar = report_calendar(sources, rules)
-        _recompute(table, _affected_days(table, new_periods, calendar, rules), closings, calendar, rules)
+        advance(CLOSING_STOCK.partitioning.values_in(report_calendar(sources, rules).expand(new_periods)))
 
     job.run(apply_batch, Sources(spark, source_dir).stream("inventory_levels", pace.read_options))
+    keep_up_with_time()
     return table.read()

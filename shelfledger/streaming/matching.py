@@ -1,15 +1,21 @@
 """Joining and de-duplicating streams by id, however many batches lie between the rows.
 
-Earlier batches are searched only within the range of the ids at hand. Ids usually grow with time,
-so Parquet's statistics skip nearly all of the history; the result does not depend on that.
+Earlier batches are searched only within a few narrow ranges around the ids at hand. Ids usually grow with
+time, so Parquet's statistics skip nearly all of the history; the result does not depend on that.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.functions.numbers import or_zero, whole_quotient
 from shelfledger.scratch import materialize
 from shelfledger.sinks.appends import AppendOnlyTable
 
+_RANGES = 64
+
 
 def join_across_batches(folder: str, batch: int, children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The pairs of child and parent that this batch completes. Each parent has its own ``key``.
@@ -35,13 +41,15 @@ def first_deliveries(folder: str, batch: int, rows: DataFrame, key: str) -> Data
 
 
 def earlier_rows_near(rows: DataFrame, table: AppendOnlyTable, batch: int, key: str) -> DataFrame:
-    """What earlier batches stored with a ``key`` from the lowest to the highest of ``rows``."""
+    """What earlier batches stored with a ``key`` near one of ``rows``. A stray old key gets a range of its own."""
     earlier = table.read(before=batch)
     if batch == 0:
         return earlier
     # Only literal bounds reach the Parquet reader; those of a subquery do not.
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    return earlier.where(F.col(key).between(lowest, highest))
+    lowest, highest = rows.agg(or_zero(F.min(key)), or_zero(F.max(key))).first()
+    cell = whole_quotient(F.col(key), (highest - lowest) // _RANGES + _RANGES)
+    ranges = rows.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    return earlier.where(reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges), F.lit(False)))
 
 
 def _table_like(rows: DataFrame, path: str) -> AppendOnlyTable:

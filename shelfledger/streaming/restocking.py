@@ -58,7 +58,7 @@ def stream_restock_visits(
         locations = Reopened.by(items.histories, ["location_id"], F.col("since") - _QUIET_GAP)
         locations.restate(bursts, "ended_at", batch, lambda reopened: _rebuilt_bursts(reopened, locations, ledger))
         weeks = locations.partitions(bursts)
-        visits.replace_partitions(bursts.read(weeks).where(F.col("item_count") >= _MIN_ITEMS_PER_VISIT), weeks)
+        visits.synchronize(bursts.read(weeks).where(F.col("item_count") >= _MIN_ITEMS_PER_VISIT), weeks)
 
     follow_ledger(job, Sources(spark, source_dir).stream("inventory_levels", pace.read_options), restate_visits)
     return visits.read()

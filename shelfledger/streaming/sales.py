@@ -4,6 +4,7 @@ A line counts in the batch that completes it with its order, and a refund in the
 completes it with both. The totals are plain sums, so each batch just adds its part.
 """
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from shelfledger.plans.dimensions import SHELF, report_days
 from shelfledger.plans.sales.lines import counted_orders, located, priced, variant_lines
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.scratch import materialize
-from shelfledger.sinks.layouts import Layout, by_week
+from shelfledger.sinks.layouts import Layout, by_day
 from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.reader import Sources
 from shelfledger.streaming.matching import first_deliveries, join_across_batches
@@ -27,14 +28,13 @@ HOURLY_SALES = Layout(
     hour_start timestamp_ntz, sales_location_id bigint, variant_id bigint, line_count bigint, units bigint,
     gross_sales decimal(38,2)
     """,
-    by_week("hour_start"),
+    by_day("hour_start"),
     key=("hour_start", "sales_location_id", "variant_id"),
 )
-# The table also holds the coming dates, with the sales that count toward them so far.
 TRAILING_SALES = Layout(
     "trailing_sales",
     "date date, location_id bigint, variant_id bigint, net_3_days bigint, net_7_days bigint",
-    by_week("date"),
+    by_day("date"),
     key=("date", *SHELF),
 )
 _SHORT_DAYS, _LONG_DAYS = 3, 7
@@ -48,11 +48,10 @@ def trailing_contributions(sales: DataFrame) -> DataFrame:
     return (
         daily.repartition(*SHELF)
         .withColumn("days_later", days_later)
-        .select(
-            F.date_add("local_order_date", "days_later").alias("date"),
-            *SHELF,
-            F.when(F.col("days_later") <= _SHORT_DAYS, F.col("units")).alias("net_3_days"),
-            F.col("units").alias("net_7_days"),
+        .groupBy(F.date_add("local_order_date", "days_later").alias("date"), *SHELF)
+        .agg(
+            total(F.when(F.col("days_later") <= _SHORT_DAYS, F.col("units"))).alias("net_3_days"),
+            total("units").alias("net_7_days"),
         )
     )
 
@@ -95,17 +94,27 @@ def stream_trailing_sales(
 ) -> DataFrame:
     """Keep trailing_sales current: each shelf's net units of the three and seven days before each date.
 
-    A refund, however late, lowers the sums that hold its sale. The result has the report dates
-    that have a whole week of sales before them.
+    A refund, however late, lowers the sums that hold its sale. The table has the report dates that have a whole
+    week of reporting before them. The sums of other dates wait in the job's memory until the calendar lists them.
     """
     job, sources = StreamJob(spark, target, TRAILING_SALES.name, pace), Sources(spark, source_dir)
-    table = job.result_table(TRAILING_SALES)
+    sums, table = job.memory_table(TRAILING_SALES), job.result_table(TRAILING_SALES)
+
+    def publish(changed: Collection[str] = ()) -> None:
+        # Opened anew each time, so that new dates are seen.
+        dates = report_days(Sources(spark, source_dir), rules)
+        dates = dates.where(F.col("date") >= rules.report_start + timedelta(days=_LONG_DAYS))
+        outdated = {*changed, *set(sums.partitions()) - set(table.partitions())}
+        if due := outdated.intersection(TRAILING_SALES.partitioning.values_in(dates)):
+            table.replace_partitions(sums.read(due), due)
 
     def add_batch(batch: int, orders: DataFrame, lines: DataFrame, refunds: DataFrame) -> None:
         sold = join_across_batches(f"{job.memory}/lines", batch, lines, orders, "order_id").drop("order_id")
         refunds = materialize(first_deliveries(f"{job.memory}/refund_ids", batch, refunds, "id").drop("id"))
         returned = join_across_batches(f"{job.memory}/refunds", batch, refunds, sold.drop("units"), "line_id")
-        _add_to_totals(table, batch, trailing_contributions(sold.unionByName(returned)))
+        contributions = materialize(trailing_contributions(sold.unionByName(returned)))
+        _add_to_totals(sums, batch, contributions)
+        publish(TRAILING_SALES.partitioning.values_in(contributions))
 
     job.run(
         add_batch,
@@ -119,5 +128,5 @@ def stream_trailing_sales(
             "id", F.col("line_item_id").alias("line_id"), (-F.col("quantity").cast("bigint")).alias("units")
         ),
     )
-    dates = report_days(sources, rules).where(F.col("date") >= rules.report_start + timedelta(days=_LONG_DAYS))
-    return table.read().join(dates, "date", "left_semi")
+    publish()
+    return table.read()

@@ -10,9 +10,10 @@ from shelfledger.streaming.closing_stock import stream_daily_inventory
 from shelfledger.streaming.refunds import stream_refund_matching
 from shelfledger.streaming.restocking import stream_restock_visits
 from shelfledger.streaming.runner import Pace
+from shelfledger.streaming.sales import stream_trailing_sales
 from shelfledger.streaming.stock_log import stream_stock_log_ingest
 from shelfledger.streaming.stockouts import stream_stockout_alerts
-from tests.support.records import ARRIVED, SHOP, calendar, deliver, line, refund, update, values, write_sources
+from tests.support.records import ARRIVED, SHOP, calendar, deliver, line, order, refund, update, values, write_sources
 from tests.support.sql import assert_same_rows, run_sql
 from tests.support.stops import data_files
 
@@ -60,6 +61,44 @@ def test_late_update_rewrites_only_its_own_days_and_the_newest(spark, tmp_path):
     assert {day for day in rewritten if day < "day=2020-10-29"} == {"day=2020-10-08", "day=2020-10-09"}
 
 
+def test_a_very_late_reading_rewrites_only_the_weeks_that_change(spark, tmp_path):
+    days = [date(2020, 9, 1) + timedelta(days=3 * step) for step in range(30)]
+    levels = [update(f"{day}T10:00:00Z", 4 * (step % 2 == 0)) for step, day in enumerate(days)]
+    source_dir, target = write_sources(tmp_path / "sources", inventory_levels=levels), tmp_path / "target"
+    stream_stockout_alerts(spark, source_dir, str(target))
+    before = {name: data_files(target / name) for name in ("stockout_alerts", "_streams/stockout_alerts/ledger")}
+
+    deliver(source_dir, "inventory_levels", [update("2020-09-09T10:00:00Z", 0)])
+    alerts = stream_stockout_alerts(spark, source_dir, str(target))
+    assert_same_rows(alerts, run_sql(definition("stream_stockout_alerts"), source_dir))
+    for name, files in before.items():
+        assert {path.parts[0] for path in files ^ data_files(target / name)} == {"week=2020-09-07"}
+
+
+def test_closing_stock_advances_with_time_alone(spark, tmp_path):
+    source_dir = write_sources(tmp_path / "sources", inventory_levels=[update("2020-12-10T12:00:00-05:00", 5)])
+    stream_daily_inventory(spark, source_dir, str(tmp_path), Rules(as_of=datetime(2020, 12, 14, 3)))
+    stream_daily_inventory(spark, source_dir, str(tmp_path))
+    stored = values(spark.read.parquet(str(tmp_path / "closing_stock")), "date", "inventory_quantity")
+    assert stored == [(f"2020-12-{day}", 5) for day in range(10, 21)]
+
+
+def test_stored_trailing_sales_wait_for_the_calendar(spark, tmp_path):
+    source_dir = write_sources(
+        tmp_path / "sources",
+        shop_orders=[order(1, "2020-09-09T12:00:00Z"), order(2, "2020-12-19T12:00:00Z")],
+        order_line_items=[line(1, 1, 2), line(2, 2, 3)],
+    )
+
+    def stored():
+        stream_trailing_sales(spark, source_dir, str(tmp_path))
+        return values(spark.read.parquet(str(tmp_path / "trailing_sales")), "date", "net_3_days", "net_7_days")
+
+    assert stored() == [("2020-09-16", 0, 2), ("2020-12-20", 3, 3)]
+    deliver(source_dir, "calendar_dates", [{"date": date(2020, 12, 19)}])
+    assert stored() == [("2020-09-16", 0, 2), ("2020-12-20", 3, 3), ("2020-12-21", 3, 3)]
+
+
 def test_refund_is_matched_when_its_line_follows_within_the_return_period(spark, tmp_path):
     source_dir = write_sources(tmp_path / "sources", refund_line_items=[refund(1, 1, 3), refund(2, 2)])
     on_time, too_late = ARRIVED + timedelta(hours=720), ARRIVED + timedelta(hours=720, seconds=1)

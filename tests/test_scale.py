@@ -1,17 +1,21 @@
 """What keeps the jobs fast on large data: hot keys are spread, and scans read no more than they must."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import add_hours, timestamp
+from shelfledger.operators.joins import lookup
+from shelfledger.operators.periods import Calendar
 from shelfledger.operators.rows import repeat
+from shelfledger.plans.planning.replenishment import reorder_suggestions, stock_transfer_plan
 from shelfledger.plans.planning.shelf_days import location_sku_daily
 from shelfledger.plans.publishing.dashboard import inventory_sales_master
 from shelfledger.plans.sales.fact import sales_fact
 from shelfledger.plans.sales.locations import hourly_demand_profile
+from shelfledger.plans.stock.levels import closing_updates
 from shelfledger.plans.stock.movements import STOCKED_ITEM, movements_between, stock_movements
 from shelfledger.plans.stock.updates import level_intervals
 from shelfledger.rules import DEFAULT_RULES
@@ -84,5 +88,32 @@ def test_the_largest_table_is_scanned_once(spark, sample_dir, capsys, job, table
 def test_a_batch_searches_earlier_ones_by_a_range_that_parquet_can_skip_on(spark, tmp_path, capsys):
     table = AppendOnlyTable(spark, str(tmp_path), "id bigint")
     table.append(0, spark.range(100))
-    plan = _plan(earlier_rows_near(spark.range(40, 50), table, 1, "id"), capsys)
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,40\), LessThanOrEqual\(id,49\)", plan)
+    with_a_stray = spark.range(40, 50).union(spark.range(-9000, -8999))
+    plan = _plan(earlier_rows_near(with_a_stray, table, 1, "id"), capsys)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,40\), ?LessThanOrEqual\(id,49\)", plan)
+
+
+@pytest.mark.parametrize("job", [reorder_suggestions, stock_transfer_plan])
+def test_planning_reads_only_the_orders_of_its_last_weeks(spark, sample_dir, capsys, job):
+    plan = _plan(job(spark, sample_dir), capsys)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at,2020-11-22T04:00:00\)", plan)
+
+
+def test_updates_outside_a_range_of_days_shrink_to_one_on_each_side(spark, tmp_path):
+    levels = [update(f"2020-10-{day}T{40 - day}:00:00-04:00", day) for day in range(17, 30)]
+    sources = Sources(spark, write_sources(tmp_path, inventory_levels=levels))
+    closings = closing_updates(sources, DEFAULT_RULES, within=Calendar(date(2020, 10, 22), date(2020, 10, 23)))
+    assert values(closings, "inventory_quantity") == [(21,), (22,), (23,), (29,)]
+
+
+def test_adaptive_execution_splits_a_lookups_hot_key_without_being_forced(spark):
+    adaptive = {
+        "enabled": "true",
+        "forceOptimizeSkewedJoin": "false",
+        "coalescePartitions.enabled": "false",
+        "advisoryPartitionSizeInBytes": "8k",
+        "skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    rows = spark.range(0, 80_000, 1, 8).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0))
+    with session_settings(spark, {f"spark.sql.adaptive.{name}": value for name, value in adaptive.items()}):
+        assert _largest_task_share(lookup(rows, rows.groupBy("key").agg(F.max("id")), ["key"])) < 0.3
