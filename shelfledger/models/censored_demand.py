@@ -32,8 +32,11 @@ from shelfledger.sources.reader import Sources
 # ``category`` is a hash of the micro category, so that the conditions have rows of a fixed size.
 _AISLE_DAY = ("location_id", "date", "category")
 _NO_CATEGORY = 0
-_PASSES = 2
-_RATE_ITERATIONS = 10
+# The model has converged when a pass moves the rates by less than this share of their sum, and a shelf's rate
+# when a step moves it by less than this share of itself.
+_TOLERANCE, _RATE_TOLERANCE = 0.01, 1e-4
+_MAX_PASSES, _MAX_RATE_STEPS = 50, 2000
+_STEPS_PER_CHECK = 5
 # The units of evidence that count as much as the assumption of usual traffic, and of no substitution.
 _PRIOR_UNITS, _PRIOR_ROOM = 20.0, 5.0
 _TEST_ONE_IN = 10
@@ -48,15 +51,23 @@ class DemandModel:
     substitution: DataFrame
 
     @classmethod
-    def learn(cls, days: DataFrame) -> "DemandModel":
-        """Fit the model to the days of ``observed_days`` that are marked for training."""
-        conditioned = days.withColumns({"traffic": F.lit(1.0), "lift": F.lit(1.0)})
-        rates = materialize(_shelf_rates(conditioned))
-        for _ in range(_PASSES):
+    def learn(cls, days: DataFrame, start: "DemandModel | None" = None) -> "DemandModel":
+        """Fit the model, until it converges, to the days of ``observed_days`` that are not held out.
+
+        A model of the same days to ``start`` from saves passes.
+        """
+        if start:
+            conditioned, rates = days.join(start.conditions, list(_AISLE_DAY)), start.rates
+        else:
+            conditioned = days.withColumns({"traffic": F.lit(1.0), "lift": F.lit(1.0)})
+            rates = materialize(_shelf_rates(conditioned))
+        for _ in range(_MAX_PASSES):
             conditions, substitution = _aisle_conditions(conditioned.join(rates, list(SHELF)))
             conditioned = days.join(conditions, list(_AISLE_DAY))
-            rates = materialize(_shelf_rates(conditioned))
-        return cls(rates, conditions, substitution)
+            earlier, rates = rates, materialize(_shelf_rates(conditioned))
+            if _movement(earlier, rates) < _TOLERANCE:
+                return cls(rates, conditions, substitution)
+        raise ArithmeticError(f"the demand model has not converged in {_MAX_PASSES} passes")
 
     def estimate(self, days: DataFrame) -> DataFrame:
         """Each day's ``true_demand``: its sales, less units bought as substitutes, plus units it could not sell."""
@@ -113,6 +124,11 @@ def observed_days(days: DataFrame) -> DataFrame:
     )
 
 
+def _movement(earlier: DataFrame, rates: DataFrame) -> float:
+    both = rates.join(earlier.select(*SHELF, F.col("rate").alias("earlier")), list(SHELF))
+    return both.agg(or_zero(ratio(F.sum(F.abs(F.col("rate") - F.col("earlier"))), F.sum("rate")))).first()[0]
+
+
 def _shelf_rates(days: DataFrame) -> DataFrame:
     """Each shelf's rate, drawn by one unit of evidence toward that of its variant in all shops."""
     sold_out, is_seen = F.col("state") == "sold_out", ~F.col("held_out")
@@ -132,7 +148,15 @@ def _shelf_rates(days: DataFrame) -> DataFrame:
 
         return (F.col("sold") + 1 + F.aggregate("cut", F.lit(0.0), add_unseen)) / F.col("weight")
 
-    rate = F.aggregate(F.sequence(F.lit(1), F.lit(_RATE_ITERATIONS)), (F.col("sold") + 1) / F.col("weight"), improved)
+    def checked(state: Column, _: Column) -> Column:
+        rate = F.aggregate(F.array_repeat(F.lit(0), _STEPS_PER_CHECK), state["rate"], improved)
+        has_settled = F.abs(state["rate"] - state["earlier"]) <= _RATE_TOLERANCE * _STEPS_PER_CHECK * state["rate"]
+        return F.when(has_settled, state).otherwise(F.struct(rate.alias("rate"), state["rate"].alias("earlier")))
+
+    uncut = (F.col("sold") + 1) / F.col("weight")
+    checks = F.array_repeat(F.lit(0), _MAX_RATE_STEPS // _STEPS_PER_CHECK)
+    settled = F.aggregate(checks, F.struct(uncut.alias("rate"), F.lit(0.0).alias("earlier")), checked)
+    rate = F.when(F.size("cut") == 0, uncut).otherwise(settled["rate"])
     return shelves.select(*SHELF, rate.alias("rate"), "average_sales")
 
 
@@ -206,7 +230,7 @@ def censored_demand_model(
     place of other goods, plus the ``unmet_units`` that it could not sell.
 
     The learned tables shelf_rates and substitution are saved. The report has the model's loss on
-    held-out days beside that of plain average sales.
+    held-out days beside that of plain average sales. The published model is then fitted on all days.
     """
     sources, artifacts = Sources(spark, source_dir), Artifacts(spark, target, "censored_demand_model")
     categories = materialize(current_versions(daily_catalog(sources, rules)).select("variant_id", "micro_category"))
@@ -214,8 +238,9 @@ def censored_demand_model(
     sales = days_with_sales(periods, sold_lines(sources, rules), report_calendar(sources, rules), ["sales_quantity"])
     # The cache keeps the days partitioned by shelf, so no pass shuffles them.
     with cached(observed_days(sales)) as days:
-        model = DemandModel.learn(days)
-        artifacts.report(**model.held_out_loss(days))
+        tested = DemandModel.learn(days)
+        artifacts.report(**tested.held_out_loss(days))
+        model = DemandModel.learn(days.withColumn("held_out", F.lit(False)), start=tested)
         demand = artifacts.store("true_demand", model.estimate(days))
     names = categories.select("micro_category", F.xxhash64("micro_category").alias("category")).dropna().distinct()
     artifacts.store("substitution", names.join(model.substitution, "category").drop("category"))

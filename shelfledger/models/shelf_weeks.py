@@ -43,9 +43,12 @@ def _weekly_totals(days: DataFrame, cutoff: date) -> DataFrame:
     stock = F.col("inventory_quantity")
     days_after = F.datediff("date", F.lit(cutoff))
     is_last_day = days_after % 7 == 0
+    best_first = F.sort_array(F.collect_list("sales_quantity"), asc=False)
     return days.groupBy(*SHELF, F.ceil(days_after / 7).alias("week")).agg(
         F.sum("sales_quantity").alias("units"),
         F.count("*").alias("days"),
+        F.count_if(F.col("sales_quantity") > 0).alias("selling_days"),
+        (at_least_zero(F.get(best_first, 0)) - at_least_zero(F.get(best_first, 1))).alias("lone_units"),
         F.count_if(stock <= 0).alias("days_out"),
         F.count_if((stock <= 0) & (F.col("sales_quantity") <= 0)).alias("days_idle"),
         F.bool_or(is_last_day).alias("has_last_day"),
@@ -57,13 +60,12 @@ def _with_own_history(weeks: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*SHELF).orderBy("week")
     following = in_order.rangeBetween(1, 1)
     received = at_least_zero("on_hand") - F.lag("on_hand").over(in_order) + F.col("units")
-    # A bulk purchase says little about other weeks, so a week counts at most about twice the recent best.
-    ceiling = 2 * F.max("units").over(in_order.rangeBetween(-_RECENT_WEEKS, -1)) + 10
-    weeks = weeks.withColumn("steady_units", at_least_zero(F.least("units", ceiling)))
+    # What the best day sold beyond every other may be one bulk purchase, and is weak evidence of a pace.
+    lone = F.col("lone_units")
+    weeks = weeks.withColumn("pace", at_least_zero(F.col("units") - lone + F.log2(1 + lone)))
     return weeks.withColumns(
         {
             "next_units": or_zero(F.sum("units").over(following)),
-            "next_steady_units": or_zero(F.sum("steady_units").over(following)),
             "runs_out_next": or_zero(F.sum("days_out").over(following)) > 0,
             "days_known": F.sum("days").over(in_order),
             "usual_pace": _weekly_pace(in_order),
@@ -78,7 +80,7 @@ def _with_own_history(weeks: DataFrame) -> DataFrame:
 def _weekly_pace(weeks: WindowSpec) -> Column:
     """The units per seven days on which the shelf had something to sell."""
     selling_days = F.sum(F.col("days") - F.col("days_idle")).over(weeks)
-    return 7 * F.sum("steady_units").over(weeks) / F.greatest(selling_days, F.lit(1))
+    return 7 * F.sum("pace").over(weeks) / F.greatest(selling_days, F.lit(1))
 
 
 def _indicator(condition: Column) -> Column:

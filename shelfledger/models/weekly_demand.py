@@ -3,6 +3,7 @@
 A slow seller's last week is mostly chance, so its longer history and its stock matter. A best
 seller's last week is already precise, and older weeks are outdated. Every feature therefore fades
 as the pace grows, and what is learned from the many slow shelves cannot distort the few fast ones.
+History also fades when the last week departs from it by far more than chance, so a lasting change is followed.
 """
 
 from pyspark.ml.feature import VectorAssembler
@@ -20,16 +21,22 @@ from shelfledger.sources.reader import Sources
 
 # The weekly paces at which a shelf's stock, and its older weeks, count half.
 _SLOW_PACE, _FAST_PACE = 5, 100
+# The standard deviations between the last week and the usual pace at which older weeks count half.
+_BREAK_DEVIATIONS = 8
 
 
 def demand_features() -> dict[str, Column]:
     """How a shelf's longer history differs from its last week, and signs that its supply or history is short."""
-    pace, last_week = F.col("usual_pace"), F.col("steady_units")
+    pace, last_week = F.col("usual_pace"), F.col("pace")
+    deviations = (last_week - pace) / F.sqrt(pace + 1)
+    relevance = _fading(_FAST_PACE) / (1 + (deviations / _BREAK_DEVIATIONS) ** 4)
     shortfall = F.when(F.col("on_hand").isNotNull(), at_least_zero(pace - at_least_zero("on_hand"))).otherwise(0)
     slow_pace = pace * _fading(_SLOW_PACE)
     return {
-        "usually_more": (pace - last_week) * _fading(_FAST_PACE),
-        "recently_more": (F.col("recent_pace") - last_week) * _fading(_FAST_PACE),
+        "usually_more": (pace - last_week) * relevance,
+        "recently_more": (F.col("recent_pace") - last_week) * relevance,
+        "sold_on_one_day": F.log2(1 + F.col("lone_units")),
+        "selling_days": F.col("selling_days") * _fading(_SLOW_PACE),
         "slow_pace": slow_pace,
         "barely_known": slow_pace / F.col("days_known"),
         "out_now": slow_pace * F.col("is_out"),
@@ -47,9 +54,9 @@ def forecast_next_week(weeks: DataFrame, artifacts: Artifacts) -> DataFrame:
     features = demand_features()
     examples = weeks.select(
         *SHELF,
-        *("week", "units", "steady_units", "next_units"),
+        *("week", "units", "pace", "next_units"),
         *(feature.alias(name) for name, feature in features.items()),
-        (F.col("next_steady_units") - F.col("steady_units")).alias("label"),
+        (F.col("next_units") - F.col("pace")).alias("label"),
         # The inverse of a week's variance, which has a part from chance and a part from drift.
         (_fading(1) * _fading(_FAST_PACE)).alias("weight"),
     )
@@ -65,7 +72,7 @@ def forecast_next_week(weeks: DataFrame, artifacts: Artifacts) -> DataFrame:
         *SHELF,
         F.col("next_units").alias("actual_units"),
         F.col("units").alias("naive_units"),
-        F.round(at_least_zero(F.col("steady_units") + F.col("prediction")), 4).alias("forecast_units"),
+        F.round(at_least_zero(F.col("pace") + F.col("prediction")), 4).alias("forecast_units"),
     )
 
 

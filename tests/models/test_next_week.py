@@ -54,12 +54,13 @@ def test_forecast_beats_repeating_last_week(spark, sample_dir, tmp_path):
     assert PipelineModel.load(str(tmp_path / "weekly_demand_forecast/model")).stages
 
 
-def test_forecast_follows_a_best_seller_and_ignores_a_bulk_purchase(spark):
+def test_forecast_follows_a_best_seller_and_a_lasting_rise_but_not_a_bulk_purchase(spark):
     draw, cutoff = np.random.default_rng(9), date(2020, 12, 13)
-    best_seller, bulk_bought = 0, 1
+    best_seller, bulk_bought, risen = 0, 1, 2
     daily_rates = [900.0, 2.0, *draw.uniform(0.05, 0.3, 300)]
+    exceptions = {(bulk_bought, -3): 5_000} | {(risen, day): 70 for day in range(-6, 8)}
     days = [
-        (cutoff + timedelta(days=day), SHOP, item, 5, draw.poisson(5_000 if (item, day) == (bulk_bought, -3) else rate))
+        (cutoff + timedelta(days=day), SHOP, item, 5, draw.poisson(exceptions.get((item, day), rate)))
         for item, rate in enumerate(daily_rates)
         for day in range(-69, 8)
     ]
@@ -68,6 +69,7 @@ def test_forecast_follows_a_best_seller_and_ignores_a_bulk_purchase(spark):
     forecasts = dict(values(forecast_next_week(weeks, Artifacts(spark, None, "trial")), "variant_id", "forecast_units"))
     assert forecasts[best_seller] == pytest.approx(7 * 900, rel=0.04)
     assert forecasts[bulk_bought] < 30
+    assert forecasts[risen] == pytest.approx(7 * 70, rel=0.15)
 
 
 def test_risk_ranks_the_shelves_that_ran_out_first(spark, sample_dir, tmp_path):
