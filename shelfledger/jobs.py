@@ -16,6 +16,7 @@ from shelfledger.models.weekly_demand import weekly_demand_forecast
 from shelfledger.plans.catalog.history import product_history
 from shelfledger.plans.catalog.relisting import relisted_variant_groups
 from shelfledger.plans.catalog.snapshot import product_daily_snapshot
+from shelfledger.plans.planning.backtest import replenishment_backtest
 from shelfledger.plans.planning.performance import dead_stock, weekly_sell_through
 from shelfledger.plans.planning.replenishment import days_of_cover, reorder_suggestions, stock_transfer_plan
 from shelfledger.plans.planning.shelf_days import location_sku_daily
@@ -28,9 +29,12 @@ from shelfledger.plans.publishing.dashboard import (
 )
 from shelfledger.plans.publishing.extract import export_sorted_extract
 from shelfledger.plans.publishing.merge import merge_daily_inventory_sales
-from shelfledger.plans.publishing.nightly import refresh_all_tables
+from shelfledger.plans.publishing.nightly import publish_named_tables, refresh_all_tables
 from shelfledger.plans.publishing.product_inventory import backfill_product_inventory, publish_product_inventory
 from shelfledger.plans.publishing.variant_sales import publish_hourly_variant_sales
+from shelfledger.plans.purchasing.position import publish_inventory_position
+from shelfledger.plans.purchasing.shelving import delivery_matching
+from shelfledger.plans.purchasing.suppliers import supplier_lead_times
 from shelfledger.plans.quality.run_audits import (
     sales_reconciliation,
     sales_without_stock,
@@ -75,6 +79,7 @@ Job = Callable[..., DataFrame]
 SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Publishing": (
         refresh_all_tables,
+        publish_named_tables,
         publish_product_inventory,
         publish_hourly_variant_sales,
         publish_daily_inventory_sales,
@@ -128,6 +133,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         location_sku_daily,
         days_of_cover,
         reorder_suggestions,
+        replenishment_backtest,
         stock_transfer_plan,
         lost_sales_estimate,
         stockout_causes,
@@ -138,6 +144,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         inventory_turnover,
         margin_return_on_stock,
     ),
+    "Purchasing": (publish_inventory_position, supplier_lead_times, delivery_matching),
     "Quality": (
         validate_sources,
         catalog_load_audit,

@@ -14,7 +14,7 @@ from shelfledger.plans.planning.shelf_days import demand_days, net_days
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 
-_RECENT_DAYS = 28
+RECENT_DAYS = 28
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,16 @@ class StockingPolicy:
     safety_factor: float = 1.65
     min_history_days: int = 7
 
+    def safety_stock(self, demand_stddev: Column) -> Column:
+        """The units that absorb chance until the delivery after the next."""
+        return self.safety_factor * demand_stddev * math.sqrt(self.days_between_orders + self.delivery_days)
+
+    def target_level(self, mean_demand: Column, demand_stddev: Column) -> Column:
+        """The expected demand until that delivery, plus safety stock, in whole units."""
+        expected = (self.days_between_orders + self.delivery_days) * mean_demand
+        # Rounding first keeps floating-point noise from costing a whole unit.
+        return F.ceil(F.round(expected + self.safety_stock(demand_stddev), 6))
+
 
 DEFAULT_POLICY = StockingPolicy()
 
@@ -60,11 +70,8 @@ def order_up_to_target(days: DataFrame, today: date, policy: StockingPolicy) ->
         F.avg(earlier_sales).alias("mean_demand"),
         F.stddev_samp(earlier_sales).alias("demand_stddev"),
     )
-    horizon = policy.days_between_orders + policy.delivery_days
-    on_hand = at_least_zero("stock")
-    safety_stock = policy.safety_factor * F.col("demand_stddev") * math.sqrt(horizon)
-    # Rounding first keeps floating-point noise from costing a whole unit.
-    target_level = F.ceil(F.round(horizon * F.col("mean_demand") + safety_stock, 6))
+    on_hand, safety_stock = at_least_zero("stock"), policy.safety_stock(F.col("demand_stddev"))
+    target_level = policy.target_level(F.col("mean_demand"), F.col("demand_stddev"))
     return shelves.where(F.col("stock").isNotNull() & (F.col("history_days") >= policy.min_history_days)).select(
         *SHELF,
         on_hand.alias("on_hand"),
@@ -111,7 +118,7 @@ def match_surplus_to_need(shelves: DataFrame) -> DataFrame:
 
 def _recent_calendar(sources: Sources, rules: Rules) -> Calendar:
     today = rules.planning_date
-    return report_calendar(sources, rules).between(today - timedelta(days=_RECENT_DAYS), today)
+    return report_calendar(sources, rules).between(today - timedelta(days=RECENT_DAYS), today)
 
 
 def days_of_cover(

@@ -67,19 +67,26 @@ def suspiciously_quiet_shelves(days: DataFrame, today: date, max_chance: float)
     """The shelves in stock ``today`` whose stocked days since their last sale are too many to be chance.
 
     A shelf's chance of selling on a day is the share of selling days among its stocked or selling
-    days up to that sale, with one more day of each kind added as a caution.
+    days up to that sale, with one more day of each kind added as a caution. Demand may simply have ended,
+    though. So it must also be unlikely, given the shelf's earlier share of the variant's selling days in all shops,
+    that all the ``sales_elsewhere`` since then passed it by.
     """
     stock, sells = F.col("inventory_quantity"), F.col("sales_quantity") > 0
     is_quiet = F.col("date") > F.col("last_sale_date")
+    since, before = (total(F.when(period, F.col("selling_shops"))) for period in (is_quiet, ~is_quiet))
+    by_own_pace = F.pow(1 - (F.count_if(sells) + 1) / (F.count_if(~is_quiet) + 2), F.count_if(is_quiet))
+    by_share_of_chain = F.pow(1 - F.count_if(sells) / (before + 1), since)
     shelves = (
         days.where((F.col("date") <= today) & ((stock > 0) | sells))
         .withColumn("last_sale_date", F.max(F.when(sells, F.col("date"))).over(Window.partitionBy(*SHELF)))
+        .withColumn("selling_shops", F.count_if(sells).over(Window.partitionBy("variant_id", "date")))
         .groupBy(*SHELF, "last_sale_date")
         .agg(
             F.max(F.when(F.col("date") == today, stock)).alias("on_hand"),
             F.count_if(sells).alias("selling_days"),
             F.count_if(is_quiet).alias("quiet_days"),
-            F.pow(1 - (F.count_if(sells) + 1) / (F.count_if(~is_quiet) + 2), F.count_if(is_quiet)).alias("chance"),
+            since.alias("sales_elsewhere"),
+            F.greatest(by_own_pace, by_share_of_chain).alias("chance"),
         )
     )
     is_known_seller = F.col("selling_days") >= _MIN_SELLING_DAYS
@@ -102,5 +109,5 @@ def stockout_causes(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT
 def phantom_stock(
     spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES, max_chance: float = 0.001
 ) -> DataFrame:
-    """Shelves recorded as stocked that have stopped selling, so the goods are probably missing or misplaced."""
+    """Stocked shelves that have stopped selling while other shops go on, so the goods are probably missing."""
     return suspiciously_quiet_shelves(demand_days(Sources(spark, source_dir), rules), rules.planning_date, max_chance)

@@ -6,59 +6,75 @@ from pyspark.sql import functions as F
 from shelfledger.functions.clock import week_start
 from shelfledger.functions.numbers import ratio
 from shelfledger.operators.periods import starts_run
-from shelfledger.plans.catalog.history import current_versions
+from shelfledger.plans.catalog.history import current_versions, versions_of, with_version
 from shelfledger.plans.catalog.snapshot import daily_catalog
-from shelfledger.plans.sales.lines import sold_lines
+from shelfledger.plans.sales.lines import net_lines, sold_lines
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sources.reader import Sources
 
 
-def price_periods(lines: DataFrame) -> DataFrame:
+def price_periods(lines: DataFrame, *summed: str) -> DataFrame:
     """The longest runs of a variant's selling days with the same price of the day.
 
     That is the positive price on most of the day's lines, the higher one in a tie. Days without
-    sales do not break a run.
+    sales do not break a run. The columns ``summed`` are added up like the units.
     """
+    sums = [F.sum(name).alias(name) for name in ("units", *summed)]
     days = (
         lines.where(F.col("sku_price") > 0)
+        .withColumn("units", F.col("sales_quantity"))
         .groupBy("variant_id", F.col("local_order_date").alias("date"), F.col("sku_price").alias("price"))
-        .agg(F.count("*").alias("lines"), F.sum("sales_quantity").alias("units"))
+        .agg(F.count("*").alias("lines"), *sums)
         .groupBy("variant_id", "date")
-        .agg(F.max(F.struct("lines", "price"))["price"].alias("price"), F.sum("units").alias("units"))
+        .agg(F.max(F.struct("lines", "price"))["price"].alias("price"), *sums)
     )
     variant = Window.partitionBy("variant_id")
     periods = (
         days.withColumn("changed_on", F.when(starts_run(["variant_id"], ["price"]), F.col("date")))
         .withColumn("first_date", F.max("changed_on").over(variant.orderBy("date")))
         .groupBy("variant_id", "first_date", "price")
-        .agg(F.max("date").alias("last_date"), F.count("*").alias("selling_days"), F.sum("units").alias("units"))
+        .agg(F.max("date").alias("last_date"), F.count("*").alias("selling_days"), *sums)
     )
     previous_price = F.lag("price").over(variant.orderBy("first_date")).alias("previous_price")
-    return periods.select("variant_id", "first_date", "last_date", "selling_days", "price", previous_price, "units")
+    described = ("variant_id", "first_date", "last_date", "selling_days", "price")
+    return periods.select(*described, previous_price, "units", *summed)
+
+
+def with_margin(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add each line's ``margin`` after discounts, refunds and cost, and its ``costed_units``; null without a cost."""
+    margin = F.col("net_sales") - F.col("unit_cost") * F.col("net_quantity")
+    costed = with_version(lines, versions, "local_order_date", "unit_cost")
+    return costed.withColumns({"margin": margin, "costed_units": F.when(margin.isNotNull(), F.col("sales_quantity"))})
 
 
 def temporary_cuts(periods: DataFrame) -> DataFrame:
-    """The price periods cheaper than both their neighbours, held against the pace and price of the one before.
+    """The price periods cheaper than both their neighbours, held against the pace and margin of the one before.
 
-    A period lasts until the next begins.
+    A period lasts until the next begins. ``margin_error`` is the standard error of ``extra_margin`` if units are
+    Poisson counts, with one more unit in each period as a caution.
     """
     in_order = Window.partitionBy("variant_id").orderBy("first_date")
-    price, regular_price, expected = F.col("price"), F.col("previous_price"), F.col("expected_units")
-    return (
-        periods.withColumn("days", F.datediff(F.lead("first_date").over(in_order), "first_date"))
-        .withColumn("next_price", F.lead(price).over(in_order))
-        .withColumn("expected_units", F.lag(F.col("units") / F.col("days")).over(in_order) * F.col("days"))
-        .where((price < regular_price) & (price < F.col("next_price")))
-        .select(
-            "variant_id",
-            "first_date",
-            "days",
-            regular_price.alias("regular_price"),
-            price,
-            "units",
-            expected,
-            (F.col("units") * price - expected * regular_price).alias("extra_revenue"),
-        )
+    price, regular_price, units, scale = (F.col(name) for name in ("price", "previous_price", "units", "scale"))
+    unit_margin, regular_margin = ratio(F.col("margin"), F.col("costed_units")), F.col("regular_margin")
+    compared = periods.withColumn("days", F.datediff(F.lead("first_date").over(in_order), "first_date")).withColumns(
+        {
+            "next_price": F.lead(price).over(in_order),
+            "earlier_units": F.lag(units).over(in_order),
+            "regular_margin": F.lag(unit_margin).over(in_order),
+            "scale": F.col("days") / F.lag("days").over(in_order),
+        }
+    )
+    expected = F.col("earlier_units") * scale
+    extra_margin = units * unit_margin - expected * regular_margin
+    error = F.sqrt((F.abs(units) + 1) * unit_margin**2 + (F.abs("earlier_units") + 1) * (scale * regular_margin) ** 2)
+    outcome = F.when(extra_margin > 2 * error, "pays").when(extra_margin < -2 * error, "loses").otherwise("unclear")
+    return compared.where((price < regular_price) & (price < F.col("next_price"))).select(
+        *("variant_id", "first_date", "days", regular_price.alias("regular_price"), price, units),
+        expected.alias("expected_units"),
+        (units * price - expected * regular_price).alias("extra_revenue"),
+        extra_margin.alias("extra_margin"),
+        error.alias("margin_error"),
+        outcome.alias("outcome"),
     )
 
 
@@ -97,8 +113,13 @@ def price_history(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_R
 
 
 def promotion_uplift(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each temporary price cut with the units and revenue that it gained or lost, to see which promotions pay."""
-    return temporary_cuts(price_history(spark, source_dir, rules))
+    """Each temporary price cut with the revenue and margin that it gained or lost, to see which promotions pay.
+
+    Its ``outcome`` is 'pays' or 'loses' if the extra margin is over two standard errors from zero, else 'unclear'.
+    """
+    sources = Sources(spark, source_dir)
+    lines = with_margin(net_lines(sources, rules), versions_of(daily_catalog(sources, rules)))
+    return temporary_cuts(price_periods(lines, "margin", "costed_units"))
 
 
 def price_elasticity(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

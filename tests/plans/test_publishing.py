@@ -3,6 +3,7 @@
 import csv
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,25 +11,41 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.definitions import definition
-from shelfledger.plans.publishing.dashboard import DAILY_INVENTORY_SALES, publish_daily_inventory_sales
+from shelfledger.plans.publishing.dashboard import DAILY_INVENTORY_SALES, FigureTooLarge, publish_daily_inventory_sales
 from shelfledger.plans.publishing.extract import export_sorted_extract
 from shelfledger.plans.publishing.merge import merge_daily_inventory_sales
-from shelfledger.plans.publishing.nightly import refresh_all_tables
+from shelfledger.plans.publishing.nightly import publish_named_tables, refresh_all_tables
 from shelfledger.plans.publishing.product_inventory import (
     PRODUCT_INVENTORY,
     backfill_product_inventory,
     publish_product_inventory,
 )
-from shelfledger.plans.publishing.variant_sales import HOURLY_VARIANT_SALES
+from shelfledger.plans.publishing.variant_sales import HOURLY_VARIANT_SALES, publish_hourly_variant_sales
+from shelfledger.plans.purchasing.position import publish_inventory_position
 from shelfledger.plans.quality.source_rules import FAILED_ROWS, UNREADABLE_ROWS, validate_sources
-from shelfledger.rules import Rules
+from shelfledger.plans.stock.current import upsert_current_stock
+from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.sinks.journal import Journal
+from shelfledger.sinks.layouts import days_between
 from shelfledger.sinks.tables import StoredTable
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.schemas import SOURCE_SCHEMAS, SchemaMismatch
 from shelfledger.streaming.stock_log import stream_stock_log_ingest
 from tests.support.awkward import awkward_tables
-from tests.support.records import MILK, TEA, calendar, deliver, line, order, update, values, write_sources
+from tests.support.records import (
+    MILK,
+    SHOP,
+    TEA,
+    calendar,
+    deliver,
+    line,
+    listing,
+    order,
+    refund,
+    update,
+    values,
+    write_sources,
+)
 from tests.support.settings import session_settings
 from tests.support.sql import assert_same_rows, run_sql
 from tests.support.stops import data_files, stopping
@@ -51,6 +68,10 @@ def _a_week_earlier(tables):
     return {name: list(filter(had_arrived, records)) for name, records in tables.items()}
 
 
+def _row_of_nulls(spark):
+    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in DAILY_INVENTORY_SALES.schema))
+
+
 def _rows_by_key(dashboard):
     grouped = defaultdict(Counter)
     for row in dashboard.collect():
@@ -66,7 +87,7 @@ def test_refresh_replaces_older_tables_after_a_stop(spark, tmp_path, awkward_dir
     refresh_all_tables(spark, awkward_dir, target)
 
     for layout, name in _PUBLISHED.items():
-        assert_same_rows(StoredTable(spark, target, layout).read(), run_sql(definition(name), awkward_dir))
+        assert_same_rows(spark.read.parquet(f"{target}/{layout.name}"), run_sql(definition(name), awkward_dir))
     unreadable = StoredTable(spark, target, UNREADABLE_ROWS).read().groupBy("rule").sum("row_count")
     counts = run_sql(definition("validate_sources"), awkward_dir).to_pylist()
     assert dict(unreadable.collect()) == {row["rule"]: row["failed_rows"] for row in counts if "_bad_" in row["rule"]}
@@ -81,19 +102,97 @@ def test_refresh_writes_nothing_if_a_source_column_is_missing_or_mistyped(spark,
     assert not (tmp_path / "target").exists()
 
 
-def test_sources_and_published_tables_can_live_in_a_catalog(spark, tmp_path, awkward_dir):
+@pytest.mark.parametrize(
+    "job",
+    [
+        publish_daily_inventory_sales,
+        publish_product_inventory,
+        publish_hourly_variant_sales,
+        publish_inventory_position,
+        merge_daily_inventory_sales,
+        upsert_current_stock,
+        partial(backfill_product_inventory, first_date=date(2020, 11, 9), last_date=date(2020, 11, 9)),
+    ],
+)
+def test_no_job_writes_if_a_source_column_is_missing(spark, tmp_path, job):
+    source_dir = write_sources(tmp_path / "sources")
+    for table, column in (("inventory_levels", "available"), ("order_line_items", "quantity")):
+        file = Path(source_dir, f"{table}.parquet", "part-0.parquet")
+        pq.write_table(pq.read_table(file).drop_columns(column), file)
+    with pytest.raises(SchemaMismatch, match="missing"):
+        job(spark, source_dir, str(tmp_path / "target"))
+    assert not (tmp_path / "target").exists()
+
+
+def test_a_refresh_writes_into_the_named_tables_that_exist(spark, tmp_path, awkward_dir):
     for database in ("raw", "published"):
         spark.sql(f"CREATE DATABASE {database}")
     for name in SOURCE_SCHEMAS:
         spark.catalog.createTable(f"raw.{name}", Sources(spark, awkward_dir).path(name))
-    refresh_all_tables(spark, "catalog:raw", str(tmp_path), database="published")
+    spark.range(1).write.saveAsTable("published.product_inventory")
+    _row_of_nulls(spark).write.saveAsTable("published.daily_inventory_sales", path=str(tmp_path / "owned"))
+    refresh_all_tables(spark, "catalog:raw", str(tmp_path / "target"), database="published")
     for layout, name in _PUBLISHED.items():
-        registered = spark.table(f"published.{layout.name}").drop(layout.partitioning.name)
-        assert_same_rows(registered, run_sql(definition(name), awkward_dir))
+        assert_same_rows(spark.table(f"published.{layout.name}"), run_sql(definition(name), awkward_dir))
+    assert pq.read_table(tmp_path / "owned").shape == (spark.table("published.daily_inventory_sales").count(), 23)
     streamed = stream_stock_log_ingest(spark, "catalog:raw")
     assert_same_rows(streamed, run_sql(definition("stream_stock_log_ingest"), awkward_dir))
 
 
+def test_the_named_dashboard_is_refilled_by_position_or_not_at_all(spark, tmp_path):
+    spark.sql("CREATE DATABASE owned")
+    publish = partial(publish_named_tables, spark, write_sources(tmp_path), "owned")
+    spark.range(1).write.saveAsTable("owned.daily_inventory_sales")
+    for as_of, complaint in ((None, "must be given"), (DEFAULT_RULES.as_of, "should have columns")):
+        with pytest.raises(ValueError, match=complaint):
+            publish(as_of)
+    assert len(spark.catalog.listTables("owned")) == 1
+
+    renamed = _row_of_nulls(spark).toDF(*(f"c{number}" for number in range(1, 24)))
+    renamed.write.saveAsTable("owned.daily_inventory_sales", mode="overwrite")
+    profile = values(publish(DEFAULT_RULES.as_of))
+    assert len(profile) == 45
+    assert profile[0] == ("daily_inventory_sales", 1, "c1", 103, 0, 103)
+    assert profile[8] == ("daily_inventory_sales", 9, "c9", 103, 103, 0)
+    assert profile[-1] == ("product_inventory", 9, "inventory_quantity", 0, 0, 0)
+
+
+def test_a_flat_dashboard_keeps_its_columns_through_a_refill_and_a_stopped_merge(spark, tmp_path, awkward_dir):
+    folder, target = str(tmp_path / "daily_inventory_sales"), str(tmp_path)
+    _row_of_nulls(spark).write.parquet(folder)
+    earlier_dir = write_sources(tmp_path / "earlier", **_a_week_earlier(awkward_tables()))
+    publish_daily_inventory_sales(spark, earlier_dir, target, _LAST_WEEK)
+    assert spark.read.parquet(folder).columns == DAILY_INVENTORY_SALES.schema.names
+    with stopping(Journal, "record", at_call=2):
+        merge_daily_inventory_sales(spark, awkward_dir, target)
+    merge_daily_inventory_sales(spark, awkward_dir, target)
+    assert_same_rows(spark.read.parquet(folder), run_sql(definition("publish_daily_inventory_sales"), awkward_dir))
+
+
+def test_totals_are_exact_beyond_a_bigint_and_an_oversized_figure_stops_the_run(spark, tmp_path):
+    def sources(listings):
+        """One line, multiplied by the listings in the fact, on its own day and on the day that looks back."""
+        return write_sources(
+            tmp_path / str(listings),
+            inventory_levels=[update("2020-09-01T12:00:00-04:00", 1)],
+            shop_orders=[order(1, "2020-10-01T12:00:00Z")],
+            order_line_items=[line(1, 1, quantity=units)],
+            product_loads=[listing("2020-10-01T09:00:00"), listing("2020-10-06T09:00:00")] * listings,
+        )
+
+    units, target = 2**31 - 1, str(tmp_path / "target")
+    assert units * 1625**3 < 2**63 < units * 1626**3
+    totals = refresh_all_tables(spark, sources(1625), target).where("date = '2020-10-06'")
+    assert values(totals, "table_name", "quantity_total")[0] == ("daily_inventory_sales", units * 1625**4)
+
+    files = data_files(f"{target}/daily_inventory_sales")
+    with pytest.raises(FigureTooLarge):
+        publish_daily_inventory_sales(spark, sources(1626), target)
+    listed = values(spark.read.parquet(f"{target}/oversized_figures"))
+    assert listed == [("2020-10-06", SHOP, TEA, "last_7_days_sku_sales", units * 1626**3)]
+    assert data_files(f"{target}/daily_inventory_sales") == files
+
+
 def test_dashboard_with_other_columns_is_left_alone(spark, tmp_path, awkward_dir):
     folder = str(tmp_path / "daily_inventory_sales")
     spark.range(3).write.parquet(folder)
@@ -102,11 +201,15 @@ def test_dashboard_with_other_columns_is_left_alone(spark, tmp_path, awkward_dir
     assert spark.read.parquet(folder).count() == 3
 
 
-@pytest.mark.parametrize("stop", [None, (Journal, "record", 1), (Journal, "record", 2)])
-def test_merge_equals_a_refill_and_labels_each_key(spark, tmp_path, awkward_dir, stop):
-    target = str(tmp_path / "target")
-    earlier_dir = write_sources(tmp_path / "earlier", **_a_week_earlier(awkward_tables()))
-    earlier = _rows_by_key(publish_daily_inventory_sales(spark, earlier_dir, target, _LAST_WEEK))
+@pytest.mark.parametrize(
+    ("stop", "shop_has_stand_in_id"), [(None, True), ((Journal, "record", 1), False), ((Journal, "record", 2), True)]
+)
+def test_merge_equals_a_refill_and_labels_each_key(spark, tmp_path, stop, shop_has_stand_in_id):
+    tables, target = awkward_tables(), str(tmp_path / "target")
+    tables["locations"] = [location for location in tables["locations"] if location["id"] or shop_has_stand_in_id]
+    awkward_dir = write_sources(tmp_path / "current", **tables)
+    earlier_dir = write_sources(tmp_path / "earlier", **_a_week_earlier(tables))
+    earlier = _rows_by_key(merge_daily_inventory_sales(spark, earlier_dir, target, _LAST_WEEK).drop("merge_status"))
     if stop:
         with stopping(*stop):
             merge_daily_inventory_sales(spark, awkward_dir, target)
@@ -123,7 +226,7 @@ def test_merge_equals_a_refill_and_labels_each_key(spark, tmp_path, awkward_dir,
     assert data_files(f"{target}/daily_inventory_sales") == files
 
 
-def test_merge_keeps_the_files_of_months_that_only_gain_rows(spark, tmp_path):
+def test_merge_keeps_the_files_of_days_that_only_gain_rows(spark, tmp_path):
     just_now = {"_sdc_batched_at": datetime(2020, 12, 20)}
     tables = {
         "calendar_dates": calendar(date(2020, 9, 1), date(2020, 12, 18)),
@@ -133,15 +236,19 @@ def test_merge_keeps_the_files_of_months_that_only_gain_rows(spark, tmp_path):
         ],
         "shop_orders": [order(1, "2020-09-20T12:00:00Z", None), order(2, "2020-12-19T12:00:00Z", None, **just_now)],
         "order_line_items": [line(1, 1, variant_id=TEA), line(2, 2, variant_id=MILK, **just_now)],
+        "refund_line_items": [refund(1, 1, **just_now)],
     }
     target, folder = str(tmp_path), tmp_path / "daily_inventory_sales"
-    publish_daily_inventory_sales(spark, write_sources(tmp_path / "old", **_a_week_earlier(tables)), target, _LAST_WEEK)
+    merge_daily_inventory_sales(spark, write_sources(tmp_path / "old", **_a_week_earlier(tables)), target, _LAST_WEEK)
     before = data_files(folder)
     source_dir = write_sources(tmp_path / "new", **tables)
     merged = merge_daily_inventory_sales(spark, source_dir, target)
 
     assert_same_rows(merged.drop("merge_status"), run_sql(definition("publish_daily_inventory_sales"), source_dir))
-    assert {path.parts[0] for path in before - data_files(folder)} == {"month=2020-12-01"}
+    # The refund reaches its sale's day and the 28 after it, but 28-day sales are shown only from 7 October.
+    changed = [((9, 20), (9, 27)), ((10, 7), (10, 18)), ((12, 2), (12, 13))]
+    days = {f"day={day}" for first, last in changed for day in days_between(date(2020, *first), date(2020, *last))}
+    assert {path.parts[0] for path in before - data_files(folder)} == days
     with pytest.raises(ValueError, match="already merged"):
         merge_daily_inventory_sales(spark, source_dir, target, _LAST_WEEK)
 
@@ -164,7 +271,8 @@ def test_merge_fills_a_table_that_was_published_before_the_first_report_date(spa
 
 def test_backfill_rebuilds_its_dates_and_no_others(spark, tmp_path, awkward_dir):
     target, folder = str(tmp_path), tmp_path / "product_inventory"
-    publish_product_inventory(spark, write_sources(tmp_path / "older", **awkward_tables(seed=7)), target)
+    older_dir = write_sources(tmp_path / "older", **awkward_tables(seed=7))
+    backfill_product_inventory(spark, older_dir, target, date(2020, 11, 1), date(2020, 11, 30))
     before = data_files(folder)
     first, last = date(2020, 11, 9), date(2020, 11, 22)
     table = backfill_product_inventory(spark, awkward_dir, target, first, last)

@@ -7,7 +7,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from tests.support.records import Record, calendar, line, order, refund, update
+from tests.support.records import Record, calendar, line, order, purchase, receipt, refund, update
 
 _START, _END = datetime(2020, 9, 1), datetime(2020, 12, 21, 3)
 _LOCATIONS = {
@@ -51,6 +51,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[Record]]:
         "order_line_items": lines,
         "refund_line_items": _refunds(draw, lines),
         "discount_allocations": _discounts(draw, lines),
+        "shop_suppliers": [{"id": 1, "name": "Goods, Inc. "}, {"id": 2, "name": None}, {"id": 3, "name": "Idle"}],
+        **_purchasing(draw),
     }
 
 
@@ -155,3 +157,22 @@ def _discounts(draw: random.Random, lines: list[Record]) -> list[Record]:
         }
 
     return _with_copies(draw, [random_discount(sold) for sold in draw.choices(lines, k=300)])
+
+
+def _purchasing(draw: random.Random) -> dict[str, list[Record]]:
+    orders, receipts = [], []
+    for order_id in range(400):
+        placed = _moment(draw)
+        details = {
+            "supplier_id": draw.choice([1, 1, 2, 99, None]),
+            "location_id": draw.choice([*_LOCATION_IDS, None]),
+            "variant_id": draw.choice([*_VARIANT_IDS, None]),
+            "due_date": draw.choice([None, placed.date() + timedelta(days=draw.randint(-1, 3)), date.max]),
+            "cancelled_at": draw.choice([None, None, _moment(draw)]),
+        }
+        ordered_at = draw.choice([placed] * 9 + [None, datetime(2202, 1, 1), datetime(1900, 1, 1)])
+        orders.append(purchase(order_id, ordered_at, draw.choice([None, 0, 3, 5, 5, 8]), **details))
+        for _ in range(draw.randrange(4)):
+            received_at = draw.choice([None, *(placed + timedelta(hours=hours) for hours in (-1, 0, 24, 24, 50))])
+            receipts.append(receipt(len(receipts), order_id or -1, received_at, draw.choice([None, -2, 0, 2, 3, 5, 9])))
+    return {"purchase_orders": orders, "goods_receipts": _with_copies(draw, receipts)}

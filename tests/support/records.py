@@ -83,6 +83,16 @@ def listing(loaded_at: str, variant_id: int | None = TEA, **other: Any) -> Recor
     return {"load_date": datetime.fromisoformat(loaded_at), "variant_id": variant_id, "product_name": "Tea"} | other
 
 
+def purchase(order_id: int, ordered_at: datetime | None, quantity: int | None = 10, **other: Any) -> Record:
+    usual = {"supplier_id": 1, "location_id": SHOP, "variant_id": TEA, "_sdc_batched_at": ARRIVED}
+    return {"id": order_id, "ordered_at": ordered_at, "quantity": quantity} | usual | other
+
+
+def receipt(receipt_id: int, order_id: int, received_at: datetime | None, quantity: int | None) -> Record:
+    booked = {"quantity": quantity, "received_at": received_at, "_sdc_batched_at": ARRIVED}
+    return {"id": receipt_id, "purchase_order_id": order_id} | booked
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples of some or all columns, with dates and times as text."""
     chosen = rows.select(*columns) if columns else rows
