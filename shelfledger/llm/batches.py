@@ -19,14 +19,22 @@ from shelfledger.sinks.folders import Folder
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 3 << 20
+_TRANSFER_BYTES = 1 << 20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 64
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let tasks import this library, whether or not the executors have it installed."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let tasks import this library even where it is not installed, and have Spark feed them small batches.
+
+    Python's memory lies outside the executor's heap, where Spark does not manage it. A batch size that the
+    session has set itself is left alone.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, str(_TRANSFER_BYTES))
     context = spark.sparkContext
     if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
         return
@@ -41,13 +49,14 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Apply ``step`` to each partition's batches. It yields columns in the order of ``schema``."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in step(batches):
             if len(columns) and len(columns[0]):
                 yield pa.record_batch(list(columns), schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -60,11 +69,19 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def slices(batches: Batches, column: str = "text", size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches, cut so that each holds at most ``size`` bytes of ``column`` besides its first row."""
+    """The rows in new batches, each of which ends with the row that brings ``column`` to ``size`` bytes."""
+    held, room = [], size
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy() + _BYTES_PER_ROW, dtype=np.int64)
-        for first, end in pairwise(run_bounds(filled // size)):
-            yield batch.slice(first, end - first)
+        while len(batch):
+            filled = np.cumsum(pc.binary_length(batch[column]).to_numpy() + _BYTES_PER_ROW, dtype=np.int64)
+            taken = min(np.searchsorted(filled, room) + 1, len(batch))
+            held.append(batch.slice(0, taken))
+            batch, room = batch.slice(taken), room - filled[taken - 1]
+            if room <= 0:
+                full, held, room = pa.concat_batches(held), [], size
+                yield full
+    if held:
+        yield pa.concat_batches(held)
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:

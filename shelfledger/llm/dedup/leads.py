@@ -21,7 +21,7 @@ from shelfledger.llm.words import grams_within, split_words
 # The windows of a lead start within one section of so many words, in either document.
 SECTION_WORDS = 128
 
-_TEXT_BYTES_PER_BUCKET = 8 << 20
+_TEXT_BYTES_PER_BUCKET = 3 << 20
 _WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
 
 

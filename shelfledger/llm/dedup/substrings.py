@@ -43,7 +43,7 @@ class _Stretch(NamedTuple):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 13, shard_words: int = 50_000, broadcast_words: int = 250_000
+    docs: DataFrame, min_words: int = 13, shard_words: int = 25_000, broadcast_words: int = 125_000
 ) -> DataFrame:
     """Each row's ``doc_id``, remaining ``text``, ``n_words``, ``n_removed`` and ``removed`` word spans.
 

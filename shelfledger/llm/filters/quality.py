@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.batches import Batches, Columns, as_objects, map_batches, ship_package, slices
+from shelfledger.llm.batches import Batches, Columns, as_objects, map_batches, prepare_tasks, slices
 from shelfledger.llm.corpus import identified, text_or_empty, texts_of
 from shelfledger.llm.filters.byte_network import CHUNK_BYTES, ByteNetwork, spread_chunks
 
@@ -51,7 +51,7 @@ def _examples(batches: Batches, per_text: int) -> Iterator[Columns]:
 
 
 def _score(docs: DataFrame, network: ByteNetwork) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     @F.arrow_udf("double")
     def quality_score(texts: pa.Array) -> pa.Array:
