@@ -117,6 +117,12 @@ def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each list that ``offsets`` cut out of ``values``."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def as_objects(values: pa.Array) -> list:
     """Plain values without nulls as Python objects, much faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()

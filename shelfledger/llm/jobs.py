@@ -23,7 +23,7 @@ from shelfledger.llm.privacy.candidates import BASE_PATTERNS
 from shelfledger.llm.privacy.detection import find_personal_data
 from shelfledger.llm.sharding import balanced_shards, group_links
 from shelfledger.llm.tokens.files import read_token_files, write_token_files
-from shelfledger.llm.tokens.pieces import decode_pieces, encode_pieces
+from shelfledger.llm.tokens.pieces import encode_pieces
 from shelfledger.scratch import materialize, output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -108,8 +108,7 @@ def piece_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
 
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ``ids``, after their number and the digests of ``piece_digests``."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

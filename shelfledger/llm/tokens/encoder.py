@@ -4,14 +4,15 @@ import json
 import re
 import string
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from shelfledger.llm.batches import as_objects, flat_bytes, offsets_of
-from shelfledger.llm.words import TokenCache, cut_words
+from shelfledger.llm.batches import as_bytes, as_objects, flat_bytes
+from shelfledger.llm.words import TokenCache, cut_words, packed_ids
 
 # The preparation that lower-casing BPE tokenizers with word ends share. Under it, no token reaches across
 # white space, or from a letter to a following punctuation mark.
@@ -25,10 +26,15 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Latin-1 letters in UTF-8: that preparation only lower-cases them, and keeps them in one piece.
-_PLAIN_WORD = re.compile(rb"[ \n]?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
-_WORDS_PER_CALL = 256
-_LETTER, _PUNCTUATION, _SPACE = 1, 2, 3
+# That preparation only lower-cases a run of Latin-1 letters, and keeps it in one piece.
+_PLAIN_WORD = r"^[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+# In UTF-8, an accented one is this byte and one more.
+_ACCENTED = 0xC3
+_ACCENTED_LETTERS = [chr(code) for code in range(0xC0, 0x100) if chr(code).isalpha()]
+# A byte-level vocabulary spells the bytes of those letters as Latin-1 characters, but for these three.
+_BYTE_SPELLINGS = {"\x9f": "Ł", "\xa0": "ł", "\xad": "Ń"}
+_WORDS_PER_TEXT, _TEXTS_PER_CALL = 256, 32
+_LETTER, _LETTER_ENDING, _PUNCTUATION, _SPACE = 1, 2, 3, 4
 
 
 class TextEncoder:
@@ -48,8 +54,8 @@ class TextEncoder:
         """The ids of all texts laid end to end, and their offsets."""
         if self._by_word:
             return self._by_word.encode(texts)
-        ids = _ids(self._tokenizer, as_objects(texts))
-        return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids)))
+        content, offsets = flat_bytes(packed_ids(_ids(self._tokenizer, as_objects(texts))))
+        return content.view(np.int32), offsets // 4
 
 
 def _treats_words_separately(settings: dict) -> bool:
@@ -62,17 +68,17 @@ def _treats_words_separately(settings: dict) -> bool:
     )
 
 
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
+    for at in range(0, len(texts), _TEXTS_PER_CALL):
+        for encoding in tokenizer.encode_batch_fast(texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False):
+            yield encoding.ids
 
 
 class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer, settings: dict) -> None:
         self._tokenizer = tokenizer
         self._unprepared = Tokenizer(tokenizer.model)
-        self._unprepared.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-        )
+        self._unprepared.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         suffix, vocabulary = settings["model"]["end_of_word_suffix"], settings["model"]["vocab"]
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
@@ -80,27 +86,35 @@ class _WordEncoder:
         in_special_tokens = set("".join(token["content"] for token in settings["added_tokens"]))
         classes = dict.fromkeys(string.ascii_letters, _LETTER) | dict.fromkeys(string.whitespace, _SPACE)
         classes |= dict.fromkeys(set(string.punctuation) - in_special_tokens, _PUNCTUATION)
+        classes |= {chr(letter.encode()[1]): _LETTER_ENDING for letter in _ACCENTED_LETTERS}
         self._byte_classes = bytes(classes.get(chr(byte), 0) for byte in range(256))
         self._cache = TokenCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, offsets = flat_bytes(texts)
         classes = np.frombuffer(content.tobytes().translate(self._byte_classes), np.uint8)
-        cuts = (classes[1:] == _SPACE) | (classes[1:] == _PUNCTUATION) & (classes[:-1] == _LETTER)
+        ends_letter = classes == _LETTER
+        ends_letter[1:] |= (classes[1:] == _LETTER_ENDING) & (content[:-1] == _ACCENTED)
+        cuts = (classes[1:] == _SPACE) | (classes[1:] == _PUNCTUATION) & ends_letter[:-1]
         return self._cache.ids_of(cut_words(content, offsets, cuts))
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        plain, others = [], []
-        for word in words:
-            (plain if _PLAIN_WORD.fullmatch(word) else others).append(word)
-        other_ids = _ids(self._tokenizer, [word.decode() for word in others])
-        yield from zip(others, (np.array(ids, np.int32).tobytes() for ids in other_ids))
-        yield from zip(plain, self._encode_plain(plain), strict=True)
-
-    def _encode_plain(self, words: list[bytes]) -> list[bytes]:
-        """Plain words skip the preparation, which is most of the library's work, and go many to a call."""
-        calls = [b" ".join(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)]
-        ids = _ids(self._unprepared, [call.decode().lower() for call in calls])
-        ids = np.fromiter(chain.from_iterable(ids), np.int32)
-        packed, ends = ids.tobytes(), ids.itemsize * (np.flatnonzero(self._ends_word[ids]) + 1)
-        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        words = words.cast(pa.large_string())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = self._encode_plain(as_objects(words.filter(is_plain)))
+        others = packed_ids(_ids(self._tokenizer, as_objects(words.filter(~is_plain))))
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    def _encode_plain(self, words: list[str]) -> pa.Array:
+        """Plain words are prepared here, many at a time, which saves most of the library's work."""
+        texts = [_prepared(words[at : at + _WORDS_PER_TEXT]) for at in range(0, len(words), _WORDS_PER_TEXT)]
+        ids = np.fromiter(chain.from_iterable(_ids(self._unprepared, texts)), np.int32)
+        return as_bytes(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+
+def _prepared(plain_words: list[str]) -> str:
+    text = " ".join(plain_words).lower().encode().decode("latin-1")
+    for byte, spelling in _BYTE_SPELLINGS.items():
+        text = text.replace(byte, spelling)
+    return text

@@ -5,6 +5,7 @@ in it a row for each block: the coded ids, and the id and length of each documen
 last, and has the number of ids before each part.
 """
 
+import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
@@ -16,7 +17,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.llm.batches import Batches, Columns, as_lists, map_batches, offsets_of, slices, small_table
+from shelfledger.llm.batches import Batches, Columns, as_bytes, as_lists, map_batches, offsets_of, slices, small_table
 from shelfledger.llm.corpus import parts_for, texts_of
 from shelfledger.llm.tokens.encoder import TextEncoder
 from shelfledger.llm.tokens.range_coder import decode_block, encode_block
@@ -32,7 +33,7 @@ def write_token_files(
     tokenizer_file: str | Path,
     end_id: int,
     part_bytes: int = 64 << 20,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = 4 << 20,
 ) -> None:
     """Encode every text, append ``end_id`` to it, and write the ids into a new ``folder``.
 
@@ -68,6 +69,8 @@ def _blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _encode_part(batches: Batches, tokenizer: Broadcast, end_id: int, block_bytes: int) -> Iterator[Columns]:
+    # A task has one core; the library would start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     part, written, encoder = TaskContext.get().partitionId(), 0, None
     for batch in slices(batches, size=block_bytes):
         encoder = encoder or TextEncoder(tokenizer.value)
@@ -81,10 +84,5 @@ def _decode_blocks(batches: Batches, packed: bool) -> Iterator[Columns]:
     for batch in batches:
         for start, doc_ids, lengths, coded in zip(*batch.columns):
             ids, offsets = decode_block(coded.as_py()), offsets_of(lengths.values.to_numpy())
-            documents = _as_bytes(ids.astype("<u4"), offsets) if packed else as_lists(ids, offsets)
+            documents = as_bytes(ids.astype("<u4"), offsets) if packed else as_lists(ids, offsets)
             yield doc_ids.values, start.as_py() + offsets[:-1], lengths.values, documents
-
-
-def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

@@ -7,7 +7,6 @@ projected back through that record. The ids equal those of the library's own ``e
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from shelfledger.llm.batches import Batches, Columns, as_lists, as_objects, map_batches, offsets_of, slices
 from shelfledger.llm.corpus import texts_of
 from shelfledger.llm.tokens.normalizer import SPACE_MARK, CharacterMap, Normalizer
-from shelfledger.llm.words import TokenCache, cut_words
+from shelfledger.llm.words import TokenCache, cut_words, packed_ids
 
 # Field numbers in a model file, which is a protocol buffer.
 _TRAINER_SPEC, _NORMALIZER_SPEC = 2, 3
@@ -65,21 +64,20 @@ class PieceEncoder:
         ends = lengths.cumsum() + np.repeat(np.arange(len(texts)), np.diff(offsets))
         return as_lists(ids, offsets), as_lists(origins[ends - lengths], offsets), as_lists(origins[ends], offsets)
 
-    def _segment(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        ids = self._segmenter.encode([word.decode() for word in words], num_threads=1)
-        packed = np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
-        bounds = (4 * offsets_of(list(map(len, ids)))).tolist()
-        return zip(words, (packed[start:end] for start, end in pairwise(bounds)))
+    def _segment(self, words: pa.Array) -> pa.Array:
+        return packed_ids(self._segmenter.encode(as_objects(words.cast(pa.large_string())), num_threads=1))
 
 
-def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str | Path, decode: bool = False) -> DataFrame:
     """Each row's ``doc_id`` and piece ``ids``, with their ``starts`` and ``ends`` in the text's UTF-8 bytes.
 
     No begin or end id is added, so an empty text has none. The dummy prefix has an empty span, and of the pieces
-    that share one source character, the last has it all. Repeated rows are encoded each time.
+    that share one source character, the last has it all. Repeated rows are encoded each time. With ``decode``,
+    the same task adds the ``text`` that ``decode_pieces`` would give.
     """
-    step = partial(_encode, model=_broadcast_model(docs, model_file))
-    return map_batches(texts_of(docs), step, "doc_id long, ids array<int>, starts array<int>, ends array<int>")
+    step = partial(_encode, model=_broadcast_model(docs, model_file), decode=decode)
+    schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
+    return map_batches(texts_of(docs), step, f"{schema}, text string" if decode else schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | Path) -> DataFrame:
@@ -94,18 +92,23 @@ def _broadcast_model(rows: DataFrame, model_file: str | Path) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
 
-def _encode(batches: Batches, model: Broadcast) -> Iterator[Columns]:
-    encoder = None
+def _encode(batches: Batches, model: Broadcast, decode: bool) -> Iterator[Columns]:
+    encoder, decoder = None, SentencePieceProcessor(model_proto=model.value)
     for batch in slices(batches, size=_SLICE_BYTES):
         encoder = encoder or PieceEncoder(model.value)
-        yield batch["doc_id"], *encoder.encode(batch["text"])
+        ids, starts, ends = encoder.encode(batch["text"])
+        columns = [batch["doc_id"], ids, starts, ends]
+        yield [*columns, _decoded(decoder, ids)] if decode else columns
 
 
 def _decode(batches: Batches, model: Broadcast) -> Iterator[Columns]:
     decoder = SentencePieceProcessor(model_proto=model.value)
     for batch in batches:
-        texts = [decoder.decode(ids.tolist()) if len(ids) else "" for ids in as_objects(batch["ids"])]
-        yield batch["doc_id"], batch["ids"], texts
+        yield batch["doc_id"], batch["ids"], _decoded(decoder, batch["ids"])
+
+
+def _decoded(decoder: SentencePieceProcessor, lists: pa.ListArray) -> list[str]:
+    return [decoder.decode(ids.tolist()) if len(ids) else "" for ids in as_objects(lists)]
 
 
 def _fields(message: bytes) -> list[tuple[int, int | bytes]]:

@@ -1,6 +1,7 @@
 """The words of a batch of texts as arrays, so that Python touches each distinct word only once."""
 
-from collections.abc import Callable, Iterable
+from array import array
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from shelfledger.llm.batches import as_objects, flat_bytes, members_of, offsets_of
+from shelfledger.llm.batches import as_bytes, as_objects, flat_bytes, members_of, offsets_of
 
 # 2^64 divided by the golden ratio, the usual multiplier for hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -48,8 +49,7 @@ def cut_words(content: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> Wor
     is_bound[1:-1] = cuts
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
-    coded = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+    coded = as_bytes(content, bounds).dictionary_encode()
     return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(bounds, offsets))
 
 
@@ -70,22 +70,36 @@ def grams_within(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[n
 
 
 class TokenCache:
-    """Tokenizes texts word by word, remembering the ids of about ``capacity`` words.
+    """Tokenizes texts word by word, remembering words and their ids in about ``max_bytes``.
 
-    ``tokenize`` takes new words and gives pairs of a word and the bytes of its 32-bit ids.
+    ``tokenize`` takes new words and gives the ``packed_ids`` of each.
     """
 
-    def __init__(self, tokenize: Callable[[list[bytes]], Iterable[tuple[bytes, bytes]]], capacity: int = 600_000):
+    def __init__(self, tokenize: Callable[[pa.Array], pa.Array], max_bytes: int = 24 << 20) -> None:
         self._tokenize = tokenize
-        self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._max_bytes = max_bytes
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def ids_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and their offsets."""
-        known = self._known
-        if len(known) > self._capacity:
-            known.clear()
-        entries = as_objects(words.vocabulary)
-        known.update(self._tokenize([entry for entry in entries if entry not in known]))
-        content, ends = flat_bytes(pa.array(list(map(known.get, entries)), pa.large_binary()).take(words.codes))
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            # The words that were met first are mostly the frequent ones.
+            self._words, self._ids = (known[: len(known) // 2] for known in (self._words, self._ids))
+        wanted = pc.index_in(self._words, words.vocabulary)
+        places = np.full(len(words.vocabulary), -1)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        new_words = words.vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(new_words)])
+        content, ends = flat_bytes(self._ids.take(places).take(words.codes))
         return content.view(np.int32), ends[words.offsets] // 4
+
+
+def packed_ids(lists: Iterable[Sequence[int]]) -> pa.Array:
+    """Each list of ids as the bytes of 32-bit numbers."""
+    ids, offsets = array("i"), [0]
+    for own in lists:
+        ids.extend(own)
+        offsets.append(len(ids))
+    return as_bytes(np.array(ids, np.int32), np.array(offsets))
