@@ -1,5 +1,6 @@
 """Choosing the article among a page's texts, by what their slots hold across the host."""
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -16,81 +17,98 @@ _FURNITURE_NAMES = frozenset(
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe
     """.split()
 )
-_LANDMARKS = frozenset(["article", "main"])
-_CONTAINERS = _LANDMARKS | frozenset("center div form section table tbody td tr".split())
+_CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+_PARAGRAPHS = HEADINGS | {"p"}
 
 # A text that so many of a host's pages share, and none varies, belongs to the template.
 _MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE = 4, 0.1
 _MAX_LINKED_SHARE = 0.6
-# The article lies within a container that holds this share of the prose around it.
-_DOMINANT_SHARE = 0.6
+# The article lies within a container that holds this share of the prose around it; less will do with a title.
+_DOMINANT_SHARE, _TITLED_SHARE = 0.6, 0.2
 
 
 class _Part(NamedTuple):
-    """A text or an element, with the prose that its slots hold on the host's mean page."""
+    """A text or an element, with the prose below its headings that its slots hold on the host's mean page."""
 
     tag: str
     prose: float
     parts: list["_Part"]
     content: str = ""
     has_title: bool = False
-    has_landmark: bool = False
-    has_main: bool = False
+    has_article: bool = False
+    is_surely_main: bool = False
+
+
+class _Verdict(NamedTuple):
+    """A text's share of the characters that its slot holds on a mean page, and whether those are mostly links."""
+
+    characters: float
+    is_linked: bool
 
 
 def article_text(page: Element, wrapper: Term | None) -> str:
     """The article's blocks in page order, joined by one space."""
-    slots = slots_of(expression_of(page), wrapper)
-    prose = [(text, slot) for text, slot in slots if slot.usage.linked <= _MAX_LINKED_SHARE * slot.usage.characters]
+    slots = list(slots_of(expression_of(page), wrapper))
     enough = max(_MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE * wrapper.pages if wrapper else 0)
-    varying = [(text, slot) for text, slot in prose if slot.usage.fingerprint is None or slot.pages < enough]
+    varying = [(text, slot) for text, slot in slots if slot.usage.fingerprint is None or slot.pages < enough]
     # Where all pages of a host carry one article, it looks like the template.
-    root = _weighed(page, _weights(varying)) or _weighed(page, _weights(prose))
+    root = _weighed(page, _verdicts(varying)) or _weighed(page, _verdicts(slots))
     return " ".join(_contents(_region(root))) if root else ""
 
 
-def _weights(slots: list[tuple[Text, Term]]) -> dict[int, float]:
-    """By place, each text's share of the characters that its slot holds on a mean page."""
-    on_page: dict[int, int] = {}
-    for _, slot in slots:
-        on_page[id(slot)] = on_page.get(id(slot), 0) + 1
-    return {text.place: slot.usage.characters / slot.pages / on_page[id(slot)] for text, slot in slots}
-
-
-def _weighed(node: Element | Text, weights: dict[int, float]) -> _Part | None:
-    """The node without furniture and unwanted texts, or None if nothing is left."""
-    if isinstance(node, Text):
-        return _Part("", weights[node.place], [], node.content) if node.place in weights else None
-    parts = [part for child in node.children if (part := _weighed(child, weights))]
-    tag = node.label.tag
-    # A class such as "has-sidebar", or a form, may enclose the whole page.
-    has_main = any(part.has_main for part in parts)
-    if not parts or _is_furniture(node.label) and not has_main:
-        return None
+def _verdicts(slots: list[tuple[Text, Term]]) -> dict[int, _Verdict]:
+    on_page = Counter(id(slot) for _, slot in slots)
+    return {
+        text.place: _Verdict(
+            slot.usage.characters / slot.pages / on_page[id(slot)],
+            slot.usage.linked > _MAX_LINKED_SHARE * slot.usage.characters,
+        )
+        for text, slot in slots
+    }
+
+
+def _weighed(element: Element, verdicts: dict[int, _Verdict], in_article: bool = False) -> _Part | None:
+    """The element without furniture, template texts and lists of links, or None if nothing is left."""
+    tag, parts = element.label.tag, []
+    links_are_content = tag == "h1" or in_article and tag in _PARAGRAPHS
+    for child in element.children:
+        if isinstance(child, Element):
+            parts.append(_weighed(child, verdicts, in_article or tag == "article"))
+        elif (verdict := verdicts.get(child.place)) and (links_are_content or not verdict.is_linked):
+            parts.append(_Part("", 0 if tag in HEADINGS else verdict.characters, [], child.content))
+    parts = list(filter(None, parts))
     has_title = tag == "h1" or any(part.has_title for part in parts)
-    has_landmark = tag in _LANDMARKS or any(part.has_landmark for part in parts)
-    has_main |= tag == "main" or tag == "article" and has_title
-    return _Part(tag, sum(part.prose for part in parts), parts, "", has_title, has_landmark, has_main)
+    # A form, or a class such as "has-sidebar", may enclose the whole page.
+    is_surely_main = tag == "main" or tag == "article" and has_title or any(part.is_surely_main for part in parts)
+    if _is_furniture(element.label) and not is_surely_main:
+        parts = [part for part in parts if in_article and (part.has_title or tag == "h1")]
+    has_article = tag == "article" or any(part.has_article for part in parts)
+    prose = sum(part.prose for part in parts)
+    return _Part(tag, prose, parts, "", has_title, has_article, is_surely_main) if parts else None
 
 
 @lru_cache(maxsize=4096)
 def _is_furniture(label: Label) -> bool:
-    return label.tag in _FURNITURE_TAGS or label.tag != "main" and not _FURNITURE_NAMES.isdisjoint(label.names)
+    return label.tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(label.names)
 
 
 def _region(part: _Part) -> _Part:
-    """Descend to a marked article, or else as long as one container dominates and leaves no paragraph behind."""
-    while part.tag != "article":
-        inner = max(part.parts, key=lambda inner: (inner.has_landmark, inner.prose))
-        rest = [other for other in part.parts if other is not inner]
-        splits_article = any(other.tag == "p" or other.tag in HEADINGS for other in rest) and not inner.has_title
-        dominates = inner.tag in _CONTAINERS and inner.prose >= _DOMINANT_SHARE * part.prose and not splits_article
-        if not (inner.has_landmark or dominates):
-            break
-        part = inner
+    """Descend for as long as one inner container holds the whole article."""
+    while part.tag != "article" and (holders := [inner for inner in part.parts if _holds_article(inner, part)]):
+        part = max(holders, key=lambda inner: (inner.is_surely_main, inner.has_title, inner.has_article, inner.prose))
     return part
 
 
+def _holds_article(inner: _Part, outer: _Part) -> bool:
+    if inner.is_surely_main:
+        return True
+    if inner.tag not in _CONTAINERS or inner.prose <= _TITLED_SHARE * outer.prose:
+        return False
+    if inner.has_title or inner.has_article:
+        return True
+    return inner.prose >= _DOMINANT_SHARE * outer.prose and not any(other.tag in _PARAGRAPHS for other in outer.parts)
+
+
 def _contents(part: _Part) -> Iterator[str]:
     if part.content:
         yield part.content

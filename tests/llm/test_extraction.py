@@ -64,10 +64,13 @@ def test_alignment_gives_every_text_one_slot(known, page, max_terms):
         ("<article><p>x<aside>s</aside><form>f</form><p>y<div id=userComments><p>c</div></article>", "x y"),
         ("<form><div class=has-sidebar><main><p>x</main><div>beside it</div></div></form>", "x"),
         ("<article><p>x<p hidden>h<table><tr><td>a<td>b</table><ul><li>c<li>d</ul></article>", "x a b c d"),
+        ("<header><h1>Site</h1></header><article class=tag-ads><header><h1>T</h1>by me</header><p><a>x</a>", "T x"),
+        ("<div><h1>T</h1><p>the story</div><div><div><p>one opinion</div><div><p>another</div></div>", "T the story"),
+        ("<div><h1>T</h1><p>the whole long story</div><section><article><p>teaser</article>", "T the whole long story"),
         ("<nav>only a menu</nav><script>never closed", ""),
         ("<div>" * 5000 + "deep &#" + "0" * 5000 + "65;", "deep A"),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_a_lone_page_is_judged_by_its_markup(html, text):
     assert article_text(parse(html), None) == text
