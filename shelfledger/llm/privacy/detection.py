@@ -65,7 +65,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, threshol
     """
     voted = voted_spans(docs)
     scored = voted.withColumn("probability", (model or SpanModel.fit(voted)).probability())
-    likely = scored.where(F.col("is_base") | F.col("kind").isin(*LEARNED_PATTERNS) & (F.col("probability") >= threshold))
+    is_added = F.col("kind").isin(*LEARNED_PATTERNS) & (F.col("probability") >= threshold)
+    likely = scored.where(F.col("is_base") | is_added)
     kept = likely.withColumn("covered", _overlaps_base()).where(F.col("is_base") | ~F.col("covered"))
 
     span = F.struct("kind", "start", "end", "is_base", "probability").alias("span")

@@ -41,7 +41,8 @@ def test_recall_is_reached_at_the_most_edits_allowed():
     ]
     index = ItemIndex([np.array(item, np.uint64) for item in items], tolerance)
     matches = index.search(np.array(sum(texts, []), np.uint64), offsets_of(list(map(len, texts))))
-    assert all(text == item and distance == distance_within(items[item], texts[text]) for text, item, distance in matches)
+    for text, item, distance in matches:
+        assert (item, distance) == (text, distance_within(items[item], texts[text]))
     assert len(matches) >= 0.98 * len(items)
 
 

@@ -14,7 +14,8 @@ from shelfledger.llm.extraction.wrappers import expression_of, forget_rarest, ge
 from tests.llm.support import by_id, prose
 
 _PAGES = "page_id long, url string, html string"
-_SOUP = st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h2> </h2> <a> </a> <article> x y < &".split())).map("".join)
+_PIECES = "<p> </p> <div> </div> <li> <h2> </h2> <a> </a> <article> x y < &".split()
+_SOUP = st.lists(st.sampled_from(_PIECES)).map("".join)
 
 
 def wrapper_for(*pages):
@@ -83,8 +84,8 @@ def test_a_host_of_copies_keeps_its_article():
 
 def test_the_hosts_wrapper_finds_unmarked_articles(spark):
     pages = [(f"https://Site.example:80/{seed}", *unmarked_page(seed)) for seed in range(40)]
-    long = "<p>word" * 20_000
-    pages += [(None, "<p>no host", "no host"), ("http://site.example/", None, ""), ("//b", long, ("word " * 20_000)[:-1])]
+    pages += [(None, "<p>no host", "no host"), ("http://site.example/", None, "")]
+    pages += [("//b", "<p>word" * 20_000, " ".join(["word"] * 20_000))]
     rows = [(number, url, html) for number, (url, html, _) in enumerate(pages)]
     table = spark.createDataFrame(rows, _PAGES).withColumns({"host": F.lit(1), "wrapper": F.lit(2), "text": F.lit(3)})
     assert by_id(extract_main_text(table)) == [(number, url, text) for number, (url, _, text) in enumerate(pages)]

@@ -32,7 +32,8 @@ def test_classes_and_links_equal_brute_force(spark, similarity):
     drifting = [chain[at : at + 100] for at in range(0, 300, 8)]
     at_threshold = [prose(104, 3), prose(84, 3), prose(104, 4), prose(83, 4)]
     long = [prose(60_000, 5), prose(59_000, 5)]
-    texts = [*map(" ".join, crowd + drifting + at_threshold + long), "\n".join(base).upper(), *ODD_TEXTS, "one", "one one"]
+    texts = [*map(" ".join, crowd + drifting + at_threshold + long), "\n".join(base).upper()]
+    texts += [*ODD_TEXTS, "one", "one one"]
     chance.shuffle(texts)
     assert by_id(jaccard_join(corpus(spark, texts), similarity)) == brute_force(texts)
 

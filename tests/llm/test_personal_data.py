@@ -29,8 +29,8 @@ PLAIN_RULES = {
 
 
 def base_spans(text):
-    rules = PLAIN_RULES.items()
-    return [(kind, *one.span()) for kind, (pattern, valid) in rules for one in re.finditer(pattern, text) if valid(one[0])]
+    found = ((kind, match) for kind, (pattern, _) in PLAIN_RULES.items() for match in re.finditer(pattern, text))
+    return [(kind, *match.span()) for kind, match in found if PLAIN_RULES[kind][1](match[0])]
 
 
 def test_base_spans_equal_the_plain_patterns(spark):
@@ -57,8 +57,8 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes(spark):
         "the General Public License. Blue Whales swim. Ha Ha Ha": [],
     }
     rows = by_id(find_personal_data(corpus(spark, list(expected))))
-    found = {text: [(span.kind, text[span.start : span.end]) for span in row.spans] for text, row in zip(expected, rows)}
-    assert found == expected
+    for (text, spans), row in zip(expected.items(), rows, strict=True):
+        assert [(span.kind, text[span.start : span.end]) for span in row.spans] == spans
 
 
 def test_long_runs_and_repeated_rows_are_handled(spark):

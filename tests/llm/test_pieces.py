@@ -61,4 +61,5 @@ def test_a_corpus_is_encoded_and_decoded_like_the_library_does(spark):
 def test_empty_tables_and_null_ids_decode_to_nothing(spark):
     model = tokenizer_file(PIECE_MODEL)
     assert decode_pieces(encode_pieces(corpus(spark, []), model), model).collect() == []
-    assert decode_pieces(small_table(spark, [(1, None)], "doc_id long, ids array<int>"), model).collect() == [(1, [], "")]
+    without_ids = small_table(spark, [(1, None)], "doc_id long, ids array<int>")
+    assert decode_pieces(without_ids, model).collect() == [(1, [], "")]

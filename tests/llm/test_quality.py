@@ -45,7 +45,8 @@ def test_the_gradient_equals_finite_differences():
 
 
 def test_the_whole_text_decides(spark, network):
-    texts = [clean(200, 100), junk(200, 101), clean(2000, 102) + junk(100_000, 103), junk(2000, 104) + clean(100_000, 105)]
+    texts = [clean(200, 100), junk(200, 101)]
+    texts += [clean(2000, 102) + junk(100_000, 103), junk(2000, 104) + clean(100_000, 105)]
     docs = corpus(spark, [*texts, texts[0], texts[0]], [0, 1, 2, 3, 0, None])
     assert_keeps(drop_low_quality(docs, network), docs, [0, 0, 3])
 

@@ -62,7 +62,7 @@ def test_the_encoder_equals_the_library(name):
 
 
 def test_files_hold_every_document_in_order(spark, tmp_path):
-    texts = [*ODD_TEXTS, " ".join(prose(50_000, 0)), *(" ".join(prose(300, seed)) for seed in range(60)), "same", "same"]
+    texts = [*ODD_TEXTS, " ".join(prose(50_000, 0)), *(" ".join(prose(300, seed)) for seed in range(60)), "so", "so"]
     doc_ids = [*range(len(texts) - 2), 1000, 1000]
     docs, tokenizer = corpus(spark, [*texts, "no id"], [*doc_ids, None]), tokenizer_file(WORD_TOKENIZER)
     write_token_files(docs, str(tmp_path), tokenizer, 1, part_bytes=100_000, block_bytes=10_000)
