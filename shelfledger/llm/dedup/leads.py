@@ -44,26 +44,33 @@ def find_leads(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _deal_windows(batches: Batches, width: int, buckets: int) -> Iterator[Columns]:
-    """Send each distinct window of a slice to its hash's bucket just once, so that no passage is a hot key.
+    """Send a window to its hash's bucket only for the slice's first document with it, so no passage is a hot key.
 
-    The slice's further occurrences go, with the first, to a bucket that the slice picks at random.
+    Its occurrences in the slice's other documents go, with the first, to a bucket that the slice picks at random.
     """
     for batch in slices(batches):
         windows = _windows(batch.sort_by("doc_id"), width)
         first = _first_occurrences(windows["hash"])
-        distinct = windows.compress(first == np.arange(len(first)))
+        is_first, repeated = first == np.arange(len(first)), windows["doc_id"][first] < windows["doc_id"]
+        distinct = np.concatenate([windows.compress(is_first), _outermost(windows.compress(~is_first & ~repeated))])
         homes = ((distinct["hash"] >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
         order = np.argsort(homes, kind="stable")
         homes, distinct = homes[order], distinct.take(order)
         bounds = run_bounds(homes)
         yield homes[bounds[:-1]].astype(np.int64), [_pack(distinct[start:end]) for start, end in pairwise(bounds)]
 
-        repeated = windows["doc_id"][first] < windows["doc_id"]
         repeated[first[repeated]] = True
         if repeated.any():
             yield [int(windows["hash"].sum() >> 32) % buckets], [_pack(windows.compress(repeated))]
 
 
+def _outermost(windows: np.ndarray) -> np.ndarray:
+    """Of the equal windows within one section, the first and the last. Their lead spans the others."""
+    keys = windows["hash"] + (windows["start"] // SECTION_WORDS).astype(np.uint64)
+    places = np.arange(len(keys))
+    return windows.compress((_first_occurrences(keys) == places) | (_first_occurrences(keys[::-1]) == places)[::-1])
+
+
 def _windows(batch: pa.RecordBatch, width: int) -> np.ndarray:
     words = split_words(batch["text"])
     hashes, texts, starts = grams_within(words.hashes(), words.offsets, width)
