@@ -65,10 +65,12 @@ def replay(days: DataFrame, today: date, policy: StockingPolicy) -> DataFrame:
         }
         return F.struct(stock.alias("stock"), *((state[name] + changes[name]).alias(name) for name in _COUNTERS))
 
-    start = F.struct(F.col("opening_stock").alias("stock"), *(F.lit(0).cast("bigint").alias(name) for name in _COUNTERS))
+    zeros = (F.lit(0).cast("bigint").alias(name) for name in _COUNTERS)
+    start = F.struct(F.col("opening_stock").alias("stock"), *zeros)
     mean_stock = ratio(F.col("end.stock_days") - F.col("opening_stock"), F.size("steps") - 1)
     return with_parsed(shelves, "end", F.aggregate("steps", start, after)).select(
-        *(*SHELF, "start_date", "opening_stock", "demand_units", "end.lost_units", "end.ordered_units", "end.short_days"),
+        *(*SHELF, "start_date", "opening_stock", "demand_units"),
+        *("end.lost_units", "end.ordered_units", "end.short_days"),
         mean_stock.alias("mean_stock"),
         F.col("end.stock").alias("closing_stock"),
     )

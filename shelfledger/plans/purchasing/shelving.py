@@ -37,7 +37,7 @@ def with_nearest_receipt(rises: DataFrame, bookings: DataFrame) -> DataFrame:
     week = Window.partitionBy(*SHELF, "week")
     sides = F.array(last_offer.over(week.orderBy(at)), last_offer.over(week.orderBy(at.desc())))
     in_reach = F.filter("sides", lambda offer: offer["event_at"].between(earliest, latest))
-    ranked = F.transform(in_reach, lambda offer: F.struct(F.abs(offer["event_at"] - at), offer["receipt_id"].alias("id")))
+    ranked = F.transform(in_reach, lambda one: F.struct(F.abs(one["event_at"] - at), one["receipt_id"].alias("id")))
     nearest = F.array_min(ranked)["id"].alias("receipt_id")
     return events.withColumn("sides", sides).where(is_rise).select(*rises.columns, nearest)
 

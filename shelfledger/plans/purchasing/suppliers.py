@@ -20,7 +20,9 @@ _PERCENTILES = {"median_lead_days": 50, "p90_lead_days": 90}
 
 def order_outcomes(orders: DataFrame, deliveries: DataFrame, today: date) -> DataFrame:
     """Each order's days until its first delivery and, if it was due before ``today``, its units due and filled."""
-    delivered = deliveries.groupBy("order_id").agg(F.min("received_at").alias("first_at"), F.sum("units").alias("units"))
+    delivered = deliveries.groupBy("order_id").agg(
+        F.min("received_at").alias("first_at"), F.sum("units").alias("units")
+    )
     seconds = (F.col("first_at") - F.col("ordered_at")).cast("decimal(18,6)").cast("double")
     was_due = F.col("due_date") < today
     return orders.join(delivered, "order_id", "left").select(

@@ -1,6 +1,6 @@
 """Access to the source tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -63,12 +63,12 @@ class Sources:
         # A file stream refuses a path to a single file, but takes a pattern that matches it.
         return self._open(self.spark.readStream.options(**options), name, f"{self.folder}/{{{name}.parquet}}")
 
-    def check(self, names: Sequence[str]) -> None:
+    def check(self, names: Iterable[str]) -> None:
         """Raise ``SchemaMismatch``, naming every declared column that the files lack or mistype.
 
         Reading with a declared schema would turn a missing column into nulls without complaint.
         """
-        problems = []
+        names, problems = list(dict.fromkeys(names)), []
         tables = run_together(self.spark, *(partial(self._as_stored, name) for name in names))
         for name, table in zip(names, tables, strict=True):
             stored = dict(table.dtypes)

@@ -47,7 +47,7 @@ def test_of_tied_givers_the_lower_id_gives_first_and_none_gives_to_another_area(
 
 
 def test_a_replayed_order_arrives_after_wednesdays_sales_even_without_a_row(spark):
-    rows = [(_ago(8), 9, 5, None), (_ago(7), 3, 5, 10), (_ago(6), 9, 2, None), (_ago(5), 9, 4, None), (_ago(2), 9, 1, None)]
+    rows = [(_ago(7), 3, 5, 10), *((_ago(ago), 9, units, None) for ago, units in {8: 5, 6: 2, 5: 4, 2: 1}.items())]
     days = spark.createDataFrame(rows, "date date, inventory_quantity long, sales_quantity long, target long")
     replayed = replay(days.withColumns({"location_id": F.lit(1), "variant_id": F.lit(TEA)}), _TODAY, DEFAULT_POLICY)
     assert values(replayed) == [(1, TEA, "2020-12-13", 3, 7, 3, 7, 1, (1 + 0 + 7 + 7 + 6 + 6 + 6) / 7, 6)]
