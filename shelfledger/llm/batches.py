@@ -1,6 +1,7 @@
 """Running array code inside Spark tasks, on Arrow batches of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -24,6 +25,7 @@ _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 64
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
+_SHIPPING = threading.Lock()
 
 
 def prepare_tasks(spark: SparkSession) -> None:
@@ -34,16 +36,19 @@ def prepare_tasks(spark: SparkSession) -> None:
     """
     if spark.conf.get(_TRANSFER_SETTING, None) is None:
         spark.conf.set(_TRANSFER_SETTING, str(_TRANSFER_BYTES))
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
     folder = Folder(spark, shared_folder(spark))
     folder.write_bytes(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+    spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
 
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:

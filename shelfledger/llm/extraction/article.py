@@ -39,7 +39,7 @@ class _Part(NamedTuple):
     is_surely_main: bool = False
 
 
-class _Verdict(NamedTuple):
+class _Share(NamedTuple):
     """A text's share of the characters that its slot holds on a mean page, and whether those are mostly links."""
 
     characters: float
@@ -52,14 +52,14 @@ def article_text(page: Element, wrapper: Term | None) -> str:
     enough = max(_MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE * wrapper.pages if wrapper else 0)
     varying = [(text, slot) for text, slot in slots if slot.usage.fingerprint is None or slot.pages < enough]
     # Where all pages of a host carry one article, it looks like the template.
-    root = _weighed(page, _verdicts(varying)) or _weighed(page, _verdicts(slots))
+    root = _weighed(page, _shares(varying)) or _weighed(page, _shares(slots))
     return " ".join(_contents(_region(root))) if root else ""
 
 
-def _verdicts(slots: list[tuple[Text, Term]]) -> dict[int, _Verdict]:
+def _shares(slots: list[tuple[Text, Term]]) -> dict[int, _Share]:
     on_page = Counter(id(slot) for _, slot in slots)
     return {
-        text.place: _Verdict(
+        text.place: _Share(
             slot.usage.characters / slot.pages / on_page[id(slot)],
             slot.usage.linked > _MAX_LINKED_SHARE * slot.usage.characters,
         )
@@ -67,15 +67,15 @@ def _verdicts(slots: list[tuple[Text, Term]]) -> dict[int, _Verdict]:
     }
 
 
-def _weighed(element: Element, verdicts: dict[int, _Verdict], in_article: bool = False) -> _Part | None:
+def _weighed(element: Element, shares: dict[int, _Share], in_article: bool = False) -> _Part | None:
     """The element without furniture, template texts and lists of links, or None if nothing is left."""
     tag, parts = element.label.tag, []
     links_are_content = tag == "h1" or in_article and tag in _PARAGRAPHS
     for child in element.children:
         if isinstance(child, Element):
-            parts.append(_weighed(child, verdicts, in_article or tag == "article"))
-        elif (verdict := verdicts.get(child.place)) and (links_are_content or not verdict.is_linked):
-            parts.append(_Part("", 0 if tag in HEADINGS else verdict.characters, [], child.content))
+            parts.append(_weighed(child, shares, in_article or tag == "article"))
+        elif (share := shares.get(child.place)) and (links_are_content or not share.is_linked):
+            parts.append(_Part("", 0 if tag in HEADINGS else share.characters, [], child.content))
     parts = list(filter(None, parts))
     has_title = tag == "h1" or any(part.has_title for part in parts)
     # A form, or a class such as "has-sidebar", may enclose the whole page.
