@@ -36,7 +36,8 @@ def find_leaks(
     """A ``doc_id``, ``item_id`` and least ``distance`` in word edits for each row and each item that it quotes.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Items without words match nothing, and those too
-    short for one edit only where they stand unchanged. An item without an id is found under a null id.
+    short for one edit only where they stand unchanged. An item of any length is compared whole, so quoting a part
+    of it is no leak. An item without an id is found under a null id.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     found = [no_rows(spark, StructType.fromDDL(_LEAKS))]

@@ -4,11 +4,15 @@ The embedding of Chakraborty, Goldenberg and Koucký (CGK, 2016) reads a sequenc
 down the current word, and moves on if a coin that depends on the word and the step says so. After an edit, two
 walks drift apart and soon meet again, so a small edit distance becomes a small Hamming distance. Sampling a few
 steps of the walk is then a locality-sensitive hash, and it is repeated until the wanted recall is reached.
+
+The repetitions grow quickly with the number of edits, so a very long item is hashed in sections. A passage within
+a share of edits of the whole item is within that share of one of its sections, and is verified against all of it.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +23,8 @@ from shelfledger.llm.words import MULTIPLIER, gram_hashes
 
 _SAMPLED_STEPS = 4
 _WIDTH_GROWTH = 1.25
+_SECTION_WORDS = 128
+_STRIP_WORDS = 4096
 _TRIALS = 500
 _MAX_WALKS = 2000
 _WINDOWS_AT_ONCE = 8192
@@ -77,7 +83,7 @@ class _Walk(NamedTuple):
 
 
 class _Tables:
-    """The hash tables of the items that are searched for with windows of one width."""
+    """The hash tables of the items, or sections of items, that are searched for with windows of one width."""
 
     def __init__(self, width: int, items: dict[int, np.ndarray], tolerance: Tolerance) -> None:
         self.width = width
@@ -105,10 +111,11 @@ class ItemIndex:
     def __init__(self, items: Sequence[np.ndarray], tolerance: Tolerance) -> None:
         self._items, self._tolerance = items, tolerance
         self._lengths = np.array([len(words) for words in items], np.int64)
+        self._owners, self._section_starts, ends = _sections(self._lengths)
         by_width = defaultdict(dict)
-        for number, words in enumerate(items):
-            by_width[_window_width(len(words))][number] = words
-        self._widths = [_Tables(width, own, tolerance) for width, own in by_width.items() if width]
+        for number, (item, start, end) in enumerate(zip(self._owners, self._section_starts, ends)):
+            by_width[_window_width(end - start)][number] = items[item][start:end]
+        self._widths = [_Tables(width, own, tolerance) for width, own in by_width.items()]
         bits = (_TABLE_SLOTS_PER_PAIR * int(self._lengths.sum()) + 1).bit_length()
         self._pair_shift, self._has_pair = 64 - bits, np.zeros(1 << bits, bool)
         for words in items:
@@ -123,12 +130,15 @@ class ItemIndex:
         known_pairs = offsets_of(self._has_pair.take((gram_hashes(spaced, 2) >> self._pair_shift).view(np.int64)))
         best: dict[tuple[int, int], int] = {}
         for tables in self._widths:
-            for starts, items in self._candidates(tables, spaced, known_pairs):
+            for starts, sections in self._candidates(tables, spaced, known_pairs):
                 texts = np.maximum(np.searchsorted(origins, starts + tables.width // 2, "right") - 1, 0)
-                for text, item, first, last in self._regions(texts, items, starts - origins[texts]):
+                item_starts = starts - origins[texts] - self._section_starts[sections]
+                for text, item, first, last in self._regions(texts, self._owners[sections], item_starts):
                     wanted, own = self._items[item], words[offsets[text] : offsets[text + 1]]
                     edits = self._tolerance.edits(len(wanted))
                     region = own[max(first - len(wanted), 0) : last + 2 * len(wanted) + edits]
+                    if len(region) < len(wanted) - edits or best.get((text, item)) == 0:
+                        continue
                     distance = distance_within(wanted.tolist(), region.tolist())
                     if distance <= best.get((text, item), edits):
                         best[text, item] = distance
@@ -136,7 +146,7 @@ class ItemIndex:
 
     @staticmethod
     def _candidates(tables: _Tables, words: np.ndarray, known_pairs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The starts of windows, and the items that they collide with.
+        """The starts of windows, and the sections that they collide with.
 
         An edit spoils at most two pairs of adjacent words, so a window with more pairs than that which no item
         has need not be embedded. Equal windows are embedded once.
@@ -163,23 +173,39 @@ class ItemIndex:
         return zip(texts[first].tolist(), items[first].tolist(), starts[first].tolist(), starts[last].tolist())
 
 
-def distance_within(item: Sequence, text: Sequence) -> int:
-    """The least edit distance between a non-empty ``item`` and any part of ``text``, by Myers' bit vectors (1999)."""
+def distance_within(item: Sequence, text: Sequence, strip_words: int = _STRIP_WORDS) -> int:
+    """The least edit distance between ``item`` and any part of ``text``, by Myers' bit vectors (1999).
+
+    The item is taken in strips of ``strip_words``, which bound the memory and do not change the result.
+    """
+    changes = [0] * len(text)
+    for start in range(0, len(item), strip_words):
+        changes = list(_changes_below(item[start : start + strip_words], text, changes))
+    return min(accumulate(changes, initial=len(item)))
+
+
+def _changes_below(strip: Sequence, text: Sequence, changes_above: list[int]) -> Iterator[int]:
+    """By how much each word of the text changes the distance, after one more strip of the item."""
     places = defaultdict(int)
-    for place, word in enumerate(item):
+    for place, word in enumerate(strip):
         places[word] |= 1 << place
-    top = 1 << (len(item) - 1)
+    top = 1 << (len(strip) - 1)
     everything = 2 * top - 1
     rises, falls = everything, 0
-    best = distance = len(item)
-    for word in text:
-        equal = places.get(word, 0)
+    for word, above in zip(text, changes_above):
+        equal = places.get(word, 0) | (above < 0)
         level = ((equal & rises) + rises ^ rises) | equal | falls
         gains, losses = falls | ~(level | rises), level & rises
-        distance += bool(gains & top) - bool(losses & top)
-        best = min(best, distance)
-        rises, falls = (losses << 1 | ~(level | gains << 1)) & everything, gains << 1 & level & everything
-    return best
+        yield bool(gains & top) - bool(losses & top)
+        gains, losses = gains << 1 | (above > 0), losses << 1 | (above < 0)
+        rises, falls = (losses | ~(level | gains)) & everything, gains & level & everything
+
+
+def _sections(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, start and end of each section. An item has as few as it can, of near equal length."""
+    counts = -(-lengths // _SECTION_WORDS)
+    items, places = members_of(counts)
+    return items, lengths[items] * places // counts[items], lengths[items] * (places + 1) // counts[items]
 
 
 def _window_width(length: int) -> int:

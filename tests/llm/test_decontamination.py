@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -22,14 +23,14 @@ def edited(words, edits, chance):
     return words
 
 
-@given(st.text("abc", min_size=1, max_size=80), st.text("abc", max_size=100))
-def test_the_distance_equals_dynamic_programming(item, text):
+@given(st.text("abc", min_size=1, max_size=80), st.text("abc", max_size=100), st.integers(1, 9))
+def test_the_distance_equals_dynamic_programming(item, text, strip_words):
     row = [0] * (len(text) + 1)
     for done, wanted in enumerate(item, 1):
         above, row = row, [done]
         for at, found in enumerate(text):
             row.append(min(above[at] + (wanted != found), above[at + 1] + 1, row[at] + 1))
-    assert distance_within(item, text) == min(row)
+    assert distance_within(item, text) == distance_within(item, text, strip_words) == min(row)
 
 
 def test_recall_is_reached_at_the_most_edits_allowed():
@@ -46,6 +47,17 @@ def test_recall_is_reached_at_the_most_edits_allowed():
     assert len(matches) >= 0.98 * len(items)
 
 
+@pytest.mark.parametrize("length", [128, 129, 1000, 5000])
+def test_a_long_item_is_found_up_to_its_last_allowed_edit(length):
+    chance, allowed = random.Random(length), Tolerance().edits(length)
+    item = [chance.getrandbits(64) for _ in range(length)]
+    scattered = edited(item, allowed, chance)
+    texts = [[7] * 3 * length + item + [9] * 50, item[allowed:], item[:-allowed], scattered, item[allowed + 1 :]]
+    index = ItemIndex([np.array(words, np.uint64) for words in ([], [1, 2, 3], item)], Tolerance())
+    matches = index.search(np.array(sum(texts, []), np.uint64), offsets_of(list(map(len, texts))))
+    assert sorted(matches) == [(0, 2, 0), (1, 2, allowed), (2, 2, allowed), (3, 2, distance_within(item, scattered))]
+
+
 def test_quotations_are_found_in_every_block(spark):
     item, other = prose(40, 1), prose(20, 2)
     texts = [
