@@ -3,10 +3,11 @@
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import takewhile
 from typing import NamedTuple
 
 from shelfledger.llm.extraction.markup import HEADINGS, Element, Label, Text
-from shelfledger.llm.extraction.wrappers import Term, expression_of, slots_of
+from shelfledger.llm.extraction.wrappers import ENOUGH_STORIES, SLOT, Term, expression_of, slots_of
 
 # Tags, and words in classes, ids and roles, by which pages mark what is not the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -19,9 +20,17 @@ _FURNITURE_NAMES = frozenset(
 )
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 _PARAGRAPHS = HEADINGS | {"p"}
+_HEADLINES = frozenset({"h1", "h2"})
+# The elements that a reader's reply can be, and those in which it holds its signature and its message.
+_REPLY_TAGS = frozenset("article div li".split())
+_REPLY_FIELDS = frozenset("address article blockquote div footer header p".split()) | {SLOT.tag}
 
 # A text that so many of a host's pages share, and none varies, belongs to the template.
-_MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE = 4, 0.1
+_MIN_TEMPLATE_SHARE = 0.1
+# A high heading that so many of a host's pages have, in words of their own, is their headline.
+_MIN_HEADLINE_SHARE = 0.9
+# A repeated element that always has a field this short, and a longer one, is a signed reply. Its prose weighs less.
+_MAX_SIGNATURE_CHARACTERS, _REPLY_WEIGHT = 40, 0.1
 _MAX_LINKED_SHARE = 0.6
 # The article lies within a container that holds this share of the prose around it; less will do with a title.
 _DOMINANT_SHARE, _TITLED_SHARE = 0.6, 0.2
@@ -37,36 +46,63 @@ class _Part(NamedTuple):
     has_title: bool = False
     has_article: bool = False
     is_surely_main: bool = False
+    has_headline: bool = False
+    is_reply: bool = False
 
 
 class _Share(NamedTuple):
-    """A text's share of the characters that its slot holds on a mean page, and whether those are mostly links."""
+    """A text's share of the characters that its slot holds on a mean page, and what else the host tells of the slot."""
 
     characters: float
     is_linked: bool
+    is_reply: bool
+    varies_on_every_page: bool
 
 
 def article_text(page: Element, wrapper: Term | None) -> str:
     """The article's blocks in page order, joined by one space."""
-    slots = list(slots_of(expression_of(page), wrapper))
-    enough = max(_MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE * wrapper.pages if wrapper else 0)
-    varying = [(text, slot) for text, slot in slots if slot.usage.fingerprint is None or slot.pages < enough]
+    own = expression_of(page)
+    slots, host = list(slots_of(own, wrapper)), wrapper or own
+    varying = [(text, slot) for text, slot in slots if not _is_template(slot, host)]
     # Where all pages of a host carry one article, it looks like the template.
-    root = _weighed(page, _shares(varying)) or _weighed(page, _shares(slots))
-    return " ".join(_contents(_region(root))) if root else ""
+    root = _weighed(page, _shares(varying, host)) or _weighed(page, _shares(slots, host))
+    return " ".join(text.content for text in _before_replies(list(_texts(_region(root))))) if root else ""
 
 
-def _shares(slots: list[tuple[Text, Term]]) -> dict[int, _Share]:
+def _is_template(slot: Term, host: Term) -> bool:
+    return len(slot.usage.stories) >= ENOUGH_STORIES and slot.pages >= _MIN_TEMPLATE_SHARE * host.pages
+
+
+def _shares(slots: list[tuple[Text, Term]], host: Term) -> dict[int, _Share]:
     on_page = Counter(id(slot) for _, slot in slots)
+    in_replies = {id(term) for reply in filter(_is_reply, host.walk()) for term in reply.walk()}
     return {
         text.place: _Share(
             slot.usage.characters / slot.pages / on_page[id(slot)],
             slot.usage.linked > _MAX_LINKED_SHARE * slot.usage.characters,
+            id(slot) in in_replies,
+            slot.usage.fingerprint is None and slot.pages >= _MIN_HEADLINE_SHARE * host.pages,
         )
         for text, slot in slots
     }
 
 
+def _is_reply(term: Term) -> bool:
+    if not term.repeated or term.label.tag not in _REPLY_TAGS:
+        return False
+    is_short = {length <= _MAX_SIGNATURE_CHARACTERS for length in _field_lengths(term)}
+    return is_short == {True, False} and not any(inner.label.tag in HEADINGS for inner in term.walk())
+
+
+def _field_lengths(term: Term) -> Iterator[float]:
+    """The mean length of each text that every occurrence of the term has."""
+    if term.usage:
+        yield term.usage.characters / term.usage.count
+    for inner in term.terms:
+        if inner.label.tag in _REPLY_FIELDS and not inner.optional:
+            yield from _field_lengths(inner)
+
+
 def _weighed(element: Element, shares: dict[int, _Share], in_article: bool = False) -> _Part | None:
     """The element without furniture, template texts and lists of links, or None if nothing is left."""
     tag, parts = element.label.tag, []
@@ -75,16 +111,29 @@ def _weighed(element: Element, shares: dict[int, _Share], in_article: bool = Fal
         if isinstance(child, Element):
             parts.append(_weighed(child, shares, in_article or tag == "article"))
         elif (share := shares.get(child.place)) and (links_are_content or not share.is_linked):
-            parts.append(_Part("", 0 if tag in HEADINGS else share.characters, [], child.content))
+            parts.append(_weighed_text(child, share, tag, in_article))
     parts = list(filter(None, parts))
     has_title = tag == "h1" or any(part.has_title for part in parts)
     # A form, or a class such as "has-sidebar", may enclose the whole page.
     is_surely_main = tag == "main" or tag == "article" and has_title or any(part.is_surely_main for part in parts)
     if _is_furniture(element.label) and not is_surely_main:
         parts = [part for part in parts if in_article and (part.has_title or tag == "h1")]
+    if not parts:
+        return None
     has_article = tag == "article" or any(part.has_article for part in parts)
+    has_headline = any(part.has_headline for part in parts)
     prose = sum(part.prose for part in parts)
-    return _Part(tag, prose, parts, "", has_title, has_article, is_surely_main) if parts else None
+    is_reply = {part.is_reply for part in parts if part.prose} == {True}
+    return _Part(tag, prose, parts, "", has_title, has_article, is_surely_main, has_headline, is_reply)
+
+
+def _weighed_text(text: Text, share: _Share, tag: str, in_article: bool) -> _Part:
+    if tag in HEADINGS:
+        return _Part("", 0, [], text.content, has_headline=tag in _HEADLINES and share.varies_on_every_page)
+    # Within a marked article, signed records are its own, like the turns of an interview.
+    if share.is_reply and not in_article:
+        return _Part("", _REPLY_WEIGHT * share.characters, [], text.content, is_reply=True)
+    return _Part("", share.characters, [], text.content)
 
 
 @lru_cache(maxsize=4096)
@@ -92,11 +141,30 @@ def _is_furniture(label: Label) -> bool:
     return label.tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(label.names)
 
 
-def _region(part: _Part) -> _Part:
-    """Descend for as long as one inner container holds the whole article."""
+def _region(part: _Part) -> list[_Part]:
+    """Descend for as long as one inner container holds the whole article, but for a headline set apart above it."""
+    headlines = []
     while part.tag != "article" and (holders := [inner for inner in part.parts if _holds_article(inner, part)]):
-        part = max(holders, key=lambda inner: (inner.is_surely_main, inner.has_title, inner.has_article, inner.prose))
-    return part
+        holder = max(holders, key=lambda inner: (*_marks(inner), inner.has_headline, inner.prose))
+        if not any(_marks(holder)):
+            above = takewhile(lambda other: other is not holder, part.parts)
+            headlines += [other for other in above if other.has_headline and not other.prose]
+        part = holder
+    return _loose_article(part) if part.tag == "html" else [*headlines, part]
+
+
+def _loose_article(page: _Part) -> list[_Part]:
+    """An article without a container runs from the title to the boxes that end the page, if most prose lies there."""
+    tags = [part.tag for part in page.parts]
+    if "h1" not in tags:
+        return page.parts
+    loose = page.parts[tags.index("h1") : max(at for at, tag in enumerate(tags, 1) if tag != "div")]
+    return loose if sum(part.prose for part in loose) >= _DOMINANT_SHARE * page.prose else page.parts
+
+
+def _marks(part: _Part) -> tuple[bool, bool, bool]:
+    """What the markup says in favour of a container, the strongest first."""
+    return part.is_surely_main, part.has_title, part.has_article
 
 
 def _holds_article(inner: _Part, outer: _Part) -> bool:
@@ -106,11 +174,22 @@ def _holds_article(inner: _Part, outer: _Part) -> bool:
         return False
     if inner.has_title or inner.has_article:
         return True
-    return inner.prose >= _DOMINANT_SHARE * outer.prose and not any(other.tag in _PARAGRAPHS for other in outer.parts)
+    if any(other.tag in _PARAGRAPHS for other in outer.parts):
+        return False
+    has_only_headline = inner.has_headline and sum(other.has_headline for other in outer.parts) == 1
+    return has_only_headline or inner.prose >= _DOMINANT_SHARE * outer.prose
+
+
+def _texts(parts: list[_Part], among_replies: bool = False) -> Iterator[_Part]:
+    """The texts in page order. A heading in a box of replies counts as one of them."""
+    for part in parts:
+        if part.content:
+            yield part._replace(is_reply=True) if among_replies else part
+        yield from _texts(part.parts, among_replies or part.is_reply)
 
 
-def _contents(part: _Part) -> Iterator[str]:
-    if part.content:
-        yield part.content
-    for inner in part.parts:
-        yield from _contents(inner)
+def _before_replies(texts: list[_Part]) -> list[_Part]:
+    """The texts without the replies at their end. Where there is no other prose, those are the article."""
+    if all(text.is_reply for text in texts if text.prose):
+        return texts
+    return texts[: max(at for at, text in enumerate(texts, 1) if not text.is_reply)]

@@ -14,6 +14,8 @@ from zlib import crc32
 from shelfledger.llm.extraction.markup import Element, Label, Text
 
 SLOT, GROUP = Label("#text"), Label("#group")
+# So many different stories must share a text before it can be called part of their template.
+ENOUGH_STORIES = 4
 
 _MAX_GROUP_TERMS = 4
 _MAX_ALIGNMENT_CELLS = 40_000
@@ -21,11 +23,16 @@ _MAX_ALIGNMENT_CELLS = 40_000
 
 @dataclass(slots=True)
 class Usage:
-    """What the texts in one slot add up to. ``fingerprint`` is None once they have differed between pages."""
+    """What the ``count`` texts in one slot add up to. ``fingerprint`` is None once they have differed between pages.
+
+    Until then, ``stories`` gathers fingerprints of the stories that they came with, up to ``ENOUGH_STORIES``.
+    """
 
     characters: int
     linked: int
     fingerprint: int | None
+    count: int = 1
+    stories: frozenset[int] = frozenset()
 
 
 @dataclass(slots=True)
@@ -68,10 +75,17 @@ def expression_of(node: Element | Text) -> Term:
 
 
 def wrapper_of(page: Element) -> Term:
-    """A wrapper that has seen just this page."""
+    """A wrapper that has seen just this page.
+
+    A text's story is the marked article around it, or else the page, so copies are no evidence of a template.
+    """
     wrapper = expression_of(page)
-    for term in wrapper.walk():
-        term.texts.clear()
+    for story in (wrapper, *filter(_is_marked_story, wrapper.walk())):
+        slots = [term for term in story.walk() if term.usage]
+        stories = frozenset([sum(slot.usage.fingerprint for slot in slots)])
+        for slot in slots:
+            slot.usage.stories = stories
+            slot.texts.clear()
     return wrapper
 
 
@@ -112,13 +126,21 @@ def forget_rarest(wrapper: Term, max_terms: int) -> None:
             term.terms = [inner for inner in term.terms if inner.pages > pages[max_terms]]
 
 
+def _is_marked_story(term: Term) -> bool:
+    tag = term.label.tag
+    return tag == "main" or tag == "article" and any(inner.label.tag == "h1" for inner in term.walk())
+
+
 def _add_usage(usage: Usage, other: Usage, same_page: bool) -> None:
+    usage.count += other.count
     usage.characters += other.characters
     usage.linked += other.linked
     if same_page:
         usage.fingerprint += other.fingerprint
     elif usage.fingerprint != other.fingerprint:
-        usage.fingerprint = None
+        usage.fingerprint, usage.stories = None, frozenset()
+    elif len(usage.stories) < ENOUGH_STORIES:
+        usage.stories |= other.stories
 
 
 def _fold_repeats(terms: list[Term], width: int) -> list[Term]:

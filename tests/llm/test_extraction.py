@@ -11,6 +11,7 @@ from shelfledger.llm.extraction.article import article_text
 from shelfledger.llm.extraction.markup import parse
 from shelfledger.llm.extraction.pages import extract_main_text, infer_wrappers, unpack_wrapper
 from shelfledger.llm.extraction.wrappers import expression_of, forget_rarest, generalise, slots_of, wrapper_of
+from tests.llm.sites import LAYOUTS, site_page
 from tests.llm.support import by_id, prose
 
 _PAGES = "page_id long, url string, html string"
@@ -82,6 +83,29 @@ def test_a_host_of_copies_keeps_its_article():
     assert article_text(parse(html), wrapper_for(*[html] * 9)) == "the only story"
 
 
+@pytest.mark.parametrize("layout", ["<nav>menu {}</nav><article>{}</article>", "<!-- {} --><div>{}</div>"])
+def test_a_block_that_only_copies_have_is_no_template(layout):
+    stories = ["<h1>T</h1><p>story<blockquote>quoted</blockquote>"] * 10 + [f"<h1>{n}</h1><p>{n}" for n in range(20)]
+    pages = [layout.format(number, f"{story}<div>Tell a friend!</div>") for number, story in enumerate(stories)]
+    assert article_text(parse(pages[0]), wrapper_for(*pages)) == "T story quoted"
+
+
+@pytest.mark.parametrize("size", [5, 60])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_every_article_of_a_site_is_extracted_exactly(layout, size):
+    pages, articles = zip(*(site_page(layout, seed) for seed in range(size)))
+    wrapper = wrapper_for(*pages[::2])
+    generalise(wrapper, wrapper_for(*pages[1::2]))
+    assert tuple(article_text(parse(page), wrapper) for page in pages) == articles
+
+
+@pytest.mark.parametrize("layout", ["<article><p>Intro{}</article>", "<div><p>Intro{}<p>End</div>", "<div>{}</div>"])
+def test_the_turns_of_an_interview_are_no_replies(layout):
+    turns = [(f"Speaker {seed}", " ".join(prose(30, seed))) for seed in range(3)]
+    html = layout.format("".join(f"<div><div>{speaker}</div><p>{said}</div>" for speaker, said in turns))
+    assert " ".join(map(" ".join, turns)) in article_text(parse(html), None)
+
+
 def test_the_hosts_wrapper_finds_unmarked_articles(spark):
     pages = [(f"https://Site.example:80/{seed}", *unmarked_page(seed)) for seed in range(40)]
     pages += [(None, "<p>no host", "no host"), ("http://site.example/", None, "")]
