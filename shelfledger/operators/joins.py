@@ -6,7 +6,7 @@ never on the optional side of an outer join. The forms here cover the cases that
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,14 @@ def left_join_many(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(many, list(keys)).unionByName(unmatched, allowMissingColumns=True)
 
 
+def left_join(rows: DataFrame, optional: DataFrame, keys: Sequence[str], is_crowded: bool) -> DataFrame:
+    """A left join. If a key of ``optional`` is crowded, it takes the dearer form that can be split on that side."""
+    if not is_crowded:
+        return rows.join(optional, list(keys), "left")
+    keyless = rows.where(reduce(or_, (F.col(key).isNull() for key in keys)))
+    return left_join_many(rows, optional, keys).unionByName(keyless, allowMissingColumns=True)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure stored rows without nested columns, and mark them for a broadcast if they are small enough.
 

@@ -11,6 +11,8 @@ from shelfledger.sources.reader import Sources
 _UNASSIGNED = "0"
 # The supplier statuses, in lower case, under which nothing is delivered.
 UNDELIVERABLE = ("backordered", "discontinued")
+# More rows than a variant gets from three loads a day in ninety years.
+CROWDED_LISTINGS = 100_000
 
 
 def is_real_variant(rules: Rules) -> Column:
@@ -18,6 +20,12 @@ def is_real_variant(rules: Rules) -> Column:
     return F.col("variant_id").isNotNull() & (F.col("variant_id") != rules.placeholder_variant_id)
 
 
+def catalog_is_crowded(sources: Sources, rules: Rules) -> bool:
+    """Whether some variant is listed so often that joins must be able to split it. Only the ids are read."""
+    listings = sources.product_loads.where(is_real_variant(rules)).groupBy("variant_id").count()
+    return not listings.where(F.col("count") > CROWDED_LISTINGS).isEmpty()
+
+
 def daily_catalog(sources: Sources, rules: Rules) -> DataFrame:
     """The real variants of each day's last load, with cleaned attributes.
 

@@ -6,10 +6,12 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from shelfledger.definitions import definition
 from shelfledger.functions.clock import add_hours, timestamp
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.periods import Calendar
 from shelfledger.operators.rows import repeat
+from shelfledger.plans.catalog import snapshot
 from shelfledger.plans.planning.replenishment import reorder_suggestions, stock_transfer_plan
 from shelfledger.plans.planning.shelf_days import location_sku_daily
 from shelfledger.plans.publishing.dashboard import inventory_sales_master
@@ -23,10 +25,18 @@ from shelfledger.scratch import materialize
 from shelfledger.sinks.appends import AppendOnlyTable
 from shelfledger.sources.reader import Sources
 from shelfledger.streaming.matching import earlier_rows_near
-from tests.support.records import line, order, update, values, write_sources
+from tests.support.records import MILK, deliver, line, listing, order, update, values, write_sources
 from tests.support.settings import session_settings
+from tests.support.sql import assert_same_rows, run_sql
 
 _AS_IF_LARGE = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+_SPLITTING_UNFORCED = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -107,13 +117,27 @@ def test_updates_outside_a_range_of_days_shrink_to_one_on_each_side(spark, tmp_p
 
 
 def test_adaptive_execution_splits_a_lookups_hot_key_without_being_forced(spark):
-    adaptive = {
-        "enabled": "true",
-        "forceOptimizeSkewedJoin": "false",
-        "coalescePartitions.enabled": "false",
-        "advisoryPartitionSizeInBytes": "8k",
-        "skewJoin.skewedPartitionThresholdInBytes": "8k",
-    }
     rows = spark.range(0, 80_000, 1, 8).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0))
-    with session_settings(spark, {f"spark.sql.adaptive.{name}": value for name, value in adaptive.items()}):
+    with session_settings(spark, _SPLITTING_UNFORCED):
         assert _largest_task_share(lookup(rows, rows.groupBy("key").agg(F.max("id")), ["key"])) < 0.3
+
+
+@pytest.mark.parametrize("job", [sales_fact, inventory_sales_master])
+def test_a_variant_that_fills_a_catalogue_load_is_joined_by_many_tasks(spark, tmp_path, job):
+    source_dir = write_sources(
+        tmp_path,
+        inventory_levels=[update("2020-10-01T12:00:00-04:00", 1)],
+        shop_orders=[order(1, "2020-10-02T12:00:00Z")],
+        order_line_items=[line(1, 1), line(2, 1, variant_id=MILK)],
+    )
+    listings = [listing("2020-10-02T09:00:00", product_name=str(number)) for number in range(13_000)]
+    for _ in range(8):
+        deliver(source_dir, "product_loads", listings)
+    with session_settings(spark, _SPLITTING_UNFORCED | {"spark.sql.files.maxPartitionBytes": "4m"}):
+        assert _largest_task_share(job(spark, source_dir)) < 0.3
+
+
+@pytest.mark.parametrize("job", [sales_fact, inventory_sales_master])
+def test_the_joins_for_a_crowded_catalogue_give_the_same_rows(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(snapshot, "CROWDED_LISTINGS", 0)
+    assert_same_rows(job(spark, awkward_dir), run_sql(definition(job.__name__), awkward_dir))
