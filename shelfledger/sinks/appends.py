@@ -1,14 +1,18 @@
 """Tables that only grow, by numbered batches."""
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfledger.operators.rows import no_rows
 from shelfledger.sinks.folders import Folder
 from shelfledger.sinks.layouts import Partitioning
 
+BATCHES_PER_RUN = 32
+
 _BATCH = "batch"
 
 
@@ -36,3 +40,50 @@ class AppendOnlyTable:
         if before is not None:
             rows = rows.where(F.col(_BATCH) < before)
         return rows.drop(*self._levels)
+
+
+class CompactedTable(AppendOnlyTable):
+    """An append-only table in which every batch searches all earlier ones by ``key``.
+
+    Each ``BATCHES_PER_RUN`` finished batches are copied into one *run* that is sorted by the key, and as many runs
+    into a longer one. The folders that a batch opens thus grow only with the logarithm of the stream's age.
+    Nothing is deleted or replaced, and a copy counts only once a small file points to it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, key: str) -> None:
+        super().__init__(spark, path, columns)
+        self._spark = spark
+        self._key = key
+
+    def read(self, partitions: Collection[str] | None = None, before: int | None = None) -> DataFrame:
+        """The stored rows. The batches ``before`` one must be final, since they are compacted on the way."""
+        if partitions is not None or before is None:
+            return super().read(partitions, before)
+        paths, end, span = [], before, 1
+        while end:
+            first = end - end % (span * BATCHES_PER_RUN)
+            paths += self._paths(range(first, end, span))
+            end, span = first, span * BATCHES_PER_RUN
+        return self._rows_in(paths)
+
+    def _paths(self, starts: range) -> list[str]:
+        """The folders of consecutive batches or runs. An empty batch has none."""
+        if starts.step == 1:
+            names = filter(self._folder.has, (f"{_BATCH}={batch}" for batch in starts))
+        else:
+            names = (self._run(first, starts.step) for first in starts)
+        return [f"{self._folder.path}/{name}" for name in names]
+
+    def _run(self, first: int, span: int) -> str:
+        pointer = f"_runs/{first}-{first + span - 1}"
+        if self._folder.has(pointer) and (name := self._folder.read_text(pointer)):
+            return name
+        name = f"{pointer}-{uuid.uuid4().hex}"
+        rows = self._rows_in(self._paths(range(first, first + span, span // BATCHES_PER_RUN)))
+        rows.sort(self._key).write.parquet(f"{self._folder.path}/{name}")
+        self._folder.write_text(pointer, name)
+        return name
+
+    def _rows_in(self, paths: list[str]) -> DataFrame:
+        schema = StructType.fromDDL(self._columns)
+        return self._spark.read.schema(schema).parquet(*paths) if paths else no_rows(self._spark, schema)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import or_zero, whole_quotient
 from shelfledger.scratch import materialize
-from shelfledger.sinks.appends import AppendOnlyTable
+from shelfledger.sinks.appends import AppendOnlyTable, CompactedTable
 
 _RANGES = 64
 
@@ -23,7 +23,7 @@ def join_across_batches(folder: str, batch: int, children: DataFrame, parents: D
     All parents are remembered in ``folder``, and so are the children that came before theirs. A
     parent arrives once, so it collects its waiting children once, and these need never be removed.
     """
-    known, waiting = _table_like(parents, f"{folder}/parents"), _table_like(children, f"{folder}/waiting")
+    known, waiting = _table_like(parents, f"{folder}/parents", key), _table_like(children, f"{folder}/waiting", key)
     known.append(batch, parents)
     candidates = parents.unionByName(earlier_rows_near(children, known, batch, key))
     searched = materialize(children.join(candidates.withColumn("_found", F.lit(True)), key, "left"))
@@ -35,7 +35,7 @@ def join_across_batches(folder: str, batch: int, children: DataFrame, parents: D
 def first_deliveries(folder: str, batch: int, rows: DataFrame, key: str) -> DataFrame:
     """One copy of each row whose ``key`` no earlier batch had. Rows with the same key must be equal."""
     keys = rows.select(key).distinct()
-    seen = _table_like(keys, folder)
+    seen = _table_like(keys, folder, key)
     seen.append(batch, keys)
     return rows.distinct().join(earlier_rows_near(rows, seen, batch, key), key, "left_anti")
 
@@ -52,5 +52,5 @@ def earlier_rows_near(rows: DataFrame, table: AppendOnlyTable, batch: int, key:
     return earlier.where(reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges), F.lit(False)))
 
 
-def _table_like(rows: DataFrame, path: str) -> AppendOnlyTable:
-    return AppendOnlyTable(rows.sparkSession, path, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
+def _table_like(rows: DataFrame, path: str, key: str) -> CompactedTable:
+    return CompactedTable(rows.sparkSession, path, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes), key)
