@@ -1,7 +1,7 @@
 """A self-join on the Jaccard similarity of word n-grams, by MinHash banding and exact verification.
 
 1. Documents with equal n-gram sets are reduced to one, which carries their number.
-2. The band hashes are shuffled. Each shared bucket is named after its smallest document, its *hub*.
+2. The band hashes are shuffled. Each shared bucket is named after its first document, its *hub*.
 3. All buckets of one hub form a *cell*, so near copies that meet in many bands travel only once.
    A large cell is cut into blocks, and each pair of blocks is a *tile* for one task.
 4. A tile verifies its pairs on their whole sets. A pair belongs to the cell of the first band in which it
@@ -29,6 +29,10 @@ from shelfledger.operators.joins import broadcast_if_small, lookup
 from shelfledger.scratch import settle
 
 _TILE = ("hub", "low", "high")
+# The key tells apart different texts under one id.
+_DOCUMENT = ["doc_id", "text_key"]
+_SKETCHES = "doc_id long, text_key int, set_key binary, grams long, keys array<long>"
+_VERIFIED = "doc_id long, text_key int, root long, links long"
 _ROWS_PER_BATCH = 10_000
 
 
@@ -57,6 +61,7 @@ class _Member(NamedTuple):
     tile: tuple[int, int, int]
     block: int
     doc_id: int
+    text_key: int
     copies: int
     hubs: np.ndarray
     grams: np.ndarray
@@ -68,20 +73,21 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     ``n_links`` counts the other rows that are similar to it, copies and repeated rows included, and
     ``class_id`` is the smallest id that a chain of links reaches. Words are compared in lower case.
     A text that is shorter than an n-gram, or empty, is similar only to texts of the same words.
+    Different texts under one id each have their own links, but a chain may pass from one to the other.
     """
+    texts = texts_of(docs).withColumn("text_key", F.hash("text"))
     step = partial(_sketch, width=similarity.width, banding=similarity.banding)
-    sketches = settle(map_batches(texts_of(docs), step, "doc_id long, set_key binary, grams long, keys array<long>"))
-    sets = settle(
-        sketches.groupBy("set_key", "grams", "keys").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    )
-    tiles = _tiles(settle(_candidates(sets, similarity.banding)), texts_of(docs), similarity)
+    sketches = settle(map_batches(texts, step, _SKETCHES))
+    first = (F.min_by(name, "doc_id").alias(name) for name in _DOCUMENT)
+    sets = settle(sketches.groupBy("set_key", "grams", "keys").agg(*first, F.count("*").alias("copies")))
+    tiles = _tiles(settle(_candidates(sets, similarity.banding)), texts, similarity)
     ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id")
-    verified = settle(map_batches(ordered, partial(_verify, similarity=similarity), "a long, b long, links long"))
+    verified = settle(map_batches(ordered, partial(_verify, similarity=similarity), _VERIFIED))
 
-    links = verified.groupBy(F.col("a").alias("doc_id")).agg(F.sum("links").alias("links"))
-    classes = connected_components(verified).withColumnRenamed("node", "doc_id")
+    links = verified.groupBy(_DOCUMENT).agg(F.sum("links").alias("links"))
+    classes = connected_components(verified.select("doc_id", "root").toDF("a", "b")).withColumnRenamed("node", "doc_id")
     by_set = (
-        sets.join(links, "doc_id", "left")
+        sets.join(links, _DOCUMENT, "left")
         .join(classes, "doc_id", "left")
         .select(
             "set_key",
@@ -101,20 +107,20 @@ def _sketch(batches: Batches, width: int, banding: Banding) -> Iterator[Columns]
     for batch in slices(batches):
         sets = gram_sets(batch["text"], width)
         keys = as_lists(banding.keys(sets).ravel(), np.arange(len(sets) + 1) * banding.bands)
-        yield batch["doc_id"], [xxhash.xxh3_128_digest(grams) for grams in sets], list(map(len, sets)), keys
+        yield batch["doc_id"], batch["text_key"], list(map(xxhash.xxh3_128_digest, sets)), list(map(len, sets)), keys
 
 
 def _candidates(sets: DataFrame, banding: Banding) -> DataFrame:
     """The sets that share a bucket, with their ``cells`` and their hub in each band; alone, a set is its own."""
-    entries = sets.select("doc_id", F.posexplode("keys").alias("band", "key"))
-    buckets = entries.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
+    entries, name = sets.select(*_DOCUMENT, F.posexplode("keys").alias("band", "key")), F.xxhash64(*_DOCUMENT)
+    buckets = entries.groupBy("key").agg(F.min(name).alias("hub"), F.count("*").alias("size"))
     shared = lookup(entries, buckets.where(F.col("size") > 1), ["key"])
     hubs = [F.min(F.when(F.col("band") == band, F.col("hub"))) for band in range(banding.bands)]
-    met = shared.groupBy("doc_id").agg(
-        F.array(*(F.coalesce(hub, "doc_id") for hub in hubs)).alias("hubs"),
+    met = shared.groupBy(_DOCUMENT).agg(
+        F.array(*(F.coalesce(hub, name) for hub in hubs)).alias("hubs"),
         F.array_distinct(F.array_compact(F.array(*hubs))).alias("cells"),
     )
-    return met.join(sets.select("doc_id", "grams", "copies"), "doc_id")
+    return met.join(sets.select(*_DOCUMENT, "grams", "copies"), _DOCUMENT)
 
 
 def _tiles(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -125,11 +131,11 @@ def _tiles(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     needed = texts.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
     return (
         lookup(members, cells, ["hub"])
-        .join(needed, "doc_id")
+        .join(needed.dropDuplicates(_DOCUMENT), _DOCUMENT)
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_TILE, "block", "doc_id", "copies", "hubs", "text")
+        .select(*_TILE, "block", *_DOCUMENT, "copies", "hubs", "text")
     )
 
 
@@ -143,26 +149,26 @@ def _verify(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
 def _members(batches: Batches, width: int) -> Iterator[_Member]:
     for batch in slices(batches):
         tiles = zip(*(as_objects(batch[name]) for name in _TILE))
-        plain = (as_objects(batch[name]) for name in ("block", "doc_id", "copies"))
+        plain = (as_objects(batch[name]) for name in ("block", *_DOCUMENT, "copies"))
         hubs = batch["hubs"].flatten().to_numpy().reshape(len(batch), -1)
         yield from map(_Member, tiles, *plain, hubs, gram_sets(batch["text"], width))
 
 
-def _verify_tile(members: list[_Member], threshold: float) -> Iterator[tuple[int, int, int]]:
+def _verify_tile(members: list[_Member], threshold: float) -> Iterator[tuple[int, int, int, int]]:
     """Each linked member, the smallest member that it is connected to, and the documents that it is linked to."""
     tiles, *plain, sets = zip(*members)
     hub, low, high = tiles[0]
-    blocks, ids, copies, hubs = map(np.array, plain)
+    blocks, ids, text_keys, copies, hubs = map(np.array, plain)
     sizes = np.array([len(grams) for grams in sets], np.int32)
     shared = overlaps(sets)
-    similar = (shared / (sizes[:, None] + sizes - shared) >= threshold) & (ids[:, None] < ids)
+    similar = np.triu(shared / (sizes[:, None] + sizes - shared) >= threshold, 1)
     if low != high:
         similar &= blocks[:, None] != blocks
     left, right = _first_met_at(hub, hubs, *np.nonzero(similar))
     links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
     linked = np.flatnonzero(links)
     roots = _smallest_connected(left, right, len(ids))
-    return zip(ids[linked].tolist(), ids[roots[linked]].tolist(), links[linked].astype(np.int64).tolist())
+    return zip(*(column[linked].tolist() for column in (ids, text_keys, ids[roots], links.astype(np.int64))))
 
 
 def _first_met_at(hub: int, hubs: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

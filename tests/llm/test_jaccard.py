@@ -38,6 +38,12 @@ def test_classes_and_links_equal_brute_force(spark, similarity):
     assert by_id(jaccard_join(corpus(spark, texts), similarity)) == brute_force(texts)
 
 
+def test_repeated_rows_and_texts_under_one_id_count_once_each(spark):
+    one, other = " ".join(prose(100, 1)), " ".join(prose(100, 2))
+    docs = corpus(spark, [one, one, one, other, one + " more", other + " more"], [1, 1, 1, 1, 2, 3])
+    assert sorted(jaccard_join(docs).collect()) == [(1, 1, 1), *[(1, 1, 3)] * 3, (2, 1, 3), (3, 1, 1)]
+
+
 def test_the_smallest_id_of_each_class_stays(spark):
     one, other = " ".join(prose(100, 1)), " ".join(prose(100, 2))
     docs = corpus(spark, [one + " more", one, one, other, None, other], [7, 8, 8, 9, 10, None])
