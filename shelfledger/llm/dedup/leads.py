@@ -4,13 +4,14 @@ Without them, every document would have to be streamed through the automaton of
 from 64-bit hashes of word windows, which are shuffled in packed buckets of even size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ from shelfledger.llm.words import grams_within, split_words
 SECTION_WORDS = 128
 
 _TEXT_BYTES_PER_BUCKET = 3 << 20
+_PORTION_BYTES = 16 << 20
+# What Python needs to hold a pack, however short it is.
+_BYTES_PER_PACK = 256
 _WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
 
 
@@ -30,9 +34,9 @@ def find_leads(texts: DataFrame, width: int) -> DataFrame:
 
     Every window of ``width`` words that an earlier document holds too lies within a lead to such a document.
     """
-    step = partial(_deal_windows, width=width, buckets=parts_for(texts, _TEXT_BYTES_PER_BUCKET))
+    step = partial(deal_windows, width=width, buckets=parts_for(texts, _TEXT_BYTES_PER_BUCKET))
     dealt = map_batches(texts, step, "bucket long, windows binary").repartition("bucket").sortWithinPartitions("bucket")
-    hits = map_batches(dealt, _match_windows, "doc_id long, at int, source_id long, source_at int")
+    hits = map_batches(dealt, match_windows, "doc_id long, at int, source_id long, source_at int")
     sections = [F.floor(F.col(name) / SECTION_WORDS).alias(f"{name}_section") for name in ("at", "source_at")]
     leads = hits.groupBy("doc_id", "source_id", *sections).agg(
         F.min("at").alias("start"),
@@ -43,10 +47,11 @@ def find_leads(texts: DataFrame, width: int) -> DataFrame:
     return leads.drop("at_section", "source_at_section")
 
 
-def _deal_windows(batches: Batches, width: int, buckets: int) -> Iterator[Columns]:
+def deal_windows(batches: Batches, width: int, buckets: int) -> Iterator[Columns]:
     """Send a window to its hash's bucket only for the slice's first document with it, so no passage is a hot key.
 
-    Its occurrences in the slice's other documents go, with the first, to a bucket that the slice picks at random.
+    Its occurrences in the slice's other documents go, with the first, to a bucket that the slice's ids pick.
+    Its words could not, since all slices within a large group of copies hold the same.
     """
     for batch in slices(batches):
         windows = _windows(batch.sort_by("doc_id"), width)
@@ -61,7 +66,8 @@ def _deal_windows(batches: Batches, width: int, buckets: int) -> Iterator[Column
 
         repeated[first[repeated]] = True
         if repeated.any():
-            yield [int(windows["hash"].sum() >> 32) % buckets], [_pack(windows.compress(repeated))]
+            home = xxhash.xxh3_64_intdigest(batch["doc_id"].to_numpy()) % buckets
+            yield [home], [_pack(windows.compress(repeated))]
 
 
 def _outermost(windows: np.ndarray) -> np.ndarray:
@@ -79,16 +85,34 @@ def _windows(batch: pa.RecordBatch, width: int) -> np.ndarray:
     return windows
 
 
-def _match_windows(batches: Batches) -> Iterator[Columns]:
-    """Pair each window with the earliest document's equal window in the same bucket."""
+def match_windows(batches: Batches, portion_bytes: int = _PORTION_BYTES) -> Iterator[Columns]:
+    """Pair each window with an earlier document's equal window in the same bucket.
+
+    A bucket is read in portions, and only the windows without a partner are held over, so a passage that comes
+    from every slice of the corpus takes no more memory than any other.
+    """
     rows = (row for batch in batches for row in zip(as_objects(batch["bucket"]), as_objects(batch["windows"])))
     for _, packs in groupby(rows, itemgetter(0)):
-        windows = np.concatenate([_unpack(pack) for _, pack in packs])
-        windows = windows.take(np.argsort(windows["doc_id"], kind="stable"))
-        first = _first_occurrences(windows["hash"])
-        ids, starts = windows["doc_id"], windows["start"]
-        later = np.flatnonzero(ids[first] < ids)
-        yield ids[later], starts[later], ids[first[later]], starts[first[later]]
+        windows = np.empty(0, _WINDOW)
+        for portion in _portions(map(itemgetter(1), packs), portion_bytes):
+            windows = np.concatenate([windows, *portion])
+            windows = windows.take(np.argsort(windows["doc_id"], kind="stable"))
+            first = _first_occurrences(windows["hash"])
+            ids, starts = windows["doc_id"], windows["start"]
+            later = ids[first] < ids
+            yield ids[later], starts[later], ids[first[later]], starts[first[later]]
+            windows = windows.compress(~later)
+
+
+def _portions(packs: Iterable[bytes], portion_bytes: int) -> Iterator[list[np.ndarray]]:
+    portion, size = [], 0
+    for pack in packs:
+        if size >= portion_bytes:
+            yield portion
+            portion, size = [], 0
+        portion.append(_unpack(pack))
+        size += len(pack) + _BYTES_PER_PACK
+    yield portion
 
 
 def _first_occurrences(values: np.ndarray) -> np.ndarray:

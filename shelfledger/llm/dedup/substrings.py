@@ -7,7 +7,7 @@ grows with the corpus and not with its square; only the automata, which compare
 decide what is removed.
 
 The automata in most demand are broadcast, up to a measured size. Any others stay in the task that built
-them, and their documents are sent there.
+them, and their documents are sent there; one in much demand is built by several tasks, which share its documents.
 """
 
 import pickle
@@ -25,11 +25,14 @@ from shelfledger.llm.batches import Batches, Columns, as_objects, map_batches, s
 from shelfledger.llm.corpus import texts_of
 from shelfledger.llm.dedup.automaton import SuffixAutomaton
 from shelfledger.llm.dedup.leads import SECTION_WORDS, find_leads
+from shelfledger.operators.joins import broadcast_if_small
 from shelfledger.scratch import settle
 
 # A very long original is spread over the shards in runs of so many words.
 _RUN_WORDS = 32 * SECTION_WORDS
 _MAX_BROADCAST_SHARDS = 64
+# Towards the size of a broadcast, very long words count once for so many bytes.
+_BYTES_PER_WORD = 64
 _SPANS = "doc_id long, start int, end int"
 
 
@@ -43,25 +46,32 @@ class _Stretch(NamedTuple):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 13, shard_words: int = 25_000, broadcast_words: int = 125_000
+    docs: DataFrame,
+    min_words: int = 13,
+    shard_words: int = 25_000,
+    broadcast_words: int = 125_000,
+    replica_words: int = 500_000,
 ) -> DataFrame:
     """Each row's ``doc_id``, remaining ``text``, ``n_words``, ``n_removed`` and ``removed`` word spans.
 
     Words are the runs between ASCII white space. A word goes if it lies in a run of ``min_words`` that a
     document with a smaller id holds in the input. Repeats within one id, and so repeated rows, cost nothing.
-    The remaining words are joined by one space. ``shard_words`` is the mean size of an automaton, and
-    ``broadcast_words`` the most that all broadcast ones hold together; neither changes the result.
+    The remaining words are joined by one space. ``shard_words`` is the mean size of an automaton,
+    ``broadcast_words`` the most that all broadcast ones hold together, and ``replica_words`` about the most that
+    pass through one replica of any other. None of them changes the result.
     """
     texts = texts_of(docs)
     wanted = _wanted_stretches(settle(find_leads(texts, min_words)), shard_words)
     schema = f"shard long, is_original boolean, {_SPANS}, words binary"
     stretches = settle(map_batches(texts.join(wanted, "doc_id"), _cut_stretches, schema))
 
-    popular = F.col("shard").isin(_popular_shards(stretches, broadcast_words))
+    loads = settle(_shard_loads(stretches))
+    popular = F.col("shard").isin(_popular_shards(loads, broadcast_words))
     automata = _broadcast_automata(stretches.where(popular & F.col("is_original")))
     in_place = partial(_match_broadcast, automata=automata, min_words=min_words)
+    sent = _by_shard(replicate_crowded_shards(stretches.where(~popular), loads, replica_words))
     matches = map_batches(stretches.where(popular & ~F.col("is_original")), in_place, _SPANS).union(
-        map_batches(_by_shard(stretches.where(~popular)), partial(_match_sorted, min_words=min_words), _SPANS)
+        map_batches(sent, partial(_match_sorted, min_words=min_words), _SPANS)
     )
     by_document = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
     result = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start:int,end:int>>"
@@ -95,15 +105,30 @@ def _cut_stretches(batches: Batches) -> Iterator[Columns]:
         yield list(zip(*stretches))
 
 
-def _popular_shards(stretches: DataFrame, broadcast_words: int) -> list[int]:
-    """The shards that the most words must pass through, as far as their originals fit the bound."""
-    words = F.col("end") - F.col("start")
-    shards = stretches.groupBy("shard").agg(
+def _shard_loads(stretches: DataFrame) -> DataFrame:
+    """The ``size`` of each shard's originals, and the ``demand``: the words that must pass through it."""
+    words = F.greatest(F.col("end") - F.col("start"), F.ceil(F.octet_length("words") / _BYTES_PER_WORD))
+    return stretches.groupBy("shard").agg(
         total(F.when(F.col("is_original"), words)).alias("size"),
         total(F.when(~F.col("is_original"), words)).alias("demand"),
     )
+
+
+def replicate_crowded_shards(stretches: DataFrame, loads: DataFrame, replica_words: int) -> DataFrame:
+    """Make several shards of each one in more demand: all get its originals, and each a share of the rest."""
+    count = F.ceil(F.col("demand") / replica_words).alias("replicas")
+    crowded = broadcast_if_small(loads.where(F.col("demand") > replica_words).select("shard", count))
+    replicas = F.coalesce("replicas", F.lit(1))
+    every, one = F.sequence(F.lit(0), replicas - 1), F.array(F.pmod(F.xxhash64("doc_id", "start"), replicas))
+    replica = F.explode(F.when(F.col("is_original"), every).otherwise(one))
+    replicated = stretches.join(crowded, "shard", "left").withColumn("replica", replica)
+    return replicated.withColumn("shard", F.xxhash64("shard", "replica")).select(*stretches.columns)
+
+
+def _popular_shards(loads: DataFrame, broadcast_words: int) -> list[int]:
+    """The shards in most demand, as far as their originals fit the bound."""
     chosen, room = [], broadcast_words
-    for shard, size, _ in shards.orderBy(F.desc("demand"), "shard").take(_MAX_BROADCAST_SHARDS):
+    for shard, size, _ in loads.orderBy(F.desc("demand"), "shard").take(_MAX_BROADCAST_SHARDS):
         if size <= room:
             chosen.append(shard)
             room -= size

@@ -1,15 +1,25 @@
 """Removing repeated passages, against brute force."""
 
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfledger.llm.dedup.automaton import SuffixAutomaton
-from shelfledger.llm.dedup.substrings import remove_repeated_passages
+from shelfledger.llm.dedup.leads import deal_windows, match_windows
+from shelfledger.llm.dedup.substrings import remove_repeated_passages, replicate_crowded_shards
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose
 
+_SIZES = {
+    "broadcast": {},
+    "mixed": {"shard_words": 300, "broadcast_words": 1000},
+    "replicated": {"shard_words": 300, "broadcast_words": 0, "replica_words": 200},
+}
+
 
 def brute_force(texts, width=13):
     seen, rows = set(), []
@@ -33,7 +43,7 @@ def test_matching_statistics_count_only_earlier_documents(passages, text, before
     assert list(automaton.matching_statistics(text, before)) == expected
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_words": 300, "broadcast_words": 1000}], ids=["broadcast", "mixed"])
+@pytest.mark.parametrize("sizes", _SIZES.values(), ids=_SIZES)
 def test_remaining_words_equal_brute_force(spark, sizes):
     chance, source = random.Random(0), prose(1000, 0)
     patches = [source[at : at + chance.choice([5, 12, 13, 40])] for at in range(950)]
@@ -47,6 +57,38 @@ def test_remaining_words_equal_brute_force(spark, sizes):
     assert all(row.n_removed == sum(end - start for start, end in row.removed) for row in rows)
 
 
+def dealt_copies(ids, buckets):
+    """The buckets and packs of one text under all these ids, dealt in slices of twenty."""
+    texts = [" ".join(prose(100, 0))] * 20
+    batches = (pa.record_batch({"doc_id": ids[at : at + 20], "text": texts}) for at in range(0, len(ids), 20))
+    return [row for batch in batches for columns in deal_windows([batch], 13, buckets) for row in zip(*columns)]
+
+
+def test_a_large_group_of_copies_is_spread_over_the_buckets():
+    loads = Counter()
+    for bucket, pack in dealt_copies(list(range(2000)), buckets=50):
+        loads[bucket] += len(pack)
+    assert max(loads.values()) < 0.1 * loads.total()
+
+
+@pytest.mark.parametrize("portion_bytes", [1, 50_000, 10**9])
+def test_every_later_window_finds_a_partner_however_its_bucket_is_read(portion_bytes):
+    buckets, packs = zip(*dealt_copies(random.Random(0).sample(range(200), 200), buckets=1))
+    found = match_windows([pa.record_batch({"bucket": buckets, "windows": packs})], portion_bytes)
+    hits = [hit for columns in found for hit in zip(*columns)]
+    assert {hit[:2] for hit in hits} == {(doc_id, at) for doc_id in range(1, 200) for at in range(88)}
+    assert all(source_id < doc_id and source_at == at for doc_id, at, source_id, source_at in hits)
+
+
+def test_a_crowded_shard_is_shared_by_replicas_that_each_hold_its_original(spark):
+    stretches = spark.range(1001).selectExpr("7L AS shard", "id = 0 AS is_original", "id AS doc_id", "0 AS start")
+    loads = spark.createDataFrame([(7, 20_000)], "shard long, demand long")
+    replicas = replicate_crowded_shards(stretches, loads, replica_words=2000).groupBy("shard")
+    _, originals, others = zip(*replicas.agg(F.count_if("is_original"), F.count_if(~F.col("is_original"))).collect())
+    assert originals == (1,) * 10
+    assert sum(others) == 1000 and max(others) < 150
+
+
 def test_a_repeated_row_does_not_remove_itself(spark):
     text = " ".join(prose(20, 0))
     rows = by_id(remove_repeated_passages(corpus(spark, [text] * 5, [-1, -1, 2**40, 2**40, None])))
