@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.operators.joins import broadcast_if_small
 from shelfledger.sinks.appends import AppendOnlyTable
 from shelfledger.sinks.layouts import Layout, by_week, week_of
 from shelfledger.sinks.tables import StoredTable
@@ -57,10 +58,14 @@ def _weeks_within_reach(weeks: Iterable[str]) -> set[str]:
 
 
 def _apply_batch(table: StoredTable, sold: AppendOnlyTable, batch: int, refunds: DataFrame, lines: DataFrame) -> None:
-    """Match the new refunds to all lines, and the refunds that are still unmatched to the new lines."""
+    """Match the new refunds to all lines, and the refunds that are still unmatched to the new lines.
+
+    Unless the batch is large, only the stored lines that it refunds are shuffled.
+    """
     sold.append(batch, lines)
     nearby_lines = sold.read(_weeks_within_reach(table.layout.partitioning.values_in(refunds)))
-    outcomes = match_refunds(refunds.distinct(), nearby_lines, "left")
+    refunded = broadcast_if_small(refunds.select(F.col("line_id").alias("sold_line_id")))
+    outcomes = match_refunds(refunds.distinct(), nearby_lines.join(refunded, "sold_line_id", "left_semi"), "left")
     if table.resume():
         nearby_refunds = table.read(_weeks_within_reach(_LINE_WEEK.values_in(lines)))
         unmatched = nearby_refunds.where(F.col("status") == "unmatched")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import utc_instant
-from shelfledger.operators.joins import lookup
+from shelfledger.operators.joins import broadcast_if_small, lookup
 from shelfledger.scratch import materialize
 from shelfledger.sinks.appends import AppendOnlyTable
 from shelfledger.sinks.layouts import by_week
@@ -20,12 +20,16 @@ _WEEK = by_week("read_at")
 
 
 def append_new_updates(table: AppendOnlyTable, batch: int, deliveries: DataFrame) -> None:
-    """Append the updates that the table lacks. Copies share their time, so only their weeks are searched."""
+    """Append the updates that the table lacks. Copies share their time, so only their weeks are searched.
+
+    A small batch is sent to the stored rows, so that those are not shuffled.
+    """
     updates = deliveries.distinct().withColumn("read_at", utc_instant(F.col("updated_at")))
     if batch > 0:
         updates = materialize(updates)
-        stored = table.read(_WEEK.values_in(updates), before=batch)
-        updates = lookup(updates, stored.select(*_UPDATE), _UPDATE, "left_anti")
+        stored = table.read(_WEEK.values_in(updates), before=batch).select(*_UPDATE)
+        known = lookup(stored, broadcast_if_small(updates.select(*_UPDATE)), _UPDATE, "left_semi")
+        updates = lookup(updates, known, _UPDATE, "left_anti")
     table.append(batch, updates)
 
 
