@@ -32,7 +32,9 @@ from shelfledger.plans.publishing.merge import merge_daily_inventory_sales
 from shelfledger.plans.publishing.nightly import publish_named_tables, refresh_all_tables
 from shelfledger.plans.publishing.product_inventory import backfill_product_inventory, publish_product_inventory
 from shelfledger.plans.publishing.variant_sales import publish_hourly_variant_sales
+from shelfledger.plans.purchasing.costs import purchase_price_variance
 from shelfledger.plans.purchasing.position import publish_inventory_position
+from shelfledger.plans.purchasing.reordering import reorder_with_open_orders
 from shelfledger.plans.purchasing.shelving import delivery_matching
 from shelfledger.plans.purchasing.suppliers import supplier_lead_times
 from shelfledger.plans.quality.run_audits import (
@@ -144,7 +146,13 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         inventory_turnover,
         margin_return_on_stock,
     ),
-    "Purchasing": (publish_inventory_position, supplier_lead_times, delivery_matching),
+    "Purchasing": (
+        publish_inventory_position,
+        supplier_lead_times,
+        delivery_matching,
+        reorder_with_open_orders,
+        purchase_price_variance,
+    ),
     "Quality": (
         validate_sources,
         catalog_load_audit,

@@ -1,6 +1,5 @@
 """How long stock lasts, what to order and what to move between shops."""
 
-import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -29,15 +28,18 @@ class StockingPolicy:
     safety_factor: float = 1.65
     min_history_days: int = 7
 
-    def safety_stock(self, demand_stddev: Column) -> Column:
+    def safety_stock(self, demand_stddev: Column, delivery_days: Column | None = None) -> Column:
         """The units that absorb chance until the delivery after the next."""
-        return self.safety_factor * demand_stddev * math.sqrt(self.days_between_orders + self.delivery_days)
+        return self.safety_factor * demand_stddev * F.sqrt(self._days_to_last(delivery_days))
 
-    def target_level(self, mean_demand: Column, demand_stddev: Column) -> Column:
+    def target_level(self, mean_demand: Column, demand_stddev: Column, delivery_days: Column | None = None) -> Column:
         """The expected demand until that delivery, plus safety stock, in whole units."""
-        expected = (self.days_between_orders + self.delivery_days) * mean_demand
+        expected = self._days_to_last(delivery_days) * mean_demand
         # Rounding first keeps floating-point noise from costing a whole unit.
-        return F.ceil(F.round(expected + self.safety_stock(demand_stddev), 6))
+        return F.ceil(F.round(expected + self.safety_stock(demand_stddev, delivery_days), 6))
+
+    def _days_to_last(self, delivery_days: Column | None) -> Column:
+        return self.days_between_orders + F.lit(self.delivery_days if delivery_days is None else delivery_days)
 
 
 DEFAULT_POLICY = StockingPolicy()

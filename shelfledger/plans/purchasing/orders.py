@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.functions.clock import SECONDS_PER_DAY
+from shelfledger.functions.numbers import or_zero
 from shelfledger.sources.reader import Sources
 
 
@@ -21,3 +23,11 @@ def deliveries_of(orders: DataFrame, sources: Sources) -> DataFrame:
         "received_at",
     )
     return receipts.distinct().join(orders, "order_id").where(F.col("received_at") >= F.col("ordered_at"))
+
+
+def with_progress(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each order with its units ``delivered``, and the ``lead_days`` until the first of them, null without any."""
+    sums = deliveries.groupBy("order_id").agg(F.min("received_at").alias("first_at"), F.sum("units").alias("delivered"))
+    seconds = (F.col("first_at") - F.col("ordered_at")).cast("decimal(18,6)").cast("double")
+    progress = {"delivered": or_zero("delivered"), "lead_days": seconds / SECONDS_PER_DAY}
+    return orders.join(sums, "order_id", "left").withColumns(progress).drop("first_at")

@@ -5,12 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.functions.clock import SECONDS_PER_DAY
-from shelfledger.functions.numbers import or_zero, ratio, total
+from shelfledger.functions.numbers import ratio, total
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.quantiles import histogram
 from shelfledger.operators.sliced import with_running_total
-from shelfledger.plans.purchasing.orders import deliveries_of, placed_orders
+from shelfledger.plans.purchasing.orders import deliveries_of, placed_orders, with_progress
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.scratch import materialize
 from shelfledger.sources.reader import Sources
@@ -20,16 +19,12 @@ _PERCENTILES = {"median_lead_days": 50, "p90_lead_days": 90}
 
 def order_outcomes(orders: DataFrame, deliveries: DataFrame, today: date) -> DataFrame:
     """Each order's days until its first delivery and, if it was due before ``today``, its units due and filled."""
-    delivered = deliveries.groupBy("order_id").agg(
-        F.min("received_at").alias("first_at"), F.sum("units").alias("units")
-    )
-    seconds = (F.col("first_at") - F.col("ordered_at")).cast("decimal(18,6)").cast("double")
     was_due = F.col("due_date") < today
-    return orders.join(delivered, "order_id", "left").select(
+    return with_progress(orders, deliveries).select(
         "supplier_id",
-        (seconds / SECONDS_PER_DAY).alias("lead_days"),
+        "lead_days",
         F.when(was_due, F.col("quantity")).alias("due"),
-        F.when(was_due, F.least("quantity", or_zero("units"))).alias("filled"),
+        F.when(was_due, F.least("quantity", "delivered")).alias("filled"),
     )
 
 

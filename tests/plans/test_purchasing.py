@@ -1,11 +1,14 @@
 """Purchasing jobs on cases worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
+from shelfledger.plans.purchasing.costs import purchase_price_variance
 from shelfledger.plans.purchasing.position import publish_inventory_position
+from shelfledger.plans.purchasing.reordering import reorder_with_open_orders
 from shelfledger.plans.purchasing.shelving import delivery_matching
 from shelfledger.plans.purchasing.suppliers import supplier_lead_times
-from tests.support.records import MILK, TEA, purchase, receipt, update, values, write_sources
+from tests.support.records import MILK, TEA, line, listing, order, purchase, receipt, update, values, write_sources
 
 
 def _october(day, hour=12):
@@ -67,3 +70,35 @@ def test_an_order_stays_open_until_it_is_delivered_or_cancelled(spark, tmp_path)
         ("2020-10-04", TEA, -1, 4, 4, 4),
         ("2020-10-05", TEA, -1, 0, 0, 0),
     ]
+
+
+def test_goods_on_their_way_are_not_ordered_again_unless_long_overdue(spark, tmp_path):
+    days, placed = [date(2020, 11, 22) + timedelta(days=number) for number in range(28)], datetime(2020, 12, 1)
+    source_dir = write_sources(
+        tmp_path,
+        inventory_levels=[update("2020-10-02T12:00:00-04:00", 4, item) for item in (TEA, MILK)],
+        shop_orders=[order(number, f"{day}T15:00:00Z") for number, day in enumerate(days)],
+        order_line_items=[line(100 * item + number, number, 2, item) for number in range(28) for item in (TEA, MILK)],
+        purchase_orders=[
+            purchase(1, placed, due_date=date(2020, 12, 6)),
+            purchase(2, placed, due_date=date(2020, 12, 5)),
+            purchase(3, placed, due_date=date(2020, 12, 24), cancelled_at=placed, supplier_id=0),
+            purchase(4, datetime(2020, 12, 22)),
+        ],
+        goods_receipts=[receipt(1, 1, datetime(2020, 12, 5, 1), 3), receipt(2, 1, datetime(2020, 12, 22), 7)],
+    )
+    assert values(reorder_with_open_orders(spark, source_dir).drop("location_id")) == [
+        (TEA, 1, 5, 4, 7, 10, 24, 13),
+        (MILK, None, 3, 4, 0, 0, 20, 16),
+    ]
+
+
+def test_only_units_with_both_costs_are_compared_in_their_local_month(spark, tmp_path):
+    agreed = [(1, Decimal(3)), (1, Decimal("1.5")), (1, None), (2, Decimal(3))]
+    source_dir = write_sources(
+        tmp_path,
+        product_loads=[listing("2020-10-01T06:00", unit_cost=Decimal(cost)) for cost in (0, 1, 2)],
+        purchase_orders=[purchase(number, _october(day), unit_cost=cost) for number, (day, cost) in enumerate(agreed)],
+        goods_receipts=[receipt(number, number, datetime(2020, 11, 1, 3), 10) for number in range(4)] * 2,
+    )
+    assert values(purchase_price_variance(spark, source_dir)) == [(1, "2020-10-01", 40, 20, 10, 10, 45, 40, 5, 0.125)]
