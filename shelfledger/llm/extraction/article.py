@@ -7,7 +7,7 @@ from itertools import takewhile
 from typing import NamedTuple
 
 from shelfledger.llm.extraction.markup import HEADINGS, Element, Label, Text
-from shelfledger.llm.extraction.wrappers import ENOUGH_STORIES, SLOT, Term, expression_of, slots_of
+from shelfledger.llm.extraction.wrappers import ENOUGH_STORIES, SLOT, Places, Term, expression_of, places_in, slots_of
 
 # Tags, and words in classes, ids and roles, by which pages mark what is not the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -25,9 +25,9 @@ _HEADLINES = frozenset({"h1", "h2"})
 _REPLY_TAGS = frozenset("article div li".split())
 _REPLY_FIELDS = frozenset("address article blockquote div footer header p".split()) | {SLOT.tag}
 
-# A text that so many of a host's pages share, and none varies, belongs to the template.
+# A text that so many of a layout's pages share, and none varies, belongs to the template.
 _MIN_TEMPLATE_SHARE = 0.1
-# A high heading that so many of a host's pages have, in words of their own, is their headline.
+# A high heading that so many of a layout's pages have, in words of their own, is their headline.
 _MIN_HEADLINE_SHARE = 0.9
 # A repeated element that always has a field this short, and a longer one, is a signed reply. Its prose weighs less.
 _MAX_SIGNATURE_CHARACTERS, _REPLY_WEIGHT = 40, 0.1
@@ -59,34 +59,73 @@ class _Share(NamedTuple):
     varies_on_every_page: bool
 
 
-def article_text(page: Element, wrapper: Term | None) -> str:
-    """The article's blocks in page order, joined by one space."""
-    own = expression_of(page)
-    slots, host = list(slots_of(own, wrapper)), wrapper or own
-    varying = [(text, slot) for text, slot in slots if not _is_template(slot, host)]
+class WrapperIndex(NamedTuple):
+    """What every page looks up in its wrapper: the places of labels, and the ``id`` of each term within a reply."""
+
+    places: Places
+    in_replies: set[int]
+
+
+def index_of(wrapper: Term | None) -> WrapperIndex:
+    """The index of a finished wrapper. It holds only for that very object."""
+    return WrapperIndex(places_in(wrapper), _in_replies(wrapper)) if wrapper else WrapperIndex({}, set())
+
+
+def article_text(page: Element, wrapper: Term | None, index: WrapperIndex | None = None) -> str:
+    """The article's blocks in page order, joined by one space. The pages of one wrapper can share its ``index``."""
+    own, index = expression_of(page), index or index_of(wrapper)
+    slots = list(slots_of(own, wrapper, index.places))
+    peers = _pages_of_layout(page, slots) or (wrapper or own).pages
+    # A text that the wrapper has no slot for comes with the page's own.
+    in_replies = _in_replies(own) | {id(slot) for _, slot in slots if id(slot) in index.in_replies}
+    varying = [(text, slot) for text, slot in slots if not _is_template(slot, peers)]
     # Where all pages of a host carry one article, it looks like the template.
-    root = _weighed(page, _shares(varying, host)) or _weighed(page, _shares(slots, host))
+    root = _weighed(page, _shares(varying, peers, in_replies)) or _weighed(page, _shares(slots, peers, in_replies))
     return " ".join(text.content for text in _before_replies(list(_texts(_region(root))))) if root else ""
 
 
-def _is_template(slot: Term, host: Term) -> bool:
-    return len(slot.usage.stories) >= ENOUGH_STORIES and slot.pages >= _MIN_TEMPLATE_SHARE * host.pages
+def _pages_of_layout(page: Element, slots: list[tuple[Text, Term]]) -> int | None:
+    """How many of the host's pages are laid out like this one, unless they are too few to show a template.
+
+    Those are the pages that share a slot in the innermost element with a high heading and most of this page's text.
+    """
+    sharing = {text.place: slot.pages for text, slot in slots}
+    half, counts = sum(len(text.content) for text, _ in slots) / 2, []
 
+    def measure(element: Element) -> tuple[int, int, bool]:
+        characters, pages, is_headed = 0, 0, element.label.tag in _HEADLINES
+        for child in element.children:
+            inner = measure(child) if isinstance(child, Element) else (len(child.content), sharing[child.place], False)
+            characters, pages, is_headed = characters + inner[0], max(pages, inner[1]), is_headed or inner[2]
+        if pages >= ENOUGH_STORIES and (element is page or is_headed and characters > half):
+            counts.append(pages)
+        return characters, pages, is_headed
 
-def _shares(slots: list[tuple[Text, Term]], host: Term) -> dict[int, _Share]:
+    measure(page)
+    return min(counts, default=None)
+
+
+def _is_template(slot: Term, peers: int) -> bool:
+    return len(slot.usage.stories) >= ENOUGH_STORIES and slot.pages >= _MIN_TEMPLATE_SHARE * peers
+
+
+def _shares(slots: list[tuple[Text, Term]], peers: int, in_replies: set[int]) -> dict[int, _Share]:
     on_page = Counter(id(slot) for _, slot in slots)
-    in_replies = {id(term) for reply in filter(_is_reply, host.walk()) for term in reply.walk()}
     return {
         text.place: _Share(
             slot.usage.characters / slot.pages / on_page[id(slot)],
             slot.usage.linked > _MAX_LINKED_SHARE * slot.usage.characters,
             id(slot) in in_replies,
-            slot.usage.fingerprint is None and slot.pages >= _MIN_HEADLINE_SHARE * host.pages,
+            slot.usage.fingerprint is None and slot.pages >= _MIN_HEADLINE_SHARE * peers,
         )
         for text, slot in slots
     }
 
 
+def _in_replies(expression: Term) -> set[int]:
+    return {id(term) for reply in filter(_is_reply, expression.walk()) for term in reply.walk()}
+
+
 def _is_reply(term: Term) -> bool:
     if not term.repeated or term.label.tag not in _REPLY_TAGS:
         return False

@@ -2,46 +2,49 @@
 
 The first scan aligns the pages of each task into partial wrappers, which are merged in two salted steps, so a
 host with a large share of the pages is no hot key. The second aligns each page with its host's wrapper. Pages
-are shuffled only if the wrappers are too large to broadcast.
+are shuffled only if the wrappers are too large to broadcast, or if their own is too large to go with every page.
 """
 
 import pickle
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm.batches import Batches, Columns, as_objects, map_batches, slices
 from shelfledger.llm.corpus import text_or_empty
-from shelfledger.llm.extraction.article import article_text
-from shelfledger.llm.extraction.markup import parse
-from shelfledger.llm.extraction.wrappers import Term, forget_rarest, generalise, wrapper_of
+from shelfledger.llm.extraction.article import article_text, index_of
+from shelfledger.llm.extraction.markup import Element, parse
+from shelfledger.llm.extraction.wrappers import Term, generalise, wrapper_of
 from shelfledger.operators.joins import broadcast_if_small
 from shelfledger.scratch import materialize
 
-MAX_TERMS = 2000
-
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _SALTS = 64
 _HOSTS_IN_MEMORY = 256
-_PAGES_BETWEEN_TRIMS = 64
+# A scanning task hands its partial wrappers on, whole, once it finds that they have so many terms together.
+_TERMS_IN_MEMORY = 50_000
+# A packed wrapper up to this size goes with each of its pages. A larger one is sent ahead of them.
+_ATTACHED_BYTES = 8 << 10
 _WRAPPERS = "host string, first_page long, wrapper binary"
+_TEXTS = "page_id long, url string, text string"
 
 
-def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
-    """Each ``host`` with its packed ``wrapper``.
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """Each ``host`` with its packed ``wrapper``, which keeps the branches and counts of all its pages.
 
-    A wrapper that outgrows ``max_terms`` forgets its rarest branches. No text is lost by that: what a wrapper
-    has no slot for is judged by the page alone.
+    A wrapper grows with the different branches that a host's pages have, and must fit in the memory of one task.
     """
     hosted = _with_host(pages).where(F.col("host") != "")
     first_page = F.coalesce(F.col("page_id").cast("long"), F.lit(0)).alias("first_page")
-    wrappers = map_batches(hosted.select("host", first_page, "html"), partial(_infer, max_terms=max_terms), _WRAPPERS)
+    wrappers = map_batches(hosted.select("host", first_page, "html"), _infer, _WRAPPERS)
     for keys in (["host", F.pmod(F.xxhash64("first_page"), F.lit(_SALTS))], ["host"]):
         ordered = wrappers.repartition(*keys).sortWithinPartitions("host", "first_page")
-        wrappers = map_batches(ordered, partial(_merge, max_terms=max_terms), _WRAPPERS)
+        wrappers = map_batches(ordered, _merge, _WRAPPERS)
     return wrappers.drop("first_page")
 
 
@@ -53,9 +56,14 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     other columns are not read. ``wrappers`` may come from an earlier crawl; by default they are inferred now.
     """
     wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers
-    joined = _with_host(pages).join(broadcast_if_small(wrappers), "host", "left")
-    rows = joined.select(F.col("page_id").cast("long"), "url", "html", "wrapper")
-    return map_batches(rows, _extract, "page_id long, url string, text string")
+    hosted = _with_host(pages).withColumn("page_id", F.col("page_id").cast("long"))
+    is_large = F.octet_length("wrapper") > _ATTACHED_BYTES
+    large = wrappers.where(is_large)
+    if large.isEmpty():
+        return _with_wrappers_attached(hosted, wrappers)
+    hosts = broadcast_if_small(large.select("host"))
+    texts = _with_wrappers_attached(hosted.join(hosts, "host", "left_anti"), wrappers.where(~is_large))
+    return texts.unionByName(_with_wrappers_ahead(hosted.join(hosts, "host", "left_semi"), large))
 
 
 def unpack_wrapper(packed: bytes) -> Term:
@@ -68,44 +76,92 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", text_or_empty("html").alias("html"), host.alias("host"))
 
 
-def _infer(batches: Batches, max_terms: int) -> Iterator[Columns]:
-    rows = (row for batch in slices(batches, "html") for row in zip(*map(as_objects, batch.columns)))
-    return _by_host(((host, page, wrapper_of(parse(html))) for host, page, html in rows), max_terms)
+def _with_wrappers_attached(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    joined = pages.join(broadcast_if_small(wrappers), "host", "left")
+    return map_batches(joined.select("page_id", "url", "html", "wrapper"), _extract, _TEXTS)
 
 
-def _merge(batches: Batches, max_terms: int) -> Iterator[Columns]:
-    rows = (row for batch in batches for row in zip(*map(as_objects, batch.columns)))
-    return _by_host(((host, page, unpack_wrapper(packed)) for host, page, packed in rows), max_terms)
+def _with_wrappers_ahead(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Deal each host's pages into salted parts, each led by one row that holds the wrapper."""
+    salted = pages.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(_SALTS)))
+    leaders = salted.select("host", "salt").distinct().join(wrappers, "host")
+    leaders = leaders.select("host", "salt", "wrapper", F.lit("").alias("html"))
+    rows = salted.unionByName(leaders, allowMissingColumns=True).repartition("host", "salt")
+    ordered = rows.sortWithinPartitions("host", F.col("wrapper").isNull())
+    return map_batches(ordered.select("page_id", "url", "html", "wrapper"), _extract_led, _TEXTS)
 
 
-def _by_host(wrappers: Iterable[tuple[str, int, Term]], max_terms: int) -> Iterator[Columns]:
-    """Align the wrappers of each host. Those of one host that follow each other always end as one."""
+def _infer(batches: Batches) -> Iterator[Columns]:
+    rows = (row for batch in slices(batches, "html") for row in zip(*map(as_objects, batch.columns)))
     held: dict[str, tuple[int, Term]] = {}
-    for host, first_page, wrapper in wrappers:
-        if host in held:
-            _, known = held[host]
-            generalise(known, wrapper)
-            if wrapper.pages > 1 or known.pages % _PAGES_BETWEEN_TRIMS == 0:
-                forget_rarest(known, max_terms)
-            continue
-        if len(held) == _HOSTS_IN_MEMORY:
-            yield _packed(held, max_terms)
+    uncounted = 0
+    for host, page, html in rows:
+        is_full = host not in held and len(held) == _HOSTS_IN_MEMORY
+        if uncounted >= _TERMS_IN_MEMORY:
+            is_full |= sum(_size(known) for _, known in held.values()) >= _TERMS_IN_MEMORY
+            uncounted = 0
+        if is_full:
+            yield _packed(held)
             held = {}
-        held[host] = first_page, wrapper
-    yield _packed(held, max_terms)
+        wrapper = wrapper_of(parse(html))
+        uncounted += _size(wrapper)
+        if host in held:
+            generalise(held[host][1], wrapper)
+        else:
+            held[host] = page, wrapper
+    yield _packed(held)
+
+
+def _merge(batches: Batches) -> Iterator[Columns]:
+    """Align the partial wrappers of each host, which follow each other. Only one host's are unpacked at a time."""
+    rows = (row for batch in batches for row in zip(*map(as_objects, batch.columns)))
+    merged = []
+    for host, parts in groupby(rows, itemgetter(0)):
+        _, first_page, packed = next(parts)
+        wrapper = None
+        for *_, other in parts:
+            wrapper = wrapper or unpack_wrapper(packed)
+            generalise(wrapper, unpack_wrapper(other))
+        packed = _pack(wrapper) if wrapper else packed
+        merged.append((host, first_page, packed))
+        if len(merged) == _HOSTS_IN_MEMORY or len(packed) > _ATTACHED_BYTES:
+            yield list(zip(*merged))
+            merged = []
+    yield list(zip(*merged))
+
+
+def _size(wrapper: Term) -> int:
+    return sum(1 for _ in wrapper.walk())
+
+
+def _pack(wrapper: Term) -> bytes:
+    return zlib.compress(pickle.dumps(wrapper))
+
+
+def _packed(held: dict[str, tuple[int, Term]]) -> Columns:
+    return list(zip(*((host, first_page, _pack(wrapper)) for host, (first_page, wrapper) in held.items())))
 
 
-def _packed(held: dict[str, tuple[int, Term]], max_terms: int) -> Columns:
-    rows = []
-    for host, (first_page, wrapper) in held.items():
-        forget_rarest(wrapper, max_terms)
-        rows.append((host, first_page, zlib.compress(pickle.dumps(wrapper))))
-    return list(zip(*rows))
+def _extractor(packed: bytes | None) -> Callable[[Element], str]:
+    wrapper = unpack_wrapper(packed) if packed else None
+    return partial(article_text, wrapper=wrapper, index=index_of(wrapper))
 
 
 def _extract(batches: Batches) -> Iterator[Columns]:
-    unpack = lru_cache(_HOSTS_IN_MEMORY)(unpack_wrapper)
+    extractor = lru_cache(_HOSTS_IN_MEMORY)(_extractor)
     for batch in slices(batches, "html"):
         pages = zip(as_objects(batch["html"]), batch["wrapper"].to_pylist())
-        texts = [article_text(parse(html), unpack(packed) if packed else None) for html, packed in pages]
-        yield batch["page_id"], batch["url"], texts
+        yield batch["page_id"], batch["url"], [extractor(packed)(parse(html)) for html, packed in pages]
+
+
+def _extract_led(batches: Batches) -> Iterator[Columns]:
+    extractor, extract = lru_cache(1)(_extractor), None
+    for batch in batches:
+        texts = []
+        for html, packed in zip(as_objects(batch["html"]), batch["wrapper"].to_pylist()):
+            if packed:
+                extract = extractor(packed)
+            else:
+                texts.append(extract(parse(html)))
+        pages = batch.select(["page_id", "url"]).filter(batch["wrapper"].is_null())
+        yield pages["page_id"], pages["url"], texts

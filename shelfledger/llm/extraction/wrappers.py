@@ -6,7 +6,8 @@ texts become a slot, what only one of them has becomes optional, and what follow
 There are no alternatives. Since wrappers align like pages, those of parts of a host can be merged.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from zlib import crc32
@@ -19,6 +20,10 @@ ENOUGH_STORIES = 4
 
 _MAX_GROUP_TERMS = 4
 _MAX_ALIGNMENT_CELLS = 40_000
+_MIN_INDEXED_TERMS = 32
+
+# For the ``id`` of a term, where each label stands among its inner terms.
+Places = Mapping[int, Mapping[Label, list[int]]]
 
 
 @dataclass(slots=True)
@@ -109,21 +114,39 @@ def generalise(term: Term, other: Term, same_page: bool = False) -> None:
     term.terms = merged
 
 
-def slots_of(page: Term, wrapper: Term | None) -> Iterator[tuple[Text, Term]]:
-    """Each text of a page with the wrapper's slot for it, or with the page's own where the wrapper has none."""
+def slots_of(page: Term, wrapper: Term | None, places: Places | None = None) -> Iterator[tuple[Text, Term]]:
+    """Each text of a page with the wrapper's slot for it, or with the page's own where the wrapper has none.
+
+    The wrapper's ``places`` save time and change no slot.
+    """
     for text in page.texts:
         yield text, wrapper or page
-    for own, theirs in _aligned(page.terms, wrapper.terms if wrapper else []):
+    terms = wrapper.terms if wrapper else []
+    if places and id(wrapper) in places:
+        terms = _candidates(page.terms, terms, places[id(wrapper)])
+    for own, theirs in _aligned(page.terms, terms):
         if own:
-            yield from slots_of(own, theirs)
+            yield from slots_of(own, theirs, places)
+
+
+def places_in(wrapper: Term) -> Places:
+    """An index of a finished wrapper's long streams, so that a page need not pass the branches of other layouts."""
+    long = (term for term in wrapper.walk() if len(term.terms) >= _MIN_INDEXED_TERMS)
+    return {id(term): _places_of(_labels(term.terms)) for term in long}
+
+
+def _places_of(labels: Sequence[Label]) -> dict[Label, list[int]]:
+    places: dict[Label, list[int]] = {}
+    for at, label in enumerate(labels):
+        places.setdefault(label, []).append(at)
+    return places
 
 
-def forget_rarest(wrapper: Term, max_terms: int) -> None:
-    """Shrink a wrapper to ``max_terms`` by dropping the branches that the fewest pages have."""
-    pages = sorted((term.pages for term in wrapper.walk()), reverse=True)
-    if len(pages) > max_terms:
-        for term in wrapper.walk():
-            term.terms = [inner for inner in term.terms if inner.pages > pages[max_terms]]
+def _candidates(own: list[Term], theirs: list[Term], places: Mapping[Label, list[int]]) -> list[Term]:
+    """Those of ``theirs`` that ``own`` could match. Their neighbours stay too, so that no group forms across a gap."""
+    labels = {GROUP, *_labels(own), *(inner.label for term in own if term.label == GROUP for inner in term.terms)}
+    near = {at + step for label in labels for at in places.get(label, ()) for step in (-1, 0, 1)}
+    return [theirs[at] for at in sorted(near) if 0 <= at < len(theirs)]
 
 
 def _is_marked_story(term: Term) -> bool:
@@ -177,7 +200,26 @@ def _aligned(own: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None,
         return zip(own, theirs)
     own, theirs = _with_groups_of(own, theirs), _with_groups_of(theirs, own)
     align = _common_subsequence if len(own) * len(theirs) <= _MAX_ALIGNMENT_CELLS else _first_fit
-    return _interleaved(own, theirs, align(_labels(own), _labels(theirs)))
+    return _with_crossed(_interleaved(own, theirs, align(_labels(own), _labels(theirs))))
+
+
+def _with_crossed(aligned: Iterable[tuple[Term | None, Term | None]]) -> Iterator[tuple[Term | None, Term | None]]:
+    """Also pair each optional, named element that both streams have once, but in different places.
+
+    The branches of different layouts stand in the order in which a wrapper met them. Going by that order alone,
+    merging would duplicate them and divide their counts.
+    """
+    pairs = list(aligned)
+    spare = {theirs.label: at for at, (own, theirs) in enumerate(pairs) if not own and theirs.label.names}
+    if not spare:
+        return iter(pairs)
+    counts = Counter((own or theirs).label for own, theirs in pairs)
+    for at, (own, theirs) in enumerate(pairs):
+        if own and not theirs and own.label in spare and counts[own.label] == 2:
+            _, other = pairs[spare[own.label]]
+            if own.optional or other.optional:
+                pairs[at], pairs[spare[own.label]] = (own, other), (None, None)
+    return filter(any, pairs)
 
 
 def _with_groups_of(terms: list[Term], others: list[Term]) -> list[Term]:

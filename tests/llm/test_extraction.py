@@ -1,6 +1,7 @@
 """Wrapper inference and main-text extraction, on pages that are made up for the tests."""
 
 from functools import reduce
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfledger.llm.extraction.article import article_text
 from shelfledger.llm.extraction.markup import parse
 from shelfledger.llm.extraction.pages import extract_main_text, infer_wrappers, unpack_wrapper
-from shelfledger.llm.extraction.wrappers import expression_of, forget_rarest, generalise, slots_of, wrapper_of
+from shelfledger.llm.extraction.wrappers import expression_of, generalise, places_in, slots_of, wrapper_of
 from tests.llm.sites import LAYOUTS, site_page
 from tests.llm.support import by_id, prose
 
@@ -38,6 +39,15 @@ def unmarked_page(seed):
     return html + "<div class=d>All rights reserved</div>", " ".join([title, *paragraphs])
 
 
+def class_name(number):
+    """A name of letters alone, since labels ignore digits."""
+    return "".join(chr(ord("a") + byte % 26) for byte in sha256(str(number).encode()).digest())
+
+
+def boxes(numbers):
+    return "".join(f"<div class={class_name(number)}>Standing notice {number}</div>" for number in numbers)
+
+
 def test_mismatches_become_slots_options_and_repeats():
     wrapper = wrapper_for(
         "<h1>a</h1><dl><dt>k<dd>v</dl><p>x",
@@ -47,16 +57,23 @@ def test_mismatches_become_slots_options_and_repeats():
 
 
 @settings(deadline=None)
-@given(st.lists(_SOUP, min_size=1, max_size=4), _SOUP, st.integers(1, 30))
-def test_alignment_gives_every_text_one_slot(known, page, max_terms):
+@given(st.lists(_SOUP, min_size=1, max_size=4), _SOUP)
+def test_alignment_gives_every_text_one_slot(known, page):
     wrapper, own = wrapper_for(*known), expression_of(parse(page))
-    forget_rarest(wrapper, max_terms)
     texts = sorted(text for text, _ in slots_of(own, wrapper))
-    assert len(list(wrapper.walk())) <= max_terms
     assert texts == sorted(text for term in own.walk() for text in term.texts)
     assert [text.place for text in texts] == list(range(len(texts)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 5)), min_size=1, max_size=4), st.lists(st.integers(0, 3)))
+def test_an_index_changes_no_slot(known, page):
+    wrapper, own = wrapper_for(boxes(range(10, 50)), *map(boxes, known)), expression_of(parse(boxes(page)))
+    places = places_in(wrapper)
+    assert id(wrapper) in places
+    assert [id(slot) for _, slot in slots_of(own, wrapper, places)] == [id(slot) for _, slot in slots_of(own, wrapper)]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -106,6 +123,65 @@ def test_the_turns_of_an_interview_are_no_replies(layout):
     assert " ".join(map(" ".join, turns)) in article_text(parse(html), None)
 
 
+def test_replies_are_found_where_the_wrapper_has_no_slot():
+    # The readers and their replies are made up for the test.
+    replies = "".join(f"<div><div>Reader {seed}</div><p>{' '.join(prose(40, seed))}</div>" for seed in range(3))
+    html = f"<div class=x><h1>T</h1><p>the story<div class=y>{replies}</div></div>"
+    assert article_text(parse(html), wrapper_for("<div class=other><p>another layout</div>")) == "T the story"
+
+
+def test_layouts_that_were_met_in_another_order_keep_one_branch_each():
+    pages = [boxes([layout]) for layout in range(5)]
+    wrapper = wrapper_for(*pages)
+    generalise(wrapper, wrapper_for(*reversed(pages)))
+    assert [term.pages for term in wrapper.terms] == [2] * 5
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_rare_layout_is_judged_as_on_a_host_of_its_own(layout):
+    bodies = [site_page(layout, seed)[0] for seed in range(200)]
+    pages = [f"<nav>menu</nav><div class={class_name(seed % 20)}>{body}</div>" for seed, body in enumerate(bodies)]
+    wrapper = wrapper_for(*pages)
+    for alike in (pages[first::20] for first in range(20)):
+        alone = wrapper_for(*alike)
+        assert all(article_text(page, wrapper) == article_text(page, alone) for page in map(parse, alike))
+
+
+def test_hosts_of_thousands_of_terms_keep_every_branch(spark):
+    def in_one_large_template(seed):
+        story = " ".join(prose(30, seed))
+        return f"<div><h1>Title {seed}</h1><p>{story}</p>{boxes(range(1100))}</div>", f"Title {seed} {story}"
+
+    def in_one_of_many_layouts(seed):
+        layout, (html, article) = min(seed // 5, 5), site_page("comments_inside", seed)
+        notices = boxes(range(200 * layout, 200 * layout + 200))
+        return html.replace("<div class=y>", f"{notices}<div class={class_name(-1 - layout)}>"), article
+
+    hosts = {
+        "large": [in_one_large_template(seed) for seed in range(8)],
+        "varied": [in_one_of_many_layouts(seed) for seed in range(40)],
+        "small": [site_page("bare", seed) for seed in range(8)],
+    }
+    pages = [(f"//{host}/", *page) for host, site in hosts.items() for page in site] + [(None, "<p>x", "x")]
+    table = spark.createDataFrame([(number, url, html) for number, (url, html, _) in enumerate(pages)], _PAGES)
+    assert by_id(extract_main_text(table)) == [(number, url, text) for number, (url, _, text) in enumerate(pages)]
+    inferred = {host: unpack_wrapper(packed) for host, packed in infer_wrappers(table).collect()}
+    for host in ("large", "varied"):
+        htmls, articles = zip(*hosts[host])
+        whole = wrapper_for(*htmls)
+        assert tuple(article_text(parse(html), whole) for html in htmls) == articles
+        assert len(list(inferred[host].walk())) > 2000
+        kept, seen = (sum(term.usage.count for term in root.walk() if term.usage) for root in (inferred[host], whole))
+        assert kept == seen
+
+
+def test_partial_wrappers_that_fill_a_task_are_handed_on_whole(spark):
+    rows = [(number, "//a", boxes(range(1000 * number, 1000 * number + 1000))) for number in range(30)]
+    ((_, packed),) = infer_wrappers(spark.createDataFrame(rows, _PAGES).coalesce(1)).collect()
+    wrapper = unpack_wrapper(packed)
+    assert (wrapper.pages, len(wrapper.terms)) == (30, 30_000)
+
+
 def test_the_hosts_wrapper_finds_unmarked_articles(spark):
     pages = [(f"https://Site.example:80/{seed}", *unmarked_page(seed)) for seed in range(40)]
     pages += [(None, "<p>no host", "no host"), ("http://site.example/", None, "")]
