@@ -9,7 +9,8 @@ There are no alternatives. Since wrappers align like pages, those of parts of a
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
+from itertools import accumulate
 from zlib import crc32
 
 from shelfledger.llm.extraction.markup import Element, Label, Text
@@ -19,7 +20,8 @@ SLOT, GROUP = Label("#text"), Label("#group")
 ENOUGH_STORIES = 4
 
 _MAX_GROUP_TERMS = 4
-_MAX_ALIGNMENT_CELLS = 40_000
+_ROWS_AT_ONCE = 256
+_MAX_REMEMBERED_LABELS = 400
 _MIN_INDEXED_TERMS = 32
 
 # For the ``id`` of a term, where each label stands among its inner terms.
@@ -199,7 +201,7 @@ def _aligned(own: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None,
     if _labels(own) == _labels(theirs):
         return zip(own, theirs)
     own, theirs = _with_groups_of(own, theirs), _with_groups_of(theirs, own)
-    align = _common_subsequence if len(own) * len(theirs) <= _MAX_ALIGNMENT_CELLS else _first_fit
+    align = _remembered_subsequence if len(own) + len(theirs) <= _MAX_REMEMBERED_LABELS else _common_subsequence
     return _with_crossed(_interleaved(own, theirs, align(_labels(own), _labels(theirs))))
 
 
@@ -246,37 +248,43 @@ def _interleaved(
         own_next, their_next = own_at + 1, their_at + 1
 
 
-@lru_cache(maxsize=1024)
 def _common_subsequence(own: tuple[Label, ...], theirs: tuple[Label, ...]) -> list[tuple[int, int]]:
-    longest = [[0] * (len(theirs) + 1)]
-    for label in own:
-        above, row = longest[-1], [0]
-        for at, other in enumerate(theirs):
-            row.append(above[at] + 1 if label == other else max(above[at + 1], row[at]))
-        longest.append(row)
-    matches, own_at, their_at = [], len(own), len(theirs)
-    while length := longest[own_at][their_at]:
-        if longest[own_at - 1][their_at] == length:
-            own_at -= 1
-        elif longest[own_at][their_at - 1] == length:
-            their_at -= 1
+    """The places of a longest common subsequence, exactly, however long the streams are.
+
+    A row of the table of lengths is an integer with a bit wherever the length rises (Allison and Dix, 1986). As in
+    Hirschberg's method the table is never held: the way back halves ``own`` and computes the rows again.
+    """
+    places = _places_of(theirs)
+
+    @lru_cache(_ROWS_AT_ONCE)
+    def bits_of(label: Label) -> int:
+        bits = bytearray(places[label][-1] // 8 + 1)
+        for at in places[label]:
+            bits[at // 8] |= 1 << at % 8
+        return int.from_bytes(bits, "little")
+
+    def row_below(row: int, own_at: int) -> int:
+        either = row | bits_of(own[own_at])
+        return either & ~(either - (row << 1 | 1))
+
+    def rows_upwards(top: int, steps: list[int]) -> Iterator[tuple[int, int, int]]:
+        if len(steps) <= _ROWS_AT_ONCE:
+            rows = list(accumulate(steps, row_below, initial=top))
+            yield from reversed(list(zip(steps, rows, rows[1:])))
         else:
-            own_at, their_at = own_at - 1, their_at - 1
+            upper, lower = steps[: len(steps) // 2], steps[len(steps) // 2 :]
+            yield from rows_upwards(reduce(row_below, upper, top), lower)
+            yield from rows_upwards(top, upper)
+
+    matches, columns = [], (1 << len(theirs)) - 1
+    for own_at, above, row in rows_upwards(0, [at for at, label in enumerate(own) if label in places]):
+        rises = row & columns
+        if rises.bit_count() > (above & columns).bit_count():
+            their_at = rises.bit_length() - 1
             matches.append((own_at, their_at))
+            columns = (1 << their_at) - 1
     return matches[::-1]
 
 
-def _first_fit(own: tuple[Label, ...], theirs: tuple[Label, ...]) -> list[tuple[int, int]]:
-    """An alignment in linear time, for streams too long for the best one."""
-    places: dict[Label, list[int]] = {}
-    for at in reversed(range(len(theirs))):
-        places.setdefault(theirs[at], []).append(at)
-    matches, reached = [], -1
-    for own_at, label in enumerate(own):
-        ahead = places.get(label, [])
-        while ahead and ahead[-1] <= reached:
-            ahead.pop()
-        if ahead:
-            reached = ahead.pop()
-            matches.append((own_at, reached))
-    return matches
+# Short streams recur from page to page; long ones would only fill the cache.
+_remembered_subsequence = lru_cache(maxsize=1024)(_common_subsequence)

@@ -130,6 +130,13 @@ def test_replies_are_found_where_the_wrapper_has_no_slot():
     assert article_text(parse(html), wrapper_for("<div class=other><p>another layout</div>")) == "T the story"
 
 
+@pytest.mark.parametrize("length", [10, 300, 3000])
+def test_an_early_block_with_a_late_partner_leaves_the_rest_aligned(length):
+    shared = boxes(number % 5 for number in range(length))
+    wrapper = wrapper_for(f"<pre>moved</pre>{shared}", f"{shared}<pre>moved</pre>")
+    assert [term.pages for term in wrapper.terms] == [1, *[2] * length, 1]
+
+
 def test_layouts_that_were_met_in_another_order_keep_one_branch_each():
     pages = [boxes([layout]) for layout in range(5)]
     wrapper = wrapper_for(*pages)
