@@ -1,19 +1,20 @@
 """Tables that only grow, by numbered batches."""
 
-import uuid
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfledger.operators.rows import no_rows
+from shelfledger.functions.numbers import or_zero
 from shelfledger.sinks.folders import Folder
 from shelfledger.sinks.layouts import Partitioning
 
-BATCHES_PER_RUN = 32
-
-_BATCH = "batch"
+_BATCH, _KEY_RANGE = "batch", "key_range"
+_BOUNDS = re.compile(r"(-?\d+)_(-?\d+)")
+# As powers of two: the width of the narrowest range, and about how many ranges one batch fills at most.
+_MIN_WIDTH_BITS, _RANGES_PER_BATCH_BITS = 16, 4
 
 
 class AppendOnlyTable:
@@ -29,7 +30,7 @@ class AppendOnlyTable:
         """Store the rows of a batch."""
         rows = rows.select(*StructType.fromDDL(self._columns).fieldNames(), F.lit(batch).alias(_BATCH))
         if self._partitioning:
-            rows = self._partitioning.gather(rows)
+            rows = self._gather(rows)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._levels).parquet(self._folder.path)
 
@@ -41,49 +42,37 @@ class AppendOnlyTable:
             rows = rows.where(F.col(_BATCH) < before)
         return rows.drop(*self._levels)
 
+    def partitions_with(self, ranges: Collection[tuple[int, int]]) -> list[str] | None:
+        """The partitions that can hold keys in these closed ranges, or None if any can."""
+        return None
+
+    def _gather(self, rows: DataFrame) -> DataFrame:
+        return self._partitioning.gather(rows)
 
-class CompactedTable(AppendOnlyTable):
-    """An append-only table in which every batch searches all earlier ones by ``key``.
 
-    Each ``BATCHES_PER_RUN`` finished batches are copied into one *run* that is sorted by the key, and as many runs
-    into a longer one. The folders that a batch opens thus grow only with the logarithm of the stream's age.
-    Nothing is deleted or replaced, and a copy counts only once a small file points to it.
+class KeyRangeTable(AppendOnlyTable):
+    """An append-only table in folders ``key_range=<lowest>_<highest>`` of a whole-number ``key``.
+
+    A batch whose keys lie far apart takes wider ranges, so that sparse keys do not get a folder each.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str, key: str) -> None:
-        super().__init__(spark, path, columns)
-        self._spark = spark
+        super().__init__(spark, path, columns, _by_range(key, _MIN_WIDTH_BITS))
         self._key = key
+        if self._folder.partitions(_BATCH):
+            raise ValueError(f"{path} holds batches that are not partitioned by key range; build the target anew")
 
-    def read(self, partitions: Collection[str] | None = None, before: int | None = None) -> DataFrame:
-        """The stored rows. The batches ``before`` one must be final, since they are compacted on the way."""
-        if partitions is not None or before is None:
-            return super().read(partitions, before)
-        paths, end, span = [], before, 1
-        while end:
-            first = end - end % (span * BATCHES_PER_RUN)
-            paths += self._paths(range(first, end, span))
-            end, span = first, span * BATCHES_PER_RUN
-        return self._rows_in(paths)
-
-    def _paths(self, starts: range) -> list[str]:
-        """The folders of consecutive batches or runs. An empty batch has none."""
-        if starts.step == 1:
-            names = filter(self._folder.has, (f"{_BATCH}={batch}" for batch in starts))
-        else:
-            names = (self._run(first, starts.step) for first in starts)
-        return [f"{self._folder.path}/{name}" for name in names]
-
-    def _run(self, first: int, span: int) -> str:
-        pointer = f"_runs/{first}-{first + span - 1}"
-        if self._folder.has(pointer) and (name := self._folder.read_text(pointer)):
-            return name
-        name = f"{pointer}-{uuid.uuid4().hex}"
-        rows = self._rows_in(self._paths(range(first, first + span, span // BATCHES_PER_RUN)))
-        rows.sort(self._key).write.parquet(f"{self._folder.path}/{name}")
-        self._folder.write_text(pointer, name)
-        return name
-
-    def _rows_in(self, paths: list[str]) -> DataFrame:
-        schema = StructType.fromDDL(self._columns)
-        return self._spark.read.schema(schema).parquet(*paths) if paths else no_rows(self._spark, schema)
+    def partitions_with(self, ranges: Collection[tuple[int, int]]) -> list[str]:
+        """The partitions that overlap one of these closed ranges. That of null keys never does."""
+        stored = filter(None, map(_BOUNDS.fullmatch, self._folder.partitions(_KEY_RANGE)))
+        return [name[0] for name in stored if any(low <= int(name[2]) and int(name[1]) <= high for low, high in ranges)]
+
+    def _gather(self, rows: DataFrame) -> DataFrame:
+        lowest, highest = rows.agg(or_zero(F.min(self._key)), or_zero(F.max(self._key))).first()
+        bits = max(_MIN_WIDTH_BITS, (highest - lowest).bit_length() - _RANGES_PER_BATCH_BITS)
+        return _by_range(self._key, bits).gather(rows)
+
+
+def _by_range(key: str, bits: int) -> Partitioning:
+    mask = (1 << bits) - 1
+    return Partitioning(_KEY_RANGE, f"cast({key} & {~mask}L as string) || '_' || cast({key} | {mask}L as string)")

@@ -1,7 +1,7 @@
 """Joining and de-duplicating streams by id, however many batches lie between the rows.
 
 Earlier batches are searched only within a few narrow ranges around the ids at hand. Ids usually grow with
-time, so Parquet's statistics skip nearly all of the history; the result does not depend on that.
+time, so nearly all folders of the history stay unopened; the result does not depend on that.
 """
 
 from functools import reduce
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import or_zero, whole_quotient
 from shelfledger.scratch import materialize
-from shelfledger.sinks.appends import AppendOnlyTable, CompactedTable
+from shelfledger.sinks.appends import AppendOnlyTable, KeyRangeTable
 
 _RANGES = 64
 
@@ -42,15 +42,16 @@ def first_deliveries(folder: str, batch: int, rows: DataFrame, key: str) -> Data
 
 def earlier_rows_near(rows: DataFrame, table: AppendOnlyTable, batch: int, key: str) -> DataFrame:
     """What earlier batches stored with a ``key`` near one of ``rows``. A stray old key gets a range of its own."""
-    earlier = table.read(before=batch)
     if batch == 0:
-        return earlier
+        return table.read(before=batch)
     # Only literal bounds reach the Parquet reader; those of a subquery do not.
     lowest, highest = rows.agg(or_zero(F.min(key)), or_zero(F.max(key))).first()
     cell = whole_quotient(F.col(key), (highest - lowest) // _RANGES + _RANGES)
-    ranges = rows.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect()
-    return earlier.where(reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges), F.lit(False)))
+    cells = rows.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    ranges = [(low, high) for _, low, high in cells]
+    earlier = table.read(table.partitions_with(ranges), before=batch)
+    return earlier.where(reduce(or_, (F.col(key).between(low, high) for low, high in ranges), F.lit(False)))
 
 
-def _table_like(rows: DataFrame, path: str, key: str) -> CompactedTable:
-    return CompactedTable(rows.sparkSession, path, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes), key)
+def _table_like(rows: DataFrame, path: str, key: str) -> KeyRangeTable:
+    return KeyRangeTable(rows.sparkSession, path, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes), key)

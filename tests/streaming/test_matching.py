@@ -1,32 +1,49 @@
-"""Matching rows across many batches, whose memory is compacted in between."""
+"""Matching rows across many batches, whose memory is partitioned by id range."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfledger.sinks import appends
-from shelfledger.sinks.appends import CompactedTable
-from shelfledger.sinks.folders import Folder
-from shelfledger.streaming.matching import join_across_batches
+from shelfledger.sinks.appends import AppendOnlyTable
+from shelfledger.streaming.matching import first_deliveries, join_across_batches
 from tests.support.records import values
-from tests.support.stops import stopping
+from tests.support.stops import data_files, stopping
 
 
-@pytest.fixture(autouse=True)
-def short_runs(monkeypatch):
-    monkeypatch.setattr(appends, "BATCHES_PER_RUN", 2)
+def deliver(spark, folder, batch, *ids):
+    rows = spark.range(1).select(F.explode(F.lit(list(ids)).cast("array<bigint>")).alias("id"))
+    return first_deliveries(str(folder), batch, rows, "id")
 
 
-def test_compaction_keeps_every_row_once_across_a_stop_and_empty_batches(spark, tmp_path):
-    table = CompactedTable(spark, str(tmp_path), "id bigint", "id")
-    for batch in (0, 1, 4, 5, 6, 7):
-        table.append(batch, spark.range(batch, batch + 1))
-    with stopping(Folder, "write_text"):
-        table.read(before=7)
-    earlier = table.read(before=7)
-    assert values(earlier) == [(0,), (1,), (4,), (5,), (6,)]
-    assert len({name.rpartition("/")[0] for name in earlier.inputFiles()}) == 3
-    assert sorted(table.read(before=7).inputFiles()) == sorted(earlier.inputFiles())
-    assert (table.read().count(), table.read(before=1).columns, table.read(before=0).count()) == (6, ["id"], 0)
+def test_every_row_is_kept_once_across_a_stop_and_empty_batches(spark, tmp_path):
+    for batch, ids in enumerate([[0], [1], [], [None], [4]]):
+        deliver(spark, tmp_path, batch, *ids)
+    with stopping(AppendOnlyTable, "append"):
+        deliver(spark, tmp_path, 5, 5)
+    assert values(deliver(spark, tmp_path, 5, 5)) == [(5,)]
+    assert values(spark.read.parquet(str(tmp_path)).dropna(), "id") == [(0,), (1,), (4,), (5,)]
+    assert values(deliver(spark, tmp_path, 6, *range(7))) == [(2,), (3,), (6,)]
+
+
+def test_a_batch_opens_only_the_folders_around_its_ids(spark, tmp_path):
+    for batch in range(4):
+        deliver(spark, tmp_path, batch, batch * 10**6)
+    new = deliver(spark, tmp_path, 4, 10**6, 9 * 10**6)
+    assert values(new) == [(9 * 10**6,)]
+    assert {name.split("/")[-2] for name in new.inputFiles()} - {"batch=4"} == {"batch=1"}
+
+
+def test_sparse_ids_share_folders_and_are_all_found(spark, tmp_path):
+    ids = [*range(-(2**63), 2**63, 2**58), -1, 2**63 - 1]
+    deliver(spark, tmp_path, 0, *ids)
+    assert len({path.parent for path in data_files(tmp_path)}) == 16
+    assert values(deliver(spark, tmp_path, 1, -1, 7)) == [(7,)]
+    assert values(deliver(spark, tmp_path, 2, *ids, 7, 8)) == [(8,)]
+
+
+def test_a_memory_without_ranges_is_refused_rather_than_overlooked(spark, tmp_path):
+    AppendOnlyTable(spark, str(tmp_path), "id bigint").append(0, spark.range(1))
+    with pytest.raises(ValueError, match="build the target anew"):
+        deliver(spark, tmp_path, 1, 0)
 
 
 def test_each_child_meets_its_parent_once_whichever_comes_first(spark, tmp_path):
