@@ -47,9 +47,10 @@ def rebuild_tables(sources: Sources, table: Destination, rules: Rules) -> None:
         lambda: materialize(fact_rows(sources, catalog, rules)),
     )
     dashboard = partial(Dashboard.of, stock, fact, catalog, sources, rules)
+    inventory = table(PRODUCT_INVENTORY)
     run_together(
         sources.spark,
-        lambda: table(PRODUCT_INVENTORY).replace(catalog_with_stock(catalog, stock, calendar)),
+        lambda: inventory.replace(catalog_with_stock(catalog, stock, calendar, inventory.has_partition_folders)),
         lambda: table(HOURLY_VARIANT_SALES).replace(sales_by_time(fact, sources, rules)),
         lambda: refill_dashboard(table(DAILY_INVENTORY_SALES), dashboard(), table(OVERSIZED_FIGURES)),
     )

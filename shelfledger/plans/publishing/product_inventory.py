@@ -29,11 +29,12 @@ PRODUCT_INVENTORY = Layout(
 )
 
 
-def catalog_with_stock(catalog: DataFrame, periods: DataFrame, calendar: Calendar) -> DataFrame:
+def catalog_with_stock(catalog: DataFrame, periods: DataFrame, calendar: Calendar, gather: bool = True) -> DataFrame:
     """Each catalogue row once per shop with stock of its variant that day, or once without a location.
 
     The shops' levels travel as one list per variant and day, which is at most as long as the
-    list of shops. The catalogue's texts are thus repeated only after the rows are gathered by day.
+    list of shops. The catalogue's texts are thus repeated only after the last shuffle, which
+    with ``gather`` brings each day's rows together for a table that has a folder per day.
     """
     levels = (
         calendar.expand(periods)
@@ -41,7 +42,7 @@ def catalog_with_stock(catalog: DataFrame, periods: DataFrame, calendar: Calenda
         .agg(F.collect_list(F.struct("location_code", "inventory_quantity")).alias("levels"))
     )
     listed = catalog.withColumnRenamed("product_name", "product_title").join(levels, ["variant_id", "date"], "left")
-    gathered = PRODUCT_INVENTORY.partitioning.gather(listed)
+    gathered = PRODUCT_INVENTORY.partitioning.gather(listed) if gather else listed
     return gathered.select(*listed.drop("levels").columns, F.inline_outer("levels"))
 
 
