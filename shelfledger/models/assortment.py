@@ -20,7 +20,7 @@ from shelfledger.operators.joins import lookup
 from shelfledger.operators.ordering import in_total_order
 from shelfledger.plans.catalog.history import current_versions
 from shelfledger.plans.catalog.snapshot import UNDELIVERABLE, daily_catalog
-from shelfledger.plans.dimensions import SHELF, location_codes, report_calendar, stocked_variants
+from shelfledger.plans.dimensions import SHELF, location_codes, report_calendar, shelf_day_tasks, stocked_variants
 from shelfledger.plans.planning.shelf_days import days_with_sales
 from shelfledger.plans.sales.lines import located, sold_lines
 from shelfledger.plans.stock.levels import stock_periods
@@ -164,7 +164,8 @@ def assortment_recommendations(
     sale = ("sales_location_id", "variant_id", "local_order_timestamp", "local_order_date", "sales_quantity")
     lines = materialize(sold_lines(sources, rules).select(*sale))
     categorized = located(lines).join(listings, "variant_id", "left")
-    days = days_with_sales(stock_periods(sources, rules), lines, report_calendar(sources, rules), ["sales_quantity"])
+    periods, calendar = stock_periods(sources, rules), report_calendar(sources, rules)
+    days = days_with_sales(periods, lines, calendar, ["sales_quantity"], shelf_day_tasks(sources, calendar))
     peers, sales = run_together(
         spark,
         lambda: artifacts.store("peer_groups", peer_groups(categorized, groups)),

@@ -21,7 +21,7 @@ from shelfledger.models.factors import Factors
 from shelfledger.operators.joins import broadcast_if_small, lookup
 from shelfledger.plans.catalog.history import current_versions
 from shelfledger.plans.catalog.snapshot import daily_catalog
-from shelfledger.plans.dimensions import SHELF, report_calendar
+from shelfledger.plans.dimensions import SHELF, report_calendar, shelf_day_tasks
 from shelfledger.plans.planning.shelf_days import days_with_sales, opening_quantity
 from shelfledger.plans.sales.lines import sold_lines
 from shelfledger.plans.stock.levels import stock_periods
@@ -235,7 +235,8 @@ def censored_demand_model(
     sources, artifacts = Sources(spark, source_dir), Artifacts(spark, target, "censored_demand_model")
     categories = materialize(current_versions(daily_catalog(sources, rules)).select("variant_id", "micro_category"))
     periods = stock_periods(sources, rules).join(categories, "variant_id", "left")
-    sales = days_with_sales(periods, sold_lines(sources, rules), report_calendar(sources, rules), ["sales_quantity"])
+    lines, calendar = sold_lines(sources, rules), report_calendar(sources, rules)
+    sales = days_with_sales(periods, lines, calendar, ["sales_quantity"], shelf_day_tasks(sources, calendar))
     # The cache keeps the days partitioned by shelf, so no pass shuffles them.
     with cached(observed_days(sales)) as days:
         tested = DemandModel.learn(days)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import or_zero
 from shelfledger.operators.periods import Calendar, daily_series, on_date, trailing_sum
-from shelfledger.plans.dimensions import SHELF, report_calendar
+from shelfledger.plans.dimensions import SHELF, report_calendar, shelf_day_tasks
 from shelfledger.plans.sales.lines import located, refunded_lines, sold_lines, with_orders_of
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
@@ -19,19 +19,22 @@ _NET_MEASURES = ("sales_quantity", "refund_quantity", "net_quantity")
 _TRAILING = {"net_3_days": 3, "net_7_days": 7, "net_28_days": 28}
 
 
-def days_with_sales(periods: DataFrame, lines: DataFrame, calendar: Calendar, measures: Sequence[str]) -> DataFrame:
+def days_with_sales(
+    periods: DataFrame, lines: DataFrame, calendar: Calendar, measures: Sequence[str], tasks: int
+) -> DataFrame:
     """Expand stock periods to days, each with the sums of its lines' ``measures``, 0 without lines.
 
     Sales without a location or without a stock row are left out. The days come out partitioned by
-    shelf, so that windows and aggregates per shelf do not shuffle them.
+    shelf over ``tasks``, so that windows and aggregates per shelf do not shuffle them.
     """
     sums = (
         located(lines)
         .groupBy(*SHELF, F.col("local_order_date").alias("date"))
         .agg(F.struct(*(F.sum(name).alias(name) for name in measures)).alias("sums"))
     )
-    series = daily_series(sums, SHELF, sales=F.col("sums"))
-    days = calendar.expand(periods.join(series, list(SHELF), "left")).withColumn("sales", on_date("sales"))
+    series = daily_series(sums.repartition(tasks, *SHELF), SHELF, sales=F.col("sums"))
+    with_series = periods.repartition(tasks, *SHELF).join(series, list(SHELF), "left")
+    days = calendar.expand(with_series).withColumn("sales", on_date("sales"))
     return days.withColumns({name: or_zero(F.col("sales")[name]) for name in measures}).drop("sales")
 
 
@@ -44,7 +47,8 @@ def opening_quantity() -> Column:
 def demand_days(sources: Sources, rules: Rules, calendar: Calendar | None = None) -> DataFrame:
     """Shelf days with the units sold before refunds, over the whole report calendar unless one is given."""
     periods, calendar = stock_periods(sources, rules, within=calendar), calendar or report_calendar(sources, rules)
-    return days_with_sales(periods, sold_lines(with_orders_of(calendar, sources, rules), rules), calendar, _DEMAND)
+    lines = sold_lines(with_orders_of(calendar, sources, rules), rules)
+    return days_with_sales(periods, lines, calendar, _DEMAND, shelf_day_tasks(sources, calendar))
 
 
 def net_days(sources: Sources, rules: Rules, calendar: Calendar | None = None) -> DataFrame:
@@ -54,7 +58,7 @@ def net_days(sources: Sources, rules: Rules, calendar: Calendar | None = None) -
     """
     periods, calendar = stock_periods(sources, rules, within=calendar), calendar or report_calendar(sources, rules)
     lines = refunded_lines(with_orders_of(calendar, sources, rules), rules)
-    days = days_with_sales(periods, lines, calendar, _NET_MEASURES)
+    days = days_with_sales(periods, lines, calendar, _NET_MEASURES, shelf_day_tasks(sources, calendar))
     return days.withColumns(
         {
             name: F.when(

@@ -8,7 +8,7 @@ from shelfledger.functions.money import AMOUNT, VALUE_AT_COST, cut_to_cents
 from shelfledger.functions.numbers import at_least_zero, or_zero, ratio, total
 from shelfledger.plans.catalog.history import split_at_versions, versions_of, with_version
 from shelfledger.plans.catalog.snapshot import daily_catalog
-from shelfledger.plans.dimensions import report_calendar
+from shelfledger.plans.dimensions import report_calendar, shelf_day_tasks
 from shelfledger.plans.planning.shelf_days import days_with_sales
 from shelfledger.plans.sales.lines import net_lines, refunded_lines
 from shelfledger.plans.stock.levels import stock_periods
@@ -98,7 +98,8 @@ def inventory_turnover(spark: SparkSession, source_dir: str, rules: Rules = DEFA
     sources = Sources(spark, source_dir)
     periods = costed_periods(sources, versions_of(daily_catalog(sources, rules)), rules)
     lines, calendar = refunded_lines(sources, rules), report_calendar(sources, rules)
-    return turnover_by_category(days_with_sales(periods, lines, calendar, ["net_quantity"]))
+    days = days_with_sales(periods, lines, calendar, ["net_quantity"], shelf_day_tasks(sources, calendar))
+    return turnover_by_category(days)
 
 
 def margin_return_on_stock(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import ratio, total
 from shelfledger.operators.joins import lookup
+from shelfledger.operators.tasks import spread
 from shelfledger.plans.catalog.snapshot import daily_catalog
 from shelfledger.plans.dimensions import SHELF, location_codes, report_days, stocked_variants
 from shelfledger.plans.planning.shelf_days import net_days
@@ -78,13 +79,13 @@ def unstocked_sales(lines: DataFrame, periods: DataFrame, sources: Sources, rule
     )
 
 
-def compare_trailing_sales(shelf_days: DataFrame, dashboard_days: DataFrame) -> DataFrame:
+def compare_trailing_sales(shelf_days: DataFrame, dashboard_days: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per day and shop: the shelves' 7-day sales as the dashboard shows them, and with each sale counted once."""
     key = [*SHELF, "date"]
     shown, true = F.col("last_7_days_sku_sales"), F.col("net_7_days")
     return (
-        shelf_days.where(true.isNotNull())
-        .join(dashboard_days.select(*key, shown).distinct(), key)
+        spread(shelf_days.where(true.isNotNull()), key, tasks)
+        .join(spread(dashboard_days.select(*key, shown), key, tasks).distinct().hint("merge"), key)
         .groupBy("date", "location_id")
         .agg(
             F.count("*").alias("shelf_count"),
@@ -135,4 +136,5 @@ def sales_without_stock(spark: SparkSession, source_dir: str, rules: Rules = DEF
 def trailing_sales_inflation(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How far the dashboard's trailing 7-day sales overstate real sales, before anyone orders by them."""
     sources = Sources(spark, source_dir)
-    return compare_trailing_sales(net_days(sources, rules), Dashboard.read(sources, rules).days())
+    dashboard = Dashboard.read(sources, rules)
+    return compare_trailing_sales(net_days(sources, rules), dashboard.days(), dashboard.tasks)
