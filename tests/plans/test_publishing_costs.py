@@ -6,9 +6,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from shelfledger.definitions import definition
+from shelfledger.plans.publishing import dashboard
 from shelfledger.scratch import shared_folder
 from shelfledger.sinks.layouts import Layout, by_day
 from shelfledger.sinks.named import NamedTable, OwnedTable
+from shelfledger.sinks.tables import FlatTable
+from tests.support.sql import assert_same_rows, run_sql
 
 _UNITS = Layout("units", "units bigint, date date", by_day("date"))
 
@@ -40,3 +44,15 @@ def test_an_owned_table_with_partitions_gets_its_rows_gathered(spark):
     table = OwnedTable(spark, "with_partitions", _UNITS)
     table.replace(_units(spark, 30))
     assert (table.read().count(), len(table.read().inputFiles())) == (30, 1)
+
+
+def test_a_flat_table_is_written_by_the_tasks_that_computed_its_rows(spark, tmp_path):
+    table = FlatTable(spark, str(tmp_path), _UNITS)
+    table.replace(_units(spark, 30))
+    assert (table.read().count(), len(table.read().inputFiles())) == (30, 3)
+
+
+def test_crowded_and_usual_variants_together_give_the_whole_dashboard(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(dashboard, "_CROWDED_DAY_BUYERS", 1)
+    expected = run_sql(definition("publish_daily_inventory_sales"), awkward_dir)
+    assert_same_rows(dashboard.publish_daily_inventory_sales(spark, awkward_dir), expected)
