@@ -1,5 +1,6 @@
 """Publishing neither shuffles nor checkpoints a table's wide rows more than it must."""
 
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfledger.definitions import definition
 from shelfledger.plans.publishing import dashboard
+from shelfledger.rules import DEFAULT_RULES
 from shelfledger.scratch import shared_folder
 from shelfledger.sinks.layouts import Layout, by_day
 from shelfledger.sinks.named import NamedTable, OwnedTable
 from shelfledger.sinks.tables import FlatTable
+from shelfledger.sources.reader import Sources
 from tests.support.sql import assert_same_rows, run_sql
 
 _UNITS = Layout("units", "units bigint, date date", by_day("date"))
@@ -25,6 +28,13 @@ def _scratch_files(spark):
     return set(Path(urlparse(shared_folder(spark)).path).glob("*/part-*"))
 
 
+def _steps_after(step, rows, capsys):
+    rows.explain()
+    later, found, _ = capsys.readouterr().out.partition(step)
+    assert found
+    return later
+
+
 @pytest.mark.parametrize("kind", [NamedTable, OwnedTable])
 def test_replacing_a_named_table_leaves_no_copy_and_a_failure_keeps_its_rows(spark, kind):
     spark.sql(f"CREATE DATABASE {kind.__name__}")
@@ -56,3 +66,10 @@ def test_crowded_and_usual_variants_together_give_the_whole_dashboard(spark, awk
     monkeypatch.setattr(dashboard, "_CROWDED_DAY_BUYERS", 1)
     expected = run_sql(definition("publish_daily_inventory_sales"), awkward_dir)
     assert_same_rows(dashboard.publish_daily_inventory_sales(spark, awkward_dir), expected)
+
+
+def test_reopened_days_are_unfolded_without_a_shuffle(spark, awkward_dir, capsys):
+    rows = dashboard.Dashboard.read(Sources(spark, awkward_dir), DEFAULT_RULES).rows(F.col("date") >= date(2020, 12, 1))
+    assert "Exchange" not in _steps_after("explode(sequence(", rows, capsys)
+    expected = f"FROM ({definition('publish_daily_inventory_sales')}) WHERE date >= '2020-12-01'"
+    assert_same_rows(rows, run_sql(expected, awkward_dir))
