@@ -56,3 +56,7 @@ def grown_shuffles(usual_tasks, capsys):
 
 def test_both_sides_of_the_trailing_sales_comparison_get_more_tasks(run, grown_shuffles):
     assert grown_shuffles(run("trailing_sales_inflation", _REPORT_DAYS)).count("location_id, variant_id, date") == 2
+
+
+def test_dashboard_days_are_reconciled_by_more_tasks(run, grown_shuffles):
+    assert "variant_id" in grown_shuffles(run("sales_reconciliation", _REPORT_DAYS))
