@@ -15,6 +15,7 @@ from shelfledger.sinks.layouts import Layout, by_day
 from shelfledger.sinks.named import NamedTable, OwnedTable
 from shelfledger.sinks.tables import FlatTable
 from shelfledger.sources.reader import Sources
+from tests.support.settings import session_settings
 from tests.support.sql import assert_same_rows, run_sql
 
 _UNITS = Layout("units", "units bigint, date date", by_day("date"))
@@ -73,3 +74,11 @@ def test_reopened_days_are_unfolded_without_a_shuffle(spark, awkward_dir, capsys
     assert "Exchange" not in _steps_after("explode(sequence(", rows, capsys)
     expected = f"FROM ({definition('publish_daily_inventory_sales')}) WHERE date >= '2020-12-01'"
     assert_same_rows(rows, run_sql(expected, awkward_dir))
+
+
+def test_dashboard_days_are_not_shuffled_after_they_are_expanded(spark, awkward_dir, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = dashboard.Dashboard.read(Sources(spark, awkward_dir), DEFAULT_RULES).rows()
+        steps = _steps_after("explode(sequence(", rows, capsys)
+    assert "Window" in steps
+    assert "Exchange" not in steps
