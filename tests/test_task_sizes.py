@@ -60,3 +60,7 @@ def test_both_sides_of_the_trailing_sales_comparison_get_more_tasks(run, grown_s
 
 def test_dashboard_days_are_reconciled_by_more_tasks(run, grown_shuffles):
     assert "variant_id" in grown_shuffles(run("sales_reconciliation", _REPORT_DAYS))
+
+
+def test_shelves_are_replayed_by_more_tasks(run, usual_tasks):
+    assert run("replenishment_backtest", _REPORT_DAYS).rdd.getNumPartitions() > usual_tasks
