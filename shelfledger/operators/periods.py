@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import month_start
 from shelfledger.functions.numbers import or_zero
+from shelfledger.operators.tasks import spread
 
 _NO_DAYS = (date(1970, 1, 2), date(1970, 1, 1))
 
@@ -56,8 +57,8 @@ class Calendar:
         return days.drop("start_date", "end_date")
 
 
-def distinct_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows of a daily series that seldom changes, partitioned by ``keys``.
+def distinct_days(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """The distinct rows of a daily series that seldom changes, partitioned by ``keys`` over ``tasks``.
 
     A month's rows that differ only in ``date`` travel as one row with a bit for each day.
     """
@@ -66,7 +67,7 @@ def distinct_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.bit_or(F.expr("shiftleft(1, dayofmonth(date) - 1)")).alias("_days")
     )
     return (
-        months.repartition(*keys)
+        spread(months, keys, tasks)
         .withColumn("_day", F.explode(F.sequence(F.lit(0), F.lit(30))))
         .where(F.bit_get("_days", "_day") == 1)
         .select(*others, F.date_add("_month", "_day").alias("date"))

@@ -27,12 +27,12 @@ PRODUCT_HISTORY = Layout(
 )
 
 
-def versions_of(catalog: DataFrame) -> DataFrame:
+def versions_of(catalog: DataFrame, tasks: int | None = None) -> DataFrame:
     """Condense daily catalogues into versions. Days on which a variant is absent start or end none."""
     by_date = Window.partitionBy("variant_id").orderBy("date")
     superseded_on = F.lead("date").over(by_date)
     return (
-        distinct_days(catalog.select("variant_id", "date", *_TRACKED), ["variant_id"])
+        distinct_days(catalog.select("variant_id", "date", *_TRACKED), ["variant_id"], tasks)
         .groupBy("variant_id", "date")
         .agg(F.max(F.struct(*_TRACKED)).alias("listing"))
         .withColumn("is_change", starts_run(["variant_id"], ["listing"]))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shelfledger.functions.clock import week_start
 from shelfledger.functions.labels import folded
 from shelfledger.functions.numbers import ratio, total
+from shelfledger.operators.tasks import tasks_to_hold
 from shelfledger.plans.catalog.history import split_at_versions, versions_of
 from shelfledger.plans.catalog.snapshot import UNDELIVERABLE, daily_catalog
-from shelfledger.plans.dimensions import SHELF, report_calendar
+from shelfledger.plans.dimensions import SHELF, report_calendar, shelf_day_tasks
 from shelfledger.plans.planning.shelf_days import demand_days, opening_quantity
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
@@ -101,9 +102,11 @@ def lost_sales_estimate(spark: SparkSession, source_dir: str, rules: Rules = DEF
 def stockout_causes(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Weekly out-of-stock days by cause, to tell suppliers' failures from the chain's own distribution."""
     sources = Sources(spark, source_dir)
-    versions = versions_of(daily_catalog(sources, rules))
-    periods = split_at_versions(stock_periods(sources, rules), versions, "supplier_status")
-    return out_days_by_cause(report_calendar(sources, rules).expand(periods))
+    calendar = report_calendar(sources, rules)
+    tasks = max(shelf_day_tasks(sources, calendar), tasks_to_hold(sources.product_loads))
+    versions = versions_of(daily_catalog(sources, rules), tasks)
+    periods = stock_periods(sources, rules).repartition(tasks, "variant_id")
+    return out_days_by_cause(calendar.expand(split_at_versions(periods, versions, "supplier_status")))
 
 
 def phantom_stock(

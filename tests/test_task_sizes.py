@@ -64,3 +64,7 @@ def test_dashboard_days_are_reconciled_by_more_tasks(run, grown_shuffles):
 
 def test_shelves_are_replayed_by_more_tasks(run, usual_tasks):
     assert run("replenishment_backtest", _REPORT_DAYS).rdd.getNumPartitions() > usual_tasks
+
+
+def test_stock_and_versions_meet_in_more_tasks(run, grown_shuffles):
+    assert grown_shuffles(run("stockout_causes", _REPORT_DAYS)).count("variant_id") == 2
