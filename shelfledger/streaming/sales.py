@@ -6,12 +6,14 @@ completes it with both. The totals are plain sums, so each batch just adds its p
 
 from collections.abc import Collection
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import hour_start
 from shelfledger.functions.numbers import total
+from shelfledger.operators.tasks import tasks_for, tasks_to_hold
 from shelfledger.plans.dimensions import SHELF, report_days
 from shelfledger.plans.sales.lines import counted_orders, located, priced, variant_lines
 from shelfledger.rules import DEFAULT_RULES, Rules
@@ -40,13 +42,13 @@ TRAILING_SALES = Layout(
 _SHORT_DAYS, _LONG_DAYS = 3, 7
 
 
-def trailing_contributions(sales: DataFrame) -> DataFrame:
+def trailing_contributions(sales: DataFrame, tasks: int) -> DataFrame:
     """What the ``units`` sold or returned of each shelf and ``local_order_date`` add to the dates after it."""
     days_later = F.explode(F.sequence(F.lit(1), F.lit(_LONG_DAYS)))
     daily = sales.groupBy(*SHELF, "local_order_date").agg(total("units").alias("units"))
     # With a shelf's days together, the sevenfold rows are summed without being shuffled.
     return (
-        daily.repartition(*SHELF)
+        daily.repartition(tasks, *SHELF)
         .withColumn("days_later", days_later)
         .groupBy(F.date_add("local_order_date", "days_later").alias("date"), *SHELF)
         .agg(
@@ -56,14 +58,14 @@ def trailing_contributions(sales: DataFrame) -> DataFrame:
     )
 
 
-def _add_to_totals(table: StoredTable, batch: int, parts: DataFrame) -> None:
-    key = table.layout.key
-    sums = [total(name).alias(name) for name in table.layout.schema.names if name not in key]
+def _totals(layout: Layout, parts: DataFrame) -> DataFrame:
+    sums = (total(name).alias(name) for name in layout.schema.names if name not in layout.key)
+    return parts.groupBy(*layout.key).agg(*sums)
 
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*sums)
 
-    table.fold(str(batch), summed(parts), summed)
+def _trailing_totals(parts: DataFrame) -> DataFrame:
+    """A key has at most an old and a new part, so nothing is gained by summing before the shuffle."""
+    return _totals(TRAILING_SALES, parts.repartition(tasks_to_hold(parts), *TRAILING_SALES.key))
 
 
 def stream_hourly_sales(
@@ -75,7 +77,8 @@ def stream_hourly_sales(
 
     def add_batch(batch: int, orders: DataFrame, lines: DataFrame) -> None:
         sold = join_across_batches(f"{job.memory}/lines", batch, lines, orders, "order_id")
-        _add_to_totals(table, batch, sold.withColumn("line_count", F.lit(1)))
+        summed = partial(_totals, HOURLY_SALES)
+        table.fold(str(batch), summed(sold.withColumn("line_count", F.lit(1))), summed)
 
     job.run(
         add_batch,
@@ -112,8 +115,9 @@ def stream_trailing_sales(
         sold = join_across_batches(f"{job.memory}/lines", batch, lines, orders, "order_id").drop("order_id")
         refunds = materialize(first_deliveries(f"{job.memory}/refund_ids", batch, refunds, "id").drop("id"))
         returned = join_across_batches(f"{job.memory}/refunds", batch, refunds, sold.drop("units"), "line_id")
-        contributions = materialize(trailing_contributions(sold.unionByName(returned)))
-        _add_to_totals(sums, batch, contributions)
+        sales = sold.unionByName(returned)
+        contributions = materialize(trailing_contributions(sales, tasks_for(spark, sales.count() * _LONG_DAYS)))
+        sums.fold(str(batch), contributions, _trailing_totals)
         publish(TRAILING_SALES.partitioning.values_in(contributions))
 
     job.run(

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfledger.jobs import JOBS
+from shelfledger.scratch import materialize
 from tests.support.records import line, listing, order, update, variant, write_sources
 
 _ROWS_PER_TASK = "spark.shelfledger.rowsPerTask"
@@ -68,3 +69,15 @@ def test_shelves_are_replayed_by_more_tasks(run, usual_tasks):
 
 def test_stock_and_versions_meet_in_more_tasks(run, grown_shuffles):
     assert grown_shuffles(run("stockout_causes", _REPORT_DAYS)).count("variant_id") == 2
+
+
+def test_a_batch_of_sales_is_spread_over_its_week_by_more_tasks(run, usual_tasks, monkeypatch):
+    stored = []
+
+    def remembered(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("shelfledger.streaming.sales.materialize", remembered)
+    assert run("stream_trailing_sales", 7).count() == 7 * 20 * usual_tasks
+    assert stored[-1].rdd.getNumPartitions() > usual_tasks
