@@ -20,15 +20,18 @@ def in_total_order(
     order: Sequence[Column | str],
     position: str,
     sums_before: Mapping[str, str] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Number ``rows`` from 1 by ``order``, in the column ``position``.
 
     ``sums_before`` maps new columns to the columns that they sum over all earlier rows. Without
     any, the result stays sorted within and across its partitions. The rows are sorted into ranges
-    and stored; only one subtotal per range is brought back, to offset the ranges after it.
+    and stored; only one subtotal per range is brought back, to offset the ranges after it. There are
+    ``tasks`` ranges, or as many as adaptive execution picks.
     """
     sums_before = sums_before or {}
-    ranges = materialize(rows.orderBy(*order)).withColumn("_range", F.spark_partition_id())
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else rows.orderBy(*order)
+    ranges = materialize(ordered).withColumn("_range", F.spark_partition_id())
     subtotals = ranges.groupBy("_range").agg(
         F.count("*").alias(position), *(total(column).alias(name) for name, column in sums_before.items())
     )

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators.ordering import in_total_order
+from shelfledger.plans.dimensions import report_calendar, shelf_day_tasks
 from shelfledger.plans.planning.shelf_days import location_sku_daily
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.scratch import output_folder
 from shelfledger.sources.formats import CSV_OPTIONS
+from shelfledger.sources.reader import Sources
 
 _ORDER = ("location_id", "date", "variant_id")
 _DETAILS = ("location_code", "inventory_quantity", "net_quantity", "net_7_days")
@@ -14,11 +16,13 @@ _DETAILS = ("location_code", "inventory_quantity", "net_quantity", "net_7_days")
 _MAX_FILES = 100_000
 
 
-def write_in_order(rows: DataFrame, order: tuple[str, ...], folder: str) -> DataFrame:
-    """Replace ``folder`` by CSV files that give ``rows`` in order when read by name, and read them back."""
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES:
-        raise ValueError(f"an ordered extract needs spark.sql.shuffle.partitions of at most {_MAX_FILES}")
-    numbered = in_total_order(rows, order, "row_position").select("row_position", *rows.columns)
+def write_in_order(rows: DataFrame, order: tuple[str, ...], folder: str, files: int) -> DataFrame:
+    """Replace ``folder`` by CSV files that give ``rows`` in order when read by name, and read them back.
+
+    Values may hold line breaks, so each file is read by one task. The rows are shared evenly among ``files``.
+    """
+    numbered = in_total_order(rows, order, "row_position", tasks=min(files, _MAX_FILES))
+    numbered = numbered.select("row_position", *rows.columns)
     numbered.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=0).csv(folder)
     return rows.sparkSession.read.schema(numbered.schema).options(**CSV_OPTIONS).csv(folder)
 
@@ -28,6 +32,8 @@ def export_sorted_extract(
 ) -> DataFrame:
     """Export daily stock and sales to ``<target>/daily_extract``, ordered by location, date and variant."""
     rows = location_sku_daily(spark, source_dir, rules).select(*_ORDER, *_DETAILS)
-    extract = write_in_order(rows, _ORDER, f"{output_folder(spark, target)}/daily_extract")
+    sources = Sources(spark, source_dir)
+    files = shelf_day_tasks(sources, report_calendar(sources, rules))
+    extract = write_in_order(rows, _ORDER, f"{output_folder(spark, target)}/daily_extract", files)
     # Every shop has a name, but Spark reads an empty one as null.
     return extract.fillna("", "location_code")

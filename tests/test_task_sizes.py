@@ -81,3 +81,7 @@ def test_a_batch_of_sales_is_spread_over_its_week_by_more_tasks(run, usual_tasks
     monkeypatch.setattr("shelfledger.streaming.sales.materialize", remembered)
     assert run("stream_trailing_sales", 7).count() == 7 * 20 * usual_tasks
     assert stored[-1].rdd.getNumPartitions() > usual_tasks
+
+
+def test_a_longer_extract_has_more_files(run, usual_tasks, tmp_path):
+    assert len(run("export_sorted_extract", _REPORT_DAYS, str(tmp_path)).inputFiles()) > usual_tasks
