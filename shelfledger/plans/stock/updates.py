@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.clock import add_hours, hour_start, offset_hours, stock_local_time, timestamp, week_start
 from shelfledger.operators.rows import repeat, with_parsed
 from shelfledger.operators.sliced import with_neighbours
+from shelfledger.operators.tasks import tasks_to_hold
 from shelfledger.plans.dimensions import location_codes, stocked_variants, with_product
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.scratch import materialize
@@ -113,10 +114,12 @@ def last_intervals_of_days(sources: Sources, rules: Rules) -> DataFrame:
     """The distinct intervals of shops that start at the last update time of their history and day."""
     time = F.col("local_timestamp")
     updates = _distinct_updates(sources, rules).where(is_shop_history(rules) & time.isNotNull())
+    instant, tasks = [*HISTORY, "local_timestamp"], tasks_to_hold(sources.inventory_levels)
+    updates = materialize(updates.repartition(tasks, *instant))
     days = updates.groupBy(*HISTORY, time.cast("date").alias("day")).agg(
         F.min(time).alias("day_began_at"), F.max(time).alias("local_timestamp")
     )
-    last = updates.join(days.drop("day"), [*HISTORY, "local_timestamp"])
+    last = updates.repartition(tasks, *instant).join(days.drop("day"), instant).repartition(tasks, *HISTORY)
     in_order = Window.partitionBy(*HISTORY).orderBy(time, *TIE_ORDER)
     tied_with_next = F.lead(time).over(in_order) == time
     successor = F.when(tied_with_next, time).otherwise(F.lead("day_began_at").over(in_order))

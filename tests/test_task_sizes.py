@@ -85,3 +85,7 @@ def test_a_batch_of_sales_is_spread_over_its_week_by_more_tasks(run, usual_tasks
 
 def test_a_longer_extract_has_more_files(run, usual_tasks, tmp_path):
     assert len(run("export_sorted_extract", _REPORT_DAYS, str(tmp_path)).inputFiles()) > usual_tasks
+
+
+def test_last_updates_of_days_are_ordered_by_more_tasks(run, grown_shuffles):
+    assert "variant_id, location_code" in grown_shuffles(run("inventory_last_per_day", 1))
