@@ -113,4 +113,8 @@ def phantom_stock(
     spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES, max_chance: float = 0.001
 ) -> DataFrame:
     """Stocked shelves that have stopped selling while other shops go on, so the goods are probably missing."""
-    return suspiciously_quiet_shelves(demand_days(Sources(spark, source_dir), rules), rules.planning_date, max_chance)
+    sources = Sources(spark, source_dir)
+    tasks = shelf_day_tasks(sources, report_calendar(sources, rules))
+    # With a variant's days together, the windows over its shelves and over its dates share one shuffle.
+    days = demand_days(sources, rules).repartition(tasks, "variant_id")
+    return suspiciously_quiet_shelves(days, rules.planning_date, max_chance)

@@ -89,3 +89,7 @@ def test_a_longer_extract_has_more_files(run, usual_tasks, tmp_path):
 
 def test_last_updates_of_days_are_ordered_by_more_tasks(run, grown_shuffles):
     assert "variant_id, location_code" in grown_shuffles(run("inventory_last_per_day", 1))
+
+
+def test_quiet_shelves_are_sought_by_more_tasks(run, grown_shuffles):
+    assert "variant_id" in grown_shuffles(run("phantom_stock", _REPORT_DAYS))
