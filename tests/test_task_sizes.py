@@ -93,3 +93,7 @@ def test_last_updates_of_days_are_ordered_by_more_tasks(run, grown_shuffles):
 
 def test_quiet_shelves_are_sought_by_more_tasks(run, grown_shuffles):
     assert "variant_id" in grown_shuffles(run("phantom_stock", _REPORT_DAYS))
+
+
+def test_shelf_days_are_made_by_more_tasks(run, usual_tasks):
+    assert run("location_sku_daily", _REPORT_DAYS).rdd.getNumPartitions() > usual_tasks
