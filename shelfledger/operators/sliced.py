@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import week_start
 from shelfledger.operators.joins import lookup
+from shelfledger.operators.tasks import spread
 
 _SLICE = "_slice"
 _REAL = "_real"
@@ -72,23 +73,27 @@ def with_running_total(
     return _evaluate(sliced, openers, totals).drop("_value")
 
 
-def join_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str, time: str) -> DataFrame:
+def join_as_of(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str, time: str, tasks: int | None = None
+) -> DataFrame:
     """Give each row the columns of its key's latest ``history`` row with ``time`` at or before ``at``.
 
     They are null if there is none. ``history`` has one row per key and instant, and no null keys.
-    Only the distinct instants asked for enter the window, however many rows ask.
+    Only the distinct instants asked for enter the window, however many rows ask. The slices are sorted by
+    ``tasks`` tasks, or as many as adaptive execution picks.
     """
     values = [column for column in history.columns if column not in keys]
     known = history.select(*keys, F.col(time).alias(at), F.struct(*values).alias("_state"))
     asked = rows.select(*keys, at).dropna().distinct()
     sliced = known.unionByName(asked, allowMissingColumns=True).withColumn(_SLICE, week_start(F.col(at)))
+    sliced = spread(sliced, [*keys, _SLICE], tasks)
     is_question = F.col("_state").isNull()
 
     closing_state = F.max_by("_state", F.when(~is_question, F.col(at)))
     earlier = _across_slices(keys).rowsBetween(Window.unboundedPreceding, -1)
     openers = sliced.groupBy(*keys, _SLICE).agg(F.last(closing_state, True).over(earlier).alias("_state"))
     latest = F.last("_state", True).over(_so_far(_within_slice(keys, [at, is_question])))
-    answers = _evaluate(sliced, openers, {"_latest": latest}).where(is_question)
+    answers = _evaluate(sliced, openers, {"_latest": latest}, keys, tasks).where(is_question)
     return lookup(rows, answers.select(*keys, at, "_latest.*"), [*keys, at], "left")
 
 
@@ -104,9 +109,17 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _evaluate(sliced: DataFrame, openers: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def _evaluate(
+    sliced: DataFrame,
+    openers: DataFrame,
+    columns: Mapping[str, Column],
+    keys: Sequence[str] = (),
+    tasks: int | None = None,
+) -> DataFrame:
     """Compute window ``columns`` over the rows and their openers, then drop the openers."""
     together = sliced.withColumn(_REAL, F.lit(True)).unionByName(
         openers.withColumn(_REAL, F.lit(False)), allowMissingColumns=True
     )
+    if tasks:
+        together = together.repartition(tasks, *keys, _SLICE)
     return together.withColumns(dict(columns)).where(_REAL).select(*sliced.drop(_SLICE).columns, *columns)

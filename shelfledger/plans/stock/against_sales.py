@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.clock import week_start
 from shelfledger.functions.numbers import at_least_zero, total
 from shelfledger.operators.sliced import join_as_of
+from shelfledger.operators.tasks import tasks_to_hold
 from shelfledger.plans.dimensions import SHELF, stocked_variants
 from shelfledger.plans.sales.lines import located, sold_lines
 from shelfledger.plans.stock.movements import STOCKED_ITEM, movements_between, stock_readings
@@ -16,12 +17,13 @@ from shelfledger.scratch import materialize
 from shelfledger.sources.reader import Sources
 
 
-def with_stock_before(lines: DataFrame, readings: DataFrame, variants: DataFrame) -> DataFrame:
+def with_stock_before(lines: DataFrame, readings: DataFrame, variants: DataFrame, tasks: int) -> DataFrame:
     """Give each sold line the last reading of its shelf at or before the sale, however old."""
     sale = ["line_id", "sales_location_id", "variant_id", "sold_at", "sales_quantity"]
     sales = materialize(lines.join(variants, "variant_id", "left").select(*sale, "inventory_item_id"))
     history = readings.withColumnsRenamed({"location_id": "sales_location_id", "quantity": "stock_before"})
-    matched = join_as_of(sales, history, ["inventory_item_id", "sales_location_id"], at="sold_at", time="read_at")
+    shelf = ["inventory_item_id", "sales_location_id"]
+    matched = join_as_of(sales, history, shelf, at="sold_at", time="read_at", tasks=tasks)
     oversold = F.col("sales_quantity") > F.col("stock_before")
     return matched.select(*sale, "read_at", "stock_before", oversold.alias("oversold"))
 
@@ -53,7 +55,8 @@ def stock_at_sale_time(spark: SparkSession, source_dir: str, rules: Rules = DEFA
     """Each sale with the stock last reported before it, exposing sales from shelves recorded as empty."""
     sources = Sources(spark, source_dir)
     readings = stock_readings(sources.inventory_levels)
-    return with_stock_before(sold_lines(sources, rules), readings, stocked_variants(sources))
+    tasks = tasks_to_hold(sources.inventory_levels, sources.order_line_items)
+    return with_stock_before(sold_lines(sources, rules), readings, stocked_variants(sources), tasks)
 
 
 def shrinkage_reconciliation(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

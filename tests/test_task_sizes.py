@@ -97,3 +97,7 @@ def test_quiet_shelves_are_sought_by_more_tasks(run, grown_shuffles):
 
 def test_shelf_days_are_made_by_more_tasks(run, usual_tasks):
     assert run("location_sku_daily", _REPORT_DAYS).rdd.getNumPartitions() > usual_tasks
+
+
+def test_readings_and_sales_are_sorted_by_more_tasks(run, grown_shuffles):
+    assert grown_shuffles(run("stock_at_sale_time", 2)).count("inventory_item_id, sales_location_id, _slice") == 3
