@@ -11,6 +11,7 @@ from shelfledger.functions.labels import market_area
 from shelfledger.functions.numbers import exact
 from shelfledger.functions.packing import Packing
 from shelfledger.operators.periods import Calendar
+from shelfledger.operators.tasks import tasks_to_hold
 from shelfledger.plans.dimensions import SHELF, report_calendar
 from shelfledger.plans.stock.updates import HISTORY, TIE_ORDER, identify, is_shop_history, slim_stock_log, with_bounds
 from shelfledger.rules import DEFAULT_RULES, Rules
@@ -45,7 +46,7 @@ def closing_updates(
     )
     closings = (
         _latest_of_days(timed, within)
-        .repartition("inventory_item_id")
+        .repartition(tasks_to_hold(sources.inventory_levels), "inventory_item_id")
         .withColumns(_LATENESS.unpack("latest"))
         .withColumn("local_timestamp", midnight + F.col("second").cast("interval second"))
         .withColumn("current_inventory_indicator", F.col("current_inventory_indicator") == 1)

@@ -101,3 +101,7 @@ def test_shelf_days_are_made_by_more_tasks(run, usual_tasks):
 
 def test_readings_and_sales_are_sorted_by_more_tasks(run, grown_shuffles):
     assert grown_shuffles(run("stock_at_sale_time", 2)).count("inventory_item_id, sales_location_id, _slice") == 3
+
+
+def test_closing_updates_are_ordered_by_more_tasks(run, grown_shuffles):
+    assert grown_shuffles(run("daily_inventory", 1)) == ["inventory_item_id"]
