@@ -13,7 +13,12 @@ from shelfledger.operators.profiles import column_profile
 from shelfledger.plans.catalog.snapshot import daily_catalog
 from shelfledger.plans.dimensions import report_calendar
 from shelfledger.plans.publishing.dashboard import DAILY_INVENTORY_SALES, OVERSIZED_FIGURES, Dashboard, refill_dashboard
-from shelfledger.plans.publishing.product_inventory import PRODUCT_INVENTORY, catalog_with_stock
+from shelfledger.plans.publishing.product_inventory import (
+    PRODUCT_INVENTORY,
+    catalog_with_stock,
+    catalog_with_stock_by_day,
+    inventory_tasks,
+)
 from shelfledger.plans.publishing.variant_sales import HOURLY_VARIANT_SALES, sales_by_time
 from shelfledger.plans.quality.source_rules import UNREADABLE_ROWS, unreadable_rows
 from shelfledger.plans.sales.fact import fact_rows
@@ -48,9 +53,13 @@ def rebuild_tables(sources: Sources, table: Destination, rules: Rules) -> None:
     )
     dashboard = partial(Dashboard.of, stock, fact, catalog, sources, rules)
     inventory = table(PRODUCT_INVENTORY)
+    if inventory.has_partition_folders:
+        stocked = catalog_with_stock_by_day(catalog, stock, calendar, inventory_tasks(sources, calendar))
+    else:
+        stocked = catalog_with_stock(catalog, stock, calendar)
     run_together(
         sources.spark,
-        lambda: inventory.replace(catalog_with_stock(catalog, stock, calendar, inventory.has_partition_folders)),
+        lambda: inventory.replace(stocked),
         lambda: table(HOURLY_VARIANT_SALES).replace(sales_by_time(fact, sources, rules)),
         lambda: refill_dashboard(table(DAILY_INVENTORY_SALES), dashboard(), table(OVERSIZED_FIGURES)),
     )

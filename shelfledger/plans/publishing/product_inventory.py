@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.operators.periods import Calendar
+from shelfledger.operators.tasks import tasks_to_hold
 from shelfledger.plans.catalog.snapshot import daily_catalog
-from shelfledger.plans.dimensions import report_calendar
+from shelfledger.plans.dimensions import report_calendar, shelf_day_tasks
 from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.scratch import output_folder
@@ -17,6 +18,8 @@ from shelfledger.sources.reader import Sources
 from shelfledger.sources.schemas import STOCK_SOURCES
 
 _SOURCES = (*STOCK_SOURCES, "product_loads")
+# Parts of days go to tasks by their hash, which is more even if a task gets several.
+_PARTS_PER_TASK = 4
 
 PRODUCT_INVENTORY = Layout(
     "product_inventory",
@@ -29,21 +32,50 @@ PRODUCT_INVENTORY = Layout(
 )
 
 
-def catalog_with_stock(catalog: DataFrame, periods: DataFrame, calendar: Calendar, gather: bool = True) -> DataFrame:
+def catalog_with_stock(catalog: DataFrame, periods: DataFrame, calendar: Calendar) -> DataFrame:
     """Each catalogue row once per shop with stock of its variant that day, or once without a location.
 
     The shops' levels travel as one list per variant and day, which is at most as long as the
-    list of shops. The catalogue's texts are thus repeated only after the last shuffle, which
-    with ``gather`` brings each day's rows together for a table that has a folder per day.
+    list of shops. The catalogue's texts are thus repeated only after the last shuffle.
     """
-    levels = (
+    return _per_shop(catalog.join(_daily_levels(periods, calendar), ["variant_id", "date"], "left"))
+
+
+def catalog_with_stock_by_day(catalog: DataFrame, periods: DataFrame, calendar: Calendar, tasks: int) -> DataFrame:
+    """The rows of ``catalog_with_stock`` with each day in few of ``tasks``, for a table with a folder per day.
+
+    One shuffle both gathers the days and brings a variant's levels to its listings, before which they sort.
+    """
+    levels = _daily_levels(periods.repartition(tasks, "variant_id"), calendar)
+    parts_per_day = 1 + _PARTS_PER_TASK * tasks // max(calendar.span, 1)
+    together = (
+        catalog.unionByName(levels, allowMissingColumns=True)
+        .withColumn("part", F.pmod(F.xxhash64("variant_id"), parts_per_day))
+        .repartition(tasks, "date", "part")
+    )
+    is_listing = F.col("levels").isNull()
+    same_day = Window.partitionBy("date", "part", "variant_id").orderBy(is_listing)
+    shared = F.first("levels").over(same_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    listed = together.withColumn("shared", shared).where(is_listing)
+    return _per_shop(listed.select(*catalog.columns, F.col("shared").alias("levels")))
+
+
+def inventory_tasks(sources: Sources, calendar: Calendar) -> int:
+    """The number of tasks for the table's rows, be they mostly stocked shelves or listings without stock."""
+    return max(shelf_day_tasks(sources, calendar), tasks_to_hold(sources.product_loads))
+
+
+def _daily_levels(periods: DataFrame, calendar: Calendar) -> DataFrame:
+    return (
         calendar.expand(periods)
         .groupBy("variant_id", "date")
         .agg(F.collect_list(F.struct("location_code", "inventory_quantity")).alias("levels"))
     )
-    listed = catalog.withColumnRenamed("product_name", "product_title").join(levels, ["variant_id", "date"], "left")
-    gathered = PRODUCT_INVENTORY.partitioning.gather(listed) if gather else listed
-    return gathered.select(*listed.drop("levels").columns, F.inline_outer("levels"))
+
+
+def _per_shop(listed: DataFrame) -> DataFrame:
+    titled = listed.withColumnRenamed("product_name", "product_title")
+    return titled.select(*titled.drop("levels").columns, F.inline_outer("levels"))
 
 
 def publish_product_inventory(
@@ -53,14 +85,17 @@ def publish_product_inventory(
     sources = Sources(spark, source_dir)
     sources.check(_SOURCES)
     table = published_table(spark, output_folder(spark, target), PRODUCT_INVENTORY)
-    table.replace(product_inventory_rows(sources, rules))
+    table.replace(product_inventory_rows(sources, rules, table.has_partition_folders))
     return table.read()
 
 
-def product_inventory_rows(sources: Sources, rules: Rules) -> DataFrame:
-    """All the rows of the table."""
+def product_inventory_rows(sources: Sources, rules: Rules, by_day: bool = True) -> DataFrame:
+    """All the rows of the table, gathered ``by_day`` or not."""
     catalog, periods = daily_catalog(sources, rules), stock_periods(sources, rules)
-    return catalog_with_stock(catalog, periods, report_calendar(sources, rules))
+    calendar = report_calendar(sources, rules)
+    if by_day:
+        return catalog_with_stock_by_day(catalog, periods, calendar, inventory_tasks(sources, calendar))
+    return catalog_with_stock(catalog, periods, calendar)
 
 
 def backfill_product_inventory(
@@ -77,8 +112,9 @@ def backfill_product_inventory(
     sources.check(_SOURCES)
     loads = sources.product_loads.where(F.col("load_date").cast("date").between(first_date, last_date))
     calendar = report_calendar(sources, rules).between(first_date, last_date)
-    catalog = daily_catalog(sources.with_tables(product_loads=loads), rules)
-    rows = catalog_with_stock(catalog, stock_periods(sources, rules, within=calendar), calendar)
+    sources = sources.with_tables(product_loads=loads)
+    catalog, periods = daily_catalog(sources, rules), stock_periods(sources, rules, within=calendar)
+    rows = catalog_with_stock_by_day(catalog, periods, calendar, inventory_tasks(sources, calendar))
     table = published_table(spark, target, PRODUCT_INVENTORY, by_day=True)
     table.replace_partitions(rows, days_between(first_date, last_date))
     return table.read()

@@ -1,5 +1,6 @@
 """Publishing neither shuffles nor checkpoints a table's wide rows more than it must."""
 
+import re
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.definitions import definition
 from shelfledger.plans.publishing import dashboard
+from shelfledger.plans.publishing.product_inventory import product_inventory_rows
 from shelfledger.rules import DEFAULT_RULES
 from shelfledger.scratch import shared_folder
 from shelfledger.sinks.layouts import Layout, by_day
@@ -82,3 +84,10 @@ def test_dashboard_days_are_not_shuffled_after_they_are_expanded(spark, awkward_
         steps = _steps_after("explode(sequence(", rows, capsys)
     assert "Window" in steps
     assert "Exchange" not in steps
+
+
+def test_one_shuffle_joins_the_catalogue_to_its_stock_and_gathers_the_days(spark, awkward_dir, capsys):
+    rows = product_inventory_rows(Sources(spark, awkward_dir), DEFAULT_RULES)
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Exchange hashpartitioning\((?:variant_id#\d+L, )?(?:date|day)#", plan)) == 1
