@@ -47,6 +47,7 @@ from tests.support.records import (
     write_sources,
 )
 from tests.support.settings import session_settings
+from tests.support.settings import session_settings
 from tests.support.sql import assert_same_rows, run_sql
 from tests.support.stops import data_files, stopping
 
@@ -226,6 +227,16 @@ def test_merge_equals_a_refill_and_labels_each_key(spark, tmp_path, stop, shop_h
     assert data_files(f"{target}/daily_inventory_sales") == files
 
 
+def test_a_large_dashboard_is_filled_and_merged_without_gathering_its_days(spark, tmp_path, awkward_dir, monkeypatch):
+    earlier_dir, target = write_sources(tmp_path, **_a_week_earlier(awkward_tables())), str(tmp_path / "target")
+    monkeypatch.setattr("shelfledger.sinks.layouts.Partitioning.gather", lambda *_: pytest.fail("rows were gathered"))
+    with session_settings(spark, {"spark.shelfledger.rowsPerTask": str(1000 // spark.sparkContext.defaultParallelism)}):
+        merge_daily_inventory_sales(spark, earlier_dir, target, _LAST_WEEK)
+    monkeypatch.setattr("shelfledger.plans.publishing.dashboard.exceeds_cores", lambda *_: True)
+    merged = merge_daily_inventory_sales(spark, awkward_dir, target)
+    assert_same_rows(merged.drop("merge_status"), run_sql(definition("publish_daily_inventory_sales"), awkward_dir))
+
+
 def test_merge_keeps_the_files_of_days_that_only_gain_rows(spark, tmp_path):
     just_now = {"_sdc_batched_at": datetime(2020, 12, 20)}
     tables = {

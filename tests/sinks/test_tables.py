@@ -15,6 +15,7 @@ from shelfledger.sinks.layouts import Layout, by_day
 from shelfledger.sinks.tables import FlatTable, StoredTable
 from shelfledger.sources.schemas import SchemaMismatch
 from tests.support.records import values
+from tests.support.settings import session_settings
 from tests.support.stops import data_files, stopping
 
 _TOTALS = Layout("totals", "date date, units bigint", by_day("date"), key=("date",))
@@ -67,6 +68,15 @@ def test_merging_rewrites_only_partitions_with_outdated_keys(table, days):
     assert {path.parts[0] for path in before & data_files(table.path)} == {"day=2020-01-03"}
 
 
+def test_a_merge_without_gathering_stages_small_files_and_is_finished_after_a_stop(spark, table, days):
+    table.without_gathering().replace(days({1: 1, 2: 2, 3: 3}))
+    with session_settings(spark, {"spark.shelfledger.rowsPerTask": "32"}), stopping(Journal, "record"):
+        table.without_gathering().merge("later", days({1: 10, 2: 20}).coalesce(1), days({1: None, 2: None}))
+    assert spark.read.parquet(f"{table.path}/_staging/rows").select("_metadata.file_path").distinct().count() == 2
+    assert table.resume() == ["full", "later"]
+    assert values(table.read(), "units") == [(3,), (10,), (20,)]
+
+
 def test_a_step_is_applied_once(table, days):
     for step in ("first", "second", "first", "second"):
         table.fold(step, days({1: 1, None: 2}), _summed)
