@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from shelfledger.definitions import definition
 from shelfledger.jobs import JOBS
 from shelfledger.scratch import materialize
 from tests.support.records import line, listing, order, update, variant, write_sources
+from tests.support.settings import session_settings
+from tests.support.sql import assert_same_rows, run_sql
 
 _ROWS_PER_TASK = "spark.shelfledger.rowsPerTask"
 _REPORT_DAYS = 103
@@ -105,3 +108,29 @@ def test_readings_and_sales_are_sorted_by_more_tasks(run, grown_shuffles):
 
 def test_closing_updates_are_ordered_by_more_tasks(run, grown_shuffles):
     assert grown_shuffles(run("daily_inventory", 1)) == ["inventory_item_id"]
+
+
+def test_lines_meet_refunds_orders_and_listings_in_more_tasks(run, grown_shuffles, monkeypatch):
+    monkeypatch.setattr("shelfledger.operators.joins._MAX_BROADCAST_BYTES", -1)
+    assert set(grown_shuffles(run("sales_fact", 1))) == {"line_id", "order_id, _part", "variant_id, catalog_date"}
+
+
+def test_one_variants_lines_of_one_day_stay_spread_over_sized_tasks(spark, tmp_path, usual_tasks):
+    lines = [line(number, 1) for number in range(100 * usual_tasks)]
+    source_dir = write_sources(tmp_path, shop_orders=[order(1, "2020-10-02T12:00:00Z")], order_line_items=lines)
+    with session_settings(spark, {_ROWS_PER_TASK: "50"}):
+        fact = materialize(JOBS["sales_fact"](spark, source_dir))
+    sizes = [row["count"] for row in fact.selectExpr("spark_partition_id() as task").groupBy("task").count().collect()]
+    assert sum(sizes) == len(lines)
+    assert max(sizes) < 0.3 * len(lines)
+
+
+def _assert_right_when_large(spark, name, source_dir):
+    with session_settings(spark, {_ROWS_PER_TASK: str(800 // spark.sparkContext.defaultParallelism)}):
+        assert_same_rows(JOBS[name](spark, source_dir), run_sql(definition(name), source_dir))
+
+
+@pytest.mark.parametrize(("name", "broadcast_bytes"), [("sales_reconciliation", 1 << 20), ("sales_fact", -1)])
+def test_a_large_fact_has_the_same_rows(spark, awkward_dir, monkeypatch, name, broadcast_bytes):
+    monkeypatch.setattr("shelfledger.operators.joins._MAX_BROADCAST_BYTES", broadcast_bytes)
+    _assert_right_when_large(spark, name, awkward_dir)
