@@ -91,3 +91,9 @@ def test_one_shuffle_joins_the_catalogue_to_its_stock_and_gathers_the_days(spark
     rows.explain()
     plan = capsys.readouterr().out
     assert len(re.findall(r"Exchange hashpartitioning\((?:variant_id#\d+L, )?(?:date|day)#", plan)) == 1
+
+
+def test_buyers_are_shuffled_once_and_listings_only_packed(spark, awkward_dir, capsys):
+    dashboard.Dashboard.read(Sources(spark, awkward_dir), DEFAULT_RULES).rows().explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+]: (.*)", capsys.readouterr().out)
+    assert len([columns for columns in shuffled if re.search(r"\bdate#", columns) and "variant_id" in columns]) == 1
