@@ -72,8 +72,7 @@ def with_orders(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
 
 def sold_lines(sources: Sources, rules: Rules) -> DataFrame:
     """One row per variant line of a counted order."""
-    orders = counted_orders(sources.shop_orders, rules)
-    return priced(variant_lines(sources.order_line_items).join(orders, "order_id"))
+    return priced(with_orders(variant_lines(sources.order_line_items), sources, rules))
 
 
 def located(lines: DataFrame) -> DataFrame:

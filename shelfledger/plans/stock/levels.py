@@ -11,7 +11,7 @@ from shelfledger.functions.labels import market_area
 from shelfledger.functions.numbers import exact
 from shelfledger.functions.packing import Packing
 from shelfledger.operators.periods import Calendar
-from shelfledger.operators.tasks import tasks_to_hold
+from shelfledger.operators.tasks import KeyLoad
 from shelfledger.plans.dimensions import SHELF, report_calendar
 from shelfledger.plans.stock.updates import HISTORY, TIE_ORDER, identify, is_shop_history, slim_stock_log, with_bounds
 from shelfledger.rules import DEFAULT_RULES, Rules
@@ -25,6 +25,7 @@ _LATENESS = Packing(
     current_inventory_indicator=range(2),
     hours_behind=range(-MAX_OFFSET_HOURS, MAX_OFFSET_HOURS + 1),
 )
+_UPDATE_GROUP = ("inventory_item_id", "location_id", "updated_at")
 
 
 def closing_updates(
@@ -43,10 +44,10 @@ def closing_updates(
         .where(time.isNotNull())
         .withColumn("day", time.cast("date"))
         .withColumn("second", (time - midnight).cast("bigint"))
+        .select(*_UPDATE_GROUP, "day", _LATENESS.pack().alias("latest"))
     )
     closings = (
-        _latest_of_days(timed, within)
-        .repartition(tasks_to_hold(sources.inventory_levels), "inventory_item_id")
+        _latest_by_item(timed, within, KeyLoad.of(sources.inventory_levels, "inventory_item_id"))
         .withColumns(_LATENESS.unpack("latest"))
         .withColumn("local_timestamp", midnight + F.col("second").cast("interval second"))
         .withColumn("current_inventory_indicator", F.col("current_inventory_indicator") == 1)
@@ -55,16 +56,31 @@ def closing_updates(
     return identify(closings, sources, rules, described).where(is_shop_history(rules)).drop("updated_at")
 
 
-def _latest_of_days(updates: DataFrame, within: Calendar | None) -> DataFrame:
-    keys = ("inventory_item_id", "location_id", "updated_at")
+def _latest_by_item(updates: DataFrame, within: Calendar | None, load: KeyLoad | None) -> DataFrame:
+    """The latest updates of days, partitioned by item.
+
+    Most updates are the only one of their shelf and day, so a task that reduced its share of a long log would hold
+    nearly all of it. Such a log is reduced after its shuffle, and only the updates of crowded items also before.
+    """
+    item = "inventory_item_id"
+    if load is None or within is not None:
+        tasks = load.tasks if load else updates.sparkSession.sparkContext.defaultParallelism
+        return _latest_of_days(updates, within).repartition(tasks, item)
+    if load.crowded:
+        is_crowded = load.parts(item) > 1
+        updates = updates.where(~is_crowded).unionByName(_latest_of_days(updates.where(is_crowded)))
+    return _latest_of_days(updates.repartition(load.tasks, item))
+
+
+def _latest_of_days(updates: DataFrame, within: Calendar | None = None) -> DataFrame:
     if within is None:
-        return updates.groupBy(*keys, "day").agg(F.max(_LATENESS.pack()).alias("latest"))
+        return updates.groupBy(*_UPDATE_GROUP, "day").agg(F.max("latest").alias("latest"))
     one_day = timedelta(days=1)
     stretch = F.greatest(F.least("day", F.lit(within.last + one_day)), F.lit(within.first - one_day))
     # A number, unlike a struct, can be aggregated in a hash table.
     day_rank = exact(F.unix_date("day")) * F.lit(Decimal(2**64))
-    latest = (F.max(day_rank + _LATENESS.pack()) - F.max(day_rank)).cast("bigint")
-    grouped = updates.groupBy(*keys, stretch.alias("stretch"))
+    latest = (F.max(day_rank + F.col("latest")) - F.max(day_rank)).cast("bigint")
+    grouped = updates.groupBy(*_UPDATE_GROUP, stretch.alias("stretch"))
     return grouped.agg(F.max("day").alias("day"), latest.alias("latest")).drop("stretch")
 
 

@@ -134,3 +134,16 @@ def _assert_right_when_large(spark, name, source_dir):
 def test_a_large_fact_has_the_same_rows(spark, awkward_dir, monkeypatch, name, broadcast_bytes):
     monkeypatch.setattr("shelfledger.operators.joins._MAX_BROADCAST_BYTES", broadcast_bytes)
     _assert_right_when_large(spark, name, awkward_dir)
+
+
+def test_replayed_lines_meet_their_orders_in_more_tasks(run, grown_shuffles):
+    assert grown_shuffles(run("replenishment_backtest", 1)).count("order_id, _part") == 2
+
+
+def test_a_long_stock_log_is_reduced_only_in_sized_tasks(run, capsys):
+    run("replenishment_backtest", 1).explain()
+    assert not re.search(r"Exchange hashpartitioning\(inventory_item_id#\d+L, location_id", capsys.readouterr().out)
+
+
+def test_a_large_replay_has_the_same_rows(spark, awkward_dir):
+    _assert_right_when_large(spark, "replenishment_backtest", awkward_dir)
