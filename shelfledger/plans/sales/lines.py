@@ -80,15 +80,18 @@ def located(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("sales_location_id").isNotNull()).withColumnRenamed("sales_location_id", "location_id")
 
 
-def with_refunds(lines: DataFrame, refund_line_items: DataFrame) -> DataFrame:
-    """Add the units and money returned for each line, and its ``net_quantity``. A refund counts once."""
+def with_refunds(lines: DataFrame, refund_line_items: DataFrame, load: KeyLoad | None = None) -> DataFrame:
+    """Add the units and money returned for each line, and its ``net_quantity``. A refund counts once.
+
+    The ``load`` of the lines' ids sizes the tasks of the join.
+    """
     per_line = (
         refund_line_items.select("id", F.col("line_item_id").alias("line_id"), "quantity", "subtotal")
         .distinct()
         .groupBy("line_id")
         .agg(F.sum("quantity").alias("refund_quantity"), F.sum("subtotal").alias("refunds"))
     )
-    return lines.join(per_line, "line_id", "left").withColumns(
+    return sized_join(lines, per_line, ["line_id"], load, "order_id", "left").withColumns(
         {
             "refund_quantity": or_zero("refund_quantity"),
             "refunds": or_zero("refunds"),
@@ -117,7 +120,8 @@ def with_discounts(lines: DataFrame, discount_allocations: DataFrame) -> DataFra
 
 def refunded_lines(sources: Sources, rules: Rules) -> DataFrame:
     """The sold lines with their refunds."""
-    return with_refunds(sold_lines(sources, rules), sources.refund_line_items)
+    load = KeyLoad.of(sources.order_line_items, "id")
+    return with_refunds(sold_lines(sources, rules), sources.refund_line_items, load)
 
 
 def net_lines(sources: Sources, rules: Rules) -> DataFrame:

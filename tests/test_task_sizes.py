@@ -147,3 +147,11 @@ def test_a_long_stock_log_is_reduced_only_in_sized_tasks(run, capsys):
 
 def test_a_large_replay_has_the_same_rows(spark, awkward_dir):
     _assert_right_when_large(spark, "replenishment_backtest", awkward_dir)
+
+
+def test_lines_meet_their_refund_totals_in_more_tasks(run, grown_shuffles):
+    assert grown_shuffles(run("location_sku_daily", 1)).count("line_id") == 2
+
+
+def test_many_shelf_days_have_the_same_rows(spark, awkward_dir):
+    _assert_right_when_large(spark, "location_sku_daily", awkward_dir)
