@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.clock import utc_instant
+from shelfledger.loading.csv_files import arriving_files, read_records
 from shelfledger.scratch import cached
 from shelfledger.sinks.appends import AppendOnlyTable
-from shelfledger.sources.formats import CSV_OPTIONS, EXACT_TIMESTAMPS, KEEP_UNPARSED, UNPARSED
+from shelfledger.sources.formats import EXACT_TIMESTAMPS, KEEP_UNPARSED, UNPARSED
 from shelfledger.sources.schemas import SOURCE_SCHEMAS
 from shelfledger.streaming.runner import CATCH_UP, Pace, StreamJob
 
+_RECORD_COLUMNS = f"{SOURCE_SCHEMAS['inventory_levels']}, {UNPARSED} string"
 _ACCEPTED_COLUMNS = """
     inventory_item_id bigint, location_id bigint, available int, updated_at string, current_indicator boolean,
     batched_at timestamp_ntz, read_at timestamp_ntz
@@ -48,12 +50,10 @@ def load_stock_log_files(
     accepted = AppendOnlyTable(spark, f"{job.target}/stock_updates", _ACCEPTED_COLUMNS)
     quarantine = AppendOnlyTable(spark, f"{job.target}/stock_updates_quarantine", _QUARANTINE_COLUMNS)
 
-    def store(batch: int, records: DataFrame) -> None:
-        with cached(records):
+    def store(batch: int, files: DataFrame) -> None:
+        with cached(with_status(read_records(files, _RECORD_COLUMNS, EXACT_TIMESTAMPS | KEEP_UNPARSED))) as records:
             accepted.append(batch, records.where(F.col("status") == "accepted"))
             quarantine.append(batch, records.where(F.col("status") != "accepted"))
 
-    reader = spark.readStream.schema(f"{SOURCE_SCHEMAS['inventory_levels']}, {UNPARSED} string")
-    reader = reader.options(**CSV_OPTIONS, **EXACT_TIMESTAMPS, **KEEP_UNPARSED, **pace.read_options)
-    job.run(store, with_status(reader.csv(source_dir)))
+    job.run(store, arriving_files(spark, source_dir, pace.read_options))
     return accepted.read().withColumn("status", F.lit("accepted")).unionByName(quarantine.read().drop(UNPARSED))

@@ -3,6 +3,7 @@
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.loading.order_documents import load_order_documents
@@ -11,7 +12,8 @@ from shelfledger.plans.sales.lines import net_order_lines
 from shelfledger.sinks.appends import AppendOnlyTable
 from shelfledger.sources.formats import UNPARSED
 from tests.support.records import TEA, values
-from tests.support.stops import stopping
+from tests.support.settings import session_settings
+from tests.support.stops import data_files, stopping
 
 _HEADER = "inventory_item_id,location_id,available,updated_at,current_indicator,_sdc_batched_at\n"
 
@@ -69,3 +71,32 @@ def test_order_documents_become_source_tables(spark, tmp_path):
     ]
     assert values(net_order_lines(spark, target), "line_id", "net_quantity", "net_sales") == [(5, 2, Decimal("4.80"))]
     assert spark.read.text(f"{target}/rejected_documents").count() == 2
+
+
+def test_one_large_stock_file_is_loaded_by_many_tasks(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "year.csv").write_text(_HEADER + f'1,7,2,"{"x," * 2000}",true,2020-10-01T14:30:00\n' * 10_000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        loaded = load_stock_log_files(spark, str(tmp_path / "inbox"), str(tmp_path / "target"))
+    assert values(loaded.groupBy("status").count()) == [("bad_time", 10_000)]
+    assert len(data_files(tmp_path / "target" / "stock_updates_quarantine")) >= 5
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_give_the_same_records_as_small_ones(spark, tmp_path, monkeypatch, line_end):
+    usual = '1,7,2,2020-10-01T10:00:00Z,true,2020-10-01T14:30:00\n2,7,many,"a, ""b"" ",,2020-10-01T14:30:00\n3,7\n' * 5
+    oddities = {"a [1] {b,c} 5%": "", "break": '4,7,1,"a\nb",true,\n', "blanks": "  \n", "gap": "\n", "quote": 'a"\n'}
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, odd in oddities.items():
+        (inbox / f"{name}.csv").write_text(_HEADER + usual + odd + usual, newline=line_end)
+
+    def load(target):
+        loaded = load_stock_log_files(spark, str(inbox), str(target))
+        return values(loaded), values(spark.read.parquet(f"{target}/stock_updates_quarantine"), UNPARSED)
+
+    whole = load(tmp_path / "whole")
+    assert [row[3] for row in whole[0] if row[0] == 4] == ["a\nb"]
+    monkeypatch.setattr("shelfledger.loading.csv_files._LARGE_FILE_BYTES", 0)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert load(tmp_path / "split") == whole
