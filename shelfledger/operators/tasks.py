publish_named_tables: stop reading the same rows again

Symptom: Publishing read nearly ten times as many rows as its sources hold.
Evidence: On 0.08 GB it read 74.3M rows in 41 scans and 87 stages. The staged product_inventory was read back once per shop (9.5M rows), and the fact and the dashboard each measured the catalogue, the calendar and the order lines for themselves.
Fix: Hand on what is already known: the calendar, the catalogue's crowding and the lines' task count are shared, and product_inventory is staged once per listing and unfolded as it is written. Old rows still stay until the new ones are computed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3899 -> 3352 s, shuffle 8.86 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.17 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 20989 -> 18734 s, shuffle 58.41 -> 43.09 GB, spill 0.00 -> 0.00 GB, read 28.22 -> 19.08 GB, longest task 129 -> 119 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 4675 -> 5050 s, shuffle 18.67 -> 18.28 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 8.20 GB, longest task 39 -> 46 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -59,6 +59,11 @@ class KeyLoad:
             return None
         return cls(tasks, {bucket: -(-count // per_task) for bucket, count in _overfull(table, key, tasks).collect()})
 
+    def for_key(self, table: DataFrame, key: str) -> "KeyLoad":
+        """The load of another id column of the same table, whose rows are not counted again."""
+        per_task, overfull = rows_per_task(table.sparkSession), _overfull(table, key, self.tasks).collect()
+        return KeyLoad(self.tasks, {bucket: -(-count // per_task) for bucket, count in overfull})
+
     def parts(self, key: str) -> Column:
         """The number of parts for the id in the column ``key``: 1 unless it is crowded."""
         if not self.crowded:

@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import exact
 from shelfledger.operators.profiles import column_profile
-from shelfledger.plans.catalog.snapshot import daily_catalog
+from shelfledger.plans.catalog.snapshot import catalog_is_crowded, daily_catalog
 from shelfledger.plans.dimensions import report_calendar
 from shelfledger.plans.publishing.dashboard import DAILY_INVENTORY_SALES, OVERSIZED_FIGURES, Dashboard, refill_dashboard
-from shelfledger.plans.publishing.product_inventory import (
-    PRODUCT_INVENTORY,
-    catalog_with_stock,
-    catalog_with_stock_by_day,
-    inventory_tasks,
-)
+from shelfledger.plans.publishing.product_inventory import PRODUCT_INVENTORY, replace_inventory
 from shelfledger.plans.publishing.variant_sales import HOURLY_VARIANT_SALES, sales_by_time
 from shelfledger.plans.quality.source_rules import UNREADABLE_ROWS, unreadable_rows
 from shelfledger.plans.sales.fact import fact_rows
@@ -45,21 +40,21 @@ _CONTROL_TOTALS = (
 
 def rebuild_tables(sources: Sources, table: Destination, rules: Rules) -> None:
     """Replace the three published tables. Shared stages are computed once."""
-    catalog, calendar = materialize(daily_catalog(sources, rules)), report_calendar(sources, rules)
+    catalog, calendar, is_crowded = run_together(
+        sources.spark,
+        lambda: materialize(daily_catalog(sources, rules)),
+        lambda: report_calendar(sources, rules),
+        lambda: catalog_is_crowded(sources, rules),
+    )
     stock, fact = run_together(
         sources.spark,
         lambda: materialize(stock_periods(sources, rules)),
-        lambda: materialize(fact_rows(sources, catalog, rules)),
+        lambda: materialize(fact_rows(sources, catalog, rules, is_crowded)),
     )
-    dashboard = partial(Dashboard.of, stock, fact, catalog, sources, rules)
-    inventory = table(PRODUCT_INVENTORY)
-    if inventory.has_partition_folders:
-        stocked = catalog_with_stock_by_day(catalog, stock, calendar, inventory_tasks(sources, calendar))
-    else:
-        stocked = catalog_with_stock(catalog, stock, calendar)
+    dashboard = partial(Dashboard.of, stock, fact, catalog, sources, rules, calendar, is_crowded)
     run_together(
         sources.spark,
-        lambda: inventory.replace(stocked),
+        lambda: replace_inventory(table(PRODUCT_INVENTORY), catalog, stock, calendar, sources),
         lambda: table(HOURLY_VARIANT_SALES).replace(sales_by_time(fact, sources, rules)),
         lambda: refill_dashboard(table(DAILY_INVENTORY_SALES), dashboard(), table(OVERSIZED_FIGURES)),
     )

@@ -13,13 +13,15 @@ from shelfledger.plans.stock.levels import stock_periods
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.scratch import output_folder
 from shelfledger.sinks.layouts import Layout, by_day, days_between
-from shelfledger.sinks.tables import published_table
+from shelfledger.sinks.named import NamedTable
+from shelfledger.sinks.tables import StoredTable, published_table
 from shelfledger.sources.reader import Sources
 from shelfledger.sources.schemas import STOCK_SOURCES
 
 _SOURCES = (*STOCK_SOURCES, "product_loads")
 # Parts of days go to tasks by their hash, which is more even if a task gets several.
 _PARTS_PER_TASK = 4
+_LISTING = ("product_name", "macro_category", "micro_category", "target_selection", "supplier_status")
 
 PRODUCT_INVENTORY = Layout(
     "product_inventory",
@@ -32,13 +34,16 @@ PRODUCT_INVENTORY = Layout(
 )
 
 
-def catalog_with_stock(catalog: DataFrame, periods: DataFrame, calendar: Calendar) -> DataFrame:
+def catalog_with_stock(catalog: DataFrame, periods: DataFrame, calendar: Calendar, folded: bool = False) -> DataFrame:
     """Each catalogue row once per shop with stock of its variant that day, or once without a location.
 
     The shops' levels travel as one list per variant and day, which is at most as long as the
     list of shops. The catalogue's texts are thus repeated only after the last shuffle.
+    ``folded`` leaves each catalogue row single, with that list as ``levels``.
     """
-    return _per_shop(catalog.join(_daily_levels(periods, calendar), ["variant_id", "date"], "left"))
+    listings = catalog.select("variant_id", "date", *_LISTING)
+    listed = listings.join(_daily_levels(periods, calendar), ["variant_id", "date"], "left")
+    return listed if folded else _per_shop(listed)
 
 
 def catalog_with_stock_by_day(catalog: DataFrame, periods: DataFrame, calendar: Calendar, tasks: int) -> DataFrame:
@@ -78,6 +83,18 @@ def _per_shop(listed: DataFrame) -> DataFrame:
     return titled.select(*titled.drop("levels").columns, F.inline_outer("levels"))
 
 
+def replace_inventory(
+    table: StoredTable | NamedTable, catalog: DataFrame, periods: DataFrame, calendar: Calendar, sources: Sources
+) -> None:
+    """Replace all rows of the table. A named table stages each listing once, and not once per shop."""
+    if table.has_partition_folders:
+        table.replace(catalog_with_stock_by_day(catalog, periods, calendar, inventory_tasks(sources, calendar)))
+    elif isinstance(table, NamedTable):
+        table.replace(catalog_with_stock(catalog, periods, calendar, folded=True), unfold=_per_shop)
+    else:
+        table.replace(catalog_with_stock(catalog, periods, calendar))
+
+
 def publish_product_inventory(
     spark: SparkSession, source_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
