refresh_all_tables: shuffle less per variant and day

Symptom: The refresh shuffled about eleven times its input.
Evidence: On 0.08 GB it wrote 850 MB of shuffle and read 899. Over half was keyed by variant and day: 179 MB to join listings with stock, 183 MB to join them with order lines, and 79 MB to count variants for the control totals.
Fix: Send only what those three steps need. Listings and stock travel as stretches and periods and become days in their variant's task; a crowded catalogue keeps the join by day. The fact leaves out unread ids and costs, and listings older than any reported sale. Control totals send a variant once a month. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3618 -> 3395 s, shuffle 9.32 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.14 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 17116 -> 15990 s, shuffle 59.41 -> 41.11 GB, spill 0.00 -> 0.00 GB, read 13.95 -> 12.72 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 4653 -> 4371 s, shuffle 19.04 -> 17.96 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.75 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -92,6 +92,28 @@ def counted_days(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     )
 
 
+def daily_totals(rows: DataFrame, counted: str, summed: str) -> DataFrame:
+    """Per ``date``: the ``row_count``, the ``distinct_count`` of one column and the ``total`` of another, in one scan.
+
+    As in ``distinct_days``, a counted value travels once a month and not once a day. Rows and sums travel per date.
+    """
+    month, day = month_start(F.col("date")), F.expr("shiftleft(1, coalesce(dayofmonth(date), 1) - 1)")
+    is_per_date = F.grouping("date") == 0
+    groups = (
+        rows.withColumns({"_month": month, "_day": day})
+        .groupingSets([["_month", "date"], ["_month", counted]], "_month", "date", counted)
+        .agg(
+            F.count_if(is_per_date).alias("row_count"),
+            F.sum(F.when(is_per_date, F.col(summed))).alias("total"),
+            F.bit_or("_day").alias("_days"),
+        )
+    )
+    days = groups.withColumn("_day", F.explode(F.sequence(F.lit(0), F.lit(30)))).where(F.bit_get("_days", "_day") == 1)
+    return days.groupBy(F.date_add("_month", "_day").alias("date")).agg(
+        F.sum("row_count").alias("row_count"), F.count(counted).alias("distinct_count"), F.sum("total").alias("total")
+    )
+
+
 def daily_series(days: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
     """One row per key, with a series for each of ``values``, which must be null in all but one row of a ``date``.
 

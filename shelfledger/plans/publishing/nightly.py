@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import exact
+from shelfledger.operators.periods import daily_totals
 from shelfledger.operators.profiles import column_profile
 from shelfledger.plans.catalog.snapshot import catalog_is_crowded, daily_catalog
-from shelfledger.plans.dimensions import report_calendar
+from shelfledger.plans.dimensions import report_calendar, shelf_day_tasks
 from shelfledger.plans.publishing.dashboard import DAILY_INVENTORY_SALES, OVERSIZED_FIGURES, Dashboard, refill_dashboard
 from shelfledger.plans.publishing.product_inventory import PRODUCT_INVENTORY, replace_inventory
 from shelfledger.plans.publishing.variant_sales import HOURLY_VARIANT_SALES, sales_by_time
@@ -36,25 +37,28 @@ _CONTROL_TOTALS = (
     (HOURLY_VARIANT_SALES, "local_order_timestamp", "net_sales_quantity"),
     (DAILY_INVENTORY_SALES, "date", "last_7_days_sku_sales"),
 )
+# No table takes these from the sales fact. Storing them would carry them through all its joins.
+_UNREAD_FACT_COLUMNS = ("order_id", "line_id", "unit_cost")
 
 
 def rebuild_tables(sources: Sources, table: Destination, rules: Rules) -> None:
     """Replace the three published tables. Shared stages are computed once."""
-    catalog, calendar, is_crowded = run_together(
+    calendar = report_calendar(sources, rules)
+    catalog, is_crowded, tasks = run_together(
         sources.spark,
         lambda: materialize(daily_catalog(sources, rules)),
-        lambda: report_calendar(sources, rules),
         lambda: catalog_is_crowded(sources, rules),
+        lambda: shelf_day_tasks(sources, calendar),
     )
     stock, fact = run_together(
         sources.spark,
         lambda: materialize(stock_periods(sources, rules)),
-        lambda: materialize(fact_rows(sources, catalog, rules, is_crowded)),
+        lambda: materialize(fact_rows(sources, catalog, rules, is_crowded).drop(*_UNREAD_FACT_COLUMNS)),
     )
-    dashboard = partial(Dashboard.of, stock, fact, catalog, sources, rules, calendar, is_crowded)
+    dashboard = partial(Dashboard.of, stock, fact, catalog, sources, rules, calendar, is_crowded, tasks)
     run_together(
         sources.spark,
-        lambda: replace_inventory(table(PRODUCT_INVENTORY), catalog, stock, calendar, sources),
+        lambda: replace_inventory(table(PRODUCT_INVENTORY), catalog, stock, calendar, sources, is_crowded, tasks),
         lambda: table(HOURLY_VARIANT_SALES).replace(sales_by_time(fact, sources, rules)),
         lambda: refill_dashboard(table(DAILY_INVENTORY_SALES), dashboard(), table(OVERSIZED_FIGURES)),
     )
@@ -62,26 +66,18 @@ def rebuild_tables(sources: Sources, table: Destination, rules: Rules) -> None:
 
 def control_totals(table: Destination) -> DataFrame:
     """Per published table and date: its rows, its distinct variants and the exact sum of its main quantity."""
-    tables = (
-        table(layout)
-        .read()
-        .select(
+
+    def totals(layout: Layout, dated_by: str, quantity: str) -> DataFrame:
+        rows = table(layout).read().withColumns({"date": F.col(dated_by).cast("date"), quantity: exact(quantity)})
+        return daily_totals(rows, "variant_id", quantity).select(
             F.lit(layout.name).alias("table_name"),
-            F.col(dated_by).cast("date").alias("date"),
-            "variant_id",
-            exact(quantity).alias("quantity"),
-        )
-        for layout, dated_by, quantity in _CONTROL_TOTALS
-    )
-    return (
-        reduce(DataFrame.union, tables)
-        .groupBy("table_name", "date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("variant_id").alias("variant_count"),
-            F.sum("quantity").alias("quantity_total"),
+            "date",
+            "row_count",
+            F.col("distinct_count").alias("variant_count"),
+            F.col("total").alias("quantity_total"),
         )
-    )
+
+    return reduce(DataFrame.union, (totals(*published) for published in _CONTROL_TOTALS))
 
 
 def _named_table(spark: SparkSession, database: str, layout: Layout) -> NamedTable:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfledger.operators.periods import Calendar
+from shelfledger.operators.periods import Calendar, counted_days, daily_series, on_date
 from shelfledger.operators.tasks import tasks_to_hold
 from shelfledger.plans.catalog.snapshot import daily_catalog
 from shelfledger.plans.dimensions import report_calendar, shelf_day_tasks
@@ -34,15 +34,22 @@ PRODUCT_INVENTORY = Layout(
 )
 
 
-def catalog_with_stock(catalog: DataFrame, periods: DataFrame, calendar: Calendar, folded: bool = False) -> DataFrame:
+def catalog_with_stock(
+    catalog: DataFrame, periods: DataFrame, calendar: Calendar, tasks: int | None = None, folded: bool = False
+) -> DataFrame:
     """Each catalogue row once per shop with stock of its variant that day, or once without a location.
 
     The shops' levels travel as one list per variant and day, which is at most as long as the
     list of shops. The catalogue's texts are thus repeated only after the last shuffle.
     ``folded`` leaves each catalogue row single, with that list as ``levels``.
+
+    With a number of ``tasks``, no daily row is shuffled, but each variant stays in one task, so none may be crowded.
     """
     listings = catalog.select("variant_id", "date", *_LISTING)
-    listed = listings.join(_daily_levels(periods, calendar), ["variant_id", "date"], "left")
+    if tasks:
+        listed = _levels_by_variant(listings, periods, calendar, tasks)
+    else:
+        listed = listings.join(_daily_levels(periods, calendar), ["variant_id", "date"], "left")
     return listed if folded else _per_shop(listed)
 
 
@@ -78,21 +85,43 @@ def _daily_levels(periods: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def _levels_by_variant(listings: DataFrame, periods: DataFrame, calendar: Calendar, tasks: int) -> DataFrame:
+    """Add each listing's ``levels``. Both sides become days only once they are in their variant's task."""
+    levels = _daily_levels(periods.repartition(tasks, "variant_id"), calendar)
+    series = daily_series(levels, ["variant_id"], levels=F.col("levels"))
+    # Series are far larger in memory than their shuffle suggests, so they must not be broadcast.
+    return (
+        counted_days(listings, ["variant_id"], tasks)
+        .join(series.hint("merge"), "variant_id", "left")
+        .withColumn("levels", on_date("levels"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select(*listings.columns, "levels")
+    )
+
+
 def _per_shop(listed: DataFrame) -> DataFrame:
     titled = listed.withColumnRenamed("product_name", "product_title")
     return titled.select(*titled.drop("levels").columns, F.inline_outer("levels"))
 
 
 def replace_inventory(
-    table: StoredTable | NamedTable, catalog: DataFrame, periods: DataFrame, calendar: Calendar, sources: Sources
+    table: StoredTable | NamedTable,
+    catalog: DataFrame,
+    periods: DataFrame,
+    calendar: Calendar,
+    sources: Sources,
+    is_crowded: bool,
+    shelf_tasks: int,
 ) -> None:
-    """Replace all rows of the table. A named table stages each listing once, and not once per shop."""
+    """Replace all rows of the table from a stored catalogue. A named table stages a listing once, not per shop."""
     if table.has_partition_folders:
         table.replace(catalog_with_stock_by_day(catalog, periods, calendar, inventory_tasks(sources, calendar)))
-    elif isinstance(table, NamedTable):
-        table.replace(catalog_with_stock(catalog, periods, calendar, folded=True), unfold=_per_shop)
+        return
+    tasks = None if is_crowded else max(shelf_tasks, tasks_to_hold(catalog))
+    if isinstance(table, NamedTable):
+        table.replace(catalog_with_stock(catalog, periods, calendar, tasks, folded=True), unfold=_per_shop)
     else:
-        table.replace(catalog_with_stock(catalog, periods, calendar))
+        table.replace(catalog_with_stock(catalog, periods, calendar, tasks))
 
 
 def publish_product_inventory(

@@ -1,23 +1,51 @@
 """The nightly run reads and shuffles no more than it must, and still publishes every odd row."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
+import pytest
+from pyspark.sql import functions as F
+
 from shelfledger.definitions import definition
 from shelfledger.operators import tasks
+from shelfledger.plans.catalog import snapshot
 from shelfledger.plans.publishing import dashboard, nightly
 from shelfledger.plans.publishing.product_inventory import PRODUCT_INVENTORY
 from shelfledger.plans.sales import fact
 from shelfledger.rules import DEFAULT_RULES
-from shelfledger.scratch import staged
+from shelfledger.scratch import materialize, staged
 from shelfledger.sinks.named import NamedTable
 from shelfledger.sinks.tables import FlatTable
 from shelfledger.sources.reader import Sources
-from tests.support.records import write_sources
+from tests.support.records import line, listing, order, values, write_sources
+from tests.support.settings import session_settings
 from tests.support.sql import assert_same_rows, run_sql
 
 
+def _shuffled_columns(rows, capsys):
+    rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+]: (.*)", capsys.readouterr().out)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
+@pytest.fixture
+def rebuilt(spark, awkward_dir, tmp_path, monkeypatch):
+    """Rebuild without broadcasts, and give each table's rows by its name instead of writing them."""
+    tables = {}
+    monkeypatch.setattr(FlatTable, "replace", lambda table, rows, step=None: tables.update({table.layout.name: rows}))
+
+    def rows():
+        nightly.rebuild_tables(Sources(spark, awkward_dir), partial(FlatTable, spark, str(tmp_path)), DEFAULT_RULES)
+        return tables
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield rows
+
+
 def test_a_rebuild_shares_what_it_has_measured_of_the_sources(spark, tmp_path, monkeypatch):
     sources, calls = Sources(spark, write_sources(tmp_path / "sources")), Counter()
 
@@ -49,3 +77,50 @@ def test_a_named_inventory_is_staged_per_listing_and_keeps_nulls_and_repeats(spa
     nightly.rebuild_tables(Sources(spark, awkward_dir), table, DEFAULT_RULES)
     assert_same_rows(table(PRODUCT_INVENTORY).read(), run_sql(definition("publish_product_inventory"), awkward_dir))
     assert staged_rows == [run_sql(definition("product_daily_snapshot"), awkward_dir).num_rows]
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_only_a_crowded_catalogue_is_shuffled_day_by_day(rebuilt, awkward_dir, monkeypatch, capsys, is_crowded):
+    if is_crowded:
+        monkeypatch.setattr(snapshot, "CROWDED_LISTINGS", 0)
+    rows = PRODUCT_INVENTORY.conform(rebuilt()["product_inventory"])
+    assert any({"variant_id", "date"} <= columns for columns in _shuffled_columns(rows, capsys)) == is_crowded
+    assert_same_rows(rows, run_sql(definition("publish_product_inventory"), awkward_dir))
+
+
+def test_the_stored_fact_drops_ids_after_their_joins_and_never_carries_costs(rebuilt, monkeypatch, capsys):
+    stored = []
+    monkeypatch.setattr(nightly, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    rebuilt()
+    (sales,) = (rows for rows in stored if "sales_quantity" in rows.columns)
+    listed = [columns for columns in _shuffled_columns(sales, capsys) if "catalog_date" in columns]
+    assert listed
+    assert not set.union(*listed) & {"order_id", "line_id", "unit_cost"}
+
+
+def test_the_first_sales_east_of_utc_keep_the_listings_of_the_day_before(spark, tmp_path):
+    source_dir = write_sources(
+        tmp_path,
+        product_loads=[listing("2020-09-08T09:00:00")],
+        shop_orders=[order(1, "2020-09-08T22:00:00Z")],
+        order_line_items=[line(1, 1)],
+    )
+    sales = fact.sales_fact(spark, source_dir, replace(DEFAULT_RULES, local_shift_hours=2))
+    assert values(sales, "local_order_date", "product_title") == [("2020-09-09", "Tea")]
+
+
+def test_control_totals_shuffle_variants_by_month_and_count_odd_rows(spark, tmp_path, capsys):
+    days = (None, date(1969, 12, 31), date(2020, 10, 1), date(2020, 10, 31), date(2021, 10, 1))
+    records = [(day, variant, 2**63 - 1) for day in days for variant in (None, 7, 7, 8)]
+    records += [(date(2020, 10, 2), None, None), (date(2020, 10, 3), 7, -1)]
+    rows = spark.createDataFrame(records, "date date, variant_id bigint, inventory_quantity bigint")
+    table = partial(FlatTable, spark, str(tmp_path))
+    table(PRODUCT_INVENTORY).replace(rows.unionByName(table(PRODUCT_INVENTORY).read(), allowMissingColumns=True))
+    expected = rows.groupBy("date").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct("variant_id").alias("variants"),
+        F.sum(F.col("inventory_quantity").cast("decimal(38,0)")).alias("units"),
+    )
+    totals = nightly.control_totals(table)
+    assert values(totals.drop("table_name")) == values(expected)
+    assert all("_month" in columns for columns in _shuffled_columns(totals, capsys) if "variant_id" in columns)
