stage_row_counts: find each day's last updates in two shuffles

Symptom: Counting the stages shuffled about eleven times the input.
Evidence: On 0.08 GB it wrote 822 MB of shuffle and read 849. 435 MB came from inventory_last_per_day, which moved most of the stock log seven times, as grouping by day hardly shrinks it.
Fix: Shuffle the log once by item and once by history, and pick each day's last updates with a window. Items with over a quarter of a task's share are still reduced across tasks first, so a best seller stays spread. The catalogue's crowding is measured once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2438 -> 1988 s, shuffle 8.38 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 2.14 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 206 MB; at 6 GB of input CPU 8922 -> 8466 s, shuffle 58.16 -> 34.67 GB, spill 0.19 -> 0.19 GB, read 11.30 -> 12.71 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2465 -> 2240 s, shuffle 10.57 -> 7.83 GB, spill 0.65 -> 0.65 GB, read 2.07 -> 2.30 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 981 -> 981 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = "spark.shelfledger.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 500_000
 _BUCKETS_PER_TASK = 100
+_FREQUENT_SHARE_OF_TASK = 0.25
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -77,6 +78,17 @@ def has_crowded_key(table: DataFrame, key: str) -> bool:
     return not _overfull(table, key, tasks_to_hold(table)).isEmpty()
 
 
+def is_frequent(table: DataFrame, key: str, tasks: int) -> Column:
+    """Whether a row's id in a stored table's column ``key`` has so many rows that it would unbalance ``tasks``.
+
+    Ids are counted by hash bucket, so this is also true of a few rare ones. It is never null.
+    """
+    counts = table.groupBy(_bucket(key, tasks)).count()
+    per_task = counts.agg(F.sum("count") / tasks).scalar()
+    frequent = counts.where(F.col("count") > _FREQUENT_SHARE_OF_TASK * per_task).collect()
+    return _bucket(key, tasks).isin([bucket for bucket, _ in frequent])
+
+
 def _overfull(table: DataFrame, key: str, tasks: int) -> DataFrame:
     return table.groupBy(_bucket(key, tasks)).count().where(F.col("count") > rows_per_task(table.sparkSession))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.numbers import ratio, total
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.tasks import spread
-from shelfledger.plans.catalog.snapshot import daily_catalog
+from shelfledger.plans.catalog.snapshot import catalog_is_crowded, daily_catalog
 from shelfledger.plans.dimensions import SHELF, location_codes, report_days, stocked_variants
 from shelfledger.plans.planning.shelf_days import net_days
 from shelfledger.plans.publishing.dashboard import Dashboard
@@ -100,14 +100,14 @@ def compare_trailing_sales(shelf_days: DataFrame, dashboard_days: DataFrame, tas
 def stage_row_counts(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rows and missing catalogue attributes at each stage of the run, to spot losses and multiplication."""
     sources = Sources(spark, source_dir)
-    catalog = daily_catalog(sources, rules)
+    catalog, is_crowded = daily_catalog(sources, rules), catalog_is_crowded(sources, rules)
     counted = ("sku_price", "customer_name", "sales_quantity", "refund_quantity", "target_selection")
     stock, fact = run_together(
         spark,
         lambda: materialize(stock_periods(sources, rules)),
-        lambda: materialize(fact_rows(sources, catalog, rules).select(*SALES_DAY, *counted)),
+        lambda: materialize(fact_rows(sources, catalog, rules, is_crowded).select(*SALES_DAY, *counted)),
     )
-    dashboard = Dashboard.of(stock, fact, catalog, sources, rules)
+    dashboard = Dashboard.of(stock, fact, catalog, sources, rules, is_crowded=is_crowded)
     return count_stages(
         {
             "inventory_updates": identify(stock_log(sources), sources, rules),

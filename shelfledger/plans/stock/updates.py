@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.clock import add_hours, hour_start, offset_hours, stock_local_time, timestamp, week_start
 from shelfledger.operators.rows import repeat, with_parsed
 from shelfledger.operators.sliced import with_neighbours
-from shelfledger.operators.tasks import tasks_to_hold
+from shelfledger.operators.tasks import is_frequent, tasks_to_hold
 from shelfledger.plans.dimensions import location_codes, stocked_variants, with_product
 from shelfledger.rules import DEFAULT_RULES, Rules
 from shelfledger.scratch import materialize
@@ -112,14 +112,7 @@ def level_intervals(sources: Sources, rules: Rules) -> DataFrame:
 
 def last_intervals_of_days(sources: Sources, rules: Rules) -> DataFrame:
     """The distinct intervals of shops that start at the last update time of their history and day."""
-    time = F.col("local_timestamp")
-    updates = _distinct_updates(sources, rules).where(is_shop_history(rules) & time.isNotNull())
-    instant, tasks = [*HISTORY, "local_timestamp"], tasks_to_hold(sources.inventory_levels)
-    updates = materialize(updates.repartition(tasks, *instant))
-    days = updates.groupBy(*HISTORY, time.cast("date").alias("day")).agg(
-        F.min(time).alias("day_began_at"), F.max(time).alias("local_timestamp")
-    )
-    last = updates.repartition(tasks, *instant).join(days.drop("day"), instant).repartition(tasks, *HISTORY)
+    time, last = F.col("local_timestamp"), _last_updates_of_days(sources, rules)
     in_order = Window.partitionBy(*HISTORY).orderBy(time, *TIE_ORDER)
     tied_with_next = F.lead(time).over(in_order) == time
     successor = F.when(tied_with_next, time).otherwise(F.lead("day_began_at").over(in_order))
@@ -129,9 +122,49 @@ def last_intervals_of_days(sources: Sources, rules: Rules) -> DataFrame:
     return intervals.select(*HISTORY, "product_id", *TIE_ORDER, *_BOUNDS).drop("hours_behind").distinct()
 
 
-def _distinct_updates(sources: Sources, rules: Rules) -> DataFrame:
-    """The identified updates, each once with the number of its ``copies``."""
+def _last_updates_of_days(sources: Sources, rules: Rules) -> DataFrame:
+    """The shops' distinct updates at the last time of their day, with ``day_began_at``, partitioned by history.
+
+    Most updates are the only one of their day, so they are shuffled just twice: by item and by history.
+    Those of frequent items would overload a task that way, and are first reduced by many tasks.
+    """
+    time, log = F.col("local_timestamp"), sources.inventory_levels
+    # A task holds its updates twice over, in two aggregates or two sorts.
+    tasks = 2 * tasks_to_hold(log)
+    frequent = is_frequent(log, "inventory_item_id", tasks)
+
+    def timed(chosen: Column, item_tasks: int | None = None) -> DataFrame:
+        distinct = _distinct_updates(sources.with_tables(inventory_levels=log.where(chosen)), rules, item_tasks)
+        return distinct.where(is_shop_history(rules) & time.isNotNull())
+
+    reduced = _last_across_tasks(materialize(timed(frequent)), tasks)
+    updates = timed(~frequent, tasks).unionByName(reduced, allowMissingColumns=True).repartition(tasks, *HISTORY)
+    same_day = Window.partitionBy(*HISTORY, "day")
+    began_at, ended_at = F.min(F.coalesce("day_began_at", time)).over(same_day), F.max(time).over(same_day)
+    return (
+        updates.withColumn("day", time.cast("date"))
+        .withColumns({"day_began_at": began_at, "day_ended_at": ended_at})
+        .where(time == F.col("day_ended_at"))
+    )
+
+
+def _last_across_tasks(updates: DataFrame, tasks: int) -> DataFrame:
+    """The stored updates at the last time of their day, with ``day_began_at``. No history or day meets in one task."""
+    time, instant = F.col("local_timestamp"), [*HISTORY, "local_timestamp"]
+    days = updates.groupBy(*HISTORY, time.cast("date").alias("day")).agg(
+        F.min(time).alias("day_began_at"), F.max(time).alias("local_timestamp")
+    )
+    return updates.repartition(tasks, *instant).join(days.drop("day"), instant)
+
+
+def _distinct_updates(sources: Sources, rules: Rules, item_tasks: int | None = None) -> DataFrame:
+    """The identified updates, each once with the number of its ``copies``.
+
+    With ``item_tasks``, one shuffle by item serves both the count and the join, so no item may be frequent.
+    """
     log = slim_stock_log(sources, rules)
+    if item_tasks:
+        log = log.repartition(item_tasks, "inventory_item_id")
     counted = log.groupBy(*log.columns).agg(F.count("*").alias("copies"))
     return identify(counted, sources, rules).drop("inventory_item_id", "updated_at")
 
